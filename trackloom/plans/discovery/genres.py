@@ -17,6 +17,7 @@ from trackloom.sources.scratch import materialize
 
 _MAX_FEATURES = 256
 _KMEANS_SEED = 7
+_PLENTY_PER_SEGMENT = 10
 
 # How much each source of evidence weighs when a genre is suggested. Votes are whole numbers, so
 # that sums, and therefore ties, do not depend on the order of the rows.
@@ -30,16 +31,17 @@ def taste_segments(catalog: Catalog, n_segments: int, min_songs: int) -> DataFra
 
     `distance` is the Euclidean distance from a user's shares to the mean of their segment.
     """
-    links = catalog.song_genres.distinct()
-    rated = views.rated_pairs(catalog).join(links, "song_id")
-    users = rated.groupBy("user_id").agg(
-        F.count_distinct("song_id").alias("n_songs"), F.count("*").alias("n_links")
-    )
+    pairs = views.rated_pairs(catalog)
+    with_genre = pairs.join(materialize(catalog.song_genres.select("song_id").distinct()), "song_id")
+    users = views.count_by(with_genre, "user_id", "n_songs").where(F.col("n_songs") >= min_songs)
     shares = materialize(
-        rated.groupBy("user_id", "genre_id")
+        pairs.join(catalog.song_genres.distinct(), "song_id")
+        .groupBy("user_id", "genre_id")
         .count()
-        .join(users.where(F.col("n_songs") >= min_songs), "user_id")
-        .selectExpr("user_id", "n_songs", "genre_id", "count / n_links AS share")
+        .join(users, "user_id")
+        .selectExpr(
+            "user_id", "n_songs", "genre_id", "count / sum(count) OVER (PARTITION BY user_id) AS share"
+        )
     )
     segments = materialize(_cluster(shares, n_segments))
     members = shares.join(segments, "user_id")
@@ -63,20 +65,31 @@ def _cluster(shares: DataFrame, n_segments: int) -> DataFrame:
     """(user_id, segment) by k-means. Genres beyond the most rated ones share one feature."""
     weights = shares.groupBy("genre_id").count()
     slots = materialize(top(weights, [F.desc("count"), "genre_id"], _MAX_FEATURES - 1))
-    n_slots = slots.count()
-    if not n_slots:
-        return shares.select("user_id", F.lit(0).alias("segment"))
-    dense = F.expr(f"transform(sequence(0, {n_slots}), slot -> zeroifnull(by_slot[slot]))")
-    vectors = materialize(
+    dense = F.expr(f"transform(sequence(0, {slots.count()}), slot -> zeroifnull(by_slot[slot]))")
+    tastes = materialize(
         shares.join(slots, "genre_id", "left")
         .groupBy("user_id", F.zeroifnull("place").alias("slot"))
         .agg(F.sum("share").alias("share"))
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("by_slot"))
-        .select("user_id", array_to_vector(dense).alias("features"))
+        .select("user_id", dense.alias("taste"))
+    )
+    # Spark's k-means fails if it starts with fewer than k different centres. Where tastes are
+    # few, drawing the centres from the distinct ones rules that out.
+    distinct = tastes.groupBy("taste").agg(F.count("*").alias("weight"))
+    n_distinct = distinct.limit(_PLENTY_PER_SEGMENT * n_segments).count()
+    if min(n_distinct, n_segments) < 2:
+        return tastes.select("user_id", F.lit(0).alias("segment"))
+    kmeans = KMeans(
+        k=min(n_distinct, n_segments),
+        initMode="random" if n_distinct < _PLENTY_PER_SEGMENT * n_segments else "k-means||",
+        seed=_KMEANS_SEED,
+        weightCol="weight",
+        predictionCol="segment",
     )
-    kmeans = KMeans(k=n_segments, seed=_KMEANS_SEED, predictionCol="segment")
-    return kmeans.fit(vectors).transform(vectors).select("user_id", "segment")
+    features = array_to_vector(F.col("taste"))
+    model = kmeans.fit(distinct.withColumn("features", features))
+    return model.transform(tastes.withColumn("features", features)).select("user_id", "segment")
 
 
 def suggest_genres(catalog: Catalog, labels: DataFrame, songs: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ zero where ratings are few (the baseline predictors of Koren, 2008).
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +19,26 @@ from trackloom.sources.scratch import materialize
 _PAIR = ["user_id", "song_id"]
 _PASSES_PER_WRITE = 3
 
-
-class _Effect(NamedTuple):
-    key: list[str]
-    damping: int
-
-
-# Fitted in this order, each to what the earlier ones leave. The last is a user's taste in a genre.
-_PREDICTION_EFFECTS = (
-    _Effect(["artist_id"], 10),
-    _Effect(["user_id"], 2),
-    _Effect(["song_id"], 2),
-    _Effect(["user_id", "genre_id"], 5),
-)
+# For predictions: how many ratings it takes before half of a group's mean residual is believed.
+_ARTIST_DAMPING = 10
+_SONG_DAMPING = 3
+_USER_DAMPING = 2
+_TASTE_DAMPING = 5
 
 
 def _mean_score(ratings: DataFrame) -> float:
     return ratings.agg(F.avg("rating")).first()[0] or (LOWEST_SCORE + HIGHEST_SCORE) / 2
 
 
-def _fit(residuals: DataFrame, effect: _Effect) -> DataFrame:
-    """The damped mean `residual` of each group, as `offset`."""
-    offset = F.sum("residual") / (F.count("*") + effect.damping)
-    return residuals.groupBy(*effect.key).agg(offset.alias("offset"))
+def _fit(residuals: DataFrame, key: str, damping: int) -> DataFrame:
+    """Each group's damped mean as `offset`, from rows that sum the `residual` of `n` ratings."""
+    return residuals.groupBy(key).agg(F.expr(f"sum(residual) / (sum(n) + {damping}) AS offset"))
+
+
+def _fit_nested(cells: DataFrame, group: str, group_damping: int, damping: int) -> DataFrame:
+    """Add the `offset` of each cell's `group`, and the cell's `own_offset` on top of it."""
+    joined = skew_join(cells, _fit(cells, group, group_damping), group, "left").fillna(0, "offset")
+    return joined.selectExpr("*", f"(residual - n * offset) / (n + {damping}) AS own_offset")
 
 
 def adjusted_song_scores(catalog: Catalog, passes: int, damping: int) -> DataFrame:
@@ -53,14 +48,14 @@ def adjusted_song_scores(catalog: Catalog, passes: int, damping: int) -> DataFra
     """
     ratings = views.scored_ratings(catalog)
     mean = _mean_score(ratings)
-    residuals = ratings.select(*_PAIR, (F.col("rating") - mean).alias("residual"))
+    residuals = ratings.select(*_PAIR, (F.col("rating") - mean).alias("residual"), F.lit(1).alias("n"))
     sizes = ratings.agg(*(F.approx_count_distinct(key).alias(key) for key in _PAIR)).first()
 
     def refit(key: str, given_key: str, given: DataFrame) -> DataFrame:
         joined = skew_join(residuals, given, given_key, lookup_rows=sizes[given_key])
-        return _fit(joined.selectExpr(key, "residual - offset AS residual"), _Effect([key], damping))
+        return _fit(joined.selectExpr(key, "residual - offset AS residual", "n"), key, damping)
 
-    songs = _fit(residuals, _Effect(["song_id"], damping))
+    songs = _fit(residuals, "song_id", damping)
     for done in range(1, passes):
         songs = refit("song_id", "user_id", refit("user_id", "song_id", songs))
         # Passes within one plan share the two shuffles of the ratings.
@@ -76,25 +71,41 @@ def adjusted_song_scores(catalog: Catalog, passes: int, damping: int) -> DataFra
 def predict_scores(catalog: Catalog, pairs: DataFrame) -> DataFrame:
     """The score that the catalog's ratings predict for each (user_id, song_id) of `pairs`.
 
-    An unknown user, song or artist simply has no offset, so every pair gets a prediction.
+    The offsets are those of the artist, the song, the user and the user's taste for the song's
+    genre. They come from two aggregations of the ratings, by song and by user and genre. Whatever
+    is unknown has no offset, so every pair gets a prediction.
     """
     ratings = views.scored_ratings(catalog)
+    mean = _mean_score(ratings)
+    n = F.count("*").alias("n")
+
     main_genres = catalog.song_genres.groupBy("song_id").agg(F.min("genre_id").alias("genre_id"))
-    traits = materialize(views.song_artists(catalog).join(main_genres, "song_id", "full"))
-    # The pairs travel along with the ratings, unrated, and collect the same offsets.
-    rows = (
-        ratings.select(*_PAIR, "rating")
-        .unionByName(pairs.select(*_PAIR), allowMissingColumns=True)
-        .join(traits, "song_id", "left")
-        .withColumn("predicted", F.lit(_mean_score(ratings)))
+    song_cells = materialize(
+        ratings.groupBy("song_id")
+        .agg(F.sum(F.col("rating") - mean).alias("residual"), n)
+        .join(views.song_artists(catalog), "song_id", "full")
+        .join(main_genres, "song_id", "left")
+        .fillna(0, ["residual", "n"])
+    )
+    songs = materialize(
+        _fit_nested(song_cells, "artist_id", _ARTIST_DAMPING, _SONG_DAMPING).select(
+            "song_id", "genre_id", (F.expr("offset + own_offset") + mean).alias("song_score")
+        )
+    )
+    taste_cells = materialize(
+        ratings.join(songs, "song_id")
+        .groupBy("user_id", "genre_id")
+        .agg(F.expr("sum(rating - song_score) AS residual"), n)
+    )
+    tastes = _fit_nested(taste_cells, "user_id", _USER_DAMPING, _TASTE_DAMPING)
+
+    scored = pairs.join(songs, "song_id", "left").join(
+        tastes.select("user_id", "genre_id", "own_offset"), ["user_id", "genre_id"], "left"
     )
-    for effect in _PREDICTION_EFFECTS:
-        rows = materialize(rows)
-        residuals = rows.where("rating IS NOT NULL").selectExpr("*", "rating - predicted AS residual")
-        rows = skew_join(rows, _fit(residuals, effect), effect.key, "left")
-        rows = rows.withColumn("predicted", F.expr("predicted + zeroifnull(offset)")).drop("offset")
-    on_scale = F.least(F.greatest("predicted", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
-    return rows.where("rating IS NULL").select(*_PAIR, F.round(on_scale, 4).alias("predicted"))
+    scored = skew_join(scored, _fit(taste_cells, "user_id", _USER_DAMPING), "user_id", "left")
+    score = F.coalesce("song_score", F.lit(mean)) + F.zeroifnull("offset") + F.zeroifnull("own_offset")
+    on_scale = F.least(F.greatest(score, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+    return scored.select(*_PAIR, F.round(on_scale, 4).alias("predicted"))
 
 
 def backtest_predictions(catalog: Catalog, first_test_day: str) -> Evaluated:

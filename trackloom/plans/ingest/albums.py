@@ -81,20 +81,23 @@ def plan_albums(catalog: Catalog, batch: DataFrame) -> Load:
     return Load(ALBUM_FEED, outcome, added, last_ids)
 
 
+def first_albums(catalog: Catalog, batch: DataFrame) -> DataFrame:
+    """(seq, artist, title) of the album records that a load would accept.
+
+    As a preview it creates no artists, so titles are claimed under the artist's name, not an id.
+    """
+    claims = batch.where(album_problem().isNull()).select("seq", "artist", "title")
+    stored = catalog.albums.join(artist_names(catalog), "artist_id").withColumnRenamed("name", "title")
+    return first_claims(claims, ["artist", "title"], ["seq"], stored)
+
+
 def track_outcomes(catalog: Catalog, batch: DataFrame) -> DataFrame:
     """What a load would do with every listed track, including those that it drops silently.
 
-    `outcome` is `album_rejected`, `invalid`, `already_stored`, `repeated` or `added`. As a preview
-    it creates no artists, so titles are claimed under the artist's name instead of an id.
+    `outcome` is `album_rejected`, `invalid`, `already_stored`, `repeated` or `added`.
     """
     batch, key = conform(batch, ALBUM_FEED), ["artist", "title"]
-    stored_albums = catalog.albums.join(artist_names(catalog), "artist_id")
-    accepted = first_claims(
-        batch.where(album_problem().isNull()).select("seq", *key),
-        key,
-        ["seq"],
-        stored_albums.withColumnRenamed("name", "title"),
-    )
+    accepted = first_albums(catalog, batch)
     problem = F.when(F.isnull("is_accepted"), "album_rejected").when(
         ~is_valid_name("title", SONGS.max_chars), "invalid"
     )

@@ -15,6 +15,7 @@ from trackloom.plans.ingest.singles import plan_singles
 from trackloom.plans.ingest.users import plan_users
 from trackloom.schema import ALBUM_FEED, LOAD_FEEDS, RATING_FEED, SINGLE_FEED, USER_FEED, Feed
 from trackloom.sources.feeds import delivery_name, read_feed
+from trackloom.sources.scratch import scratch_scope
 from trackloom.sources.store import Batch, CatalogStore
 
 PLANS = {
@@ -41,7 +42,8 @@ def load_batches(store: CatalogStore, feed: Feed, batches: Sequence[DataFrame],
     for number, records in enumerate(batches):
         batch = Batch(source, number)
         if not store.has_applied(batch):
-            load(store, feed, records, batch)
+            with scratch_scope(store.spark):
+                load(store, feed, records, batch)
 
 
 def deliver(store: CatalogStore, feed_dir: str, feeds: Sequence[Feed] = LOAD_FEEDS) -> None:

@@ -14,7 +14,7 @@ from trackloom.operators.frames import union_all
 from trackloom.plans.ingest import delivery, inspection
 from trackloom.plans.ingest.albums import track_outcomes
 from trackloom.plans.ingest.recovery import load_with_restart
-from trackloom.plans.ingest.registry import register_releases
+from trackloom.plans.ingest.registry import publish_names
 from trackloom.plans.ingest.singles import single_genre_links
 from trackloom.plans.ingest.users import new_users
 from trackloom.plans.views import artist_names, described_albums, size_changes
@@ -29,6 +29,10 @@ def _load(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -
     return delivery.load(store, feed, read_feed(spark, data_dir, feed)).outcome
 
 
+def _releases(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_feed(spark, data_dir, feed) for feed in (SINGLE_FEED, ALBUM_FEED)]
+
+
 def load_singles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the singles feed to the catalog and report each record's fate."""
     outcome = _load(spark, data_dir, out_dir, SINGLE_FEED)
@@ -64,6 +68,13 @@ def load_all_feeds(
     )
 
 
+def start_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Create a catalog with the artists and genres that the feeds name, and count its rows."""
+    store = CatalogStore.create(spark, out_dir)
+    publish_names(store, *_releases(spark, data_dir))
+    return store.catalog().row_counts("n_rows")
+
+
 def build_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create a catalog from the four feeds alone and list its songs."""
     store = CatalogStore.create(spark, out_dir)
@@ -121,12 +132,7 @@ def resume_interrupted_load(
 def register_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve every artist and genre spelling in the release feeds, creating missing entries."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    releases = (read_feed(spark, data_dir, feed) for feed in (SINGLE_FEED, ALBUM_FEED))
-    registries = dict(zip(("artists", "genres"), register_releases(store.catalog(), *releases)))
-    store.commit(
-        append={table: registry.added() for table, registry in registries.items()},
-        last_ids={table: registry.last_id for table, registry in registries.items()},
-    )
+    registries = publish_names(store, *_releases(spark, data_dir))
     return union_all(
         registry.spellings.where("is_sent").withColumn("table_name", F.lit(table))
         for table, registry in registries.items()

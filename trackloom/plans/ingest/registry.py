@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +16,7 @@ from trackloom.operators.parallel import together
 from trackloom.schema import ARTISTS, GENRES, Table
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize
+from trackloom.sources.store import CatalogStore
 
 
 @dataclass(frozen=True)
@@ -40,29 +42,51 @@ class Registry:
         return rows.join(ids, column)
 
 
-def register(catalog: Catalog, table: Table, sent: DataFrame) -> Registry:
-    """Resolve the (spelling, arrival) rows of `sent` to entries of `table`.
+def sent_names(table: Table, releases: Sequence[DataFrame]) -> DataFrame:
+    """(spelling, arrival) of the valid artist or genre names in batches of singles and albums.
 
-    A name that is stored resolves to its lowest id. Any other valid name becomes a new entry in
-    the spelling that arrived first, and new entries are numbered in order of arrival.
+    Every record counts, whatever else is wrong with it. Batches arrive in the order given.
+    """
+
+    def in_batch(turn: int, batch: DataFrame) -> DataFrame:
+        genres = "genres" if "genres" in batch.columns else "array(genre)"
+        names = genres if table is GENRES else "array(artist)"
+        listed = batch.selectExpr("seq", f"posexplode({names}) AS (position, spelling)")
+        return listed.selectExpr("spelling", f"struct({turn} AS turn, seq, position) AS arrival")
+
+    sent = union_all(in_batch(turn, batch) for turn, batch in enumerate(releases))
+    return sent.where(is_valid_name("spelling", table.max_chars))
+
+
+def name_entries(catalog: Catalog, table: Table, releases: Sequence[DataFrame]) -> DataFrame:
+    """The entry of `table` for every sent name, under each of its sent and stored spellings.
+
+    A stored name has its lowest `stored_id` and that row's `name`. Any other has no `stored_id`
+    and takes the spelling that arrived first.
+
+    Returns:
+        (spelling, stored_id, name, first_arrival, is_sent)
     """
     stored = catalog[table.name].where("name IS NOT NULL").selectExpr("name AS spelling", "id")
     spellings = (
-        union_all([stored, sent.where(is_valid_name("spelling", table.max_chars))])
+        union_all([stored, sent_names(table, releases)])
         .groupBy("spelling")
         .agg(F.min("id").alias("id"), F.min("arrival").alias("arrival"))
     )
     same_name = Window.partitionBy(collated("spelling"))
     precedence = F.struct(F.isnull("id"), "id", "arrival")
-    entries = materialize(
-        spellings.select(
-            "spelling",
-            F.min("id").over(same_name).alias("stored_id"),
-            F.min_by("spelling", precedence).over(same_name).alias("name"),
-            F.min("arrival").over(same_name).alias("first_arrival"),
-            F.isnotnull("arrival").alias("is_sent"),
-        ).where("first_arrival IS NOT NULL")
-    )
+    return spellings.select(
+        "spelling",
+        F.min("id").over(same_name).alias("stored_id"),
+        F.min_by("spelling", precedence).over(same_name).alias("name"),
+        F.min("arrival").over(same_name).alias("first_arrival"),
+        F.isnotnull("arrival").alias("is_sent"),
+    ).where("first_arrival IS NOT NULL")
+
+
+def register(catalog: Catalog, table: Table, releases: Sequence[DataFrame]) -> Registry:
+    """Resolve the `name_entries` to ids, numbering the new ones in order of arrival."""
+    entries = materialize(name_entries(catalog, table, releases))
     founders = entries.where("stored_id IS NULL AND spelling = name").select("name", "first_arrival")
     new = number_rows(founders, ["first_arrival"], "new_id", catalog.last_id(table.name))
     resolved = entries.join(new.rows, "name", "left").selectExpr(
@@ -75,31 +99,19 @@ def register(catalog: Catalog, table: Table, sent: DataFrame) -> Registry:
     return Registry(materialize(resolved), new.last)
 
 
-def register_artists(catalog: Catalog, *releases: DataFrame) -> Registry:
-    """Register the artist of every single or album record, whatever else is wrong with it."""
-    sent = union_all(
-        batch.selectExpr("artist AS spelling", f"struct({turn} AS turn, seq) AS arrival")
-        for turn, batch in enumerate(releases)
-    )
-    return register(catalog, ARTISTS, sent)
-
-
-def register_genres(catalog: Catalog, *releases: DataFrame) -> Registry:
-    """Register the genres of every single or album record, whatever else is wrong with it."""
-
-    def listed(turn: int, batch: DataFrame) -> DataFrame:
-        genres = F.col("genres") if "genres" in batch.columns else F.array("genre")
-        elements = batch.select("seq", F.posexplode(genres).alias("position", "spelling"))
-        return elements.selectExpr("spelling", f"struct({turn} AS turn, seq, position) AS arrival")
-
-    return register(catalog, GENRES, union_all(listed(*item) for item in enumerate(releases)))
+def register_releases(catalog: Catalog, *releases: DataFrame) -> list[Registry]:
+    """The artist and the genre registry for batches of singles and albums."""
+    return together(*(partial(register, catalog, table, releases) for table in (ARTISTS, GENRES)))
 
 
-def register_releases(catalog: Catalog, *releases: DataFrame) -> list[Registry]:
-    """The artist and the genre registry for batches of releases, taken in the order given."""
-    return together(
-        partial(register_artists, catalog, *releases), partial(register_genres, catalog, *releases)
+def publish_names(store: CatalogStore, *releases: DataFrame) -> dict[str, Registry]:
+    """Add the new artists and genres of batches of releases to a store, and nothing else."""
+    registries = dict(zip(("artists", "genres"), register_releases(store.catalog(), *releases)))
+    store.commit(
+        append={table: registry.added() for table, registry in registries.items()},
+        last_ids={table: registry.last_id for table, registry in registries.items()},
     )
+    return registries
 
 
 def held_titles(catalog: Catalog, table: Table, artists: Registry) -> DataFrame:

@@ -10,7 +10,8 @@ from trackloom.functions.names import is_valid_name
 from trackloom.operators.matching import first_claims
 from trackloom.operators.numbering import number_rows
 from trackloom.plans.ingest.load import Load, status
-from trackloom.plans.ingest.registry import Registry, held_titles, register_releases
+from trackloom.plans.ingest.registry import held_titles, name_entries, register_releases
+from trackloom.plans.views import credited_songs
 from trackloom.schema import ARTISTS, GENRES, SINGLE_FEED, SONGS
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.feeds import conform
@@ -41,7 +42,14 @@ def plan_singles(catalog: Catalog, batch: DataFrame) -> Load:
     """
     batch = conform(batch, SINGLE_FEED).withColumn("problem", single_problem())
     artists, genres = register_releases(catalog, batch)
-    songs = number_rows(_accepted(catalog, batch, artists), ["seq"], "id", catalog.last_id("songs"))
+
+    claims = artists.resolve(batch.where("problem IS NULL"), "artist").select(
+        "seq", "artist_id", "title", "genres", parse_date("release_date").alias("release_date")
+    )
+    taken = held_titles(catalog, SONGS, artists)
+    accepted = first_claims(claims, ["artist_id", "title"], ["seq"], taken)
+    songs = number_rows(accepted, ["seq"], "id", catalog.last_id("songs"))
+
     listed = songs.rows.selectExpr("seq", "id AS song_id", "explode(genres) AS genre")
     links = genres.resolve(listed, "genre").select("seq", "song_id", "genre_id").distinct()
     outcome = batch.join(links.groupBy("seq").count(), "seq", "left").select(
@@ -62,23 +70,16 @@ def plan_singles(catalog: Catalog, batch: DataFrame) -> Load:
 def single_genre_links(catalog: Catalog, batch: DataFrame) -> DataFrame:
     """The genre links that a batch would add: one per accepted single and distinct genre.
 
-    `genre_no` is the genre's first position in the list and `genre` the catalog's spelling.
+    `genre_no` is the genre's first position in the list and `genre` the catalog's spelling. As a
+    preview it gives out no ids, so titles are claimed under the artist's name.
     """
-    batch = conform(batch, SINGLE_FEED).withColumn("problem", single_problem())
-    artists, genres = register_releases(catalog, batch)
+    batch = conform(batch, SINGLE_FEED)
+    claims = batch.where(single_problem().isNull()).drop("release_date")
     return (
-        _accepted(catalog, batch, artists)
-        .select("seq", F.posexplode("genres").alias("position", "spelling"))
-        .join(genres.spellings, "spelling")
-        .groupBy("seq", "name", "is_new")
+        first_claims(claims, ["artist", "title"], ["seq"], credited_songs(catalog))
+        .selectExpr("seq", "posexplode(genres) AS (position, spelling)")
+        .join(name_entries(catalog, GENRES, [batch]), "spelling")
+        .groupBy("seq", "name", "stored_id")
         .agg((F.min("position") + 1).alias("genre_no"))
-        .selectExpr("seq", "genre_no", "name AS genre", "is_new AS is_new_genre")
+        .selectExpr("seq", "genre_no", "name AS genre", "stored_id IS NULL AS is_new_genre")
     )
-
-
-def _accepted(catalog: Catalog, batch: DataFrame, artists: Registry) -> DataFrame:
-    claims = artists.resolve(batch.where("problem IS NULL"), "artist").select(
-        "seq", "artist_id", "title", "genres", parse_date("release_date").alias("release_date")
-    )
-    taken = held_titles(catalog, SONGS, artists)
-    return first_claims(claims, ["artist_id", "title"], ["seq"], taken)

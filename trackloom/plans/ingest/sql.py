@@ -17,6 +17,7 @@ from trackloom.plans.sql import (
     fold,
     real_date,
 )
+from trackloom.schema import referrers
 
 
 def _grown(i: int, **added: str) -> str:
@@ -27,9 +28,11 @@ def _grown(i: int, **added: str) -> str:
     )
 
 
-def _next_id(table: str, order: str) -> str:
-    """Far above the stored ids, and so above every dangling reference too."""
-    return f"(SELECT coalesce(max(id), 0) FROM {table}) + (1::BIGINT << 50) + row_number() OVER (ORDER BY {order})"
+def _next_id(table: str, i: int, order: str) -> str:
+    """Consecutive ids after all that the table or a reference to it holds."""
+    holders = [(table, "id"), *referrers(table)]
+    used = ", ".join(f"(SELECT max({column}) FROM {holder}_{i})" for holder, column in holders)
+    return f"coalesce(greatest({used}), 0) + row_number() OVER (ORDER BY {order})"
 
 
 def _entries(table: str, i: int, sent: str) -> str:
@@ -43,7 +46,7 @@ def _entries(table: str, i: int, sent: str) -> str:
             FROM ({sent}) sent(spelling, arrival)
             WHERE {fits("spelling", 100 if table == "artists" else 50)} GROUP BY 1)
         FROM stored UNION ALL
-        SELECT key, {_next_id(f"{table}_{i}", "turn")}, name, true
+        SELECT key, {_next_id(table, i, "turn")}, name, true
         FROM fresh ANTI JOIN stored USING (key))"""
 
 
@@ -85,7 +88,7 @@ def _singles(i: int) -> str:
             FROM single_feed)
         LEFT JOIN {_titles("songs", "title", i)} USING (artist_key, title_key)),
     singles_{i} AS MATERIALIZED (
-        SELECT {_next_id(f"songs_{i}", "seq")} AS id, a.id AS artist_id, o.*
+        SELECT {_next_id("songs", i, "seq")} AS id, a.id AS artist_id, o.*
         FROM outcome_{i + 1} o JOIN artists_entries_{i} a ON key = artist_key
         WHERE status = 'accepted'),
     links_{i} AS (
@@ -116,7 +119,7 @@ def _albums(i: int) -> str:
             FROM album_feed)
         LEFT JOIN {_titles("albums", "name", i)} USING (artist_key, title_key)),
     new_albums_{i} AS MATERIALIZED (
-        SELECT {_next_id(f"albums_{i}", "seq")} AS album_id, seq, title, release_date,
+        SELECT {_next_id("albums", i, "seq")} AS album_id, seq, title, release_date,
                a.id AS artist_id, a.name AS artist, g.id AS genre_id, g.name AS genre
         FROM outcome_{i + 1} o JOIN artists_entries_{i} a ON a.key = artist_key
         JOIN genres_entries_{i} g ON g.key = {fold("o.genre")} WHERE status = 'accepted'),
@@ -133,7 +136,7 @@ def _albums(i: int) -> str:
         LEFT JOIN {_titles("songs", "title", i)} h
           ON h.artist_key = t.artist_key AND title_key = {fold("title")}),
     new_tracks_{i} AS MATERIALIZED (
-        SELECT {_next_id(f"songs_{i}", "seq, track_no")} AS id, t.title, b.* RENAME (title AS album)
+        SELECT {_next_id("songs", i, "seq, track_no")} AS id, t.title, b.* RENAME (title AS album)
         FROM tracks_{i} t JOIN new_albums_{i} b USING (seq) WHERE outcome = 'added'),
     {tables}"""
 
@@ -151,7 +154,7 @@ def _users(i: int) -> str:
                      CASE WHEN NOT {fits("username", 50)} THEN 'invalid' END AS problem
               FROM user_feed)
         LEFT JOIN {_usernames(i)} USING (user_key)),
-    {_grown(i, users=f"SELECT {_next_id(f'users_{i}', 'seq')}, username {accepted}")}"""
+    {_grown(i, users=f"SELECT {_next_id('users', i, 'seq')}, username {accepted}")}"""
 
 
 def _ratings(i: int, feed: str = "rating_feed") -> str:
@@ -355,3 +358,12 @@ SELECT seq, song_id, album_id IS NOT NULL AS is_track, (sent_date - release_date
        len([g FOR g IN sent IF NOT list_contains(coalesce(names, []), g)]) AS n_genres_new,
        len([g FOR g IN coalesce(names, []) IF NOT list_contains(sent, g)]) AS n_genres_absent
 FROM resent JOIN songs ON id = song_id LEFT JOIN linked USING (song_id)"""
+
+STARTED_CATALOG = f"""
+WITH names(table_name, name) AS (
+    SELECT 'artists', artist FROM single_feed UNION SELECT 'artists', artist FROM album_feed
+    UNION SELECT 'genres', unnest(genres) FROM single_feed UNION SELECT 'genres', genre FROM album_feed
+    UNION SELECT 'genres', 'Unknown')
+SELECT table_name, count(DISTINCT {fold("name")})
+                   FILTER (length(name) <= if(table_name = 'artists', 100, 50)) AS n_rows
+FROM unnest({list(TABLE_NAMES)}) tables(table_name) LEFT JOIN names USING (table_name) GROUP BY 1"""

@@ -76,6 +76,11 @@ def merge_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return repair.merge_twins(CatalogStore.based_on(spark, data_dir, out_dir))
 
 
+def link_album_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link every track to its album's genre, leaving existing links alone, and list the new ones."""
+    return repair.link_album_genres(CatalogStore.based_on(spark, data_dir, out_dir))
+
+
 def clear_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a working copy of the catalog, empty it, and count its rows before and after."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)

@@ -19,7 +19,10 @@ def compact(store: CatalogStore) -> None:
 def clear(store: CatalogStore) -> None:
     """Empty all seven tables, the seed genre included, and keep them readable and loadable.
 
-    Children go before their parents, so a stop halfway leaves no dangling reference.
+    Children go before their parents, so a stop halfway leaves no dangling reference. Deliveries
+    that were loaded before can be loaded again.
     """
     for generation in reversed(GENERATIONS):
-        store.commit(replace={t.name: empty_frame(store.spark, t.columns) for t in generation})
+        emptied = {table.name: empty_frame(store.spark, table.columns) for table in generation}
+        store.commit(replace=emptied, drop=[PENDING_REMOVALS] if generation is GENERATIONS[0] else [])
+    store.forget_batches()

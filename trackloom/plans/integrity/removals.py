@@ -74,15 +74,14 @@ class Removal:
     def _removed_keys(self, table: Table) -> DataFrame:
         if table.has_id:
             return self.ids[table.name].selectExpr("id", "1L AS n_rows")
-        by_owner = [
-            self.catalog[table.name]
-            .join(self.ids[owner].selectExpr(f"id AS {column}"), column, "semi")
-            .groupBy(*table.primary_key)
-            .agg(F.count("*").alias("n_rows"))
-            for column, owner in table.owners.items()
-            if owner in self.ids
-        ]
-        return union_all(by_owner).distinct()
+        keys = self.catalog[table.name].groupBy(*table.primary_key).agg(F.count("*").alias("n_rows"))
+        removed = []
+        for column, owner in table.owners.items():
+            if owner in self.ids:
+                ids = self.ids[owner].selectExpr(f"id AS {column}")
+                removed.append(keys.join(ids, column, "semi"))
+                keys = keys.join(ids, column, "anti")
+        return union_all(removed)
 
 
 def plan_removal(
@@ -141,7 +140,7 @@ def erase_users(store: CatalogStore, requests: DataFrame) -> DataFrame:
     users = materialize(requested_rows(catalog, requests, "user"))
     store.commit(replace=Removal(catalog, {"users": users}).surviving_tables())
     erased = users.selectExpr("id AS user_id", "name AS username", "first_seq")
-    ratings = catalog.ratings.join(erased, "user_id", "semi").groupBy("user_id").count()
+    ratings = catalog.ratings.groupBy("user_id").count().join(erased, "user_id", "semi")
     return erased.join(ratings, "user_id", "left").selectExpr(
         *erased.columns, "zeroifnull(count) AS n_ratings"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackloom.operators.frames import union_all
 from trackloom.operators.matching import first_claims, lowest_matches
 from trackloom.operators.parallel import together
+from trackloom.plans.views import genre_names
 from trackloom.schema import GENERATIONS, RATINGS, SONG_GENRES, TABLES, Table
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize
@@ -119,3 +120,14 @@ def _earliest_ratings(ratings: DataFrame) -> DataFrame:
     flagged = ratings.selectExpr("*", "rating_date IS NULL AS undated", "rating IS NULL AS unscored")
     order = ["undated", "rating_date", "unscored", "rating"]
     return first_claims(flagged, RATINGS.primary_key, order).select(*RATINGS.columns)
+
+
+def link_album_genres(store: CatalogStore) -> DataFrame:
+    """Give every track its album's genre, if that is stored. Returns the links that were new."""
+    catalog, version = store.catalog(), store.version
+    albums = catalog.albums.join(genre_names(catalog), "genre_id", "semi")
+    due = catalog.songs.join(albums.selectExpr("id AS album_id", "genre_id"), "album_id")
+    key = list(SONG_GENRES.primary_key)
+    new = due.selectExpr("id AS song_id", "genre_id").join(catalog.song_genres.distinct(), key, "anti")
+    store.commit(append={"song_genres": new})
+    return store.added_rows("song_genres", since_version=version)

@@ -168,6 +168,10 @@ MERGED_IDS = f"""
 WITH same_artists AS ({_twins("artists", "name")})
 FROM ({" UNION ALL ".join(_twins(table, text) for table, text, _ in _TEXTS)}) WHERE old_id <> kept_id"""
 
+MISSING_ALBUM_LINKS = """
+SELECT s.id AS song_id, genre_id FROM songs s JOIN albums b ON b.id = album_id
+WHERE genre_id IN (SELECT id FROM genres) EXCEPT FROM song_genres"""
+
 CLEARED_TABLES = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after FROM {table}"
     for table in TABLE_NAMES

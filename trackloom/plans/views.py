@@ -71,8 +71,8 @@ def released_songs(catalog: Catalog) -> DataFrame:
 
 def genre_links(catalog: Catalog) -> DataFrame:
     """The distinct (song_id, genre_id) links whose genre is stored."""
-    links = catalog.song_genres.join(genre_names(catalog), "genre_id", "semi")
-    return links.select("song_id", "genre_id").distinct()
+    links = catalog.song_genres.distinct().join(genre_names(catalog), "genre_id")
+    return links.select("song_id", "genre_id")
 
 
 def scored_ratings(catalog: Catalog) -> DataFrame:
@@ -91,6 +91,11 @@ def rated_pairs(catalog: Catalog) -> DataFrame:
     return catalog.ratings.select("user_id", "song_id").distinct()
 
 
+def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Each value of `key` with its number of rows in the column `name`."""
+    return rows.groupBy(key).agg(F.count("*").alias(name))
+
+
 def size_changes(before: Catalog, after: Catalog) -> DataFrame:
     """(table_name, rows_before, rows_after) of the seven tables."""
     counts = union_all([before.row_counts("rows_before"), after.row_counts("rows_after")])

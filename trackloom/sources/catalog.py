@@ -33,11 +33,18 @@ class Catalog:
     ratings = _table("ratings")
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], last_ids: Mapping[str, int] | None = None
+        self,
+        open_table: Callable[[str], DataFrame],
+        last_id: Callable[[str], int | None] = lambda table: None,
     ) -> None:
-        """`open_table` gives a table by name; `spark.table` serves for metastore tables."""
+        """Wrap any source of tables; `Catalog(spark.table)` serves for those of a metastore.
+
+        Args:
+            open_table: Gives a table by its name.
+            last_id: Gives the highest id ever used in a table, or None if that is not on record.
+        """
         self._open_table = cache(open_table)
-        self._last_ids = dict(last_ids or {})
+        self._recorded_last_id = last_id
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Catalog:
@@ -66,13 +73,11 @@ class Catalog:
         Ids that only a dangling reference holds count as used, so that a new user never inherits
         the ratings of a missing one. A published catalog remembers the answer and skips the scan.
         """
-        if table not in self._last_ids:
-            ids = union_all(
-                self[holder].select(F.col(column).alias("id"))
-                for holder, column in [(table, "id"), *referrers(table)]
-            )
-            self._last_ids[table] = ids.agg(F.max("id")).first()[0] or 0
-        return self._last_ids[table]
+        if (recorded := self._recorded_last_id(table)) is not None:
+            return recorded
+        holders = [(table, "id"), *referrers(table)]
+        ids = union_all(self[holder].selectExpr(f"{column} AS id") for holder, column in holders)
+        return ids.agg(F.max("id")).first()[0] or 0
 
     def without(self, removed: Mapping[str, DataFrame]) -> Catalog:
         """This catalog less the rows whose `id` is in `removed`, and their links and ratings."""
@@ -84,7 +89,7 @@ class Catalog:
                     rows = rows.join(removed[owner].select(F.col("id").alias(column)), column, "anti")
             return rows.select(*table.columns)
 
-        return Catalog(open_table, self._last_ids)
+        return Catalog(open_table, self.last_id)
 
     def row_counts(self, column: str) -> DataFrame:
         """One row per table: `table_name`, and its number of rows in `column`."""

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable
+from datetime import date
+from decimal import Decimal
+from numbers import Real
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +58,9 @@ def feed_from_records(spark: SparkSession, feed: Feed, records: Iterable) -> Dat
     fields = list(feed.columns)[1:]
 
     def cell(name: str, value: object) -> object:
-        if name == "stars" and isinstance(value, int | float):
-            return f"{value // 1:.0f}"
-        return value.isoformat() if hasattr(value, "isoformat") else value
+        if name == "stars" and isinstance(value, Real | Decimal):
+            return str(int(value) if math.isfinite(value) else value)
+        return date.isoformat(value) if isinstance(value, date) else value
 
     def row(seq: int, record: object) -> tuple:
         values = record if isinstance(record, tuple | list) else (record,)

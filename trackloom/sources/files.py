@@ -19,6 +19,9 @@ class Files:
         """`path` with its scheme, so that it means the same from any working directory."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def count(self, pattern: str) -> int:
         """The number of files and folders that match a glob pattern."""
         return len(self._fs.globStatus(self._path(pattern)) or ())
@@ -46,3 +49,7 @@ class Files:
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
             raise FileExistsError(path)
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder that this run has made."""
+        self._fs.delete(self._path(folder), True)

@@ -8,6 +8,7 @@ each table. A job that stops halfway has published nothing, and no file is ever
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from copy import copy, deepcopy
@@ -25,6 +26,8 @@ from trackloom.sources.catalog import Catalog, table_path
 from trackloom.sources.files import Files
 from trackloom.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 # Rows (table_name, id) that readers no longer see but whose files have not been rewritten yet.
 PENDING_REMOVALS = "pending_removals"
 
@@ -72,17 +75,18 @@ class CatalogStore:
         """Start a catalog from the plain tables in `folder`, unless `root` has one already.
 
         The tables are neither copied nor ever changed. They must stay where they are until a
-        removal or `compact` has rewritten them.
+        removal or `compact` has rewritten them. A table that the folder lacks starts empty.
         """
         store = cls.at(spark, root)
         if not store.version:
-            folder = Files(spark, folder).qualified(folder)
-            store._publish(
-                _Version(
-                    folders={name: [table_path(folder, name)] for name in TABLES},
-                    columns={name: table.columns for name, table in TABLES.items()},
-                )
-            )
+            files = Files(spark, folder)
+            paths = {name: files.qualified(table_path(folder, name)) for name in TABLES}
+            folders = {name: [path] for name, path in paths.items() if files.exists(path)}
+            if not folders:
+                raise FileNotFoundError(f"{folder} holds no catalog table")
+            if absent := [name for name in TABLES if name not in folders]:
+                logger.warning("Starting without rows in %s: not in %s", ", ".join(absent), folder)
+            store._publish(_Version(folders, {name: t.columns for name, t in TABLES.items()}))
         return store
 
     @classmethod
@@ -113,7 +117,7 @@ class CatalogStore:
     def catalog(self) -> Catalog:
         """The catalog as it stands now. Later commits do not change the returned view."""
         frozen = copy(self)
-        catalog = Catalog(frozen.table, self._state.last_ids)
+        catalog = Catalog(frozen.table, self._state.last_ids.get)
         if not self.folders(PENDING_REMOVALS):
             return catalog
         pending = self.table(PENDING_REMOVALS)
@@ -123,6 +127,12 @@ class CatalogStore:
         """Whether a commit has recorded `batch`, or a later one of its source, as complete."""
         return batch is not None and self._state.last_batches.get(batch.source, -1) >= batch.number
 
+    def forget_batches(self) -> None:
+        """Publish a version in which no batch counts as applied, so that any can be loaded anew."""
+        state = deepcopy(self._state)
+        state.last_batches.clear()
+        self._publish(state)
+
     def commit(
         self,
         *,

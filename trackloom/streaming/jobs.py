@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackloom.operators.batching import ordered_batches, scattered_batches
 from trackloom.plans import views
@@ -33,16 +32,12 @@ def _stream_load(
     return store
 
 
-def _count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias(name))
-
-
 def stream_load_singles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
     """Load singles continuously, growing artists and genres on the way, and list those added."""
     store = _stream_load(spark, data_dir, out_dir, n_batches, SINGLE_FEED)
-    links = _count_by(store.added_rows("song_genres"), "song_id", "n_genres")
+    links = views.count_by(store.added_rows("song_genres"), "song_id", "n_genres")
     return (
         store.added_rows("songs")
         .withColumnRenamed("id", "song_id")
@@ -59,7 +54,7 @@ def stream_load_albums(
     store = _stream_load(spark, data_dir, out_dir, n_batches, ALBUM_FEED)
     return (
         views.described_albums(store.catalog().replacing(albums=store.added_rows("albums")))
-        .join(_count_by(store.added_rows("songs"), "album_id", "n_tracks"), "album_id", "left")
+        .join(views.count_by(store.added_rows("songs"), "album_id", "n_tracks"), "album_id", "left")
         .select("artist", "album", "genre", "release_date", "n_tracks")
         .fillna(0)
     )
@@ -91,8 +86,8 @@ def stream_removals(
     catalog = store.catalog()
     return (
         catalog.songs.selectExpr("id AS song_id")
-        .join(_count_by(catalog.song_genres, "song_id", "n_links"), "song_id", "left")
-        .join(_count_by(catalog.ratings, "song_id", "n_ratings"), "song_id", "left")
+        .join(views.count_by(catalog.song_genres, "song_id", "n_links"), "song_id", "left")
+        .join(views.count_by(catalog.ratings, "song_id", "n_ratings"), "song_id", "left")
         .fillna(0)
     )
 

@@ -31,7 +31,7 @@ def replay(
     files, inbox = Files(store.spark, store.root), f"{store.root}/inbox/{name}"
     for number, rows in enumerate(instalments):
         folder = f"{inbox}/{number:05d}"
-        if not files.count(folder):
+        if not files.exists(folder):
             files.move(store.write_folder("outbox", rows), folder)
         stream = watch(store.spark, inbox, dict(rows.dtypes))
         consume(store, stream).trigger(availableNow=True).start().awaitTermination()

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import materialize, scratch_scope
 from trackloom.sources.store import Batch, CatalogStore
 
 BatchHandler = Callable[[CatalogStore, DataFrame, Batch], None]
@@ -24,12 +24,13 @@ def into_store(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # The batch is read exactly once even if it is skipped, as a stateful stream requires. It
-        # goes on in the store's session, because the stream's own has adaptive execution off.
-        rows = materialize(rows, store.spark)
         current, batch = CatalogStore(store.spark, store.root), Batch(f"stream-{name}", number)
-        if not current.has_applied(batch):
-            handle(current, rows, batch)
+        with scratch_scope(store.spark):
+            # The batch is read exactly once even if it is skipped, as a stateful stream requires.
+            # It goes on in the store's session, as the stream's own has adaptive execution off.
+            rows = materialize(rows, store.spark)
+            if not current.has_applied(batch):
+                handle(current, rows, batch)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
     return writer.option("checkpointLocation", f"{store.root}/streams/{name}")
