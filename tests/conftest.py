@@ -17,6 +17,11 @@ def pytest_addoption(parser):
         help="What to compare the jobs with their SQL on: a folder in TEST_DATA_DIR, 'empty', or"
         " 'awkward' with an optional seed, as in 'awkward7'",
     )
+    parser.addoption(
+        "--no-broadcast",
+        action="store_true",
+        help="Compare the jobs with their SQL on the paths that they take for large tables",
+    )
 
 
 @pytest.fixture(scope="session")

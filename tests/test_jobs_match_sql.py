@@ -9,6 +9,7 @@ from tests.awkward import awkward_tables
 from tests.builders import write_folder
 from tests.comparison import assert_same_rows, duckdb_over
 from trackloom.cli import JOBS
+from trackloom.operators import joins, matching
 from trackloom.plans.browse import catalog_jobs, feed_jobs
 from trackloom.plans.browse import sql as browse_sql
 from trackloom.plans.discovery import jobs as discovery
@@ -159,6 +160,14 @@ def data_dir(request, tmp_path_factory):
     return str(request.getfixturevalue("data_root") / choice)
 
 
+@pytest.fixture(autouse=True)
+def join_strategy(request, monkeypatch, settings):
+    if request.config.getoption("--no-broadcast"):
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+        monkeypatch.setattr(matching, "BROADCAST_KEY_BYTES", -1)
+
+
 def test_no_job_is_left_out():
     assert {*SQL_OF_JOB, *OPEN_ENDED_JOBS} == set(JOBS.values())
 

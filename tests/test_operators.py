@@ -7,10 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bag, frame, listed
-from trackloom.operators import joins
+from trackloom.operators import joins, matching
 from trackloom.operators.batching import ordered_batches, scattered_batches
 from trackloom.operators.frames import upsert
-from trackloom.operators.matching import first_claims, lowest_matches, matching_rows
+from trackloom.operators.matching import (
+    contested_keys,
+    first_claims,
+    later_copies,
+    lowest_matches,
+    matching_rows,
+)
 from trackloom.operators.numbering import number_rows
 from trackloom.operators.parallel import together
 from trackloom.operators.ranking import top, top_per_group
@@ -19,10 +25,19 @@ NAMED = "name string, id bigint"
 SENT = "name string, seq bigint"
 
 
-def test_lookup_finds_the_lowest_id_under_any_spelling(spark):
+@pytest.mark.parametrize("limit", [0, 1000], ids=["shuffled", "broadcast"])
+def test_lookup_finds_the_lowest_id_under_any_spelling(spark, monkeypatch, limit):
+    monkeypatch.setattr(matching, "BROADCAST_KEY_BYTES", limit)
     stored = frame(spark, NAMED, [("Ada", 7), ("ADA", 3), ("Ada", 9), ("Bo", 4), (None, 1)])
     sent = frame(spark, SENT, [("Ada", 1), ("adá", 2), ("adá", 3), ("Cy", 4), (None, 5)])
     assert bag(lowest_matches(sent, stored, ["name"], "id")) == Counter([("Ada", 3), ("adá", 3)])
+    taken = contested_keys(sent, stored, ["name"])
+    assert listed(first_claims(sent.dropna(), ["name"], ["seq"], taken)) == [("Cy", 4)]
+
+
+def test_later_copies_point_to_the_first_row_and_nulls_are_no_copies(spark):
+    rows = frame(spark, NAMED, [("Ada", 7), ("ADA", 3), ("Ada", 9), ("Bo", 4), (None, 1), (None, 2)])
+    assert bag(later_copies(rows, ["name"], [], "id"), "id", "first_id") == Counter([(7, 3), (9, 3)])
 
 
 def test_every_matching_row_is_picked_once(spark):

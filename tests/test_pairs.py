@@ -19,7 +19,9 @@ def memberships(spark, sets: dict[int, set[int]]):
 @pytest.fixture(params=[0, 2, 5, 70], ids=lambda n: f"{n} hubs")
 def sets(request, monkeypatch) -> dict[int, set[int]]:
     """Sets with ordinary members and with hubs that are in most of them."""
-    monkeypatch.setattr(overlaps, "HUB_DEGREE", 15)
+    monkeypatch.setattr(overlaps, "HUB_SETS", 15)
+    monkeypatch.setattr(overlaps, "STRIP_SETS", 8)
+    monkeypatch.setattr(overlaps, "GROUP_LISTS", 10)
     monkeypatch.setattr(joins, "TILE_ROWS", 6)
     rng = random.Random(request.param)
     hubs = range(2**40, 2**40 + request.param)

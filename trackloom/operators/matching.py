@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.names import collated
 from trackloom.operators.frames import union_all
+from trackloom.operators.joins import skew_join
+from trackloom.sources.scratch import materialize
+
+BROADCAST_KEY_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 32
 
 
 def match_key(rows: DataFrame, key: Sequence[str]) -> list[Column]:
@@ -26,9 +31,12 @@ def match_key(rows: DataFrame, key: Sequence[str]) -> list[Column]:
 def lowest_matches(rows: DataFrame, table: DataFrame, key: list[str], value: str) -> DataFrame:
     """Each spelling of `key` in `rows` that `table` matches, with the lowest matching `value`.
 
-    Both sides are reduced to their distinct spellings, and only those meet under the collation.
-    The result joins back to `rows` by plain equality.
+    The result joins back to `rows` by plain equality. The keys of `rows` are measured first. If
+    they are small, as those of one batch are beside a catalog, `table` is scanned against them and
+    never shuffled. Otherwise the distinct spellings of both sides meet under the collation.
     """
+    if _has_few_keys(rows, key):
+        return _probe(rows, table, key, value).groupBy(*key).agg(F.min(value).alias(value))
     spellings = (
         union_all([table.select(*key, value), rows.select(*key, F.lit(True).alias("wanted"))])
         .dropna(subset=key)
@@ -42,16 +50,39 @@ def lowest_matches(rows: DataFrame, table: DataFrame, key: list[str], value: str
     )
 
 
+def contested_keys(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """Keys of `table` that include all which `rows` has too: just those, if `rows` is small."""
+    return _probe(rows, table, key) if _has_few_keys(rows, key) else table.select(*key)
+
+
+def _has_few_keys(rows: DataFrame, key: list[str]) -> bool:
+    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_ROW)).first()[0]
+    return (size or 0) <= BROADCAST_KEY_BYTES
+
+
+def _probe(rows: DataFrame, table: DataFrame, key: list[str], *values: str) -> DataFrame:
+    """The `values` of every row of `table`, under each spelling in `rows` that it matches."""
+    stored = _with_match_keys(table, key).select(*_aliases(key), *values)
+    wanted = _with_match_keys(rows.select(*key).distinct(), key)
+    return stored.join(F.broadcast(wanted), _aliases(key)).select(*key, *values)
+
+
+def _aliases(key: list[str]) -> list[str]:
+    return [f"_{column}_key" for column in key]
+
+
+def _with_match_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.withColumns(dict(zip(_aliases(key), match_key(rows, key))))
+
+
 def matching_rows(rows: DataFrame, wanted: DataFrame, key: list[str], value: str) -> DataFrame:
     """The `rows` that match a row of `wanted`, each once, with the lowest `value` among those.
 
     Made for picking a few rows out of a large table, which is not shuffled at all as long as
     Spark finds `wanted` small enough to broadcast.
     """
-    aliases = [f"{column}_key" for column in key]
-    keys = dict(zip(aliases, match_key(rows, key)))
-    lowest = wanted.withColumns(keys).groupBy(*aliases).agg(F.min(value).alias(value))
-    return rows.withColumns(keys).join(lowest, aliases).drop(*aliases)
+    lowest = _with_match_keys(wanted, key).groupBy(*_aliases(key)).agg(F.min(value).alias(value))
+    return skew_join(_with_match_keys(rows, key), lowest, _aliases(key)).drop(*_aliases(key))
 
 
 def first_claims(
@@ -72,3 +103,15 @@ def first_claims(
         .where("is_free")
         .select(*(f"claim.{column}" for column in claims.columns))
     )
+
+
+def later_copies(rows: DataFrame, key: list[str], order: Sequence[str], row_id: str) -> DataFrame:
+    """The rows whose `key` an earlier row has, by `order` and then by the unique `row_id`.
+
+    Each comes with the `row_id` of the first such row in `first_id`. Shared keys are found first
+    and are usually few, so the rows themselves are picked out without being shuffled.
+    """
+    first = F.min_by(F.struct(*key, F.col(row_id).alias("first_id")), F.struct(*order, row_id))
+    groups = rows.groupBy(*match_key(rows, key)).agg(first.alias("first"), F.count("*").alias("n"))
+    shared = materialize(groups.where("n > 1").select("first.*"))
+    return materialize(matching_rows(rows, shared, key, "first_id").where(f"{row_id} != first_id"))

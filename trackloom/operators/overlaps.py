@@ -1,10 +1,15 @@
 """Exact counts of the members that sets have in common, such as the listeners of two songs.
 
-Counting goes member by member, which costs the square of the number of sets that a member is in.
-That is cheap for ordinary members and ruinous for a hub, such as an account that rates the whole
-catalog. So hubs never form pairs: each becomes one bit in a mask on its sets, and shared hubs are
-counted by comparing masks. Nothing is sampled or capped, and members beyond the 64 that a mask
-can hold are counted in evenly spread tiles.
+Pairs of sets are not generated and shuffled, since nearly all would share just one member.
+Instead each set receives the short lists of sets that its members are in, sorts them together and
+emits only the ids that recur often enough: the row-wise sparse product of Gustavson (1978).
+
+Nothing is sampled or capped, and no group is unbounded:
+
+* A member in many sets has its list cut into strips of about `STRIP_SETS`.
+* A set with many members is salted into groups of about `GROUP_LISTS` lists.
+* The heaviest members, such as accounts that rate the whole catalog, send no lists at all. Each
+  of these hubs is one bit in a mask on its sets, and shared hubs are counted from the masks.
 """
 
 from __future__ import annotations
@@ -12,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.operators.joins import skew_join, tiled_join
+from trackloom.operators.joins import tiled_join
 from trackloom.operators.ranking import top_per_group
 from trackloom.sources.scratch import materialize
 
-HUB_DEGREE = 2_000
+STRIP_SETS = 500
+GROUP_LISTS = 500
+HUB_SETS = 2_000
 _MASK_BITS = 64
 
 
@@ -29,7 +36,7 @@ def overlaps(memberships: DataFrame, min_shared: int) -> DataFrame:
     Returns:
         (item, other, size, n_shared, n_either): the members of `item`, of both and of either set.
     """
-    return _overlaps(memberships, min_shared, None)
+    return _overlaps(memberships, min_shared, best=None)
 
 
 def nearest_sets(memberships: DataFrame, min_shared: int, n: int) -> DataFrame:
@@ -37,49 +44,76 @@ def nearest_sets(memberships: DataFrame, min_shared: int, n: int) -> DataFrame:
 
     Ties go to more shared members, then to the lower id.
     """
-    similar = _overlaps(memberships, min_shared, n).selectExpr("*", "n_shared / n_either AS similarity")
-    return top_per_group(similar, "item", [F.desc("similarity"), F.desc("n_shared"), "other"], n)
+    pairs = _overlaps(memberships, min_shared, best=n)
+    order = [F.desc("similarity"), F.desc("n_shared"), "other"]
+    return top_per_group(pairs.selectExpr("*", "n_shared / n_either AS similarity"), "item", order, n)
 
 
 def _overlaps(memberships: DataFrame, min_shared: int, best: int | None) -> DataFrame:
+    if min_shared < 1:
+        raise ValueError(f"Overlapping sets share at least one member, not {min_shared}")
     members = materialize(memberships.toDF("item", "member").distinct())
-    busy = members.groupBy("member").count().where(F.col("count") > HUB_DEGREE)
-    hubs = [row.member for row in busy.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
-    hub_no = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("member")).cast("int")
-    members = members.withColumn("hub_no", hub_no)
-
-    mask = F.expr("bit_or(if(hub_no > 0, shiftleft(1L, hub_no - 1), 0)) AS mask")
-    sized = members.groupBy("item").agg(F.count("*").alias("size"), mask)
-    sets = materialize(sized.where(F.col("size") >= min_shared))
+    busy = materialize(members.groupBy("member").count().where(F.col("count") > STRIP_SETS))
+    heaviest = busy.where(F.col("count") > HUB_SETS).orderBy(F.desc("count"), "member")
+    hubs = [row.member for row in heaviest.take(_MASK_BITS)]
+    members = members.join(busy, "member", "left").select(
+        "item",
+        "member",
+        F.expr(f"coalesce(ceil(count / {STRIP_SETS}), 1) AS n_strips"),
+        F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("member")).alias("hub_no"),
+    )
+    profiles = members.groupBy("item").agg(
+        F.count("*").alias("size"),
+        F.expr("bit_or(if(hub_no > 0, shiftleft(1L, int(hub_no) - 1), 0)) AS mask"),
+        F.expr(f"ceil(sum(n_strips) FILTER (WHERE hub_no = 0) / {GROUP_LISTS}) AS n_groups"),
+    )
+    sets = materialize(profiles.where(F.col("size") >= min_shared))
 
-    shared = _through_ordinary_members(members.where("hub_no = 0"), sets, min_shared)
+    pairs = _through_ordinary_members(members.where("hub_no = 0").join(sets, "item"), min_shared)
     if len(hubs) >= min_shared:
-        both = shared.union(_through_hubs_alone(sets, min_shared, best))
-        shared = both.groupBy("item", "other").agg(F.max("n_shared").alias("n_shared"))
+        both = pairs.union(_through_hubs_alone(sets, min_shared, best))
+        pairs = both.groupBy("item", "other").agg(F.max("n_ordinary").alias("n_ordinary"))
     return (
-        shared.join(sets, "item")
-        .join(sets.selectExpr("item AS other", "size AS other_size"), "other")
+        pairs.join(sets, "item")
+        .join(sets.selectExpr("item AS other", "size AS other_size", "mask AS other_mask"), "other")
+        .withColumn("n_shared", F.expr("n_ordinary + bit_count(mask & other_mask)"))
+        .where(F.col("n_shared") >= min_shared)
         .selectExpr("item", "other", "size", "n_shared", "size + other_size - n_shared AS n_either")
     )
 
 
-def _through_ordinary_members(members: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
-    """The full count, hubs included, of the pairs that share at least one ordinary member."""
-    masked = members.join(sets, "item").select("member", "item", "mask")
-    return (
-        tiled_join(masked, masked.toDF("member", "other", "other_mask"), "member")
-        .where("item < other")
-        .groupBy("item", "other", F.expr("bit_count(mask & other_mask) AS n_hubs"))
-        .agg(F.expr("count(*) + n_hubs AS n_shared"))
-        .where(F.col("n_shared") >= min_shared)
+def _through_ordinary_members(members: DataFrame, min_shared: int) -> DataFrame:
+    """(item, other, n_ordinary) of the pairs that share a member who is no hub and may qualify."""
+    lists = members.groupBy("member", F.expr("pmod(hash(item), n_strips) AS strip")).agg(
+        F.collect_list("item").alias("others")
+    )
+    received = (
+        members.withColumn("strip", F.expr("explode(sequence(0, n_strips - 1))"))
+        .join(lists, ["member", "strip"])
         .selectExpr(
-            "inline(array(struct(item, other), struct(other AS item, item AS other)))", "n_shared"
+            "item",
+            "bit_count(mask) AS n_hubs",
+            "pmod(hash(member, strip), n_groups) AS salt",
+            # How often an id may occur and still be of no interest. A salted set cannot tell.
+            f"if(n_groups = 1, greatest({min_shared - 1} - bit_count(mask), 0), 0) AS too_few",
+            "filter(others, other -> other > item) AS others",
         )
     )
+    return (
+        received.groupBy("item", "salt", "n_hubs", "too_few")
+        .agg(F.sort_array(F.flatten(F.collect_list("others"))).alias("met"))
+        .selectExpr("*", "posexplode(met) AS (at, other)")
+        .where("other = get(met, at + too_few)")
+        .groupBy("item", "other", "n_hubs", "too_few")
+        .agg(F.expr("count(*) + too_few AS n_ordinary"))
+        .where(f"n_ordinary + n_hubs >= {min_shared}")
+        .selectExpr("stack(2, item, other, other, item) AS (a, b)", "n_ordinary")
+        .toDF("item", "other", "n_ordinary")
+    )
 
 
 def _through_hubs_alone(sets: DataFrame, min_shared: int, best: int | None) -> DataFrame:
-    """The shared hubs of the pairs that qualify by those alone.
+    """(item, other, 0) of the pairs whose shared hubs are enough for them to qualify.
 
     Among sets with the same mask, hubs make the smallest the most similar to any other set. So
     for the `best` partners it is enough to try that many of each mask, and one more for itself.
@@ -94,9 +128,8 @@ def _through_hubs_alone(sets: DataFrame, min_shared: int, best: int | None) -> D
 
     return (
         tiled_join(by_hub(eligible), by_hub(partners).toDF("bit", "other", "other_mask"), "bit")
-        .withColumn("common", F.expr("mask & other_mask"))
+        .where(f"item != other AND bit_count(mask & other_mask) >= {min_shared}")
         # A pair meets once per shared hub; it is kept under the highest one.
-        .where("item != other AND shiftrightunsigned(common, bit) = 1")
-        .selectExpr("item", "other", "bit_count(common) AS n_shared")
-        .where(F.col("n_shared") >= min_shared)
+        .where("shiftrightunsigned(mask & other_mask, bit) = 1")
+        .selectExpr("item", "other", "0L")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import union_all
-from trackloom.operators.matching import first_claims, lowest_matches
+from trackloom.operators.matching import first_claims, later_copies
 from trackloom.operators.parallel import together
 from trackloom.plans.views import genre_names
 from trackloom.schema import GENERATIONS, RATINGS, SONG_GENRES, TABLES, Table
@@ -57,12 +57,14 @@ def _sort_out(
     # Identical rows can be told apart only by a tag, which is stable once it is written down.
     tag = F.monotonically_increasing_id()
     judged = materialize(_with_fault(unchecked[table.name], table, kept).withColumn("tag", tag))
+    sound, key = judged.where("outcome IS NULL"), list(table.unique or table.primary_key)
     order = ("rating_date", "rating") if table is RATINGS else table.primary_key
-    sound = judged.where("fault IS NULL").drop("fault")
-    winners = materialize(first_claims(sound, table.unique or table.primary_key, order))
-    outcome = F.coalesce("fault", F.lit("duplicate")).alias("outcome")
-    losers = judged.join(winners, "tag", "anti").select(*table.columns, outcome)
-    return winners.select(*table.columns), losers
+    duplicates = later_copies(sound, key, order, "tag").withColumn("outcome", F.lit("duplicate"))
+    refused = union_all([judged.where("outcome IS NOT NULL"), duplicates])
+    return (
+        sound.join(duplicates, "tag", "anti").select(*table.columns),
+        refused.select(*table.columns, "outcome"),
+    )
 
 
 def _with_fault(rows: DataFrame, table: Table, kept: dict[str, DataFrame]) -> DataFrame:
@@ -75,7 +77,7 @@ def _with_fault(rows: DataFrame, table: Table, kept: dict[str, DataFrame]) -> Da
         parents = kept[parent].selectExpr(f"id AS {column}", f"true AS in_{parent}")
         rows = rows.join(parents, column, "left")
         fault = fault.when(F.isnotnull(column) & F.isnull(f"in_{parent}"), "orphan")
-    return rows.select(*table.columns, fault.alias("fault"))
+    return rows.select(*table.columns, fault.alias("outcome"))
 
 
 def merge_twins(store: CatalogStore) -> DataFrame:
@@ -97,9 +99,8 @@ def merge_twins(store: CatalogStore) -> DataFrame:
         return rows.select(*table.columns)
 
     def twins(table: Table) -> DataFrame:
-        rows, key = repointed(table), list(table.unique)
-        lowest = lowest_matches(rows, rows.withColumnRenamed("id", "kept_id"), key, "kept_id")
-        return materialize(rows.join(lowest, key).where("id != kept_id").select("id", "kept_id"))
+        later = later_copies(repointed(table), list(table.unique), [], "id")
+        return later.selectExpr("id", "first_id AS kept_id")
 
     for names in (("artists", "genres", "users"), ("albums", "songs")):
         moves.update(zip(names, together(*(partial(twins, TABLES[name]) for name in names))))
