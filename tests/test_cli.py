@@ -9,16 +9,19 @@ from trackloom import cli
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path):
     data_dir, result = write_folder(tmp_path, **small_catalog.TABLES), str(tmp_path / "result")
-    cli.main(["prolific_artists", data_dir, "--first-year", "2020", "--last-year", "2021", "--n", "1", "--save", result])
+    options = ["--first-year", "2020", "--last-year", "2021", "--n", "1"]
+    cli.main(["prolific_artists", data_dir, *options, "--save", result])
     assert listed(spark.read.parquet(result)) == [(1, "Cy", 2)]
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_second_run_continues_the_published_catalog(tmp_path, capsys):
-    command = ["load_users", write_folder(tmp_path, user_feed=[(1, "u1")]), "--out-dir", str(tmp_path / "out")]
+def test_later_runs_continue_and_read_the_published_catalog(tmp_path, capsys):
+    data_dir, out_dir = write_folder(tmp_path, user_feed=[(1, "newcomer")]), str(tmp_path / "out")
     for status in ("accepted", "duplicate"):
-        cli.main(command)
+        cli.main(["load_users", data_dir, "--out-dir", out_dir])
         assert status in capsys.readouterr().out
+    cli.main(["unused_entries", out_dir])
+    assert "newcomer" in capsys.readouterr().out
 
 
 def test_help_lists_every_job():

@@ -49,8 +49,8 @@ def test_heavy_songs_survive_a_sketch_that_overflows(spark):
 
 
 def test_engagement_percentiles_stand_near_their_rank(spark, data_dir):
-    per_user = "SELECT year(rating_date) AS y, count(*) AS n FROM ratings GROUP BY y, user_id"
-    truth = dict(true_rows(data_dir, f"SELECT y, list(n ORDER BY n) FROM ({per_user}) WHERE y > 0 GROUP BY y"))
+    per_user = "SELECT year(rating_date) AS y, count(*) AS n FROM ratings WHERE y > 0 GROUP BY y, user_id"
+    truth = dict(true_rows(data_dir, f"SELECT y, list(n ORDER BY n) FROM ({per_user}) GROUP BY y"))
     rows = listed(jobs.approx_engagement_quantiles(spark, data_dir))
     assert sorted(row[:2] for row in rows) == [(year, pct) for year in sorted(truth) for pct in (50, 90, 99)]
     for year, pct, n_users, n_ratings in rows:

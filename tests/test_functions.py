@@ -1,7 +1,6 @@
 """Names, dates and scores. The malformed values here are made up for the tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import day, frame, listed
 from trackloom.functions.dates import in_years, parse_date

@@ -23,7 +23,7 @@ def test_components_span_long_chains_and_stars(spark):
     chain = random.Random(3).sample(range(-20, 60), 80)
     star = [(500, leaf) for leaf in range(400, 430)]
     edges = [*pairwise(chain), *star, *star, (900, 901), (901, 900), (777, 777)]
-    expected = {**dict.fromkeys(chain, -20), **dict.fromkeys([500, *range(400, 430)], 400), 900: 900, 901: 900}
+    expected = {node: min(nodes) for nodes in (chain, [500, *range(400, 430)], [900, 901]) for node in nodes}
     assert bag(connected_components(frame(spark, EDGES, edges))) == Counter(expected.items())
 
 

@@ -72,7 +72,8 @@ def test_a_row_reached_in_two_ways_counts_once(spark, store):
 
 
 def test_an_album_blocks_its_genre_but_not_the_other_requests(spark, store):
-    verdicts = removals.remove_genres(store, requests(spark, ("genre", "jazz", None), ("genre", "Folk", None)))
+    batch = requests(spark, ("genre", "jazz", None), ("genre", "Folk", None))
+    verdicts = removals.remove_genres(store, batch)
     assert sorted(listed(verdicts)) == [(4, "Folk", "removed", 0, 0), (5, "Jazz", "blocked", 1, 0)]
     assert listed(store.table(removals.BLOCKED_GENRES), "genre") == ["Jazz"]
     assert losses(store) == {"genres": 1}
@@ -110,7 +111,8 @@ def test_an_import_loses_no_row_and_passes_every_audit(spark):
     store = CatalogStore.at(spark)
     repair.import_checked(catalog_of(spark, **tables), store)
     for name, rows in tables.items():
-        kept, refused = bag(store.table(name)), bag(store.table(repair.quarantine_table(name)).drop("outcome"))
+        kept = bag(store.table(name))
+        refused = bag(store.table(repair.quarantine_table(name)).drop("outcome"))
         assert kept
         assert kept + refused == Counter(rows)
     assert listed(audits.violations(store.catalog())) == []

@@ -20,7 +20,7 @@ from trackloom.plans.ingest.singles import plan_singles
 from trackloom.plans.ingest.users import plan_users
 from trackloom.plans.integrity import audits
 from trackloom.schema import ALBUM_FEED, LOAD_FEEDS, RATING_FEED, SINGLE_FEED, TABLES, USER_FEED
-from trackloom.sources.feeds import feed_from_records
+from trackloom.sources.feeds import conform, feed_from_records, read_feed
 from trackloom.sources.store import CatalogStore
 
 each_feed = pytest.mark.parametrize("feed", LOAD_FEEDS, ids=lambda feed: feed.name)
@@ -70,7 +70,8 @@ def test_reject_sets_hold_each_refused_key_once_as_sent(delivered):
 @each_feed
 def test_loading_again_adds_nothing(spark, delivered, feed):
     store, _ = delivered
-    again = delivery.PLANS[feed.name](store.catalog(), frame(spark, feed.name, small_catalog.FEED_ROWS[feed.name]))
+    records = frame(spark, feed.name, small_catalog.FEED_ROWS[feed.name])
+    again = delivery.PLANS[feed.name](store.catalog(), records)
     assert "accepted" not in statuses(again)
     assert all(rows.isEmpty() for rows in again.added.values())
 
@@ -121,6 +122,14 @@ def test_typed_scores_lose_their_fraction(spark):
     assert listed(load.added["ratings"]) == [(3, 1, 5, day("2020-01-01"))]
 
 
+def test_a_feed_file_may_hold_typed_scores_and_dates(spark, tmp_path):
+    song = "struct('Dawn' AS title, 'Ada' AS artist) AS song"
+    sent = spark.sql(f"SELECT 1L seq, 'u1' username, {song}, 4.9BD stars, DATE '2020-01-02' rating_date")
+    sent.write.parquet(str(tmp_path / "rating_feed.parquet"))
+    for batch in (read_feed(spark, str(tmp_path), RATING_FEED), conform(sent, RATING_FEED)):
+        assert listed(batch) == [(1, "u1", ("Ada", "Dawn"), "4", "2020-01-02")]
+
+
 def test_records_in_memory_may_mix_text_and_typed_values(spark):
     scores = {4: "4", 5.9: "5", True: "1", Decimal("2.5"): "2", "4.5": "4.5", float("nan"): "nan", None: None}
     records = [("u1", ("Ada", "Dawn"), stars, datetime(2020, 1, 2, 3)) for stars in scores]
@@ -139,12 +148,16 @@ def test_a_stopped_delivery_is_finished_by_running_it_again(spark, tmp_path):
     finished = store.version
     delivery.deliver(store, feed_dir)
     assert store.version == finished
-    assert {t: bag(store.catalog()[t]) for t in TABLES} == {t: Counter(r) for t, r in small_catalog.TABLES.items()}
+    for table, rows in small_catalog.TABLES.items():
+        assert bag(store.catalog()[table]) == Counter(rows)
     assert delivery.delivery_rejects(store, feed_dir).count() == 10
 
 
 def test_half_written_albums_do_not_become_duplicates(spark, tmp_path):
-    albums = [(1, "Third", "Pop", "Ada", "2024-01-01", ["Night"]), (2, "first", "Pop", "Bo", "2024-01-01", [])]
+    albums = [
+        (1, "Third", "Pop", "Ada", "2024-01-01", ["Night"]),
+        (2, "first", "Pop", "Bo", "2024-01-01", []),
+    ]
     store = store_of(spark, tmp_path, **small_catalog.TABLES)
     store = load_with_restart(store, ALBUM_FEED, [frame(spark, "album_feed", albums)], "drill", "songs")
     assert len(list((tmp_path / "store" / "albums").iterdir())) == 2

@@ -70,7 +70,8 @@ def test_recommendations_beat_the_most_rated_songs(spark, data_dir, tmp_path):
         SELECT (SELECT count(*) FROM result SEMI JOIN tests USING (user_id, song_id)),
                (SELECT count(*) FROM popular SEMI JOIN tests USING (user_id, song_id)),
                (SELECT count(*) FROM active),
-               (SELECT count(DISTINCT (user_id, song_id)) FROM result ANTI JOIN train USING (user_id, song_id)),
+               (SELECT count(DISTINCT (user_id, song_id)) FROM result
+                ANTI JOIN train USING (user_id, song_id)),
                (SELECT count(*) FROM (FROM result QUALIFY
                     place = row_number() OVER (PARTITION BY user_id ORDER BY score DESC, song_id)))""")
     hits, hits_of_most_rated, n_users, n_unrated, n_in_order = figures.fetchall()[0]
@@ -128,7 +129,8 @@ def test_most_hidden_genres_are_guessed(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("hidden_genre", [1, 3])
 def test_suggestions_use_every_kind_of_evidence_but_no_hidden_label(spark, hidden_genre):
-    songs = [(song, "t", artist, None, None) for song, artist in [(1, 1), (2, 9), (3, 9), (5, None), (7, None)]]
+    artists = {1: 1, 2: 9, 3: 9, 5: None, 7: None}
+    songs = [(song, "t", artist, None, None) for song, artist in artists.items()]
     catalog = catalog_of(
         spark,
         genres=[(1, "Pop"), (2, "Rock"), (3, "Jazz")],

@@ -3,10 +3,11 @@
 import pytest
 
 from tests import small_catalog
-from tests.builders import bag, catalog_of, day, frame, listed, store_of
+from tests.builders import catalog_of, day, frame, listed, store_of
 from trackloom.plans.ingest.delivery import load
+from trackloom.plans.integrity.removals import plan_removal
 from trackloom.plans.reports import listening, publishing, rankings, releases
-from trackloom.schema import ALBUM_FEED
+from trackloom.schema import ALBUM_FEED, RATING_FEED
 from trackloom.sources.store import CatalogStore
 
 
@@ -84,13 +85,16 @@ def test_published_reports_replace_the_earlier_ones(spark, tmp_path):
     ]
 
 
-def test_merged_totals_equal_a_recount_however_often_a_batch_comes(spark, tmp_path):
+def test_totals_follow_loads_and_removals(spark, tmp_path):
+    def refreshed():
+        publishing.refresh_song_totals(store)
+        return {(song, year): rest for song, year, *rest in listed(store.table(publishing.SONG_TOTALS))}
+
     store = store_of(spark, tmp_path, **small_catalog.TABLES)
+    at_first = refreshed()
     records = [(1, "u3", ("Ada", "Dawn"), "4", "2020-05-05"), (2, "u3", ("Ada", "Dusk"), "4", "2023-01-01")]
-    publishing.recount_song_totals(store)
-    for _ in range(2):
-        publishing.load_ratings_into_totals(store, frame(spark, "rating_feed", records))
-    merged = bag(store.table(publishing.SONG_TOTALS))
-    publishing.recount_song_totals(store)
-    assert merged == bag(store.table(publishing.SONG_TOTALS))
-    assert {(1, 2020, 2, 0), (2, 2023, 1, 0)} <= set(merged)
+    load(store, RATING_FEED, frame(spark, "rating_feed", records))
+    assert refreshed() == refreshed() == at_first | {(1, 2020): [2, 1], (2, 2023): [1, 1]}
+
+    plan_removal(store.catalog(), frame(spark, "removal_feed", [(1, "user", "u3", None)])).hide(store)
+    assert refreshed() == {(song, year): [1, 0] for song in (1, 3) for year in (2020, 2021)}

@@ -12,7 +12,7 @@ from trackloom.operators.parallel import together
 from trackloom.plans.ingest.recovery import PlannedStop, StoppingStore
 from trackloom.schema import TABLES
 from trackloom.sources.scratch import materialize, scratch_scope, shared_folder
-from trackloom.sources.store import Batch, CatalogStore
+from trackloom.sources.store import Batch, CatalogStore, CommitConflict, open_catalog
 
 
 @pytest.fixture
@@ -55,7 +55,7 @@ def test_a_stop_between_two_tables_publishes_neither(spark, store):
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = CatalogStore(spark, store.root)
     store.commit(append={"users": frame(spark, "users", [(4, "first")])})
-    with pytest.raises(FileExistsError):
+    with pytest.raises(CommitConflict):
         rival.commit(append={"users": frame(spark, "users", [(4, "second")])})
     rival.refresh()
     assert listed(rival.added_rows("users")) == [(4, "first")]
@@ -84,6 +84,15 @@ def test_absent_tables_start_empty_but_a_wrong_folder_is_an_error(spark, tmp_pat
     assert table_sizes(catalog) == dict.fromkeys(TABLES, 0) | {"users": 1}
 
 
+def test_a_store_can_be_branched_and_exported_as_plain_tables(spark, store, tmp_path):
+    store.commit(append={"users": frame(spark, "users", [(4, "u4")])})
+    branch = CatalogStore.based_on(spark, store.root)
+    branch.commit(append={"users": frame(spark, "users", [(5, "u5")])})
+    branch.catalog().write(str(tmp_path / "plain"))
+    locations = [store.root, branch.root, str(tmp_path / "plain")]
+    assert [open_catalog(spark, location).users.count() for location in locations] == [4, 5, 5]
+
+
 def test_a_scope_removes_its_own_copies_only(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

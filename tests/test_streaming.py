@@ -11,7 +11,7 @@ from trackloom.schema import USER_FEED
 from trackloom.sources.store import CatalogStore
 from trackloom.streaming import live_tables
 from trackloom.streaming.changes import load_stream, rejected_rows_table, removal_stream
-from trackloom.streaming.replay import replay
+from trackloom.streaming.replay import replay, watch
 
 
 @pytest.fixture
@@ -49,16 +49,17 @@ def test_a_crashed_load_stream_neither_loses_nor_repeats_a_record(spark, store,
 
 
 def test_a_song_climbs_back_into_the_chart_with_its_earlier_ratings(spark, store, replay_with_crash):
-    instalments = [[1, 1, 1, 2, 2, 404, 404, 404, 404], [2, 2, 3]]
-    replay_with_crash(
-        [frame(spark, "ratings", [(1, song, 3, day("2020-01-01")) for song in songs]) for songs in instalments],
-        partial(live_tables.yearly_chart, n=1),
-    )
+    instalments = [
+        frame(spark, "ratings", [(1, song, 3, day("2020-01-01")) for song in songs])
+        for songs in ([1, 1, 1, 2, 2, 404, 404, 404, 404], [2, 2, 3])
+    ]
+    replay_with_crash(instalments, partial(live_tables.yearly_chart, n=1))
     assert listed(store.table(live_tables.YEARLY_CHART)) == [(2020, 1, 2, "Dusk", "Ada", 4)]
 
 
 def test_an_older_single_raises_the_count_but_replaces_nothing(spark, store):
-    newer = frame(spark, "songs", [(1, "New", 7, None, day("2021-01-01")), (2, "Track", 7, 1, day("2022-01-01"))])
+    dated_track = (2, "Track", 7, 1, day("2022-01-01"))
+    newer = frame(spark, "songs", [(1, "New", 7, None, day("2021-01-01")), dated_track])
     older = frame(spark, "songs", [(3, "Old", 7, None, day("2001-01-01"))])
     for instalments in ([newer], [newer, older]):
         replay(store, "songs", instalments, live_tables.latest_singles)
@@ -69,8 +70,26 @@ def test_an_older_single_raises_the_count_but_replaces_nothing(spark, store):
 def test_removals_show_after_each_batch(spark, store):
     first = frame(spark, "removal_feed", [(2, "album", "First", "Ada"), (3, "genre", "Folk", None)])
     second = frame(spark, "removal_feed", [(1, "artist", "ada", None), (4, "song", "Eve", "Ada")])
-    for instalments, songs, n_ratings in (([first], [1, 2, 3, 4, 5, 8, 9], 5), ([first, second], [3, 4, 5, 9], 3)):
+    steps = [([first], [1, 2, 3, 4, 5, 8, 9], 5), ([first, second], [3, 4, 5, 9], 3)]
+    for instalments, songs, n_ratings in steps:
         replay(store, "requests", instalments, removal_stream)
         catalog = store.catalog()
         assert (sorted(listed(catalog.songs, "id")), catalog.ratings.count()) == (songs, n_ratings)
     assert store.catalog().genres.count() == 6
+
+
+def test_two_streams_share_a_store_without_giving_out_a_name_twice(spark, store, tmp_path):
+    inboxes = {"web": [(1, "ann"), (2, "both")], "app": [(1, "both"), (2, "ben")]}
+    for name, rows in inboxes.items():
+        frame(spark, "user_feed", rows).write.parquet(str(tmp_path / name))
+    running = [
+        load_stream(store, watch(spark, str(tmp_path / name), USER_FEED.columns), USER_FEED, name)
+        .trigger(availableNow=True)
+        .start()
+        for name in inboxes
+    ]
+    for query in running:
+        query.awaitTermination()
+    store.refresh()
+    ids, names = zip(*listed(store.added_rows("users")))
+    assert (sorted(ids), sorted(names)) == ([4, 5, 6], ["ann", "ben", "both"])

@@ -15,6 +15,7 @@ from trackloom.plans.ingest import jobs as ingest
 from trackloom.plans.integrity import jobs as integrity
 from trackloom.plans.reports import jobs as reports
 from trackloom.session import build_session
+from trackloom.sources.scratch import scratch_scope
 from trackloom.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -33,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder with the tables and feeds, NAME.parquet each")
+        command.add_argument("data_dir", help="the catalog, and the feeds as NAME.parquet")
         command.add_argument("--save", metavar="FOLDER", help="write the result there, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             default = parameter.default
@@ -52,8 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("trackloom").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"trackloom {name}"), **options)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(truncate=60)
+    spark = build_session(f"trackloom {name}")
+    with scratch_scope(spark):
+        result = JOBS[name](spark, **options)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(truncate=60)

@@ -7,7 +7,6 @@ from datetime import MAXYEAR, MINYEAR
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_FORMAT = "yyyy-MM-dd"
 _DATE_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 
 def ordered_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """`count` batches of about equal size that follow one another along a non-null column."""
-    shares = [i / count for i in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(column, shares, 100)).first()[0] if shares else None
-    batches = []
-    for low, high in pairwise([None, *(cuts or ()), None]):
-        batch = rows if low is None else rows.where(F.col(column) > low)
-        batches.append(batch if high is None else batch.where(F.col(column) <= high))
-    return batches
+    """`count` batches that cover equal stretches of a non-null integer column, in ascending order.
+
+    The cuts depend on the data alone, so a restarted job finds the same batches.
+    """
+    lowest, highest = (bound or 0 for bound in rows.agg(F.min(column), F.max(column)).first())
+    ends = [lowest + (highest - lowest) * number // count for number in range(1, count + 1)]
+    value = F.col(column)
+    later = [rows.where((value > start) & (value <= end)) for start, end in pairwise(ends)]
+    return [rows.where(value <= ends[0]), *later]
 
 
 def scattered_batches(rows: DataFrame, count: int) -> list[DataFrame]:

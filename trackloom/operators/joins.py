@@ -21,13 +21,15 @@ def skew_join(
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle. A frame that is already partitioned by the key gets none, and the hot key would then
-    stay in one task. Rebalancing that smaller side gives it a shuffle of its own.
+    stay in one task. So that smaller side is first scattered, by a hash of the key: unlike dealing
+    rows out in turn, this sends a row the same way when a lost task is run again.
 
     A caller that has counted a narrow `lookup` passes `lookup_rows`, and it is broadcast instead
     if that is at most `BROADCAST_ROWS`.
     """
+    key = [on] if isinstance(on, str) else on
     is_small = lookup_rows is not None and lookup_rows <= BROADCAST_ROWS
-    return rows.join(lookup.hint("broadcast" if is_small else "rebalance"), on, how)
+    return rows.join(F.broadcast(lookup) if is_small else lookup.repartition(F.xxhash64(*key)), key, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

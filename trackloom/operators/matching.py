@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.names import collated
 from trackloom.operators.frames import union_all
-from trackloom.operators.joins import skew_join
 from trackloom.sources.scratch import materialize
 
 BROADCAST_KEY_BYTES = 32 * 2**20
@@ -82,7 +81,7 @@ def matching_rows(rows: DataFrame, wanted: DataFrame, key: list[str], value: str
     Spark finds `wanted` small enough to broadcast.
     """
     lowest = _with_match_keys(wanted, key).groupBy(*_aliases(key)).agg(F.min(value).alias(value))
-    return skew_join(_with_match_keys(rows, key), lowest, _aliases(key)).drop(*_aliases(key))
+    return _with_match_keys(rows, key).join(lowest, _aliases(key)).drop(*_aliases(key))
 
 
 def first_claims(
@@ -113,5 +112,6 @@ def later_copies(rows: DataFrame, key: list[str], order: Sequence[str], row_id:
     """
     first = F.min_by(F.struct(*key, F.col(row_id).alias("first_id")), F.struct(*order, row_id))
     groups = rows.groupBy(*match_key(rows, key)).agg(first.alias("first"), F.count("*").alias("n"))
-    shared = materialize(groups.where("n > 1").select("first.*"))
-    return materialize(matching_rows(rows, shared, key, "first_id").where(f"{row_id} != first_id"))
+    shared = _with_match_keys(materialize(groups.where("n > 1").select("first.*")), key).drop(*key)
+    copies = _with_match_keys(rows, key).join(shared, _aliases(key)).drop(*_aliases(key))
+    return materialize(copies.where(f"{row_id} != first_id"))

@@ -22,9 +22,7 @@ class Numbered(NamedTuple):
     last: int
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], column: str, after: int = 0
-) -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], column: str, after: int = 0) -> Numbered:
     """Add `column`, counting from `after` + 1 along `order`, which must have no ties.
 
     The rows are sorted into ranges and written down with their position in their range. Only the

@@ -18,9 +18,7 @@ def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     return rows.orderBy(*order).limit(n).withColumn("place", place)
 
 
-def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column | str], n: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows by `order` of every `group`, numbered from 1 in `place`.
 
     Spark applies the limit in every task before the shuffle as well (for `n` up to

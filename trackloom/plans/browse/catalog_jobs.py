@@ -11,45 +11,45 @@ from trackloom.operators.numbering import number_rows
 from trackloom.operators.ranking import top
 from trackloom.plans import views
 from trackloom.plans.reports import rankings
-from trackloom.sources.catalog import Catalog
+from trackloom.sources.store import open_catalog
 
 
 def stored_table(spark: SparkSession, data_dir: str, table: str = "songs") -> DataFrame:
     """Read one catalog table with its declared columns and types."""
-    return Catalog.read(spark, data_dir)[table]
+    return open_catalog(spark, data_dir)[table]
 
 
 def song_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every song's id and title, reading no other column."""
-    return views.song_titles(Catalog.read(spark, data_dir))
+    return views.song_titles(open_catalog(spark, data_dir))
 
 
 def stored_singles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the songs that are on no album."""
-    return views.singles(Catalog.read(spark, data_dir)).drop("album_id")
+    return views.singles(open_catalog(spark, data_dir)).drop("album_id")
 
 
 def credited_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the songs under the artist name by which feeds refer to them."""
-    return views.credited_songs(Catalog.read(spark, data_dir))
+    return views.credited_songs(open_catalog(spark, data_dir))
 
 
 def release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every song the year of its own or its album's release, or null if that is unknown."""
-    songs = views.released_songs(Catalog.read(spark, data_dir))
+    songs = views.released_songs(open_catalog(spark, data_dir))
     return songs.select("song_id", F.year("released").alias("release_year"))
 
 
 def song_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the genre of every genre link."""
-    catalog = Catalog.read(spark, data_dir)
+    catalog = open_catalog(spark, data_dir)
     return catalog.song_genres.join(views.genre_names(catalog), "genre_id").select("song_id", "genre")
 
 
 def songs_in_genre(spark: SparkSession, data_dir: str, genre: str | None = None) -> DataFrame:
     """List the songs of a genre, however its name is spelled. The default is the largest genre."""
     if genre is None:
-        largest = rankings.top_genres(Catalog.read(spark, data_dir), 1).first()
+        largest = rankings.top_genres(open_catalog(spark, data_dir), 1).first()
         genre = largest and largest.genre
     links = song_genre_names(spark, data_dir).where(collated("genre") == genre)
     return song_titles(spark, data_dir).join(links.select("song_id").distinct(), "song_id")
@@ -57,7 +57,7 @@ def songs_in_genre(spark: SparkSession, data_dir: str, genre: str | None = None)
 
 def longest_albums(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Rank the albums with the most stored tracks."""
-    catalog = Catalog.read(spark, data_dir)
+    catalog = open_catalog(spark, data_dir)
     albums = catalog.albums.selectExpr("id AS album_id", "name AS album").join(
         views.count_by(catalog.songs, "album_id", "n_tracks"), "album_id"
     )
@@ -66,7 +66,7 @@ def longest_albums(spark: SparkSession, data_dir: str, n: int = 100) -> DataFram
 
 def artist_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each artist name once, alphabetically, with the id that loads use for it."""
-    artists = views.artist_names(Catalog.read(spark, data_dir)).where("artist IS NOT NULL")
+    artists = views.artist_names(open_catalog(spark, data_dir)).where("artist IS NOT NULL")
     names = artists.groupBy(collated("artist")).agg(
         F.min(F.struct("artist_id", "artist")).alias("first"), F.count("*").alias("n_rows")
     )
@@ -75,7 +75,7 @@ def artist_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artists_by_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all artists who have songs by their number, ties going alphabetically."""
-    catalog = Catalog.read(spark, data_dir)
+    catalog = open_catalog(spark, data_dir)
     counts = views.count_by(catalog.songs, "artist_id", "n_songs")
     order = rankings.by_count("n_songs", ["artist"], "artist_id")
     return number_rows(views.artist_names(catalog).join(counts, "artist_id"), order, "place").rows
@@ -83,14 +83,14 @@ def artists_by_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artists_with_singles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the artists who have released at least one single."""
-    catalog = Catalog.read(spark, data_dir)
+    catalog = open_catalog(spark, data_dir)
     releasing = views.singles(catalog).select("artist_id").distinct()
     return views.artist_names(catalog).join(releasing, "artist_id", "semi")
 
 
 def artist_ids_in_both_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the artist ids, stored or not, that both a single and an album track refer to."""
-    songs = Catalog.read(spark, data_dir).songs.where("artist_id IS NOT NULL")
+    songs = open_catalog(spark, data_dir).songs.where("artist_id IS NOT NULL")
     on_albums = songs.where("album_id IS NOT NULL").select("artist_id").distinct()
     return on_albums.intersect(songs.where("album_id IS NULL").select("artist_id").distinct())
 
@@ -99,12 +99,12 @@ def singles_per_artist(
     spark: SparkSession, data_dir: str, first_year: int = 2015, last_year: int = 2020
 ) -> DataFrame:
     """Count every artist's singles in a range of years, without cutting the list short."""
-    return rankings.singles_per_artist(Catalog.read(spark, data_dir), (first_year, last_year))
+    return rankings.singles_per_artist(open_catalog(spark, data_dir), (first_year, last_year))
 
 
 def latest_single_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the date of each artist's latest single."""
-    singles = views.singles(Catalog.read(spark, data_dir)).dropna(subset=["artist_id", "release_date"])
+    singles = views.singles(open_catalog(spark, data_dir)).dropna(subset=["artist_id", "release_date"])
     return singles.groupBy("artist_id").agg(F.max("release_date").alias("latest"))
 
 
@@ -117,23 +117,23 @@ def ratings_in_years(
     spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2021
 ) -> DataFrame:
     """List the ratings given in a range of years."""
-    return Catalog.read(spark, data_dir).ratings.where(in_years("rating_date", first_year, last_year))
+    return open_catalog(spark, data_dir).ratings.where(in_years("rating_date", first_year, last_year))
 
 
 def ratings_per_song(
     spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2021
 ) -> DataFrame:
     """Count every song's ratings in a range of years, without cutting the list short."""
-    return rankings.ratings_per_song(Catalog.read(spark, data_dir), (first_year, last_year))
+    return rankings.ratings_per_song(open_catalog(spark, data_dir), (first_year, last_year))
 
 
 def rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who has rated what, each user and song once."""
-    return views.rated_pairs(Catalog.read(spark, data_dir))
+    return views.rated_pairs(open_catalog(spark, data_dir))
 
 
 def named_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ratings with the title and artist of their song."""
-    catalog = Catalog.read(spark, data_dir)
+    catalog = open_catalog(spark, data_dir)
     ratings = catalog.ratings.join(views.credited_songs(catalog), "song_id")
     return ratings.select("user_id", "artist", "title", "rating", "rating_date")

@@ -15,9 +15,8 @@ from trackloom.plans.ingest.ratings import plan_ratings, resolve_ratings
 from trackloom.plans.ingest.registry import register
 from trackloom.plans.ingest.singles import has_genre, plan_singles
 from trackloom.schema import ALBUM_FEED, ARTISTS, RATING_FEED, SINGLE_FEED, USER_FEED
-from trackloom.sources.catalog import Catalog
 from trackloom.sources.feeds import read_feed
-from trackloom.sources.store import CatalogStore
+from trackloom.sources.store import CatalogStore, open_catalog
 
 _SONG = ["artist", "title"]
 
@@ -33,24 +32,24 @@ def parsed_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return singles.select("seq", "release_date", parse_date("release_date").alias("released"))
 
 
-def single_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def single_artist_ids(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Show the stored or new artist to whom each single with a valid artist name would go."""
-    singles = read_feed(spark, data_dir, SINGLE_FEED)
-    artists = register(Catalog.read(spark, data_dir), ARTISTS, [singles])
+    singles = read_feed(spark, feed_dir or data_dir, SINGLE_FEED)
+    artists = register(open_catalog(spark, data_dir), ARTISTS, [singles])
     return artists.resolve(singles, "artist").select("seq", "artist", "artist_id")
 
 
-def unstored_singles(spark: SparkSession, data_dir: str) -> DataFrame:
+def unstored_singles(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """List the sent singles whose title and artist match no stored song."""
-    singles = read_feed(spark, data_dir, SINGLE_FEED)
-    stored = views.credited_songs(Catalog.read(spark, data_dir))
+    singles = read_feed(spark, feed_dir or data_dir, SINGLE_FEED)
+    stored = views.credited_songs(open_catalog(spark, data_dir))
     found = lowest_matches(singles, stored, _SONG, "song_id")
     return singles.join(found, _SONG, "anti").select("seq", *_SONG)
 
 
-def new_single_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_single_rows(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Show the rows, with their new ids, that loading the singles would add to `songs`."""
-    planned = plan_singles(Catalog.read(spark, data_dir), read_feed(spark, data_dir, SINGLE_FEED))
+    planned = plan_singles(open_catalog(spark, data_dir), read_feed(spark, feed_dir or data_dir, SINGLE_FEED))
     return planned.added["songs"].drop("album_id")
 
 
@@ -61,18 +60,20 @@ def listed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.selectExpr("seq", "artist", "album", "at + 1 AS track_no", "title")
 
 
-def album_title_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def album_title_claims(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Tell for each valid album record whether it is new, or its artist already has the title."""
-    albums = read_feed(spark, data_dir, ALBUM_FEED)
-    new = first_albums(Catalog.read(spark, data_dir), albums).selectExpr("seq", "true AS is_new")
+    albums = read_feed(spark, feed_dir or data_dir, ALBUM_FEED)
+    new = first_albums(open_catalog(spark, data_dir), albums).selectExpr("seq", "true AS is_new")
     valid = albums.where(album_problem().isNull()).select("seq", *_SONG)
     return valid.join(new, "seq", "left").fillna(False)
 
 
-def users_after_sign_ups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def users_after_sign_ups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Append the accepted sign-ups to a published catalog and read its whole `users` table back."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    load(store, USER_FEED, read_feed(spark, data_dir, USER_FEED))
+    load(store, USER_FEED, read_feed(spark, feed_dir or data_dir, USER_FEED))
     return store.catalog().users
 
 
@@ -100,13 +101,13 @@ def first_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_claims(ratings_on_scale(spark, data_dir).dropna(), ["username", *_SONG], ["seq"])
 
 
-def resolved_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolved_ratings(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Show the user and song that each sent rating names, or null where the catalog has none."""
-    ratings = read_feed(spark, data_dir, RATING_FEED)
-    return resolve_ratings(Catalog.read(spark, data_dir), ratings).select("seq", "user_id", "song_id")
+    ratings = read_feed(spark, feed_dir or data_dir, RATING_FEED)
+    return resolve_ratings(open_catalog(spark, data_dir), ratings).select("seq", "user_id", "song_id")
 
 
-def rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_rejects(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Preview the reject set of the rating feed: every refused key once, whatever the reason."""
-    ratings = read_feed(spark, data_dir, RATING_FEED)
-    return plan_ratings(Catalog.read(spark, data_dir), ratings).reject_set()
+    ratings = read_feed(spark, feed_dir or data_dir, RATING_FEED)
+    return plan_ratings(open_catalog(spark, data_dir), ratings).reject_set()

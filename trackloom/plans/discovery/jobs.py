@@ -9,63 +9,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.plans.discovery import audiences, genres, offsets, recommendations
-from trackloom.sources.catalog import Catalog
-from trackloom.sources.store import CatalogStore
+from trackloom.sources.store import CatalogStore, open_catalog
 
 
 def co_rated_songs(spark: SparkSession, data_dir: str, n: int = 5, min_shared: int = 3) -> DataFrame:
     """For every song, list the songs whose audience overlaps most with its own."""
-    return audiences.co_rated_songs(Catalog.read(spark, data_dir), n, min_shared)
+    return audiences.co_rated_songs(open_catalog(spark, data_dir), n, min_shared)
 
 
 def lookalike_users(
     spark: SparkSession, data_dir: str, threshold: float = 0.7, min_songs: int = 10
 ) -> DataFrame:
     """Find accounts that rate nearly the same songs and may belong to one person."""
-    return audiences.lookalike_users(Catalog.read(spark, data_dir), threshold, min_songs)
+    return audiences.lookalike_users(open_catalog(spark, data_dir), threshold, min_songs)
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str, min_degree: int = 5) -> DataFrame:
     """Find the engaged core: users and songs that all have enough ratings among each other."""
-    return audiences.dense_core(Catalog.read(spark, data_dir), min_degree)
+    return audiences.dense_core(open_catalog(spark, data_dir), min_degree)
 
 
-def artist_scenes(
-    spark: SparkSession, data_dir: str, min_shared: int = 3, min_percent: int = 8
-) -> DataFrame:
+def artist_scenes(spark: SparkSession, data_dir: str, min_shared: int = 3, min_percent: int = 8) -> DataFrame:
     """Group artists into scenes connected by strongly overlapping audiences."""
-    return audiences.artist_scenes(Catalog.read(spark, data_dir), min_shared, min_percent)
+    return audiences.artist_scenes(open_catalog(spark, data_dir), min_shared, min_percent)
 
 
 def artist_centrality(
     spark: SparkSession, data_dir: str, min_shared: int = 3, iterations: int = 20
 ) -> DataFrame:
     """Rank artists by how central they are in the network of shared listeners."""
-    return audiences.artist_centrality(Catalog.read(spark, data_dir), min_shared, iterations)
+    return audiences.artist_centrality(open_catalog(spark, data_dir), min_shared, iterations)
 
 
-def adjusted_song_scores(
-    spark: SparkSession, data_dir: str, passes: int = 10, damping: int = 5
-) -> DataFrame:
+def adjusted_song_scores(spark: SparkSession, data_dir: str, passes: int = 10, damping: int = 5) -> DataFrame:
     """Score songs fairly by correcting for harsh and generous raters."""
-    return offsets.adjusted_song_scores(Catalog.read(spark, data_dir), passes, damping)
+    return offsets.adjusted_song_scores(open_catalog(spark, data_dir), passes, damping)
 
 
-def taste_segments(
-    spark: SparkSession, data_dir: str, n_segments: int = 8, min_songs: int = 10
-) -> DataFrame:
+def taste_segments(spark: SparkSession, data_dir: str, n_segments: int = 8, min_songs: int = 10) -> DataFrame:
     """Cluster listeners by the genres they rate."""
-    return genres.taste_segments(Catalog.read(spark, data_dir), n_segments, min_songs)
+    return genres.taste_segments(open_catalog(spark, data_dir), n_segments, min_songs)
 
 
 def predict_ratings(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    first_test_day: str = "2022-07-01",
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_test_day: str = "2022-07-01"
 ) -> DataFrame:
     """Learn from past ratings to predict the scores that users give later."""
-    result = offsets.backtest_predictions(Catalog.read(spark, data_dir), first_test_day)
+    result = offsets.backtest_predictions(open_catalog(spark, data_dir), first_test_day)
     return result.publish(CatalogStore.at(spark, out_dir), "predicted_ratings")
 
 
@@ -78,7 +68,7 @@ def recommend_songs(
     min_songs: int = 5,
 ) -> DataFrame:
     """Recommend songs that each active listener has not rated yet."""
-    catalog = Catalog.read(spark, data_dir)
+    catalog = open_catalog(spark, data_dir)
     result = recommendations.backtest_recommendations(catalog, first_test_day, n, min_songs)
     return result.publish(CatalogStore.at(spark, out_dir), "recommended_songs")
 
@@ -87,5 +77,5 @@ def suggest_genres(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_year: int = 2022
 ) -> DataFrame:
     """Suggest a genre for songs that have none, from their artist, album and audience."""
-    result = genres.backtest_genre_suggestions(Catalog.read(spark, data_dir), test_year)
+    result = genres.backtest_genre_suggestions(open_catalog(spark, data_dir), test_year)
     return result.publish(CatalogStore.at(spark, out_dir), "suggested_genres")

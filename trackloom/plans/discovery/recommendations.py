@@ -80,9 +80,7 @@ class Recommender:
         return self._best(free.join(chart, "rank"))
 
 
-def backtest_recommendations(
-    catalog: Catalog, first_test_day: str, n: int, min_songs: int
-) -> Evaluated:
+def backtest_recommendations(catalog: Catalog, first_test_day: str, n: int, min_songs: int) -> Evaluated:
     """Recommend from the ratings before a day, and count the songs that were rated afterwards.
 
     The quality sets these hits beside those of recommending the most rated songs.

@@ -95,7 +95,7 @@ def retry_held_ratings(store: CatalogStore, batch: Batch | None = None) -> DataF
 
 def deliver_ratings_first(store: CatalogStore, feed_dir: str) -> DataFrame:
     """Load the ratings in `feed_dir`, then the other feeds, then the ratings that had to wait."""
-    source = delivery_name(store.spark, feed_dir, RATING_FEED)
+    source = f"{delivery_name(store.spark, feed_dir, RATING_FEED)}-with-retry"
     load_or_hold_ratings(store, read_feed(store.spark, feed_dir, RATING_FEED), Batch(source, 0))
     deliver(store, feed_dir, (SINGLE_FEED, ALBUM_FEED, USER_FEED))
     return retry_held_ratings(store, Batch(source, 1))

@@ -1,4 +1,4 @@
-"""Load and inspection jobs over a folder that holds the catalog tables and the feeds.
+"""Load and inspection jobs over the catalog in `data_dir`. Feeds lie beside it, or in `feed_dir`.
 
 `data_dir` is never changed. A job that loads publishes its catalog under `out_dir`, or in a new
 place in the cluster's shared folder; run again with the same `out_dir`, it continues from there.
@@ -21,38 +21,48 @@ from trackloom.plans.views import artist_names, described_albums, size_changes
 from trackloom.schema import ALBUM_FEED, LOAD_FEEDS, RATING_FEED, SINGLE_FEED, USER_FEED, Feed
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.feeds import delivery_name, read_feed
-from trackloom.sources.store import CatalogStore
+from trackloom.sources.store import CatalogStore, open_catalog
 
 
-def _load(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
+def _load(
+    spark: SparkSession, data_dir: str, out_dir: str | None, feed_dir: str | None, feed: Feed
+) -> DataFrame:
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    return delivery.load(store, feed, read_feed(spark, data_dir, feed)).outcome
+    return delivery.load(store, feed, read_feed(spark, feed_dir or data_dir, feed)).outcome
 
 
 def _releases(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_feed(spark, data_dir, feed) for feed in (SINGLE_FEED, ALBUM_FEED)]
 
 
-def load_singles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_singles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Add the singles feed to the catalog and report each record's fate."""
-    outcome = _load(spark, data_dir, out_dir, SINGLE_FEED)
+    outcome = _load(spark, data_dir, out_dir, feed_dir, SINGLE_FEED)
     return outcome.select("seq", "title", "artist", "status", "n_links")
 
 
-def load_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_albums(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Add the album feed and its new tracks to the catalog and report each record's fate."""
-    outcome = _load(spark, data_dir, out_dir, ALBUM_FEED)
+    outcome = _load(spark, data_dir, out_dir, feed_dir, ALBUM_FEED)
     return outcome.select("seq", "title", "artist", "status", "n_tracks")
 
 
-def load_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Add the sign-ups to the catalog, refusing usernames that are taken."""
-    return _load(spark, data_dir, out_dir, USER_FEED)
+    return _load(spark, data_dir, out_dir, feed_dir, USER_FEED)
 
 
-def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Add each user's first valid rating of a song and give the reason for every reject."""
-    outcome = _load(spark, data_dir, out_dir, RATING_FEED)
+    outcome = _load(spark, data_dir, out_dir, feed_dir, RATING_FEED)
     return outcome.select("seq", "status", "user_id", "song_id", "rating")
 
 
@@ -95,66 +105,74 @@ def build_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def reject_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reject_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Load a delivery and give senders each refused key once, in their own spelling."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    delivery.deliver(store, data_dir)
-    return delivery.delivery_rejects(store, data_dir)
+    delivery.deliver(store, feed_dir or data_dir)
+    return delivery.delivery_rejects(store, feed_dir or data_dir)
 
 
 def retry_rejected_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
     """Hold back ratings that arrive before their user or song, and load them afterwards."""
-    return delivery.deliver_ratings_first(CatalogStore.based_on(spark, data_dir, out_dir), data_dir)
+    store = CatalogStore.based_on(spark, data_dir, out_dir)
+    return delivery.deliver_ratings_first(store, feed_dir or data_dir)
 
 
 def resume_interrupted_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed_dir: str | None = None,
+    n_batches: int = 3,
 ) -> DataFrame:
     """Rehearse a crash between a batch's albums and its tracks, and list the tracks that arrive."""
     store = load_with_restart(
         CatalogStore.based_on(spark, data_dir, out_dir),
         ALBUM_FEED,
-        ordered_batches(read_feed(spark, data_dir, ALBUM_FEED), "seq", n_batches),
-        delivery_name(spark, data_dir, ALBUM_FEED),
+        ordered_batches(read_feed(spark, feed_dir or data_dir, ALBUM_FEED), "seq", n_batches),
+        f"{delivery_name(spark, feed_dir or data_dir, ALBUM_FEED)}-in-{n_batches}",
         stop_before="songs",
     )
-    catalog = store.catalog()
     return (
-        catalog.songs.join(Catalog.read(spark, data_dir).songs, "id", "anti")
+        store.added_rows("songs")
         .select("title", "album_id")
-        .join(described_albums(catalog), "album_id")
+        .join(described_albums(store.catalog()), "album_id")
         .selectExpr("artist", "title", "album", "release_date AS album_date", "genre")
     )
 
 
-def register_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_names(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Resolve every artist and genre spelling in the release feeds, creating missing entries."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    registries = publish_names(store, *_releases(spark, data_dir))
+    registries = publish_names(store, *_releases(spark, feed_dir or data_dir))
     return union_all(
         registry.spellings.where("is_sent").withColumn("table_name", F.lit(table))
         for table, registry in registries.items()
     ).select("table_name", "spelling", "id", "name", "is_new")
 
 
-def assign_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_user_ids(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Number the new users in order of arrival, continuing after the highest id in `users`."""
-    users_alone = Catalog.of(spark, users=Catalog.read(spark, data_dir).users)
-    numbered = new_users(users_alone, read_feed(spark, data_dir, USER_FEED))
+    users_alone = Catalog.of(spark, users=open_catalog(spark, data_dir).users)
+    numbered = new_users(users_alone, read_feed(spark, feed_dir or data_dir, USER_FEED))
     return numbered.rows.select("seq", "id", "username")
 
 
-def album_track_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def album_track_outcomes(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Show the fate of every listed album track, including those that a load drops silently."""
-    return track_outcomes(Catalog.read(spark, data_dir), read_feed(spark, data_dir, ALBUM_FEED))
+    return track_outcomes(open_catalog(spark, data_dir), read_feed(spark, feed_dir or data_dir, ALBUM_FEED))
 
 
-def link_single_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_single_genres(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Turn the genre lists of the acceptable singles into links, ignoring repeats."""
-    singles = read_feed(spark, data_dir, SINGLE_FEED)
-    return single_genre_links(Catalog.read(spark, data_dir), singles)
+    singles = read_feed(spark, feed_dir or data_dir, SINGLE_FEED)
+    return single_genre_links(open_catalog(spark, data_dir), singles)
 
 
 def screen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,13 +191,13 @@ def conflicting_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.changed_scores(read_feed(spark, data_dir, RATING_FEED))
 
 
-def missing_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_songs(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Rank the songs that listeners try to rate but the catalog lacks."""
-    ratings = read_feed(spark, data_dir, RATING_FEED)
-    return inspection.wanted_songs(Catalog.read(spark, data_dir), ratings)
+    ratings = read_feed(spark, feed_dir or data_dir, RATING_FEED)
+    return inspection.wanted_songs(open_catalog(spark, data_dir), ratings)
 
 
-def reconcile_singles(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_singles(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Show which corrections to stored songs the duplicate rule would discard."""
-    singles = read_feed(spark, data_dir, SINGLE_FEED)
-    return inspection.resent_singles(Catalog.read(spark, data_dir), singles)
+    singles = read_feed(spark, feed_dir or data_dir, SINGLE_FEED)
+    return inspection.resent_singles(open_catalog(spark, data_dir), singles)

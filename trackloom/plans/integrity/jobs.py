@@ -1,4 +1,4 @@
-"""Audit, repair and removal jobs over a folder that holds the catalog tables and the feeds.
+"""Audit, repair and removal jobs over the catalog in `data_dir`. Feeds lie beside it, or in `feed_dir`.
 
 `data_dir` is never changed. A job that writes publishes its catalog under `out_dir`, or in a new
 place in the cluster's shared folder; run again with the same `out_dir`, it continues from there.
@@ -11,49 +11,48 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.plans.integrity import audits, maintenance, removals, repair
 from trackloom.plans.views import size_changes
 from trackloom.schema import REMOVAL_FEED
-from trackloom.sources.catalog import Catalog
 from trackloom.sources.feeds import read_feed
-from trackloom.sources.store import CatalogStore
+from trackloom.sources.store import CatalogStore, open_catalog
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find missing values in required columns."""
-    return audits.missing_values(Catalog.read(spark, data_dir))
+    return audits.missing_values(open_catalog(spark, data_dir))
 
 
 def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find primary and unique keys that are held more than once."""
-    return audits.repeated_keys(Catalog.read(spark, data_dir))
+    return audits.repeated_keys(open_catalog(spark, data_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that refer to a parent the catalog does not have."""
-    return audits.dangling_references(Catalog.read(spark, data_dir))
+    return audits.dangling_references(open_catalog(spark, data_dir))
 
 
 def audit_single_or_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find songs that are neither a proper single nor a proper album track."""
-    return audits.misfiled_songs(Catalog.read(spark, data_dir))
+    return audits.misfiled_songs(open_catalog(spark, data_dir))
 
 
 def audit_rating_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored ratings outside the scale of 1 to 5."""
-    return audits.off_scale_ratings(Catalog.read(spark, data_dir))
+    return audits.off_scale_ratings(open_catalog(spark, data_dir))
 
 
 def audit_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find names and titles longer than their declared limit."""
-    return audits.overlong_names(Catalog.read(spark, data_dir))
+    return audits.overlong_names(open_catalog(spark, data_dir))
 
 
 def audit_loader_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find songs that break rules which loads keep but no declared constraint protects."""
-    return audits.broken_load_rules(Catalog.read(spark, data_dir))
+    return audits.broken_load_rules(open_catalog(spark, data_dir))
 
 
 def unused_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List leftover artists and genres, empty albums, unrated songs and silent users."""
-    return audits.unused_rows(Catalog.read(spark, data_dir))
+    return audits.unused_rows(open_catalog(spark, data_dir))
 
 
 def audit_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,11 +63,9 @@ def audit_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return audits.scorecard(catalog, store.table("violations"))
 
 
-def import_checked_catalog(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def import_checked_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy unchecked tables into a sound catalog, quarantining the rows that break a constraint."""
-    return repair.import_checked(Catalog.read(spark, data_dir), CatalogStore.at(spark, out_dir))
+    return repair.import_checked(open_catalog(spark, data_dir), CatalogStore.at(spark, out_dir))
 
 
 def merge_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,34 +87,44 @@ def clear_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return size_changes(before, store.catalog())
 
 
-def delete_artists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delete_artists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Remove the requested artists with their albums, songs, genre links and ratings."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    return removals.remove(store, read_feed(spark, data_dir, REMOVAL_FEED), "artist")
+    return removals.remove(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED), "artist")
 
 
-def delete_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delete_albums(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Remove the requested albums with their tracks and those tracks' links and ratings."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    return removals.remove(store, read_feed(spark, data_dir, REMOVAL_FEED), "album")
+    return removals.remove(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED), "album")
 
 
-def delete_songs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delete_songs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Take down the requested songs with their genre links and ratings."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    return removals.remove(store, read_feed(spark, data_dir, REMOVAL_FEED), "song")
+    return removals.remove(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED), "song")
 
 
-def delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delete_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Erase the requested accounts and all their ratings."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    return removals.erase_users(store, read_feed(spark, data_dir, REMOVAL_FEED))
+    return removals.erase_users(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED))
 
 
-def delete_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delete_genres(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Remove the requested genres and their links, refusing any genre that an album uses."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    return removals.remove_genres(store, read_feed(spark, data_dir, REMOVAL_FEED))
+    return removals.remove_genres(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED))
 
 
 def apply_removals(
@@ -132,7 +139,7 @@ def apply_removals(
     )
 
 
-def removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def removal_impact(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Preview what each delete request would take with it."""
-    requests = read_feed(spark, data_dir, REMOVAL_FEED)
-    return removals.request_impact(Catalog.read(spark, data_dir), requests)
+    requests = read_feed(spark, feed_dir or data_dir, REMOVAL_FEED)
+    return removals.request_impact(open_catalog(spark, data_dir), requests)

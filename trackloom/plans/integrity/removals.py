@@ -84,9 +84,7 @@ class Removal:
         return union_all(removed)
 
 
-def plan_removal(
-    catalog: Catalog, requests: DataFrame, kinds: Collection[str] = CASCADING_KINDS
-) -> Removal:
+def plan_removal(catalog: Catalog, requests: DataFrame, kinds: Collection[str] = CASCADING_KINDS) -> Removal:
     """Follow the artist, album, song and user requests whose kind is in `kinds` to every id."""
 
     def follow(*lineage: str) -> dict[str, DataFrame]:

@@ -39,20 +39,15 @@ def import_checked(unchecked: Catalog, store: CatalogStore) -> DataFrame:
             kept[table.name], refused[quarantine_table(table.name)] = verdict
     store.commit(replace={**kept, **refused})
 
-    written = union_all(
-        rows.select(F.lit(name).alias("table_name"), "outcome")
-        for name in TABLES
-        for rows in (
-            store.table(name).withColumn("outcome", F.lit("kept")),
-            store.table(quarantine_table(name)),
-        )
-    )
-    return written.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
+    def counts(name: str) -> DataFrame:
+        n_kept = store.table(name).selectExpr("'kept' AS outcome", "count(*) AS n_rows")
+        n_refused = store.table(quarantine_table(name)).groupBy("outcome").count()
+        return n_kept.union(n_refused).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map(counts, TABLES)).where("n_rows > 0")
 
 
-def _sort_out(
-    unchecked: Catalog, table: Table, kept: dict[str, DataFrame]
-) -> tuple[DataFrame, DataFrame]:
+def _sort_out(unchecked: Catalog, table: Table, kept: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Split a table into the rows to keep and the rows to refuse, given its kept parents."""
     # Identical rows can be told apart only by a tag, which is stable once it is written down.
     tag = F.monotonically_increasing_id()

@@ -1,4 +1,4 @@
-"""Report jobs over a folder that holds the catalog tables and the feeds.
+"""Report jobs over the catalog in `data_dir`. Feeds lie beside it, or in `feed_dir`.
 
 `data_dir` is never changed. A job that writes publishes its tables under `out_dir`, or in a new
 place in the cluster's shared folder.
@@ -11,46 +11,46 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.plans.ingest.delivery import deliver
 from trackloom.plans.reports import estimates, listening, publishing, rankings, releases
 from trackloom.schema import ALBUM_FEED, RATING_FEED
-from trackloom.sources.catalog import Catalog, table_path
-from trackloom.sources.feeds import delivery_name, read_feed
+from trackloom.sources.catalog import table_path
+from trackloom.sources.feeds import read_feed
 from trackloom.sources.scratch import new_folder
-from trackloom.sources.store import Batch, CatalogStore
+from trackloom.sources.store import CatalogStore, open_catalog
 
 
 def prolific_artists(
     spark: SparkSession, data_dir: str, first_year: int = 2015, last_year: int = 2020, n: int = 100
 ) -> DataFrame:
     """Rank the artists who released the most singles in a range of years."""
-    return rankings.prolific_artists(Catalog.read(spark, data_dir), (first_year, last_year), n)
+    return rankings.prolific_artists(open_catalog(spark, data_dir), (first_year, last_year), n)
 
 
 def last_single_in_year(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Find the artists whose latest single came out in a given year."""
-    return rankings.last_single_in_year(Catalog.read(spark, data_dir), year)
+    return rankings.last_single_in_year(open_catalog(spark, data_dir), year)
 
 
 def top_genres(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Rank the genres with the most songs."""
-    return rankings.top_genres(Catalog.read(spark, data_dir), n)
+    return rankings.top_genres(open_catalog(spark, data_dir), n)
 
 
 def album_and_single_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the artists who have released both album tracks and singles."""
-    return rankings.album_and_single_artists(Catalog.read(spark, data_dir))
+    return rankings.album_and_single_artists(open_catalog(spark, data_dir))
 
 
 def most_rated_songs(
     spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2021, n: int = 100
 ) -> DataFrame:
     """Rank the songs that received the most ratings in a range of years."""
-    return rankings.most_rated_songs(Catalog.read(spark, data_dir), (first_year, last_year), n)
+    return rankings.most_rated_songs(open_catalog(spark, data_dir), (first_year, last_year), n)
 
 
 def most_engaged_users(
     spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2021, n: int = 100
 ) -> DataFrame:
     """Rank the users who rated the most songs in a range of years."""
-    return rankings.most_engaged_users(Catalog.read(spark, data_dir), (first_year, last_year), n)
+    return rankings.most_engaged_users(open_catalog(spark, data_dir), (first_year, last_year), n)
 
 
 def load_and_report(
@@ -69,13 +69,14 @@ def load_and_report(
     return publishing.published_reports(store)
 
 
-def refresh_song_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_song_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Merge the newly accepted ratings into the yearly totals per song and show what changed."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    if not store.folders(publishing.SONG_TOTALS):
-        publishing.recount_song_totals(store)
-    batch = Batch(delivery_name(spark, data_dir, RATING_FEED))
-    publishing.load_ratings_into_totals(store, read_feed(spark, data_dir, RATING_FEED), batch)
+    publishing.refresh_song_totals(store)
+    deliver(store, feed_dir or data_dir, [RATING_FEED])
+    publishing.refresh_song_totals(store)
     return store.table(publishing.SONG_TOTALS).selectExpr(
         "*",
         "CASE n_added WHEN 0 THEN 'unchanged' WHEN n_ratings THEN 'inserted' ELSE 'updated' END"
@@ -85,20 +86,20 @@ def refresh_song_totals(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def prolific_artists_by_year(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Rank the artists with the most singles for every year at once."""
-    return rankings.prolific_artists_by_year(Catalog.read(spark, data_dir), n)
+    return rankings.prolific_artists_by_year(open_catalog(spark, data_dir), n)
 
 
 def most_rated_songs_by_genre(
     spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2021, n: int = 10
 ) -> DataFrame:
     """Give every genre its chart of most rated songs for a range of years."""
-    catalog = Catalog.read(spark, data_dir)
+    catalog = open_catalog(spark, data_dir)
     return rankings.most_rated_songs_by_genre(catalog, (first_year, last_year), n)
 
 
 def monthly_song_chart(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """List each month's most rated songs with their movement since the month before."""
-    return rankings.monthly_song_chart(Catalog.read(spark, data_dir), n)
+    return rankings.monthly_song_chart(open_catalog(spark, data_dir), n)
 
 
 def song_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,88 +109,84 @@ def song_directory(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store.table("song_directory")
 
 
-def export_album_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def export_album_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stored albums to a new folder as an album feed, and read that feed back."""
     out_dir = out_dir or new_folder(spark, "export")
-    records = releases.album_records(Catalog.read(spark, data_dir))
+    records = releases.album_records(open_catalog(spark, data_dir))
     records.write.parquet(table_path(out_dir, ALBUM_FEED.name))
     return read_feed(spark, out_dir, ALBUM_FEED)
 
 
 def artist_discography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every artist's singles, albums, tracks, career span and longest pause."""
-    return releases.discographies(Catalog.read(spark, data_dir))
+    return releases.discographies(open_catalog(spark, data_dir))
 
 
 def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each genre's number and share of newly released songs from year to year."""
-    return releases.genre_trends(Catalog.read(spark, data_dir))
+    return releases.genre_trends(open_catalog(spark, data_dir))
 
 
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which genres are given to the same songs."""
-    return releases.genre_pairs(Catalog.read(spark, data_dir))
+    return releases.genre_pairs(open_catalog(spark, data_dir))
 
 
 def similar_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find artists probably registered twice through a typo or a stray space."""
-    return releases.similar_artist_names(Catalog.read(spark, data_dir))
+    return releases.similar_artist_names(open_catalog(spark, data_dir))
 
 
 def rating_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long after release songs get rated, and how many ratings predate the release."""
-    return listening.rating_age_profile(Catalog.read(spark, data_dir))
+    return listening.rating_age_profile(open_catalog(spark, data_dir))
 
 
 def song_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every song its rating count, mean, median and star distribution."""
-    return listening.song_rating_summary(Catalog.read(spark, data_dir))
+    return listening.song_rating_summary(open_catalog(spark, data_dir))
 
 
-def best_rated_albums(
-    spark: SparkSession, data_dir: str, n: int = 100, min_ratings: int = 20
-) -> DataFrame:
+def best_rated_albums(spark: SparkSession, data_dir: str, n: int = 100, min_ratings: int = 20) -> DataFrame:
     """Rank albums by the mean score of the ratings given to their tracks."""
-    return listening.best_rated_albums(Catalog.read(spark, data_dir), n, min_ratings)
+    return listening.best_rated_albums(open_catalog(spark, data_dir), n, min_ratings)
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every listener: activity, mean score, breadth of artists and favorite genre."""
-    return listening.user_profiles(Catalog.read(spark, data_dir))
+    return listening.user_profiles(open_catalog(spark, data_dir))
 
 
 def rating_totals_by_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the ratings by genre and year, with subtotals that count no rating twice."""
-    return listening.rating_totals_by_genre_year(Catalog.read(spark, data_dir))
+    return listening.rating_totals_by_genre_year(open_catalog(spark, data_dir))
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow monthly cohorts of first-time raters to see how many keep rating."""
-    return listening.user_retention(Catalog.read(spark, data_dir))
+    return listening.user_retention(open_catalog(spark, data_dir))
 
 
 def rating_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each listener's longest run of consecutive days with a rating."""
-    return listening.rating_streaks(Catalog.read(spark, data_dir))
+    return listening.rating_streaks(open_catalog(spark, data_dir))
 
 
 def approx_artist_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different listeners rated each artist, per year and over all years."""
-    return estimates.artist_audience(Catalog.read(spark, data_dir))
+    return estimates.artist_audience(open_catalog(spark, data_dir))
 
 
 def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many listeners each pair of genres has in common."""
-    return estimates.genre_overlap(Catalog.read(spark, data_dir))
+    return estimates.genre_overlap(open_catalog(spark, data_dir))
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """Spot the songs that draw a noticeable share of all ratings, with approximate counts."""
-    return estimates.heavy_songs(Catalog.read(spark, data_dir), min_share)
+    return estimates.heavy_songs(open_catalog(spark, data_dir), min_share)
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per year, how many ratings typical and heavy users give."""
-    return estimates.engagement_quantiles(Catalog.read(spark, data_dir), (50, 90, 99))
+    return estimates.engagement_quantiles(open_catalog(spark, data_dir), (50, 90, 99))

@@ -79,7 +79,7 @@ def rating_age_profile(catalog: Catalog) -> DataFrame:
         .groupBy("song_id", "rating_date")
         .count()
         .join(views.released_songs(catalog).where("released IS NOT NULL"), "song_id")
-        .selectExpr("year(released) AS release_year", "kind", "datediff(rating_date, released) AS age", "count")
+        .withColumns({"release_year": F.year("released"), "age": F.datediff("rating_date", "released")})
         .groupBy(*group, "age")
         .agg(F.sum("count").alias("n"))
     )

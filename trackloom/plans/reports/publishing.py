@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import union_all
-from trackloom.plans.ingest.ratings import plan_ratings
 from trackloom.plans.reports import rankings
 from trackloom.plans.views import dated_ratings
 from trackloom.sources.store import Batch, CatalogStore
@@ -51,29 +50,24 @@ def published_reports(store: CatalogStore) -> DataFrame:
     ).select("report", "place", "name", "artist", "total")
 
 
-def recount_song_totals(store: CatalogStore) -> None:
-    """Publish `song_totals`, the number of ratings per song and year, from all stored ratings."""
-    totals = dated_ratings(store.catalog()).groupBy(*_SONG_YEAR).agg(F.count("*").alias("n_ratings"))
-    store.commit(replace={SONG_TOTALS: totals.selectExpr("*", "0L AS n_added")})
+def refresh_song_totals(store: CatalogStore) -> None:
+    """Bring `song_totals`, the number of ratings per song and year, up to date with the catalog.
 
-
-def load_ratings_into_totals(
-    store: CatalogStore, records: DataFrame, batch: Batch | None = None
-) -> None:
-    """Load ratings and add the accepted ones to `song_totals`, without counting the others again.
-
-    Ratings and totals change in one commit, so they cannot drift apart. A late rating goes to the
-    year of its own date, and `n_added` holds each total's gain from this batch.
+    Only the ratings appended since the last refresh are read, and `n_added` holds each total's
+    gain from them. A late rating goes to the year of its own date. The first refresh, and one that
+    follows a removal, counts all ratings instead.
     """
-    if store.has_applied(batch):
+    since = store.last_batch(SONG_TOTALS)
+    if since == store.version:
         return
-    planned = plan_ratings(store.catalog(), records)
-    gains = planned.added["ratings"].selectExpr(
-        "song_id", "year(rating_date) AS rating_year", "1L AS n_ratings", "true AS is_new"
-    )
-    totals = (
-        union_all([store.table(SONG_TOTALS), gains])
-        .groupBy(*_SONG_YEAR)
-        .agg(F.sum("n_ratings").alias("n_ratings"), F.count("is_new").alias("n_added"))
+    catalog = store.catalog()
+    if since > 0 and store.has_only_grown("ratings", since):
+        new = dated_ratings(catalog.replacing(ratings=store.added_rows("ratings", since)))
+        known = store.table(SONG_TOTALS).withColumn("n_added", F.lit(0))
+        counts = known.union(new.selectExpr(*_SONG_YEAR, "1", "1"))
+    else:
+        counts = dated_ratings(catalog).selectExpr(*_SONG_YEAR, "1 AS n_ratings", "0 AS n_added")
+    totals = counts.groupBy(*_SONG_YEAR).agg(
+        F.sum("n_ratings").alias("n_ratings"), F.sum("n_added").alias("n_added")
     )
-    planned.commit(store, batch, replace={SONG_TOTALS: totals})
+    store.commit(replace={SONG_TOTALS: totals}, batch=Batch(SONG_TOTALS, store.version + 1))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackloom.functions.dates import DATE_FORMAT
 from trackloom.functions.names import folded
 from trackloom.operators.frames import union_all
 from trackloom.operators.joins import tiled_join
@@ -53,7 +52,7 @@ def album_records(catalog: Catalog) -> DataFrame:
     albums = number_rows(views.described_albums(catalog), ["album_id"], "seq").rows
     as_sent = {
         "title": F.col("album"),
-        "release_date": F.date_format("release_date", DATE_FORMAT),
+        "release_date": F.col("release_date").cast("string"),
         "tracks": F.coalesce("tracks", F.array()),
     }
     return albums.join(tracks, "album_id", "left").withColumns(as_sent).select(*ALBUM_FEED.columns)

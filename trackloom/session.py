@@ -18,9 +18,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(
-    app_name: str = "trackloom", settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(app_name: str = "trackloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and `spark.checkpoint.dir` come from the cluster."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

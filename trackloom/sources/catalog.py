@@ -93,7 +93,11 @@ class Catalog:
 
     def row_counts(self, column: str) -> DataFrame:
         """One row per table: `table_name`, and its number of rows in `column`."""
-        rows = [self[name].selectExpr(f"'{name}' AS table_name", "1 AS n") for name in TABLES]
-        names = rows[0].sparkSession.range(1).select(F.explode(F.lit(list(TABLES))))
-        counted = union_all([names.toDF("table_name"), *rows])
-        return counted.groupBy("table_name").agg(F.count("n").alias(column))
+        return union_all(
+            self[name].selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}") for name in TABLES
+        )
+
+    def write(self, folder: str) -> None:
+        """Write the tables as `NAME.parquet` for any Parquet reader. None of them may exist yet."""
+        for name in TABLES:
+            self[name].write.parquet(table_path(folder, name))

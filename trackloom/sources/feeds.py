@@ -18,6 +18,8 @@ from trackloom.schema import Feed, ddl
 from trackloom.sources.catalog import table_path
 from trackloom.sources.files import Files
 
+_MAY_BE_TYPED = {"release_date", "rating_date", "stars"}
+
 
 def conform(batch: DataFrame, feed: Feed) -> DataFrame:
     """`batch` with exactly the declared columns and types of `feed`.
@@ -46,8 +48,14 @@ def _as_declared(name: str, sent: DataType) -> Column:
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The file `NAME.parquet` of `feed` in `folder`, read with the feed's declared schema."""
-    return spark.read.schema(ddl(feed.columns)).parquet(table_path(folder, feed.name))
+    """The file `NAME.parquet` of `feed` in `folder`, with the feed's declared schema.
+
+    Dates and scores are read in the type that the file gives them and then made to `conform`.
+    """
+    path, columns = table_path(folder, feed.name), dict(feed.columns)
+    if typed := _MAY_BE_TYPED & columns.keys():
+        columns.update((name, kind) for name, kind in spark.read.parquet(path).dtypes if name in typed)
+    return conform(spark.read.schema(ddl(columns)).parquet(path), feed)
 
 
 def feed_from_records(spark: SparkSession, feed: Feed, records: Iterable) -> DataFrame:

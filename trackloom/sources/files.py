@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but local disks and object stores may not. There
+# this lock keeps at least the writers of one application apart.
+_RENAMING = threading.Lock()
+
 
 class Files:
     """The file system that holds `location`, as configured for the session."""
@@ -47,8 +52,9 @@ class Files:
         """Give a freshly written file or folder its final name, which must be free."""
         target = self._path(path)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
-            raise FileExistsError(path)
+        with _RENAMING:
+            if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
+                raise FileExistsError(path)
 
     def remove(self, folder: str) -> None:
         """Delete a folder that this run has made."""

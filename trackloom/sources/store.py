@@ -32,6 +32,10 @@ logger = logging.getLogger(__name__)
 PENDING_REMOVALS = "pending_removals"
 
 
+class CommitConflict(Exception):
+    """Another commit came first. Nothing was published; plan the change again on the new version."""
+
+
 class Batch(NamedTuple):
     """A unit of input that is applied once. The batches of a source come in rising order."""
 
@@ -50,7 +54,7 @@ class _Version:
 class CatalogStore:
     """The catalog under `root`, with the tables derived from it such as rejects and reports.
 
-    There is one writer at a time: a commit fails if another came after the store was opened.
+    A commit raises `CommitConflict` if another came after the store was opened or refreshed.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -72,21 +76,15 @@ class CatalogStore:
 
     @classmethod
     def based_on(cls, spark: SparkSession, folder: str, root: str | None = None) -> Self:
-        """Start a catalog from the plain tables in `folder`, unless `root` has one already.
+        """Start a catalog from the one in `folder`, unless `root` has one already.
 
-        The tables are neither copied nor ever changed. They must stay where they are until a
-        removal or `compact` has rewritten them. A table that the folder lacks starts empty.
+        `folder` holds plain tables or another store. Its files are neither copied nor ever changed,
+        and must stay where they are until a removal or `compact` has rewritten them.
         """
         store = cls.at(spark, root)
         if not store.version:
-            files = Files(spark, folder)
-            paths = {name: files.qualified(table_path(folder, name)) for name in TABLES}
-            folders = {name: [path] for name, path in paths.items() if files.exists(path)}
-            if not folders:
-                raise FileNotFoundError(f"{folder} holds no catalog table")
-            if absent := [name for name in TABLES if name not in folders]:
-                logger.warning("Starting without rows in %s: not in %s", ", ".join(absent), folder)
-            store._publish(_Version(folders, {name: t.columns for name, t in TABLES.items()}))
+            base = CatalogStore(spark, folder)
+            store._publish(base._catalog_alone() if base.version else base._plain_tables())
         return store
 
     @classmethod
@@ -107,12 +105,19 @@ class CatalogStore:
         """Any published table, as written. Read catalog tables through `catalog`."""
         return self._read(name, self.folders(name))
 
+    def has_only_grown(self, name: str, since_version: int) -> bool:
+        """Whether no row of a table can have been changed or removed after a version."""
+        then = self._read_version(since_version).folders
+        earlier = then.get(name, [])
+        hid_more = then.get(PENDING_REMOVALS, []) != self.folders(PENDING_REMOVALS)
+        return self.folders(name)[: len(earlier)] == earlier and not hid_more
+
     def added_rows(self, name: str, since_version: int = 1) -> DataFrame:
         """The rows appended to a table after a version, without reading the older ones."""
-        earlier, folders = self._read_version(since_version).folders.get(name, []), self.folders(name)
-        if folders[: len(earlier)] != earlier:
+        if not self.has_only_grown(name, since_version):
             raise ValueError(f"{name} was rewritten after version {since_version}")
-        return self._read(name, folders[len(earlier) :])
+        n_earlier = len(self._read_version(since_version).folders.get(name, []))
+        return self._read(name, self.folders(name)[n_earlier:])
 
     def catalog(self) -> Catalog:
         """The catalog as it stands now. Later commits do not change the returned view."""
@@ -123,9 +128,13 @@ class CatalogStore:
         pending = self.table(PENDING_REMOVALS)
         return catalog.without({name: pending.where(F.col("table_name") == name) for name in TABLES})
 
+    def last_batch(self, source: str) -> int:
+        """The number of the last batch of `source` that a commit has completed, or -1."""
+        return self._state.last_batches.get(source, -1)
+
     def has_applied(self, batch: Batch | None) -> bool:
-        """Whether a commit has recorded `batch`, or a later one of its source, as complete."""
-        return batch is not None and self._state.last_batches.get(batch.source, -1) >= batch.number
+        """Whether a commit has completed `batch`, or a later one of its source."""
+        return batch is not None and self.last_batch(batch.source) >= batch.number
 
     def forget_batches(self) -> None:
         """Publish a version in which no batch counts as applied, so that any can be loaded anew."""
@@ -172,7 +181,8 @@ class CatalogStore:
         if name in TABLES and rows.dtypes != list(TABLES[name].columns.items()):
             raise ValueError(f"{name} needs the columns {ddl(TABLES[name].columns)}")
         folder = f"{self.root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder)
+        # In date order, Parquet's statistics let a report skip the ratings of other years.
+        (rows.sortWithinPartitions("rating_date") if name == "ratings" else rows).write.parquet(folder)
         return folder
 
     def superseded_folders(self) -> list[str]:
@@ -186,6 +196,22 @@ class CatalogStore:
         }
         return sorted(listed.difference(*self._state.folders.values()))
 
+    def _catalog_alone(self) -> _Version:
+        """This version without its derived tables and its record of batches."""
+        names = [name for name in self._state.columns if name in (*TABLES, PENDING_REMOVALS)]
+        columns = {name: self._state.columns[name] for name in names}
+        return _Version({name: self.folders(name) for name in names}, columns, self._state.last_ids)
+
+    def _plain_tables(self) -> _Version:
+        """A version that lists the files `NAME.parquet` in `root`. A missing table starts empty."""
+        paths = {name: table_path(self.root, name) for name in TABLES}
+        folders = {name: [path] for name, path in paths.items() if self._files.exists(path)}
+        if not folders:
+            raise FileNotFoundError(f"{self.root} holds no catalog table")
+        if absent := [name for name in TABLES if name not in folders]:
+            logger.warning("Starting without rows in %s: not found in %s", ", ".join(absent), self.root)
+        return _Version(folders, {name: table.columns for name, table in TABLES.items()})
+
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         if name not in self._state.columns:
             raise LookupError(f"{self.root} has no table {name}")
@@ -198,10 +224,19 @@ class CatalogStore:
         return _Version(**json.loads(self._files.read_text(self._version_path(number))))
 
     def _publish(self, state: _Version) -> None:
-        self._files.create_text(self._version_path(self.version + 1), json.dumps(asdict(state)))
+        try:
+            self._files.create_text(self._version_path(self.version + 1), json.dumps(asdict(state)))
+        except FileExistsError as error:
+            raise CommitConflict(f"{self.root} has moved on from version {self.version}") from error
         self.version, self._state = self.version + 1, state
 
 
+def open_catalog(spark: SparkSession, location: str) -> Catalog:
+    """The catalog at `location`: the latest version of a store, or else a folder of plain tables."""
+    store = CatalogStore(spark, location)
+    return store.catalog() if store.version else Catalog.read(spark, location)
+
+
 def _write_order(names: list[str]) -> list[list[str]]:
     """Groups of tables to write side by side. Derived tables go with the last group."""
     groups = [[t.name for t in generation if t.name in names] for generation in GENERATIONS]

@@ -17,17 +17,20 @@ def rejected_rows_table(feed: Feed) -> str:
     return f"{feed.name}_rejected_rows"
 
 
-def load_stream(store: CatalogStore, records: DataFrame, feed: Feed) -> DataStreamWriter:
+def load_stream(
+    store: CatalogStore, records: DataFrame, feed: Feed, name: str | None = None
+) -> DataStreamWriter:
     """Load a stream of `feed` records, each batch seeing all that earlier ones added.
 
     As long as batches arrive in ascending `seq`, the result does not depend on where they are cut.
+    A second stream of the same feed into one store needs a `name` of its own.
     """
 
     def load(current: CatalogStore, rows: DataFrame, batch: Batch) -> None:
         planned = PLANS[feed.name](current.catalog(), rows)
         planned.commit(current, batch, append={rejected_rows_table(feed): planned.rejected_rows()})
 
-    return into_store(records, store, feed.name, load)
+    return into_store(records, store, name or feed.name, load)
 
 
 def removal_stream(store: CatalogStore, requests: DataFrame) -> DataStreamWriter:

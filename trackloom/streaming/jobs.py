@@ -15,9 +15,8 @@ from trackloom.operators.batching import ordered_batches, scattered_batches
 from trackloom.plans import views
 from trackloom.plans.integrity.maintenance import compact
 from trackloom.schema import ALBUM_FEED, RATING_FEED, REMOVAL_FEED, SINGLE_FEED, USER_FEED, Feed
-from trackloom.sources.catalog import Catalog
 from trackloom.sources.feeds import read_feed
-from trackloom.sources.store import CatalogStore
+from trackloom.sources.store import CatalogStore, open_catalog
 from trackloom.streaming import live_tables
 from trackloom.streaming.changes import load_stream, removal_stream
 from trackloom.streaming.replay import replay
@@ -97,7 +96,7 @@ def stream_most_rated_songs(
 ) -> DataFrame:
     """Keep a live chart of each year's most rated songs as ratings flow in."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    batches = scattered_batches(Catalog.read(spark, data_dir).ratings, n_batches)
+    batches = scattered_batches(open_catalog(spark, data_dir).ratings, n_batches)
     replay(store, "ratings", batches, live_tables.yearly_chart)
     return store.table(live_tables.YEARLY_CHART)
 
@@ -107,7 +106,7 @@ def stream_latest_single(
 ) -> DataFrame:
     """Keep each artist's latest single and number of singles current as songs are added."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    batches = scattered_batches(Catalog.read(spark, data_dir).songs, n_batches)
+    batches = scattered_batches(open_catalog(spark, data_dir).songs, n_batches)
     replay(store, "songs", batches, live_tables.latest_singles)
     return store.table(live_tables.LATEST_SINGLES)
 

@@ -8,29 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackloom.sources.scratch import materialize, scratch_scope
-from trackloom.sources.store import Batch, CatalogStore
+from trackloom.sources.store import Batch, CatalogStore, CommitConflict
 
 BatchHandler = Callable[[CatalogStore, DataFrame, Batch], None]
 
 
-def into_store(
-    stream: DataFrame, store: CatalogStore, name: str, handle: BatchHandler
-) -> DataStreamWriter:
+def into_store(stream: DataFrame, store: CatalogStore, name: str, handle: BatchHandler) -> DataStreamWriter:
     """A writer that has `handle` commit each micro-batch. Give it a trigger and start it.
 
     After a stop Spark offers the last batch again. Its number was committed with its rows, so it
     is skipped if it went through. The stream's checkpoint lies in the store under `name`, which
-    keeps the two in step.
+    keeps the two in step. Several streams may share a store: one that loses the race for a commit
+    handles its batch again.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        current, batch = CatalogStore(store.spark, store.root), Batch(f"stream-{name}", number)
+        batch = Batch(f"stream-{name}", number)
         with scratch_scope(store.spark):
             # The batch is read exactly once even if it is skipped, as a stateful stream requires.
             # It goes on in the store's session, as the stream's own has adaptive execution off.
-            rows = materialize(rows, store.spark)
-            if not current.has_applied(batch):
-                handle(current, rows, batch)
+            _apply_once(store, materialize(rows, store.spark), batch, handle)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
     return writer.option("checkpointLocation", f"{store.root}/streams/{name}")
+
+
+def _apply_once(store: CatalogStore, rows: DataFrame, batch: Batch, handle: BatchHandler) -> None:
+    current = CatalogStore(store.spark, store.root)
+    while not current.has_applied(batch):
+        try:
+            return handle(current, rows, batch)
+        except CommitConflict:
+            current.refresh()
