@@ -31,6 +31,7 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.showConsoleProgress": "false",

@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
 
-
-def together(*actions: Callable[[], T]) -> list[T]:
+def together(*actions: Callable[[], Any]) -> list:
     """Run `actions` side by side, so that small ones do not leave the cluster idle in turn.
 
     Results come in the order given. A failure is raised once all actions have ended. The actions

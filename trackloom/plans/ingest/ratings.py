@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.dates import parse_date
 from trackloom.functions.scores import parse_score, score_problem
 from trackloom.operators.matching import first_claims, lowest_matches
+from trackloom.operators.parallel import together
 from trackloom.plans.ingest.load import Load, status
 from trackloom.plans.views import credited_songs, usernames
 from trackloom.schema import RATING_FEED, RATINGS
@@ -21,8 +22,10 @@ _PAIR = list(RATINGS.primary_key)
 def resolve_ratings(catalog: Catalog, batch: DataFrame) -> DataFrame:
     """Add the `user_id` and `song_id` that each record names, or null where there is none."""
     named, song = batch.select("*", "song.*"), ["artist", "title"]
-    users = lowest_matches(named, usernames(catalog), ["username"], "user_id")
-    songs = lowest_matches(named, credited_songs(catalog), song, "song_id")
+    users, songs = together(
+        lambda: lowest_matches(named, usernames(catalog), ["username"], "user_id"),
+        lambda: lowest_matches(named, credited_songs(catalog), song, "song_id"),
+    )
     return named.join(users, "username", "left").join(songs, song, "left").drop(*song)
 
 

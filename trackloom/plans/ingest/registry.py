@@ -86,9 +86,11 @@ def name_entries(catalog: Catalog, table: Table, releases: Sequence[DataFrame])
 
 def register(catalog: Catalog, table: Table, releases: Sequence[DataFrame]) -> Registry:
     """Resolve the `name_entries` to ids, numbering the new ones in order of arrival."""
-    entries = materialize(name_entries(catalog, table, releases))
+    entries, last_id = together(
+        lambda: materialize(name_entries(catalog, table, releases)), lambda: catalog.last_id(table.name)
+    )
     founders = entries.where("stored_id IS NULL AND spelling = name").select("name", "first_arrival")
-    new = number_rows(founders, ["first_arrival"], "new_id", catalog.last_id(table.name))
+    new = number_rows(founders, ["first_arrival"], "new_id", last_id)
     resolved = entries.join(new.rows, "name", "left").selectExpr(
         "spelling",
         "coalesce(stored_id, new_id) AS id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.operators.frames import union_all
 from trackloom.operators.matching import match_key
+from trackloom.operators.parallel import together
 from trackloom.plans.views import row_key
 from trackloom.schema import RATINGS, SONGS, TABLES, Table, referrers
 from trackloom.sources.catalog import Catalog
@@ -124,10 +125,13 @@ def overlong_names(catalog: Catalog) -> DataFrame:
 
 def violations(catalog: Catalog) -> DataFrame:
     """Every breach of a declared constraint as (audit, table_name, rule, row_key)."""
+    repeated, dangling = together(
+        lambda: materialize(repeated_keys(catalog)), lambda: dangling_references(catalog)
+    )
     found = {
         "audit_not_null": missing_values(catalog),
-        "audit_unique": repeated_keys(catalog),
-        "audit_foreign_keys": dangling_references(catalog),
+        "audit_unique": repeated,
+        "audit_foreign_keys": dangling,
         "audit_single_or_track": misfiled_songs(catalog).selectExpr(
             "'songs' AS table_name", "problem AS rule", "string(song_id) AS row_key"
         ),

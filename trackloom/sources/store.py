@@ -163,11 +163,9 @@ class CatalogStore:
         append, replace = append or {}, replace or {}
         rows = {**append, **replace}
         state = deepcopy(self._state)
-        for names in _write_order(list(rows)):
-            written = together(*(partial(self.write_folder, name, rows[name]) for name in names))
-            for name, folder in zip(names, written):
-                state.folders[name] = [folder] if name in replace else [*self.folders(name), folder]
-                state.columns[name] = dict(rows[name].dtypes)
+        for name, folder in self._write_folders(rows).items():
+            state.folders[name] = [folder] if name in replace else [*self.folders(name), folder]
+            state.columns[name] = dict(rows[name].dtypes)
         for name in drop:
             state.folders.pop(name, None)
             state.columns.pop(name, None)
@@ -196,6 +194,20 @@ class CatalogStore:
         }
         return sorted(listed.difference(*self._state.folders.values()))
 
+    def _write_folders(self, rows: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write catalog tables generation by generation, and derived tables alongside them."""
+        folders = {}
+
+        def write(name: str) -> None:
+            folders[name] = self.write_folder(name, rows[name])
+
+        def write_catalog() -> None:
+            for generation in GENERATIONS:
+                together(*(partial(write, table.name) for table in generation if table.name in rows))
+
+        together(write_catalog, *(partial(write, name) for name in rows if name not in TABLES))
+        return folders
+
     def _catalog_alone(self) -> _Version:
         """This version without its derived tables and its record of batches."""
         names = [name for name in self._state.columns if name in (*TABLES, PENDING_REMOVALS)]
@@ -235,11 +247,3 @@ def open_catalog(spark: SparkSession, location: str) -> Catalog:
     """The catalog at `location`: the latest version of a store, or else a folder of plain tables."""
     store = CatalogStore(spark, location)
     return store.catalog() if store.version else Catalog.read(spark, location)
-
-
-def _write_order(names: list[str]) -> list[list[str]]:
-    """Groups of tables to write side by side. Derived tables go with the last group."""
-    groups = [[t.name for t in generation if t.name in names] for generation in GENERATIONS]
-    groups = [group for group in groups if group] or [[]]
-    groups[-1] += [name for name in names if name not in TABLES]
-    return groups
