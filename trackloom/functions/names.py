@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +26,8 @@ def is_valid_name(name: Column | str, max_chars: int) -> Column:
 def folded(name: Column | str) -> Column:
     """A non-null `name` in lower case, decomposed and without combining marks.
 
-    Edit distances need the folded text itself, which a collation does not expose, and Spark has
-    no function for Unicode decomposition.
+    Edit distances need the folded text itself, which a collation does not expose. Spark has no
+    function for decomposition, so this calls the ICU library on which its collations are built.
     """
-
-    # Nested so that it is pickled by value and executors need no copy of this package.
-    def fold(names: pd.Series) -> pd.Series:
-        def unmarked(text: str) -> str:
-            return "".join(c for c in text if not unicodedata.category(c).startswith("M"))
-
-        return names.str.normalize("NFD").map(unmarked).str.lower()
-
-    return F.pandas_udf(fold, "string")(name)
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), name, F.lit(False))
+    return F.lower(F.regexp_replace(decomposed, r"\p{M}", ""))

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.sources.scratch import materialize
+
 # A frame of a few numbers per row takes some 30 MB in memory at this length.
 BROADCAST_ROWS = 500_000
 TILE_ROWS = 1_000
 
+# The Bloom filter: at most 32 MB of bits, in words that each serve 4 keys, or up to 32 if need be.
+FILTER_WORDS = 2**22
+_FEWEST_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 32
+
 
 def skew_join(
     rows: DataFrame,
@@ -32,6 +39,26 @@ def skew_join(
     return rows.join(F.broadcast(lookup) if is_small else lookup.repartition(F.xxhash64(*key)), key, how)
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """All `rows` whose numeric `key` is in `wanted`, and few others, without shuffling `rows`.
+
+    It broadcasts a Bloom filter of at most `FILTER_WORDS` words, which serves for some hundred
+    million keys, far more than could be broadcast themselves. Beyond that all rows pass.
+    """
+    n_keys = wanted.count()
+    if n_keys > FILTER_WORDS * _MOST_KEYS_PER_WORD:
+        return rows
+    n_words = min(n_keys // _FEWEST_KEYS_PER_WORD + 1, FILTER_WORDS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
+
+    def placed(side: DataFrame) -> DataFrame:
+        hashed = side.withColumn("_hash", F.xxhash64(*key))
+        return hashed.selectExpr("*", f"pmod(shiftright(_hash, 18), {n_words}) AS _word", f"{bits} AS _bits")
+
+    words = placed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    return placed(rows).join(F.broadcast(words), "_word").where("(_bits & _set) = _bits").select(rows.columns)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A many-to-many join in which the matches of a large key are spread over the cluster.
 
@@ -62,3 +89,18 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     joined = spread(left, "_across", "_down").join(spread(right, "_down", "_across").hint("merge"), tile)
     return joined.drop("_across", "_down")
+
+
+def expand_pairs(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Turn pairs of groups into the pairs of their members, each once with the lower one in `a`.
+
+    This is the last step of a join that was run on one representative of each group of copies.
+
+    Args:
+        pairs: The groups `a` and `b`, and any further columns. A group may be paired with itself.
+        copies: Two columns, the group and its member.
+    """
+    half = materialize(tiled_join(pairs, copies.toDF("a", "_first"), "a"))
+    both = tiled_join(half, copies.toDF("b", "_second"), "b").where("a != b OR _first < _second")
+    rest = [column for column in pairs.columns if column not in ("a", "b")]
+    return both.selectExpr("least(_first, _second) AS a", "greatest(_first, _second) AS b", *rest)

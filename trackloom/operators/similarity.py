@@ -7,20 +7,20 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackloom.operators.joins import skew_join, tiled_join
+from trackloom.operators.joins import expand_pairs, skew_join, tiled_join
 from trackloom.sources.scratch import materialize
 
-_SIGNATURE_WORDS = 4
+_SIGNATURE = [f"word_{i}" for i in range(4)]
 _LEVELS_PER_DOUBLING = 8
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """All pairs of sets with at least `min_size` members and a Jaccard similarity >= `threshold`.
 
-    Two similar sets must share one of their rarest members (prefix filtering; Chaudhuri, Ganti
-    and Kaushik, 2006), so a member that nearly every set has brings no pairs together. Candidates
-    whose sizes or bit signatures differ too much are dropped (Sandes, Teodoro and Melo, 2017), and
-    the rest are counted exactly. No set is ever gathered into a list.
+    Identical sets are compared once, through one of them. Two similar sets must share one of their
+    rarest members (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006), so a member that nearly
+    every set has brings no pairs together. Candidates whose sizes or bit signatures differ too much
+    are dropped, and the rest are counted exactly. No set is ever gathered into a list.
 
     Args:
         memberships: Two columns, the set's id and the member's. Repeated rows change nothing.
@@ -36,50 +36,41 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     distinct = materialize(memberships.toDF("item", "member").distinct())
     level = F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).alias("level")
     members = materialize(skew_join(distinct, distinct.groupBy("member").agg(level), "member"))
+    sets = materialize(_profiles(members, part, whole).where(F.col("size") >= min_size))
 
-    words = [f"word_{i}" for i in range(_SIGNATURE_WORDS)]
-    sets = _profiles(members, words, part, whole).where(F.col("size") >= min_size)
-    rarest = materialize(
-        skew_join(members, sets, "item")
-        .where("level BETWEEN 1 AND last_level")
-        .select("member", "item", "size", *words)
+    content = ["checksum", "size", *_SIGNATURE]
+    leaders = materialize(
+        sets.groupBy(*content, "last_level").agg(F.min("item").alias("item"), F.count("*").alias("n_copies"))
     )
-    others = rarest.toDF("member", "other", "other_size", *(f"other_{word}" for word in words))
-    differing_bits = " + ".join(f"bit_count({word} ^ other_{word})" for word in words)
-    candidates = (
-        tiled_join(rarest, others, "member")
-        .where("item < other")
-        .where(
-            f"greatest(abs(size - other_size), {differing_bits}) * {whole + part}"
-            f" <= (size + other_size) * {whole - part}"
-        )
-        .selectExpr("item", "other", "size + other_size AS sizes")
-        .distinct()
-    )
-    return (
-        candidates.join(distinct, "item")
+    copies = sets.join(leaders.selectExpr(*content, "item AS leader"), content).select("leader", "item")
+
+    between_groups = (
+        _candidates(members, leaders, part, whole)
+        .join(distinct, "item")
         .join(distinct.toDF("other", "member"), ["other", "member"])
         .groupBy("item", "other", "sizes")
         .agg(F.count("*").alias("n_shared"))
         .where(f"n_shared * {whole} >= (sizes - n_shared) * {part}")
-        .selectExpr("item", "other", "n_shared", "n_shared / (sizes - n_shared) AS similarity")
+        .selectExpr("item AS a", "other AS b", "n_shared", "n_shared / (sizes - n_shared) AS similarity")
     )
+    within_groups = leaders.where("n_copies > 1").selectExpr("item AS a", "item AS b", "size", "1D")
+    pairs = expand_pairs(materialize(between_groups.union(within_groups)), copies)
+    return pairs.toDF("item", "other", "n_shared", "similarity")
 
 
-def _profiles(members: DataFrame, words: list[str], part: int, whole: int) -> DataFrame:
-    """Each set's `size`, its signature, and the `last_level` of rarity that its prefix needs.
+def _profiles(members: DataFrame, part: int, whole: int) -> DataFrame:
+    """Each set's `size`, `checksum` and signature, and the `last_level` of rarity in its prefix.
 
     Members are counted per level first, which bounds the window at a few hundred rows per set.
     """
-    bit = f"pmod(hash(member), {64 * len(words)})"
-    signature = (
-        F.expr(f"bit_xor(if({bit} DIV 64 = {i}, shiftleft(1L, {bit} % 64), 0)) AS {word}")
-        for i, word in enumerate(words)
-    )
+    bit = f"pmod(hash(member), {64 * len(_SIGNATURE)})"
+    flag = f"shiftleft(1L, {bit} % 64)"
+    digests = {word: f"if({bit} DIV 64 = {i}, {flag}, 0)" for i, word in enumerate(_SIGNATURE)}
+    digests["checksum"] = "xxhash64(member)"
     from_commonest = Window.partitionBy("item").orderBy(F.desc("level"))
     return (
         members.groupBy("item", "level")
-        .agg(F.count("*").alias("n"), *signature)
+        .agg(F.count("*").alias("n"), *(F.expr(f"bit_xor({x}) AS {name}") for name, x in digests.items()))
         .select(
             "*",
             F.sum("n").over(from_commonest).alias("n_from_here"),
@@ -88,11 +79,30 @@ def _profiles(members: DataFrame, words: list[str], part: int, whole: int) -> Da
         .groupBy("item", "size")
         .agg(
             F.expr(f"max(if(n_from_here * {whole} >= size * {part}, level, NULL)) AS last_level"),
-            *(F.bit_xor(word).alias(word) for word in words),
+            *(F.bit_xor(name).alias(name) for name in digests),
         )
     )
 
 
+def _candidates(members: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
+    """(item, other, sizes) of the pairs that share a member of their prefixes and may be similar.
+
+    Every bit in which two signatures differ stands for a member that only one of the sets has.
+    Level 0 holds the members that are in one set alone.
+    """
+    prefixes = members.join(sets, "item").where("level BETWEEN 1 AND last_level")
+    rarest = materialize(prefixes.select("member", "item", "size", *_SIGNATURE))
+    others = rarest.toDF("member", "other", "other_size", *(f"other_{word}" for word in _SIGNATURE))
+    differing_bits = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE)
+    fewest_unshared = f"greatest(abs(size - other_size), {differing_bits})"
+    return (
+        tiled_join(rarest, others, "member")
+        .where(f"item < other AND {fewest_unshared} * {whole + part} <= (size + other_size) * {whole - part}")
+        .selectExpr("item", "other", "size + other_size AS sizes")
+        .distinct()
+    )
+
+
 def one_edit_apart(texts: DataFrame) -> DataFrame:
     """Each pair of distinct `text` values one insertion, deletion or replacement apart, once.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import parse_date
 from trackloom.functions.scores import parse_score, score_problem
+from trackloom.operators.joins import possible_matches
 from trackloom.operators.matching import first_claims, lowest_matches
 from trackloom.operators.parallel import together
 from trackloom.plans.ingest.load import Load, status
@@ -51,8 +52,7 @@ def plan_ratings(catalog: Catalog, batch: DataFrame) -> Load:
         parse_score("stars").alias("rating"),
         parse_date("rating_date").alias("rating_date"),
     )
-    # While a batch is small enough to broadcast, the stored ratings are scanned but not shuffled.
-    taken = catalog.ratings.join(claims, _PAIR, "semi")
+    taken = possible_matches(catalog.ratings, claims, _PAIR)
     accepted = materialize(first_claims(claims, _PAIR, ["seq"], taken))
     outcome = checked.join(accepted.select("seq", "rating"), "seq", "left").select(
         *RATING_FEED.columns, status(F.isnotnull("rating")), *_PAIR, "rating"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.names import folded
 from trackloom.operators.frames import union_all
-from trackloom.operators.joins import tiled_join
+from trackloom.operators.joins import expand_pairs
 from trackloom.operators.numbering import number_rows
 from trackloom.operators.overlaps import overlaps
 from trackloom.operators.similarity import one_edit_apart
@@ -114,7 +114,7 @@ def genre_pairs(catalog: Catalog) -> DataFrame:
     """The genres that share songs, with that number and its share of the songs of either."""
     names = views.genre_names(catalog)
     return (
-        overlaps(views.genre_links(catalog).select("genre_id", "song_id"), min_shared=1)
+        overlaps(catalog.song_genres.select("genre_id", "song_id"), min_shared=1)
         .where("item < other")
         .join(names.toDF("item", "genre_a"), "item")
         .join(names.toDF("other", "genre_b"), "other")
@@ -132,10 +132,8 @@ def genre_pairs(catalog: Catalog) -> DataFrame:
 def similar_artist_names(catalog: Catalog) -> DataFrame:
     """The pairs of artists whose names are one typo or stray space apart, case and accents aside."""
     named = catalog.artists.where("name IS NOT NULL")
-    artists = materialize(named.select(folded("name").alias("text"), F.struct("id", "name").alias("a")))
-    half = materialize(one_edit_apart(artists).join(artists, "text"))
-    return (
-        tiled_join(half, artists.toDF("other", "b"), "other")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        .selectExpr("a.id AS artist_id_a", "b.id AS artist_id_b", "a.name AS name_a", "b.name AS name_b")
+    artists = materialize(named.select(folded("name").alias("text"), F.struct("id", "name").alias("artist")))
+    pairs = expand_pairs(materialize(one_edit_apart(artists).toDF("a", "b")), artists)
+    return pairs.selectExpr(
+        "a.id AS artist_id_a", "b.id AS artist_id_b", "a.name AS name_a", "b.name AS name_b"
     )

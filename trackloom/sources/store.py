@@ -30,6 +30,7 @@ logger = logging.getLogger(__name__)
 
 # Rows (table_name, id) that readers no longer see but whose files have not been rewritten yet.
 PENDING_REMOVALS = "pending_removals"
+_HIDEABLE = ("artists", "albums", "songs", "users")
 
 
 class CommitConflict(Exception):
@@ -126,7 +127,7 @@ class CatalogStore:
         if not self.folders(PENDING_REMOVALS):
             return catalog
         pending = self.table(PENDING_REMOVALS)
-        return catalog.without({name: pending.where(F.col("table_name") == name) for name in TABLES})
+        return catalog.without({name: pending.where(F.col("table_name") == name) for name in _HIDEABLE})
 
     def last_batch(self, source: str) -> int:
         """The number of the last batch of `source` that a commit has completed, or -1."""
