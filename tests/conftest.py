@@ -17,6 +17,11 @@ def pytest_addoption(parser):
         help="What to compare the jobs with their SQL on: a folder in TEST_DATA_DIR, 'empty', or"
         " 'awkward' with an optional seed, as in 'awkward7'",
     )
+    parser.addoption(
+        "--accuracy-tables",
+        default="sf0.01",
+        help="The folder in TEST_DATA_DIR on which estimates and models are held to their accuracy",
+    )
     parser.addoption(
         "--no-broadcast",
         action="store_true",

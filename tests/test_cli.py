@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests import small_catalog
@@ -24,6 +27,8 @@ def test_later_runs_continue_and_read_the_published_catalog(tmp_path, capsys):
     assert "newcomer" in capsys.readouterr().out
 
 
-def test_help_lists_every_job():
+def test_the_help_and_the_job_list_name_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.JOBS)
+    job_list = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", job_list, re.MULTILINE) == list(cli.JOBS)

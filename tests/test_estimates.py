@@ -10,8 +10,8 @@ from trackloom.plans.reports import estimates, jobs, sql
 
 
 @pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def data_dir(data_root, pytestconfig):
+    return str(data_root / pytestconfig.getoption("--accuracy-tables"))
 
 
 def true_rows(data_dir, query):

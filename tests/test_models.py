@@ -16,14 +16,15 @@ EARLIER, LATER = day("2022-06-30"), day(CUT)
 
 
 @pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def data_dir(data_root, pytestconfig):
+    return str(data_root / pytestconfig.getoption("--accuracy-tables"))
 
 
-def run(job, spark, data_dir, **options):
+def run(job, spark, data_dir, out_dir):
     """A DuckDB connection over the sample tables in which the job's output is the view `result`."""
+    job(spark, data_dir, str(out_dir)).write.parquet(str(out_dir / "result"))
     connection = duckdb_over(data_dir)
-    connection.register("result", job(spark, data_dir, **options).toArrow())
+    connection.read_parquet(str(out_dir / "result" / "*.parquet")).create_view("result")
     return connection
 
 
@@ -32,7 +33,7 @@ def reported(spark, folder, name):
 
 
 def test_predictions_beat_the_mean_by_a_tenth(spark, data_dir, tmp_path):
-    figures = run(jobs.predict_ratings, spark, data_dir, out_dir=str(tmp_path)).sql(f"""
+    figures = run(jobs.predict_ratings, spark, data_dir, tmp_path).sql(f"""
         WITH scored AS (FROM ratings WHERE rating BETWEEN 1 AND 5)
         SELECT count(*), sqrt(avg((rating - predicted) ** 2)),
                sqrt(avg((rating - (SELECT avg(rating) FROM scored WHERE rating_date < '{CUT}')) ** 2)),
@@ -59,13 +60,15 @@ def test_predictions_cover_strangers_and_ignore_the_test_scores(spark):
 
 
 def test_recommendations_beat_the_most_rated_songs(spark, data_dir, tmp_path):
-    figures = run(jobs.recommend_songs, spark, data_dir, out_dir=str(tmp_path)).sql(f"""
+    figures = run(jobs.recommend_songs, spark, data_dir, tmp_path).sql(f"""
         WITH train AS (SELECT DISTINCT user_id, song_id FROM ratings WHERE rating_date < '{CUT}'),
         tests AS (FROM ratings WHERE rating_date >= '{CUT}'),
-        active AS (SELECT user_id FROM train GROUP BY 1 HAVING count(*) >= 5),
+        active AS (SELECT user_id, count(*) AS n_songs FROM train GROUP BY 1 HAVING n_songs >= 5),
+        chart AS (SELECT song_id, row_number() OVER (ORDER BY count(*) DESC, song_id) AS place
+                  FROM train GROUP BY 1),
         popular AS (
-            SELECT user_id, unnest(min_by(song_id, song_id - (n << 32), 10)) AS song_id
-            FROM (FROM active, (SELECT song_id, count(*) AS n FROM train GROUP BY 1))
+            SELECT user_id, unnest(min_by(song_id, place, 10)) AS song_id
+            FROM active JOIN chart ON place <= n_songs + 10
             ANTI JOIN train USING (user_id, song_id) GROUP BY 1)
         SELECT (SELECT count(*) FROM result SEMI JOIN tests USING (user_id, song_id)),
                (SELECT count(*) FROM popular SEMI JOIN tests USING (user_id, song_id)),
@@ -117,7 +120,7 @@ def test_fewer_users_than_segments_are_still_placed(spark):
 
 
 def test_most_hidden_genres_are_guessed(spark, data_dir, tmp_path):
-    figures = run(jobs.suggest_genres, spark, data_dir, out_dir=str(tmp_path)).sql("""
+    figures = run(jobs.suggest_genres, spark, data_dir, tmp_path).sql("""
         SELECT count(*) FILTER (role = 'test'),
                avg(((song_id, genre_id) IN (FROM song_genres))::INT) FILTER (role = 'test'),
                bool_and(coalesce(confidence BETWEEN 0 AND 1 AND genre_id IN (SELECT id FROM genres), false))

@@ -51,6 +51,11 @@ def test_a_stop_between_two_tables_publishes_neither(spark, store):
     assert store.catalog().artists.count() == 5
     assert not store.has_applied(Batch("nightly"))
 
+    assert store.superseded_folders() == []
+    store.commit(append=rows, batch=Batch("nightly"))
+    assert len(store.superseded_folders()) == 1
+    assert store.catalog().artists.count() == 6
+
 
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = CatalogStore(spark, store.root)

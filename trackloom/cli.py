@@ -25,6 +25,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_OPTION_HELP = {
+    "out_dir": "where to publish or continue; default: a new place in spark.checkpoint.dir",
+    "feed_dir": "the folder with the feeds; default: data_dir",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
@@ -42,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 type=str if default is None else type(default),
                 default=default,
-                help=None if default is None else "default: %(default)s",
+                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
             )
     return parser
 

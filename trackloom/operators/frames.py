@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def empty_frame(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
@@ -19,6 +20,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def count_by(rows: DataFrame, *key: Column | str, name: str) -> DataFrame:
+    """Each value of `key` with its number of rows in the column `name`."""
+    return rows.groupBy(*key).agg(F.count("*").alias(name))
+
+
 def upsert(table: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """`table` with the rows of `changed` added, or put in place of those with the same key."""
     same_key = [table[column].eqNullSafe(changed[column]) for column in key]

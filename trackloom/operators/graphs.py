@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.operators.frames import count_by
 from trackloom.operators.joins import skew_join
 from trackloom.sources.scratch import materialize
 
@@ -90,7 +91,7 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
         "stack(2, true, a, b, false, b, a) AS (is_left, node, partner)"
     )
     key, is_weak = ["is_left", "node"], F.col("degree") < min_degree
-    nodes = materialize(arcs.groupBy(*key).agg(F.count("*").alias("degree")))
+    nodes = materialize(count_by(arcs, *key, name="degree"))
     while n_weak := nodes.where(is_weak).count():
         cut = skew_join(arcs, nodes.where(is_weak), key, "semi", lookup_rows=n_weak)
         losses = cut.selectExpr("NOT is_left", "partner", "-1L", "false")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import in_years
 from trackloom.functions.names import collated
+from trackloom.operators.frames import count_by
 from trackloom.operators.numbering import number_rows
 from trackloom.operators.ranking import top
 from trackloom.plans import views
@@ -59,7 +60,7 @@ def longest_albums(spark: SparkSession, data_dir: str, n: int = 100) -> DataFram
     """Rank the albums with the most stored tracks."""
     catalog = open_catalog(spark, data_dir)
     albums = catalog.albums.selectExpr("id AS album_id", "name AS album").join(
-        views.count_by(catalog.songs, "album_id", "n_tracks"), "album_id"
+        count_by(catalog.songs, "album_id", name="n_tracks"), "album_id"
     )
     return top(albums, rankings.by_count("n_tracks", ["album"], "album_id"), n)
 
@@ -76,7 +77,7 @@ def artist_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def artists_by_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all artists who have songs by their number, ties going alphabetically."""
     catalog = open_catalog(spark, data_dir)
-    counts = views.count_by(catalog.songs, "artist_id", "n_songs")
+    counts = count_by(catalog.songs, "artist_id", name="n_songs")
     order = rankings.by_count("n_songs", ["artist"], "artist_id")
     return number_rows(views.artist_names(catalog).join(counts, "artist_id"), order, "place").rows
 

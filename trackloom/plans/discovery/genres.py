@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackloom.operators.frames import union_all
+from trackloom.operators.frames import count_by, union_all
 from trackloom.operators.joins import skew_join
 from trackloom.operators.ranking import top
 from trackloom.plans import views
@@ -33,7 +33,7 @@ def taste_segments(catalog: Catalog, n_segments: int, min_songs: int) -> DataFra
     """
     pairs = views.rated_pairs(catalog)
     with_genre = pairs.join(materialize(catalog.song_genres.select("song_id").distinct()), "song_id")
-    users = views.count_by(with_genre, "user_id", "n_songs").where(F.col("n_songs") >= min_songs)
+    users = count_by(with_genre, "user_id", name="n_songs").where(F.col("n_songs") >= min_songs)
     shares = materialize(
         pairs.join(catalog.song_genres.distinct(), "song_id")
         .groupBy("user_id", "genre_id")
@@ -76,7 +76,7 @@ def _cluster(shares: DataFrame, n_segments: int) -> DataFrame:
     )
     # Spark's k-means fails if it starts with fewer than k different centres. Where tastes are
     # few, drawing the centres from the distinct ones rules that out.
-    distinct = tastes.groupBy("taste").agg(F.count("*").alias("weight"))
+    distinct = count_by(tastes, "taste", name="weight")
     n_distinct = distinct.limit(_PLENTY_PER_SEGMENT * n_segments).count()
     if min(n_distinct, n_segments) < 2:
         return tastes.select("user_id", F.lit(0).alias("segment"))

@@ -13,48 +13,76 @@ from trackloom.sources.store import CatalogStore, open_catalog
 
 
 def co_rated_songs(spark: SparkSession, data_dir: str, n: int = 5, min_shared: int = 3) -> DataFrame:
-    """For every song, list the songs whose audience overlaps most with its own."""
+    """Compute "listeners also rated": the `n` closest songs to each song.
+
+    Closeness is the share of common raters among the raters of either, so hits do not top every list. A
+    pair needs `min_shared` of them.
+    """
     return audiences.co_rated_songs(open_catalog(spark, data_dir), n, min_shared)
 
 
 def lookalike_users(
     spark: SparkSession, data_dir: str, threshold: float = 0.7, min_songs: int = 10
 ) -> DataFrame:
-    """Find accounts that rate nearly the same songs and may belong to one person."""
+    """Flag pairs of accounts that may be one person voting twice.
+
+    Returns every two users with `min_songs` songs each whose rated songs agree to at least `threshold`.
+    """
     return audiences.lookalike_users(open_catalog(spark, data_dir), threshold, min_songs)
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str, min_degree: int = 5) -> DataFrame:
-    """Find the engaged core: users and songs that all have enough ratings among each other."""
+    """Strip away casual users and obscure songs until all that remain have `min_degree` partners.
+
+    What is left is dense enough to train and compare models on. Returns one row per remaining user and
+    song.
+    """
     return audiences.dense_core(open_catalog(spark, data_dir), min_degree)
 
 
 def artist_scenes(spark: SparkSession, data_dir: str, min_shared: int = 3, min_percent: int = 8) -> DataFrame:
-    """Group artists into scenes connected by strongly overlapping audiences."""
+    """Discover scenes: groups of artists chained together by the listeners they share.
+
+    Returns every artist with the id and size of their scene.
+    """
     return audiences.artist_scenes(open_catalog(spark, data_dir), min_shared, min_percent)
 
 
 def artist_centrality(
     spark: SparkSession, data_dir: str, min_shared: int = 3, iterations: int = 20
 ) -> DataFrame:
-    """Rank artists by how central they are in the network of shared listeners."""
+    """Score how well connected each artist is through shared listeners, by PageRank.
+
+    A high score marks an artist that many audiences lead to. Artists without a link have no row.
+    """
     return audiences.artist_centrality(open_catalog(spark, data_dir), min_shared, iterations)
 
 
 def adjusted_song_scores(spark: SparkSession, data_dir: str, passes: int = 10, damping: int = 5) -> DataFrame:
-    """Score songs fairly by correcting for harsh and generous raters."""
+    """Make song scores comparable although some raters are stricter than others.
+
+    Returns each song's plain mean beside one that allows for who rated it and for how few did.
+    """
     return offsets.adjusted_song_scores(open_catalog(spark, data_dir), passes, damping)
 
 
 def taste_segments(spark: SparkSession, data_dir: str, n_segments: int = 8, min_songs: int = 10) -> DataFrame:
-    """Cluster listeners by the genres they rate."""
+    """Sort the active listeners into `n_segments` groups of similar taste in genres.
+
+    Returns each user's `segment` and their `distance` from its centre, which is small for its typical
+    members.
+    """
     return genres.taste_segments(open_catalog(spark, data_dir), n_segments, min_songs)
 
 
 def predict_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_test_day: str = "2022-07-01"
 ) -> DataFrame:
-    """Learn from past ratings to predict the scores that users give later."""
+    """Test how well scores can be foreseen from the ratings before `first_test_day`.
+
+    Returns a prediction for every user and song rated from that day on, and reports the error beside
+    that of guessing the mean.
+    """
     result = offsets.backtest_predictions(open_catalog(spark, data_dir), first_test_day)
     return result.publish(CatalogStore.at(spark, out_dir), "predicted_ratings")
 
@@ -67,7 +95,10 @@ def recommend_songs(
     n: int = 10,
     min_songs: int = 5,
 ) -> DataFrame:
-    """Recommend songs that each active listener has not rated yet."""
+    """Pick `n` new songs for each regular listener from the ratings before `first_test_day`.
+
+    Reports how many picks were rated afterwards, beside the same count for a plain list of hits.
+    """
     catalog = open_catalog(spark, data_dir)
     result = recommendations.backtest_recommendations(catalog, first_test_day, n, min_songs)
     return result.publish(CatalogStore.at(spark, out_dir), "recommended_songs")
@@ -76,6 +107,10 @@ def recommend_songs(
 def suggest_genres(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_year: int = 2022
 ) -> DataFrame:
-    """Suggest a genre for songs that have none, from their artist, album and audience."""
+    """Propose a genre for each song that lacks one, with a `confidence` for an editor to go by.
+
+    The singles of `test_year` are guessed too, with their genres hidden, and the share guessed right is
+    reported.
+    """
     result = genres.backtest_genre_suggestions(open_catalog(spark, data_dir), test_year)
     return result.publish(CatalogStore.at(spark, out_dir), "suggested_genres")

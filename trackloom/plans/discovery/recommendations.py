@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.operators.frames import union_all
+from trackloom.operators.frames import count_by, union_all
 from trackloom.operators.numbering import number_rows
 from trackloom.operators.overlaps import nearest_sets
 from trackloom.operators.ranking import top_per_group
@@ -28,7 +28,7 @@ class Recommender:
     def __init__(self, catalog: Catalog, n: int, min_songs: int) -> None:
         self._n = n
         self._pairs = materialize(views.rated_pairs(catalog))
-        counts = self._pairs.groupBy("user_id").agg(F.count("*").alias("n_songs"))
+        counts = count_by(self._pairs, "user_id", name="n_songs")
         self._users = materialize(counts.where(F.col("n_songs") >= min_songs))
         self._popular = materialize(self._popular_unrated())
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.dates import parse_date
 from trackloom.functions.names import collated
 from trackloom.functions.scores import parse_score, score_problem
-from trackloom.operators.frames import union_all
+from trackloom.operators.frames import count_by, union_all
 from trackloom.operators.joins import skew_join
 from trackloom.operators.matching import lowest_matches, match_key
 from trackloom.operators.numbering import number_rows
@@ -178,7 +178,7 @@ def resent_singles(catalog: Catalog, singles: DataFrame) -> DataFrame:
         .groupBy("seq")
         .agg(F.count("*").alias("n_sent"), F.count("is_stored").alias("n_common"))
     )
-    stored_counts = stored_genres.groupBy("song_id").agg(F.count("*").alias("n_stored"))
+    stored_counts = count_by(stored_genres, "song_id", name="n_stored")
     songs = catalog.songs.withColumnRenamed("id", "song_id").join(stored_counts, "song_id", "left")
     return skew_join(resent.join(sent_counts, "seq", "left"), songs, "song_id").selectExpr(
         "seq",

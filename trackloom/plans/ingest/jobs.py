@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.operators.batching import ordered_batches
-from trackloom.operators.frames import union_all
+from trackloom.operators.frames import count_by, union_all
 from trackloom.plans.ingest import delivery, inspection
 from trackloom.plans.ingest.albums import track_outcomes
 from trackloom.plans.ingest.recovery import load_with_restart
@@ -38,7 +38,11 @@ def _releases(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def load_singles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Add the singles feed to the catalog and report each record's fate."""
+    """Store the new singles of a feed, creating the artists and genres they name.
+
+    Returns every record with its `status` and the genre links it gained, so that a sender can see what
+    became of each one.
+    """
     outcome = _load(spark, data_dir, out_dir, feed_dir, SINGLE_FEED)
     return outcome.select("seq", "title", "artist", "status", "n_links")
 
@@ -46,7 +50,10 @@ def load_singles(
 def load_albums(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Add the album feed and its new tracks to the catalog and report each record's fate."""
+    """Store the new albums of a feed with those tracks whose titles are still free.
+
+    Returns every record with its `status` and `n_tracks`, which falls short of the list for a reissue.
+    """
     outcome = _load(spark, data_dir, out_dir, feed_dir, ALBUM_FEED)
     return outcome.select("seq", "title", "artist", "status", "n_tracks")
 
@@ -54,14 +61,21 @@ def load_albums(
 def load_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Add the sign-ups to the catalog, refusing usernames that are taken."""
+    """Open an account for each sign-up whose username nobody has yet.
+
+    Returns every record with its `status`. Names that differ only in case or accents count as one, so
+    nobody can pose as another user.
+    """
     return _load(spark, data_dir, out_dir, feed_dir, USER_FEED)
 
 
 def load_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Add each user's first valid rating of a song and give the reason for every reject."""
+    """Store the ratings of a feed that name a known user and song and are the first for that pair.
+
+    Returns every record's `status`, the ids it resolved to and, if it was accepted, its score.
+    """
     outcome = _load(spark, data_dir, out_dir, feed_dir, RATING_FEED)
     return outcome.select("seq", "status", "user_id", "song_id", "rating")
 
@@ -69,7 +83,11 @@ def load_ratings(
 def load_all_feeds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Load a delivery of singles, albums, users and ratings and count what each table gained."""
+    """Take in a full delivery: singles, then albums, then sign-ups, then ratings.
+
+    In this order a newcomer can rate a song from the same delivery. Returns the size of each table
+    before and after.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     before = store.catalog()
     delivery.deliver(store, feed_dir or data_dir)
@@ -86,11 +104,14 @@ def start_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def build_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create a catalog from the four feeds alone and list its songs."""
+    """Bootstrap a catalog where there are only feeds and no stored tables.
+
+    Returns one row per song of the new catalog, with its album and its counts of genres and ratings.
+    """
     store = CatalogStore.create(spark, out_dir)
     delivery.deliver(store, data_dir)
     catalog = store.catalog()
-    links = catalog.song_genres.groupBy("song_id").agg(F.count("*").alias("n_genres"))
+    links = count_by(catalog.song_genres, "song_id", name="n_genres")
     ratings = catalog.ratings.groupBy("song_id").agg(
         F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")
     )
@@ -108,7 +129,11 @@ def build_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def reject_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Load a delivery and give senders each refused key once, in their own spelling."""
+    """Take in a full delivery and list what its senders need to correct.
+
+    Returns one row per feed and refused key. Keys keep the spelling they were sent in, so senders can
+    find them in their own records.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     delivery.deliver(store, feed_dir or data_dir)
     return delivery.delivery_rejects(store, feed_dir or data_dir)
@@ -117,7 +142,11 @@ def reject_report(
 def retry_rejected_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Hold back ratings that arrive before their user or song, and load them afterwards."""
+    """Take in a delivery whose ratings come first, giving the premature ones a second chance.
+
+    Ratings of users or songs that are not there yet wait in `held_ratings` while the other feeds load.
+    Returns each of them with the status of both attempts.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     return delivery.deliver_ratings_first(store, feed_dir or data_dir)
 
@@ -129,7 +158,11 @@ def resume_interrupted_load(
     feed_dir: str | None = None,
     n_batches: int = 3,
 ) -> DataFrame:
-    """Rehearse a crash between a batch's albums and its tracks, and list the tracks that arrive."""
+    """Rehearse a crash between writing a batch's albums and writing its tracks.
+
+    A restart that mistook those albums for duplicates would lose their tracks for good. Returns the
+    tracks that were added, which are those of an undisturbed load.
+    """
     store = load_with_restart(
         CatalogStore.based_on(spark, data_dir, out_dir),
         ALBUM_FEED,
@@ -148,7 +181,10 @@ def resume_interrupted_load(
 def register_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Resolve every artist and genre spelling in the release feeds, creating missing entries."""
+    """Create the artists and genres that incoming releases need, ahead of loading them.
+
+    Returns the catalog entry for every spelling in the feeds, and whether that entry is new.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     registries = publish_names(store, *_releases(spark, feed_dir or data_dir))
     return union_all(
@@ -158,46 +194,77 @@ def register_names(
 
 
 def assign_user_ids(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
-    """Number the new users in order of arrival, continuing after the highest id in `users`."""
+    """Work out gapless account numbers for the acceptable sign-ups, earliest first.
+
+    Numbering goes on from the highest id in `users`, and nothing is stored. Returns one row per new
+    user.
+    """
     users_alone = Catalog.of(spark, users=open_catalog(spark, data_dir).users)
     numbered = new_users(users_alone, read_feed(spark, feed_dir or data_dir, USER_FEED))
     return numbered.rows.select("seq", "id", "username")
 
 
 def album_track_outcomes(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
-    """Show the fate of every listed album track, including those that a load drops silently."""
+    """Explain why an album would arrive with fewer tracks than its sender listed.
+
+    A load reports albums only. This preview returns one row per listed track with its `outcome`.
+    """
     return track_outcomes(open_catalog(spark, data_dir), read_feed(spark, feed_dir or data_dir, ALBUM_FEED))
 
 
 def link_single_genres(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
-    """Turn the genre lists of the acceptable singles into links, ignoring repeats."""
+    """Preview under which genres the new singles would be filed.
+
+    Returns one row per single and distinct genre, marking those that would create a genre, as a typo
+    does.
+    """
     singles = read_feed(spark, feed_dir or data_dir, SINGLE_FEED)
     return single_genre_links(open_catalog(spark, data_dir), singles)
 
 
 def screen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the malformed values of a delivery before it touches the catalog."""
+    """Check the quality of a delivery without reading the catalog.
+
+    A broken export shows up here as a spike. Returns the number of bad values per feed, field and
+    problem, with an example `seq`.
+    """
     return inspection.malformed_values(*(read_feed(spark, data_dir, feed) for feed in LOAD_FEEDS))
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which artist names arrive in several spellings that the catalog treats as one."""
+    """Find the artists whom senders spell in more than one way.
+
+    The catalog keeps whichever spelling came first, which need not be the usual one. Returns one row
+    per spelling with its number of uses.
+    """
     feeds = (SINGLE_FEED, ALBUM_FEED, RATING_FEED)
     return inspection.artist_spellings(*(read_feed(spark, data_dir, feed) for feed in feeds))
 
 
 def conflicting_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find users whose first score for a song hides a later change of mind."""
+    """Find the second thoughts that a load would discard as duplicates.
+
+    Returns one row per user and song that the feed gives different valid scores, with the first and the
+    last.
+    """
     return inspection.changed_scores(read_feed(spark, data_dir, RATING_FEED))
 
 
 def missing_songs(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
-    """Rank the songs that listeners try to rate but the catalog lacks."""
+    """List the gaps in the catalog, the most asked for first.
+
+    A rating of a song that is not stored shows demand for it. Returns one row per such song with its
+    number of distinct users.
+    """
     ratings = read_feed(spark, feed_dir or data_dir, RATING_FEED)
     return inspection.wanted_songs(open_catalog(spark, data_dir), ratings)
 
 
 def reconcile_singles(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
-    """Show which corrections to stored songs the duplicate rule would discard."""
+    """Check whether singles that are sent a second time carry corrections.
+
+    A load never changes a stored song. Returns one row per such record with how far its date and genres
+    are from the stored ones.
+    """
     singles = read_feed(spark, feed_dir or data_dir, SINGLE_FEED)
     return inspection.resent_singles(open_catalog(spark, data_dir), singles)

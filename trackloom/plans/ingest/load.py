@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.operators.frames import count_by
 from trackloom.schema import Feed
 from trackloom.sources.store import Batch, CatalogStore
 
@@ -45,7 +46,7 @@ class Load:
 
     def reject_set(self) -> DataFrame:
         """Each refused key once, in the sender's spelling, with its number of records."""
-        return self.rejected_rows().groupBy(*self.feed.reject_key).agg(F.count("*").alias("n_rows"))
+        return count_by(self.rejected_rows(), *self.feed.reject_key, name="n_rows")
 
     def commit(
         self,

@@ -16,47 +16,78 @@ from trackloom.sources.store import CatalogStore, open_catalog
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find missing values in required columns."""
+    """Check that every required column is filled.
+
+    Returns one row per null, with the table, the column and the key of the row to fix.
+    """
     return audits.missing_values(open_catalog(spark, data_dir))
 
 
 def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find primary and unique keys that are held more than once."""
+    """Check that no id, name, title, link or rating is stored twice.
+
+    Returns one row per key with several holders. `merge_duplicates` repairs them.
+    """
     return audits.repeated_keys(open_catalog(spark, data_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rows that refer to a parent the catalog does not have."""
+    """Check that every reference leads to a stored row.
+
+    Reports leave out what they cannot name, so orphans would go unnoticed. Returns one row per broken
+    reference.
+    """
     return audits.dangling_references(open_catalog(spark, data_dir))
 
 
 def audit_single_or_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find songs that are neither a proper single nor a proper album track."""
+    """Check that each song has either an album or a release date of its own.
+
+    Returns the songs with both or with neither, whose release is ambiguous or unknown.
+    """
     return audits.misfiled_songs(open_catalog(spark, data_dir))
 
 
 def audit_rating_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored ratings outside the scale of 1 to 5."""
+    """Check that every stored score lies from 1 to 5.
+
+    Returns the offending ratings as stored. Counts include them but means do not.
+    """
     return audits.off_scale_ratings(open_catalog(spark, data_dir))
 
 
 def audit_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find names and titles longer than their declared limit."""
+    """Check that no name or title is longer than its table allows.
+
+    Loads refuse such text, so it got in some other way. Returns one row per value with its length and
+    the limit.
+    """
     return audits.overlong_names(open_catalog(spark, data_dir))
 
 
 def audit_loader_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find songs that break rules which loads keep but no declared constraint protects."""
+    """Check the conventions that hold for every song that came in through a load.
+
+    Returns one row per song and lapse: no genre, not its album's genre, or not its album's artist.
+    """
     return audits.broken_load_rules(open_catalog(spark, data_dir))
 
 
 def unused_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List leftover artists and genres, empty albums, unrated songs and silent users."""
+    """Find candidates for a clean-up: the rows to which nothing refers.
+
+    Refused records leave artists and genres behind, and removals leave empty albums. Songs and users
+    without ratings are listed too.
+    """
     return audits.unused_rows(open_catalog(spark, data_dir))
 
 
 def audit_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every breach of a declared constraint as `violations` and return a scorecard."""
+    """Run all six constraint audits, as a gate before a catalog is relied on.
+
+    The findings are published as `violations`. Returns one row per audit and table that says whether it
+    `passed`.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     catalog = store.catalog()
     store.commit(replace={"violations": audits.violations(catalog)})
@@ -64,12 +95,20 @@ def audit_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def import_checked_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy unchecked tables into a sound catalog, quarantining the rows that break a constraint."""
+    """Adopt tables of unknown quality, keeping only the rows that a sound catalog may hold.
+
+    The others are published in `NAME_quarantine` with the reason, so nothing is lost. Returns the
+    number of rows per table and outcome.
+    """
     return repair.import_checked(open_catalog(spark, data_dir), CatalogStore.at(spark, out_dir))
 
 
 def merge_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge artists, genres, users, albums and songs that are stored twice."""
+    """Unite the entries that stand for one and the same artist, genre, user, album or song.
+
+    Their songs, links and ratings move to the entry that stays. Returns each retired id with its
+    successor.
+    """
     return repair.merge_twins(CatalogStore.based_on(spark, data_dir, out_dir))
 
 
@@ -79,7 +118,10 @@ def link_album_genres(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def clear_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a working copy of the catalog, empty it, and count its rows before and after."""
+    """Reset a working copy of the catalog so that it can be loaded from scratch.
+
+    Returns the size of each table before and after, both read from the published files.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     maintenance.compact(store)
     before = store.catalog()
@@ -90,7 +132,10 @@ def clear_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def delete_artists(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Remove the requested artists with their albums, songs, genre links and ratings."""
+    """Drop the artists named in the removal feed, and with them their whole body of work.
+
+    Returns the key of every artist, album, song, link and rating that went, as a record of the removal.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     return removals.remove(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED), "artist")
 
@@ -98,7 +143,10 @@ def delete_artists(
 def delete_albums(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Remove the requested albums with their tracks and those tracks' links and ratings."""
+    """Withdraw the albums named in the removal feed. Their tracks go too, but singles stay.
+
+    Returns the key of every album, song, link and rating that went, as a record of the removal.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     return removals.remove(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED), "album")
 
@@ -106,7 +154,10 @@ def delete_albums(
 def delete_songs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Take down the requested songs with their genre links and ratings."""
+    """Withdraw the singles and tracks named in the removal feed. Their albums stay.
+
+    Returns the key of every song, link and rating that went, as a record of the removal.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     return removals.remove(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED), "song")
 
@@ -114,7 +165,10 @@ def delete_songs(
 def delete_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Erase the requested accounts and all their ratings."""
+    """Close the accounts named in the removal feed and drop the ratings they gave.
+
+    Returns a receipt per account: the request that caused it and the number of ratings.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     return removals.erase_users(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED))
 
@@ -122,7 +176,10 @@ def delete_users(
 def delete_genres(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Remove the requested genres and their links, refusing any genre that an album uses."""
+    """Retire the genres named in the removal feed, unless an album is filed under them.
+
+    Songs only lose the link. Returns one row per named genre, `removed` or `blocked`.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     return removals.remove_genres(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED))
 
@@ -130,7 +187,11 @@ def delete_genres(
 def apply_removals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Apply a mixed batch of delete requests and count what each table lost."""
+    """Carry out the whole removal feed as one change that readers see all at once.
+
+    Blocked genres and requests of unknown kind are published with it. Returns the size of each table
+    before and after.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     before = store.catalog()
     removals.apply_requests(store, read_feed(spark, feed_dir or data_dir, REMOVAL_FEED))
@@ -140,6 +201,9 @@ def apply_removals(
 
 
 def removal_impact(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
-    """Preview what each delete request would take with it."""
+    """Size up the removal feed before carrying it out, since one request can reach very far.
+
+    Returns one row per request with the entries it names and the songs and ratings it would cost.
+    """
     requests = read_feed(spark, feed_dir or data_dir, REMOVAL_FEED)
     return removals.request_impact(open_catalog(spark, data_dir), requests)

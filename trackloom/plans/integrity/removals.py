@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.operators.frames import union_all
+from trackloom.operators.frames import count_by, union_all
 from trackloom.operators.matching import lowest_matches, matching_rows
 from trackloom.operators.parallel import together
 from trackloom.plans.views import artist_names, row_key
@@ -86,6 +86,8 @@ class Removal:
 
 def plan_removal(catalog: Catalog, requests: DataFrame, kinds: Collection[str] = CASCADING_KINDS) -> Removal:
     """Follow the artist, album, song and user requests whose kind is in `kinds` to every id."""
+    if unknown := set(kinds) - set(CASCADING_KINDS):
+        raise ValueError(f"No cascade starts from a request of kind {', '.join(sorted(unknown))}")
 
     def follow(*lineage: str) -> dict[str, DataFrame]:
         ids: dict[str, DataFrame] = {}
@@ -109,8 +111,8 @@ def plan_removal(catalog: Catalog, requests: DataFrame, kinds: Collection[str] =
 def genre_verdicts(catalog: Catalog, requests: DataFrame) -> DataFrame:
     """Each requested genre as `blocked` by the albums that use it, or as `removed`."""
     named = requested_rows(catalog, requests, "genre").selectExpr("id AS genre_id", "name AS genre")
-    albums = catalog.albums.groupBy("genre_id").agg(F.count("*").alias("n_albums"))
-    links = catalog.song_genres.groupBy("genre_id").agg(F.count("*").alias("n_links"))
+    albums = count_by(catalog.albums, "genre_id", name="n_albums")
+    links = count_by(catalog.song_genres, "genre_id", name="n_links")
     verdicts = (
         named.join(albums, "genre_id", "left")
         .join(links, "genre_id", "left")
@@ -197,7 +199,7 @@ def request_impact(catalog: Catalog, requests: DataFrame) -> DataFrame:
     )
 
     def with_ratings(rows: DataFrame, column: str) -> DataFrame:
-        counts = catalog.ratings.groupBy(column).agg(F.count("*").alias("n_ratings"))
+        counts = count_by(catalog.ratings, column, name="n_ratings")
         return rows.join(counts, column, "left")
 
     figures = ["n_matched", "n_songs", "n_ratings"]

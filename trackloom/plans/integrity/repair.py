@@ -14,7 +14,7 @@ from trackloom.plans.views import genre_names
 from trackloom.schema import GENERATIONS, RATINGS, SONG_GENRES, TABLES, Table
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize
-from trackloom.sources.store import CatalogStore
+from trackloom.sources.store import PENDING_REMOVALS, CatalogStore
 
 MERGED_IDS = "merged_ids"
 
@@ -37,7 +37,12 @@ def import_checked(unchecked: Catalog, store: CatalogStore) -> DataFrame:
         verdicts = together(*(partial(_sort_out, unchecked, table, kept) for table in generation))
         for table, verdict in zip(generation, verdicts):
             kept[table.name], refused[quarantine_table(table.name)] = verdict
-    store.commit(replace={**kept, **refused})
+    highest_ids = union_all(
+        rows.selectExpr(f"'{name}' AS table_name", "zeroifnull(max(id)) AS id")
+        for name, rows in kept.items()
+        if TABLES[name].has_id
+    )
+    store.commit(replace={**kept, **refused}, drop=[PENDING_REMOVALS], last_ids=dict(highest_ids.collect()))
 
     def counts(name: str) -> DataFrame:
         n_kept = store.table(name).selectExpr("'kept' AS outcome", "count(*) AS n_rows")

@@ -20,36 +20,48 @@ from trackloom.sources.store import CatalogStore, open_catalog
 def prolific_artists(
     spark: SparkSession, data_dir: str, first_year: int = 2015, last_year: int = 2020, n: int = 100
 ) -> DataFrame:
-    """Rank the artists who released the most singles in a range of years."""
+    """List the `n` artists with the most singles from `first_year` to `last_year`.
+
+    Album tracks do not count. Ties go alphabetically.
+    """
     return rankings.prolific_artists(open_catalog(spark, data_dir), (first_year, last_year), n)
 
 
 def last_single_in_year(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
-    """Find the artists whose latest single came out in a given year."""
+    """List the artists who put out a single in `year` and none since.
+
+    Albums are disregarded, so this shows who stopped releasing singles then.
+    """
     return rankings.last_single_in_year(open_catalog(spark, data_dir), year)
 
 
 def top_genres(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Rank the genres with the most songs."""
+    """List the `n` genres that are best represented in the catalog.
+
+    A song counts in each of its genres. Ties go alphabetically.
+    """
     return rankings.top_genres(open_catalog(spark, data_dir), n)
 
 
 def album_and_single_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the artists who have released both album tracks and singles."""
+    """List the artists who work in both formats, with a single and an album track to their name."""
     return rankings.album_and_single_artists(open_catalog(spark, data_dir))
 
 
 def most_rated_songs(
     spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2021, n: int = 100
 ) -> DataFrame:
-    """Rank the songs that received the most ratings in a range of years."""
+    """List the `n` songs rated most often from `first_year` to `last_year`.
+
+    This measures attention and not approval: the scores play no part.
+    """
     return rankings.most_rated_songs(open_catalog(spark, data_dir), (first_year, last_year), n)
 
 
 def most_engaged_users(
     spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2021, n: int = 100
 ) -> DataFrame:
-    """Rank the users who rated the most songs in a range of years."""
+    """List the `n` listeners who gave the most ratings from `first_year` to `last_year`."""
     return rankings.most_engaged_users(open_catalog(spark, data_dir), (first_year, last_year), n)
 
 
@@ -62,7 +74,10 @@ def load_and_report(
     last_year: int = 2023,
     n: int = 10,
 ) -> DataFrame:
-    """Load a delivery and publish the six standard reports on the result."""
+    """Do the whole scheduled run: take in a delivery, then replace the six standard reports.
+
+    Returns the rows of all six in one listing, read from what was published.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     deliver(store, feed_dir or data_dir)
     publishing.publish_reports(store, (first_year, last_year), n)
@@ -72,7 +87,10 @@ def load_and_report(
 def refresh_song_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newly accepted ratings into the yearly totals per song and show what changed."""
+    """Load the rating feed and update the counts per song and year without counting all again.
+
+    Returns the whole `song_totals` table, each row marked `inserted`, `updated` or `unchanged`.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     publishing.refresh_song_totals(store)
     deliver(store, feed_dir or data_dir, [RATING_FEED])
@@ -85,32 +103,46 @@ def refresh_song_totals(
 
 
 def prolific_artists_by_year(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Rank the artists with the most singles for every year at once."""
+    """List the `n` artists with the most singles of each release year, in one pass."""
     return rankings.prolific_artists_by_year(open_catalog(spark, data_dir), n)
 
 
 def most_rated_songs_by_genre(
     spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2021, n: int = 10
 ) -> DataFrame:
-    """Give every genre its chart of most rated songs for a range of years."""
+    """List the `n` most rated songs within each genre, so that small genres get a chart too.
+
+    Ratings count from `first_year` to `last_year`, and a song competes in each of its genres.
+    """
     catalog = open_catalog(spark, data_dir)
     return rankings.most_rated_songs_by_genre(catalog, (first_year, last_year), n)
 
 
 def monthly_song_chart(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """List each month's most rated songs with their movement since the month before."""
+    """Compile the history of a monthly top `n` by number of ratings.
+
+    Each entry has its place in the month before and its months in the chart so far, which tell
+    newcomers from evergreens.
+    """
     return rankings.monthly_song_chart(open_catalog(spark, data_dir), n)
 
 
 def song_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish one browsable row per song with its artist, album, release date and genres."""
+    """Flatten the catalog into one table that a search page can read without joins.
+
+    Publishes and returns `song_directory`: each song with names in place of ids.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     store.commit(replace={"song_directory": releases.song_directory(store.catalog())})
     return store.table("song_directory")
 
 
 def export_album_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the stored albums to a new folder as an album feed, and read that feed back."""
+    """Hand the albums to another catalog by writing them as an album feed, free of ids.
+
+    The feed goes to `album_feed.parquet` in `out_dir`, which must not exist yet, and is returned as
+    read back.
+    """
     out_dir = out_dir or new_folder(spark, "export")
     records = releases.album_records(open_catalog(spark, data_dir))
     records.write.parquet(table_path(out_dir, ALBUM_FEED.name))
@@ -118,75 +150,128 @@ def export_album_records(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def artist_discography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize every artist's singles, albums, tracks, career span and longest pause."""
+    """Sketch the career of each artist, as an artist page would show it.
+
+    Returns the counts of singles, albums and tracks, the first and last release, and the longest wait
+    between two.
+    """
     return releases.discographies(open_catalog(spark, data_dir))
 
 
 def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each genre's number and share of newly released songs from year to year."""
+    """Show which genres are on the rise among new releases.
+
+    Returns one row per year and genre with its songs, their share of the year's and the change from the
+    year before.
+    """
     return releases.genre_trends(open_catalog(spark, data_dir))
 
 
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure which genres are given to the same songs."""
+    """Show which genres go together, and which might be merged.
+
+    Returns one row per two genres with a song in common: how many songs have both, and what share that
+    is of those with either.
+    """
     return releases.genre_pairs(open_catalog(spark, data_dir))
 
 
 def similar_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find artists probably registered twice through a typo or a stray space."""
+    """Propose artists to merge whose names are one keystroke apart.
+
+    Such names pass the uniqueness rule, yet mostly mean one artist. Returns one row per pair.
+    """
     return releases.similar_artist_names(open_catalog(spark, data_dir))
 
 
 def rating_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long after release songs get rated, and how many ratings predate the release."""
+    """Measure how old songs are when they are rated, by release year and for singles and tracks apart.
+
+    Returns the median and 90th percentile in days. `n_early` counts ratings from before the release,
+    which point to wrong dates.
+    """
     return listening.rating_age_profile(open_catalog(spark, data_dir))
 
 
 def song_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every song its rating count, mean, median and star distribution."""
+    """Compute the rating box of every song page: votes per star, mean and median.
+
+    Scores off the scale are ignored, and unrated songs are listed with zero counts.
+    """
     return listening.song_rating_summary(open_catalog(spark, data_dir))
 
 
 def best_rated_albums(spark: SparkSession, data_dir: str, n: int = 100, min_ratings: int = 20) -> DataFrame:
-    """Rank albums by the mean score of the ratings given to their tracks."""
+    """List the `n` albums whose tracks score highest on average.
+
+    An album needs `min_ratings` ratings, so that a few fans cannot put it on top.
+    """
     return listening.best_rated_albums(open_catalog(spark, data_dir), n, min_ratings)
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every listener: activity, mean score, breadth of artists and favorite genre."""
+    """Describe each user by their ratings, as input for segmenting or addressing them.
+
+    Returns how much, how kindly and when they rated, how many artists that covers, and their main
+    genre.
+    """
     return listening.user_profiles(open_catalog(spark, data_dir))
 
 
 def rating_totals_by_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the ratings by genre and year, with subtotals that count no rating twice."""
+    """Fill a dashboard of ratings, raters and mean score that can be cut by genre, by year or by both.
+
+    A song may have several genres, so the coarser rows are not sums of the finer ones; `grain` tells
+    them apart.
+    """
     return listening.rating_totals_by_genre_year(open_catalog(spark, data_dir))
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow monthly cohorts of first-time raters to see how many keep rating."""
+    """Measure how long new raters stay.
+
+    Returns, for the users who began in one month, the number and share that are active each month
+    after.
+    """
     return listening.user_retention(open_catalog(spark, data_dir))
 
 
 def rating_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each listener's longest run of consecutive days with a rating."""
+    """Measure habit rather than volume: on how many days in a row each user has rated.
+
+    Returns one row per user with their number of streaks and the longest.
+    """
     return listening.rating_streaks(open_catalog(spark, data_dir))
 
 
 def approx_artist_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different listeners rated each artist, per year and over all years."""
+    """Gauge the reach of each artist from sketches, at a fraction of the shuffle that exact counts need.
+
+    Returns distinct raters per artist and year, and over all years under a null `rating_year`.
+    """
     return estimates.artist_audience(open_catalog(spark, data_dir))
 
 
 def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many listeners each pair of genres has in common."""
+    """Gauge how far the audiences of any two genres coincide, for example to cross-promote them.
+
+    Returns one row per pair with the estimated listeners of either and of both.
+    """
     return estimates.genre_overlap(open_catalog(spark, data_dir))
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """Spot the songs that draw a noticeable share of all ratings, with approximate counts."""
+    """Detect in one scan the songs that hold at least `min_share` of all ratings.
+
+    These are the hits, and the hot keys of every join. Songs with over half that share may be listed
+    too.
+    """
     return estimates.heavy_songs(open_catalog(spark, data_dir), min_share)
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, per year, how many ratings typical and heavy users give."""
+    """Show how unevenly rating is spread over the users of each year.
+
+    Returns the estimated median, 90th and 99th percentile of ratings per user.
+    """
     return estimates.engagement_quantiles(open_catalog(spark, data_dir), (50, 90, 99))

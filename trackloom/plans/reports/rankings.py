@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import in_years
 from trackloom.functions.names import collated
+from trackloom.operators.frames import count_by
 from trackloom.operators.ranking import top, top_per_group
 from trackloom.plans import views
 from trackloom.sources.catalog import Catalog
@@ -27,19 +28,19 @@ def by_count(count: str, names: list[str], row_id: str) -> list[Column | str]:
 def singles_per_artist(catalog: Catalog, years: Years) -> DataFrame:
     """(artist_id, n_singles, artist) of the stored artists with a single released in `years`."""
     released = views.singles(catalog).where(in_years("release_date", *years))
-    counts = released.groupBy("artist_id").agg(F.count("*").alias("n_singles"))
+    counts = count_by(released, "artist_id", name="n_singles")
     return counts.join(views.artist_names(catalog), "artist_id")
 
 
 def ratings_per_song(catalog: Catalog, years: Years) -> DataFrame:
     """(song_id, n_ratings) for the ratings given in `years`, whatever their score."""
     given = catalog.ratings.where(in_years("rating_date", *years))
-    return given.groupBy("song_id").agg(F.count("*").alias("n_ratings"))
+    return count_by(given, "song_id", name="n_ratings")
 
 
 def songs_per_genre(catalog: Catalog) -> DataFrame:
     """(genre_id, n_songs, genre) of the stored genres with links. Every link row counts."""
-    counts = catalog.song_genres.groupBy("genre_id").agg(F.count("*").alias("n_songs"))
+    counts = count_by(catalog.song_genres, "genre_id", name="n_songs")
     return counts.join(views.genre_names(catalog), "genre_id")
 
 

@@ -91,11 +91,6 @@ def rated_pairs(catalog: Catalog) -> DataFrame:
     return catalog.ratings.select("user_id", "song_id").distinct()
 
 
-def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Each value of `key` with its number of rows in the column `name`."""
-    return rows.groupBy(key).agg(F.count("*").alias(name))
-
-
 def size_changes(before: Catalog, after: Catalog) -> DataFrame:
     """(table_name, rows_before, rows_after) of the seven tables."""
     counts = union_all([before.row_counts("rows_before"), after.row_counts("rows_after")])

@@ -31,6 +31,10 @@ class Files:
         """The number of files and folders that match a glob pattern."""
         return len(self._fs.globStatus(self._path(pattern)) or ())
 
+    def paths(self, pattern: str) -> list[str]:
+        """The files and folders that match a glob pattern."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
+
     def stamp(self, path: str) -> str:
         """A text that changes when the file or folder is written anew or grows."""
         status = self._fs.getFileStatus(self._path(path))

@@ -170,7 +170,8 @@ class CatalogStore:
         for name in drop:
             state.folders.pop(name, None)
             state.columns.pop(name, None)
-        state.last_ids.update(last_ids or {})
+        for name, last_id in (last_ids or {}).items():
+            state.last_ids[name] = max(last_id, state.last_ids.get(name, last_id))
         if batch:
             state.last_batches[batch.source] = batch.number
         self._publish(state)
@@ -185,15 +186,10 @@ class CatalogStore:
         return folder
 
     def superseded_folders(self) -> list[str]:
-        """Folders under `root` that only earlier versions list, for a retention job to expire."""
-        listed = {
-            folder
-            for number in range(1, self.version)
-            for folders in self._read_version(number).folders.values()
-            for folder in folders
-            if folder.startswith(f"{self.root}/")
-        }
-        return sorted(listed.difference(*self._state.folders.values()))
+        """The folders that earlier versions and stopped jobs left behind, for a retention job."""
+        written = self._files.paths(f"{self.root}/*/{'[0-9]' * 8}-*")
+        settled = {folder for folder in written if int(folder.rpartition("/")[2][:8]) <= self.version}
+        return sorted(settled.difference(*self._state.folders.values()))
 
     def _write_folders(self, rows: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write catalog tables generation by generation, and derived tables alongside them."""

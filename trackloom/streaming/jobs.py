@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.batching import ordered_batches, scattered_batches
+from trackloom.operators.frames import count_by
 from trackloom.plans import views
 from trackloom.plans.integrity.maintenance import compact
 from trackloom.schema import ALBUM_FEED, RATING_FEED, REMOVAL_FEED, SINGLE_FEED, USER_FEED, Feed
@@ -34,9 +35,12 @@ def _stream_load(
 def stream_load_singles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Load singles continuously, growing artists and genres on the way, and list those added."""
+    """Backfill the stream that stores singles, in which each batch knows the names of those before.
+
+    Returns the singles that were added.
+    """
     store = _stream_load(spark, data_dir, out_dir, n_batches, SINGLE_FEED)
-    links = views.count_by(store.added_rows("song_genres"), "song_id", "n_genres")
+    links = count_by(store.added_rows("song_genres"), "song_id", name="n_genres")
     return (
         store.added_rows("songs")
         .withColumnRenamed("id", "song_id")
@@ -49,11 +53,14 @@ def stream_load_singles(
 def stream_load_albums(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Load albums and their tracks continuously, and list the albums added."""
+    """Backfill the stream that stores albums, in which a late reissue repeats no earlier track.
+
+    Returns the albums that were added, with their number of tracks.
+    """
     store = _stream_load(spark, data_dir, out_dir, n_batches, ALBUM_FEED)
     return (
         views.described_albums(store.catalog().replacing(albums=store.added_rows("albums")))
-        .join(views.count_by(store.added_rows("songs"), "album_id", "n_tracks"), "album_id", "left")
+        .join(count_by(store.added_rows("songs"), "album_id", name="n_tracks"), "album_id", "left")
         .select("artist", "album", "genre", "release_date", "n_tracks")
         .fillna(0)
     )
@@ -62,7 +69,10 @@ def stream_load_albums(
 def stream_load_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Register sign-ups continuously, never giving out a username twice, and list those added."""
+    """Backfill the stream that opens accounts, in which a username stays taken however long ago it came.
+
+    Returns the users that were added.
+    """
     store = _stream_load(spark, data_dir, out_dir, n_batches, USER_FEED)
     return store.added_rows("users").select("username", "id")
 
@@ -70,14 +80,21 @@ def stream_load_users(
 def stream_load_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Load ratings continuously, keeping each user's first rating of a song, and list those added."""
+    """Backfill the stream that stores ratings, in which a repeat is refused however late it comes.
+
+    Returns the ratings that were added.
+    """
     return _stream_load(spark, data_dir, out_dir, n_batches, RATING_FEED).added_rows("ratings")
 
 
 def stream_removals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Carry out take-downs and erasures as they arrive, and list the songs that survive."""
+    """Backfill the stream that makes removals take effect without waiting for a nightly run.
+
+    Compacts the catalog afterwards, and returns each remaining song with its counts of links and
+    ratings.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     batches = scattered_batches(read_feed(spark, data_dir, REMOVAL_FEED), n_batches)
     replay(store, REMOVAL_FEED.name, batches, removal_stream)
@@ -85,8 +102,8 @@ def stream_removals(
     catalog = store.catalog()
     return (
         catalog.songs.selectExpr("id AS song_id")
-        .join(views.count_by(catalog.song_genres, "song_id", "n_links"), "song_id", "left")
-        .join(views.count_by(catalog.ratings, "song_id", "n_ratings"), "song_id", "left")
+        .join(count_by(catalog.song_genres, "song_id", name="n_links"), "song_id", "left")
+        .join(count_by(catalog.ratings, "song_id", name="n_ratings"), "song_id", "left")
         .fillna(0)
     )
 
@@ -94,7 +111,10 @@ def stream_removals(
 def stream_most_rated_songs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Keep a live chart of each year's most rated songs as ratings flow in."""
+    """Backfill the top ten of each year that is republished after every batch of ratings.
+
+    A late rating still counts for its own year. Returns the final chart.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     batches = scattered_batches(open_catalog(spark, data_dir).ratings, n_batches)
     replay(store, "ratings", batches, live_tables.yearly_chart)
@@ -104,7 +124,10 @@ def stream_most_rated_songs(
 def stream_latest_single(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Keep each artist's latest single and number of singles current as songs are added."""
+    """Backfill the table behind "newest single" on artist pages, updated as songs come in.
+
+    Returns one row per artist with that single and the number of their singles.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     batches = scattered_batches(open_catalog(spark, data_dir).songs, n_batches)
     replay(store, "songs", batches, live_tables.latest_singles)
@@ -114,7 +137,11 @@ def stream_latest_single(
 def stream_daily_submissions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Monitor incoming ratings per day: volume, unknown users and unusable scores."""
+    """Backfill the health figures of the rating feed, which reveal a faulty client within a batch.
+
+    Returns one row per day with its records, those from strangers, those without a usable score, and
+    the mean score.
+    """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     batches = scattered_batches(read_feed(spark, data_dir, RATING_FEED), n_batches)
     replay(store, live_tables.DAILY_SUBMISSIONS, batches, live_tables.daily_submissions)
