@@ -36,6 +36,8 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
+            # Tests run many tiny jobs, which end before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "UTC",

@@ -50,6 +50,15 @@ def test_the_core_is_reached_through_a_chain_of_removals(spark):
     assert bag(core) == Counter((is_left, node, 3) for is_left in (True, False) for node in range(3))
 
 
+def test_a_very_long_chain_falls_at_once_but_a_closed_ring_stands(spark):
+    block = list(product(range(-6, 0), repeat=2))
+    ladder = [(-1, 0), *((left, left + step) for left in range(2_000) for step in range(5))]
+    ring = [(9_000 + left, 9_000 + (left + step) % 12) for left in range(12) for step in range(5)]
+    core = bipartite_core(frame(spark, EDGES, block + ladder + ring), min_degree=5)
+    degrees = dict.fromkeys(range(-6, 0), 6) | dict.fromkeys(range(9_000, 9_012), 5)
+    assert bag(core) == Counter((is_left, *item) for is_left in (True, False) for item in degrees.items())
+
+
 def test_graphs_without_edges_give_no_rows(spark):
     nothing = frame(spark, EDGES, [])
     assert connected_components(nothing).isEmpty()

@@ -78,6 +78,12 @@ def test_similar_sets_are_all_found(spark, monkeypatch, threshold):
     assert bag(similar_sets(memberships(spark, sets), threshold, min_size=7)) == expected
 
 
+def test_members_that_every_set_has_cause_no_quadratic_work(spark):
+    # 100,000 sets with eight common members and two of their own: a similarity of 2/3 throughout.
+    rows = spark.range(1_000_000).selectExpr("id DIV 10", "if(id % 10 < 8, -(id % 10), id)")
+    assert similar_sets(rows, 0.7).isEmpty()
+
+
 def test_texts_one_edit_apart_are_all_found(spark):
     def is_one_edit(a: str, b: str) -> bool:
         a, b = sorted((a, b), key=len)
@@ -91,3 +97,9 @@ def test_texts_one_edit_apart_are_all_found(spark):
     pairs = listed(one_edit_apart(frame(spark, "text string", zip(texts + texts))))
     expected = [frozenset(pair) for pair in combinations(texts, 2) if is_one_edit(*pair)]
     assert Counter(map(frozenset, pairs)) == Counter(expected)
+
+
+def test_a_very_long_text_costs_no_quadratic_work(spark):
+    text = "".join(random.Random(1).choices("ab", k=200_000))
+    typo = text[:150_000] + text[150_001:]
+    assert listed(one_edit_apart(frame(spark, "text string", [(text,), (typo,)]))) == [(text, typo)]

@@ -11,6 +11,7 @@ from tests.builders import frame, listed, store_of, table_sizes
 from trackloom.operators.parallel import together
 from trackloom.plans.ingest.recovery import PlannedStop, StoppingStore
 from trackloom.schema import TABLES
+from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize, scratch_scope, shared_folder
 from trackloom.sources.store import Batch, CatalogStore, CommitConflict, open_catalog
 
@@ -98,6 +99,12 @@ def test_a_store_can_be_branched_and_exported_as_plain_tables(spark, store, tmp_
     assert [open_catalog(spark, location).users.count() for location in locations] == [4, 5, 5]
 
 
+def test_tables_from_another_source_get_the_declared_shape(spark):
+    exported = spark.sql("SELECT 'u1' AS username, 'ignored' AS note, CAST(7 AS INT) AS id")
+    users = Catalog.from_source({"users": exported}.get).users
+    assert (dict(users.dtypes), listed(users)) == (TABLES["users"].columns, [(7, "u1")])
+
+
 def test_a_scope_removes_its_own_copies_only(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -14,6 +14,8 @@ from trackloom.operators.joins import skew_join
 from trackloom.sources.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
+_PEELS_PER_SHORTCUT = 10
+_NODE = ["is_left", "node"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,6 +85,7 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
 
     Nodes below the minimum are peeled off until none is left. The edges are written once; each
     iteration looks up those of the nodes that have just gone and lowers their partners' degrees.
+    If that goes on for long, whole chains of removals are found at once.
 
     Args:
         edges: Two columns, the left node and the right one. Repeated rows change nothing.
@@ -90,12 +93,32 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     arcs = materialize(edges.toDF("a", "b").distinct()).selectExpr(
         "stack(2, true, a, b, false, b, a) AS (is_left, node, partner)"
     )
-    key, is_weak = ["is_left", "node"], F.col("degree") < min_degree
-    nodes = materialize(count_by(arcs, *key, name="degree"))
+    is_weak = F.col("degree") < min_degree
+    nodes, n_peels = materialize(count_by(arcs, *_NODE, name="degree")), 0
     while n_weak := nodes.where(is_weak).count():
-        cut = skew_join(arcs, nodes.where(is_weak), key, "semi", lookup_rows=n_weak)
+        cut = skew_join(arcs, nodes.where(is_weak), _NODE, "semi", lookup_rows=n_weak)
         losses = cut.selectExpr("NOT is_left", "partner", "-1L", "false")
-        tally = nodes.where(~is_weak).withColumn("stays", F.lit(True)).union(losses).groupBy(*key)
+        tally = nodes.where(~is_weak).withColumn("stays", F.lit(True)).union(losses).groupBy(*_NODE)
         degrees = tally.agg(F.sum("degree").alias("degree"), F.max("stays").alias("stays"))
-        nodes = materialize(degrees.where("stays").drop("stays"))
+        nodes, n_peels = materialize(degrees.where("stays").drop("stays")), n_peels + 1
+        if n_peels % _PEELS_PER_SHORTCUT == 0:
+            nodes = materialize(_topple_chains(nodes, arcs, min_degree))
     return nodes
+
+
+def _topple_chains(nodes: DataFrame, arcs: DataFrame, min_degree: int) -> DataFrame:
+    """Give degree 0 to the nodes that a chain of removals is sure to reach, however long it is.
+
+    A node with exactly `min_degree` edges falls with any of its partners. So connected nodes that
+    have no edge to spare all fall if one of them is below the minimum.
+    """
+    fragile = nodes.where(F.col("degree") <= min_degree)
+    links = (
+        arcs.join(fragile.where("is_left"), _NODE, "semi")
+        .join(fragile.where("NOT is_left").selectExpr("node AS partner"), "partner", "semi")
+        .selectExpr("struct(is_left, node)", "struct(false AS is_left, partner AS node)")
+    )
+    chains = materialize(connected_components(links).select("node.*", "component"))
+    broken = chains.join(nodes.where(F.col("degree") < min_degree), _NODE).select("component").distinct()
+    marked = nodes.join(skew_join(chains, broken, "component"), _NODE, "left")
+    return marked.selectExpr(*_NODE, "if(component IS NULL, degree, 0) AS degree")

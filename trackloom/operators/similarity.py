@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.operators.joins import expand_pairs, skew_join, tiled_join
@@ -18,9 +18,9 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     """All pairs of sets with at least `min_size` members and a Jaccard similarity >= `threshold`.
 
     Identical sets are compared once, through one of them. Two similar sets must share one of their
-    rarest members (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006), so a member that nearly
-    every set has brings no pairs together. Candidates whose sizes or bit signatures differ too much
-    are dropped, and the rest are counted exactly. No set is ever gathered into a list.
+    rarest members (prefix filtering; Xiao, Wang, Lin and Yu, 2008), so a member that nearly every
+    set has brings no pairs together. Candidates whose sizes or bit signatures differ too much are
+    dropped, and the rest are counted exactly. No set is ever gathered into a list.
 
     Args:
         memberships: Two columns, the set's id and the member's. Repeated rows change nothing.
@@ -33,21 +33,18 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     # Whole numbers, so that a pair exactly at the threshold is not lost to floating point.
     part, whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
 
-    distinct = materialize(memberships.toDF("item", "member").distinct())
-    level = F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).alias("level")
-    members = materialize(skew_join(distinct, distinct.groupBy("member").agg(level), "member"))
-    sets = materialize(_profiles(members, part, whole).where(F.col("size") >= min_size))
+    members = materialize(_with_rarity(materialize(memberships.toDF("item", "member").distinct()), min_size))
+    sets = materialize(_profiles(members, part, whole))
 
     content = ["checksum", "size", *_SIGNATURE]
-    leaders = materialize(
-        sets.groupBy(*content, "last_level").agg(F.min("item").alias("item"), F.count("*").alias("n_copies"))
-    )
+    identical = sets.groupBy(*content, "short_prefix", "long_prefix")
+    leaders = materialize(identical.agg(F.min("item").alias("item"), F.count("*").alias("n_copies")))
     copies = sets.join(leaders.selectExpr(*content, "item AS leader"), content).select("leader", "item")
 
     between_groups = (
         _candidates(members, leaders, part, whole)
-        .join(distinct, "item")
-        .join(distinct.toDF("other", "member"), ["other", "member"])
+        .join(members, "item")
+        .join(members.selectExpr("item AS other", "member"), ["other", "member"])
         .groupBy("item", "other", "sizes")
         .agg(F.count("*").alias("n_shared"))
         .where(f"n_shared * {whole} >= (sizes - n_shared) * {part}")
@@ -58,9 +55,19 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     return pairs.toDF("item", "other", "n_shared", "similarity")
 
 
+def _with_rarity(members: DataFrame, min_size: int) -> DataFrame:
+    """The members of the sets that are large enough, with a `level` that rises with their frequency."""
+    large = members.groupBy("item").count().where(F.col("count") >= min_size).drop("count")
+    level = F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING)
+    levels = members.groupBy("member").agg(level.alias("level"))
+    return skew_join(skew_join(members, large, "item"), levels, "member")
+
+
 def _profiles(members: DataFrame, part: int, whole: int) -> DataFrame:
-    """Each set's `size`, `checksum` and signature, and the `last_level` of rarity in its prefix.
+    """Each set's `size`, `checksum` and signature, and the last level in each of its prefixes.
 
+    At a threshold t, a set shares at least t of its members with any similar set, and 2t / (1 + t)
+    with one that is no smaller. Its `long_prefix` and `short_prefix` reach the first of those.
     Members are counted per level first, which bounds the window at a few hundred rows per set.
     """
     bit = f"pmod(hash(member), {64 * len(_SIGNATURE)})"
@@ -68,6 +75,10 @@ def _profiles(members: DataFrame, part: int, whole: int) -> DataFrame:
     digests = {word: f"if({bit} DIV 64 = {i}, {flag}, 0)" for i, word in enumerate(_SIGNATURE)}
     digests["checksum"] = "xxhash64(member)"
     from_commonest = Window.partitionBy("item").orderBy(F.desc("level"))
+
+    def last_level(shared: int, out_of: int) -> Column:
+        return F.expr(f"max(level) FILTER (WHERE n_from_here * {out_of} >= size * {shared})")
+
     return (
         members.groupBy("item", "level")
         .agg(F.count("*").alias("n"), *(F.expr(f"bit_xor({x}) AS {name}") for name, x in digests.items()))
@@ -78,7 +89,8 @@ def _profiles(members: DataFrame, part: int, whole: int) -> DataFrame:
         )
         .groupBy("item", "size")
         .agg(
-            F.expr(f"max(if(n_from_here * {whole} >= size * {part}, level, NULL)) AS last_level"),
+            last_level(part, whole).alias("long_prefix"),
+            last_level(2 * part, whole + part).alias("short_prefix"),
             *(F.bit_xor(name).alias(name) for name in digests),
         )
     )
@@ -90,14 +102,15 @@ def _candidates(members: DataFrame, sets: DataFrame, part: int, whole: int) -> D
     Every bit in which two signatures differ stands for a member that only one of the sets has.
     Level 0 holds the members that are in one set alone.
     """
-    prefixes = members.join(sets, "item").where("level BETWEEN 1 AND last_level")
-    rarest = materialize(prefixes.select("member", "item", "size", *_SIGNATURE))
-    others = rarest.toDF("member", "other", "other_size", *(f"other_{word}" for word in _SIGNATURE))
+    long = materialize(members.join(sets, "item").where("level BETWEEN 1 AND long_prefix"))
+    smaller = long.where("level <= short_prefix").select("member", "item", "size", *_SIGNATURE)
+    larger = long.selectExpr("member", "item AS other", *(f"{c} AS other_{c}" for c in ["size", *_SIGNATURE]))
     differing_bits = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE)
-    fewest_unshared = f"greatest(abs(size - other_size), {differing_bits})"
+    fewest_unshared = f"greatest(other_size - size, {differing_bits})"
     return (
-        tiled_join(rarest, others, "member")
-        .where(f"item < other AND {fewest_unshared} * {whole + part} <= (size + other_size) * {whole - part}")
+        tiled_join(smaller, larger, "member")
+        .where("size < other_size OR size = other_size AND item < other")
+        .where(f"{fewest_unshared} * {whole + part} <= (size + other_size) * {whole - part}")
         .selectExpr("item", "other", "size + other_size AS sizes")
         .distinct()
     )
@@ -113,27 +126,41 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     Returns:
         (text, other)
     """
-
-    def patterns(width: int) -> DataFrame:
-        holes = texts.select("text").distinct().where(F.char_length("text") >= width)
-        holes = holes.selectExpr("text", f"explode(sequence(0, char_length(text) - {width})) AS at")
-        return holes.selectExpr(
-            f"xxhash64(at, left(text, at), substring(text, at + {width + 1})) AS pattern",
-            "xxhash64(text) AS ref",
-            f"{width == 0} AS is_gap",
-        )
-
-    # Patterns carry a hash of their text, not the text, so the shuffle grows with its length
-    # and not with the square of it. The last filter removes whatever a collision lets through.
-    replaced = patterns(1)
-    fillers = replaced.union(patterns(0)).withColumnRenamed("ref", "other_ref")
-    refs = replaced.drop("is_gap").join(fillers, "pattern").where("is_gap OR ref < other_ref")
-    known = texts.selectExpr("xxhash64(text) AS ref", "text").distinct()
+    distinct = texts.select("text").distinct()
+    known = materialize(distinct.selectExpr("xxhash64(text) AS ref", "text", "char_length(text) AS n"))
+    patterns = materialize(_patterns(known))
+    others = patterns.selectExpr("pattern", "ref AS other_ref", "is_gap AS is_shorter")
     return (
-        refs.select("ref", "other_ref")
-        .distinct()
+        patterns.where("NOT is_gap")
+        .join(others, "pattern")
+        .where("is_shorter OR ref < other_ref")
+        .groupBy("ref", "other_ref", "is_shorter")
+        .agg(F.min("at").alias("at"))
         .join(known, "ref")
-        .join(known.toDF("other_ref", "other"), "other_ref")
-        .where(F.levenshtein("text", "other", 1) == 1)
+        .join(known.selectExpr("ref AS other_ref", "text AS other"), "other_ref")
+        # Removes whatever a collision of hashes lets through.
+        .where("overlay(text, '', at + 1, 1) = if(is_shorter, other, overlay(other, '', at + 1, 1))")
         .select("text", "other")
     )
+
+
+def _patterns(texts: DataFrame) -> DataFrame:
+    """(ref, at, pattern, is_gap), where a pattern is the hash of what stands before and after a hole.
+
+    Both are running hashes of code points, placed from the start before the hole and from the end
+    after it. So the work grows with the length of a text and not with the square of it.
+    """
+    up_to_here = Window.partitionBy("ref").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    # One more letter stands for the end of the text, which has a gap too.
+    letters = texts.selectExpr("ref", "n", "posexplode(split(text || '$', '')) AS (at, letter)")
+    letters = letters.selectExpr("*", "xxhash64(at, letter) AS head", "xxhash64(at - n, letter) AS tail")
+    before = F.zeroifnull(F.bit_xor("head").over(up_to_here))
+    passed = F.zeroifnull(F.bit_xor("tail").over(up_to_here))
+    after = F.bit_xor("tail").over(Window.partitionBy("ref")).bitwiseXOR(passed)
+    gap, hole = "xxhash64(before, after)", "xxhash64(before, after ^ tail)"
+    return (
+        letters.withColumns({"before": before, "after": after})
+        .selectExpr("ref", "at", "n", f"stack(2, {gap}, true, {hole}, false) AS (pattern, is_gap)")
+        .where("is_gap OR at < n")
+        .drop("n")
+    )

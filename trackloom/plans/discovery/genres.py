@@ -15,7 +15,7 @@ from trackloom.plans.discovery.evaluation import Evaluated
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize
 
-_MAX_FEATURES = 256
+_MAX_SLOTS = 255
 _KMEANS_SEED = 7
 _PLENTY_PER_SEGMENT = 10
 
@@ -43,7 +43,7 @@ def taste_segments(catalog: Catalog, n_segments: int, min_songs: int) -> DataFra
             "user_id", "n_songs", "genre_id", "count / sum(count) OVER (PARTITION BY user_id) AS share"
         )
     )
-    segments = materialize(_cluster(shares, n_segments))
+    segments = materialize(_cluster(materialize(_taste_vectors(shares)), n_segments))
     members = shares.join(segments, "user_id")
     centres = (
         members.groupBy("segment", "genre_id")
@@ -61,19 +61,22 @@ def taste_segments(catalog: Catalog, n_segments: int, min_songs: int) -> DataFra
     )
 
 
-def _cluster(shares: DataFrame, n_segments: int) -> DataFrame:
-    """(user_id, segment) by k-means. Genres beyond the most rated ones share one feature."""
-    weights = shares.groupBy("genre_id").count()
-    slots = materialize(top(weights, [F.desc("count"), "genre_id"], _MAX_FEATURES - 1))
-    dense = F.expr(f"transform(sequence(0, {slots.count()}), slot -> zeroifnull(by_slot[slot]))")
-    tastes = materialize(
+def _taste_vectors(shares: DataFrame) -> DataFrame:
+    """(user_id, taste): the shares as an array. Genres beyond the most rated ones share slot 0."""
+    slots = materialize(top(shares.groupBy("genre_id").count(), [F.desc("count"), "genre_id"], _MAX_SLOTS))
+    elements = ", ".join(f"zeroifnull(by_slot[{slot}])" for slot in range(slots.count() + 1))
+    return (
         shares.join(slots, "genre_id", "left")
         .groupBy("user_id", F.zeroifnull("place").alias("slot"))
         .agg(F.sum("share").alias("share"))
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("by_slot"))
-        .select("user_id", dense.alias("taste"))
+        .selectExpr("user_id", f"array({elements}) AS taste")
     )
+
+
+def _cluster(tastes: DataFrame, n_segments: int) -> DataFrame:
+    """(user_id, segment) by k-means."""
     # Spark's k-means fails if it starts with fewer than k different centres. Where tastes are
     # few, drawing the centres from the distinct ones rules that out.
     distinct = count_by(tastes, "taste", name="weight")

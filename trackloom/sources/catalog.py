@@ -37,7 +37,7 @@ class Catalog:
         open_table: Callable[[str], DataFrame],
         last_id: Callable[[str], int | None] = lambda table: None,
     ) -> None:
-        """Wrap any source of tables; `Catalog(spark.table)` serves for those of a metastore.
+        """Wrap tables that already have their declared columns and types.
 
         Args:
             open_table: Gives a table by its name.
@@ -55,6 +55,16 @@ class Catalog:
 
         return cls(open_table)
 
+    @classmethod
+    def from_source(cls, open_table: Callable[[str], DataFrame]) -> Catalog:
+        """Tables from any reader, such as `spark.table` or JDBC, cast to their declared types."""
+
+        def typed(name: str) -> DataFrame:
+            casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[name].columns.items())
+            return open_table(name).selectExpr(*casts)
+
+        return cls(typed)
+
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> Catalog:
         """The given DataFrames. Tables that are left out are empty."""
