@@ -10,13 +10,7 @@ from tests.builders import bag, frame, listed
 from trackloom.operators import joins, matching
 from trackloom.operators.batching import ordered_batches, scattered_batches
 from trackloom.operators.frames import upsert
-from trackloom.operators.matching import (
-    contested_keys,
-    first_claims,
-    later_copies,
-    lowest_matches,
-    matching_rows,
-)
+from trackloom.operators.matching import first_claims, later_copies, lowest_matches, matching_rows, narrowed
 from trackloom.operators.numbering import number_rows
 from trackloom.operators.parallel import together
 from trackloom.operators.ranking import top, top_per_group
@@ -31,7 +25,7 @@ def test_lookup_finds_the_lowest_id_under_any_spelling(spark, monkeypatch, limit
     stored = frame(spark, NAMED, [("Ada", 7), ("ADA", 3), ("Ada", 9), ("Bo", 4), (None, 1)])
     sent = frame(spark, SENT, [("Ada", 1), ("adá", 2), ("adá", 3), ("Cy", 4), (None, 5)])
     assert bag(lowest_matches(sent, stored, ["name"], "id")) == Counter([("Ada", 3), ("adá", 3)])
-    taken = contested_keys(sent, stored, ["name"])
+    taken = narrowed(stored, sent, ["name"])
     assert listed(first_claims(sent.dropna(), ["name"], ["seq"], taken)) == [("Cy", 4)]
 
 
@@ -87,7 +81,7 @@ def test_a_tiled_join_equals_a_plain_one(spark, monkeypatch):
     assert bag(joined, "k", "a", "b") == expected
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [(2**22, 1_600), (40, 12_000), (10, 30_000)])
+@pytest.mark.parametrize(("words", "most_passing"), [(2**22, 1_010), (40, 12_000), (10, 30_000)])
 def test_the_bloom_filter_never_drops_a_match(spark, monkeypatch, words, most_passing):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)
     rows = spark.range(30_000).selectExpr("id", "id % 7 - 3 AS other")

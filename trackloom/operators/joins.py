@@ -11,9 +11,8 @@ from trackloom.sources.scratch import materialize
 BROADCAST_ROWS = 500_000
 TILE_ROWS = 1_000
 
-# The Bloom filter: at most 32 MB of bits, in words that each serve 4 keys, or up to 32 if need be.
+# The Bloom filter: 32 MB of bits, of which only the words in use are sent.
 FILTER_WORDS = 2**22
-_FEWEST_KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 32
 
 
@@ -45,15 +44,14 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: list[str]) -> Data
     It broadcasts a Bloom filter of at most `FILTER_WORDS` words, which serves for some hundred
     million keys, far more than could be broadcast themselves. Beyond that all rows pass.
     """
-    n_keys = wanted.count()
-    if n_keys > FILTER_WORDS * _MOST_KEYS_PER_WORD:
+    if wanted.count() > FILTER_WORDS * _MOST_KEYS_PER_WORD:
         return rows
-    n_words = min(n_keys // _FEWEST_KEYS_PER_WORD + 1, FILTER_WORDS)
+    word = f"pmod(shiftright(_hash, 18), {FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
 
     def placed(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_hash", F.xxhash64(*key))
-        return hashed.selectExpr("*", f"pmod(shiftright(_hash, 18), {n_words}) AS _word", f"{bits} AS _bits")
+        return hashed.selectExpr("*", f"{word} AS _word", f"{bits} AS _bits")
 
     words = placed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
     return placed(rows).join(F.broadcast(words), "_word").where("(_bits & _set) = _bits").select(rows.columns)

@@ -35,7 +35,9 @@ def lowest_matches(rows: DataFrame, table: DataFrame, key: list[str], value: str
     never shuffled. Otherwise the distinct spellings of both sides meet under the collation.
     """
     if _has_few_keys(rows, key):
-        return _probe(rows, table, key, value).groupBy(*key).agg(F.min(value).alias(value))
+        stored = _with_match_keys(table, key).select(*_aliases(key), value)
+        found = stored.join(_broadcast_keys(rows, key), _aliases(key))
+        return found.groupBy(*key).agg(F.min(value).alias(value))
     spellings = (
         union_all([table.select(*key, value), rows.select(*key, F.lit(True).alias("wanted"))])
         .dropna(subset=key)
@@ -49,9 +51,12 @@ def lowest_matches(rows: DataFrame, table: DataFrame, key: list[str], value: str
     )
 
 
-def contested_keys(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """Keys of `table` that include all which `rows` has too: just those, if `rows` is small."""
-    return _probe(rows, table, key) if _has_few_keys(rows, key) else table.select(*key)
+def narrowed(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of `table` that match one of `rows` if those are few, and else all of `table`."""
+    if not _has_few_keys(rows, key):
+        return table
+    matching = _with_match_keys(table, key).join(_broadcast_keys(rows, key), _aliases(key), "semi")
+    return matching.select(*table.columns)
 
 
 def _has_few_keys(rows: DataFrame, key: list[str]) -> bool:
@@ -59,11 +64,9 @@ def _has_few_keys(rows: DataFrame, key: list[str]) -> bool:
     return (size or 0) <= BROADCAST_KEY_BYTES
 
 
-def _probe(rows: DataFrame, table: DataFrame, key: list[str], *values: str) -> DataFrame:
-    """The `values` of every row of `table`, under each spelling in `rows` that it matches."""
-    stored = _with_match_keys(table, key).select(*_aliases(key), *values)
-    wanted = _with_match_keys(rows.select(*key).distinct(), key)
-    return stored.join(F.broadcast(wanted), _aliases(key)).select(*key, *values)
+def _broadcast_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct spellings of `key`, for `rows` that have passed `_has_few_keys`."""
+    return F.broadcast(_with_match_keys(rows.select(*key).distinct(), key))
 
 
 def _aliases(key: list[str]) -> list[str]:

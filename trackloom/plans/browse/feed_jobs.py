@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import parse_date
 from trackloom.functions.scores import parse_score, score_problem
-from trackloom.operators.matching import first_claims, lowest_matches
+from trackloom.operators.matching import first_claims
 from trackloom.plans import views
 from trackloom.plans.ingest.albums import album_problem, first_albums
 from trackloom.plans.ingest.delivery import load
@@ -42,8 +42,7 @@ def single_artist_ids(spark: SparkSession, data_dir: str, feed_dir: str | None =
 def unstored_singles(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """List the sent singles whose title and artist match no stored song."""
     singles = read_feed(spark, feed_dir or data_dir, SINGLE_FEED)
-    stored = views.credited_songs(open_catalog(spark, data_dir))
-    found = lowest_matches(singles, stored, _SONG, "song_id")
+    found = views.find_songs(open_catalog(spark, data_dir), singles)
     return singles.join(found, _SONG, "anti").select("seq", *_SONG)
 
 

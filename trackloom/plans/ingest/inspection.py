@@ -13,7 +13,7 @@ from trackloom.operators.joins import skew_join
 from trackloom.operators.matching import lowest_matches, match_key
 from trackloom.operators.numbering import number_rows
 from trackloom.plans.ingest.singles import has_genre
-from trackloom.plans.views import artist_names, credited_songs, genre_names
+from trackloom.plans.views import artist_names, find_songs, genre_names
 from trackloom.schema import ALBUMS, ARTISTS, GENRES, SONGS, USERS, Table
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize
@@ -135,8 +135,7 @@ def changed_scores(ratings: DataFrame) -> DataFrame:
 def wanted_songs(catalog: Catalog, ratings: DataFrame) -> DataFrame:
     """The songs that a batch rates but the catalog lacks, ranked by how many users ask for them."""
     sent = ratings.select("seq", "username", "song.*").dropna(subset=_SONG)
-    found = lowest_matches(sent, credited_songs(catalog), _SONG, "song_id")
-    missing = materialize(sent.join(found, _SONG, "anti"))
+    missing = materialize(sent.join(find_songs(catalog, sent), _SONG, "anti"))
     firsts = missing.selectExpr("seq AS first_seq", *_SONG)
     demand = (
         missing.join(lowest_matches(missing, firsts, _SONG, "first_seq"), _SONG)
@@ -155,7 +154,7 @@ def wanted_songs(catalog: Catalog, ratings: DataFrame) -> DataFrame:
 def resent_singles(catalog: Catalog, singles: DataFrame) -> DataFrame:
     """How singles that are already stored differ from their song, in date and in genres."""
     resent = materialize(
-        singles.join(lowest_matches(singles, credited_songs(catalog), _SONG, "song_id"), _SONG).select(
+        singles.join(find_songs(catalog, singles), _SONG).select(
             "seq", "song_id", "genres", parse_date("release_date").alias("sent_date")
         )
     )

@@ -11,7 +11,7 @@ from trackloom.operators.joins import possible_matches
 from trackloom.operators.matching import first_claims, lowest_matches
 from trackloom.operators.parallel import together
 from trackloom.plans.ingest.load import Load, status
-from trackloom.plans.views import credited_songs, usernames
+from trackloom.plans.views import find_songs, usernames
 from trackloom.schema import RATING_FEED, RATINGS
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.feeds import conform
@@ -25,7 +25,7 @@ def resolve_ratings(catalog: Catalog, batch: DataFrame) -> DataFrame:
     named, song = batch.select("*", "song.*"), ["artist", "title"]
     users, songs = together(
         lambda: lowest_matches(named, usernames(catalog), ["username"], "user_id"),
-        lambda: lowest_matches(named, credited_songs(catalog), song, "song_id"),
+        lambda: find_songs(catalog, named),
     )
     return named.join(users, "username", "left").join(songs, song, "left").drop(*song)
 

@@ -26,10 +26,13 @@ class Registry:
     Attributes:
         spellings: (spelling, id, name, is_new, is_sent) for every sent or stored spelling of
             these entries. `name` is the catalog's spelling. Joins to it need no collation.
+        stored_ids: (own_id, id) for every stored row of these entries. They differ where a name is
+            stored twice.
         last_id: The highest id in use, new entries included.
     """
 
     spellings: DataFrame
+    stored_ids: DataFrame
     last_id: int
 
     def added(self) -> DataFrame:
@@ -90,7 +93,11 @@ def register(catalog: Catalog, table: Table, releases: Sequence[DataFrame]) -> R
         lambda: materialize(name_entries(catalog, table, releases)), lambda: catalog.last_id(table.name)
     )
     founders = entries.where("stored_id IS NULL AND spelling = name").select("name", "first_arrival")
-    new = number_rows(founders, ["first_arrival"], "new_id", last_id)
+    stored = catalog[table.name].selectExpr("id AS own_id", "name AS spelling").join(entries, "spelling")
+    new, stored_ids = together(
+        lambda: number_rows(founders, ["first_arrival"], "new_id", last_id),
+        lambda: materialize(stored.selectExpr("own_id", "stored_id AS id")),
+    )
     resolved = entries.join(new.rows, "name", "left").selectExpr(
         "spelling",
         "coalesce(stored_id, new_id) AS id",
@@ -98,7 +105,7 @@ def register(catalog: Catalog, table: Table, releases: Sequence[DataFrame]) -> R
         "stored_id IS NULL AS is_new",
         "is_sent",
     )
-    return Registry(materialize(resolved), new.last)
+    return Registry(materialize(resolved), stored_ids, new.last)
 
 
 def register_releases(catalog: Catalog, *releases: DataFrame) -> list[Registry]:
@@ -121,6 +128,5 @@ def held_titles(catalog: Catalog, table: Table, artists: Registry) -> DataFrame:
 
     An artist who is stored twice holds the titles of both rows, under the lower id.
     """
-    same_artist = artists.resolve(catalog.artists.selectExpr("id", "name AS artist"), "artist")
-    titles = catalog[table.name].selectExpr("artist_id AS id", f"{table.text} AS title")
-    return titles.join(same_artist, "id").select("artist_id", "title")
+    titles = catalog[table.name].selectExpr("artist_id AS own_id", f"{table.text} AS title")
+    return titles.join(artists.stored_ids, "own_id").selectExpr("id AS artist_id", "title")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions.names import is_valid_name
-from trackloom.operators.matching import contested_keys, first_claims
+from trackloom.operators.matching import first_claims, narrowed
 from trackloom.operators.numbering import Numbered, number_rows
 from trackloom.plans.ingest.load import Load, status
 from trackloom.schema import USER_FEED, USERS
@@ -17,7 +17,7 @@ from trackloom.sources.feeds import conform
 def new_users(catalog: Catalog, batch: DataFrame) -> Numbered:
     """(seq, username, id) of the first sign-up for each free name, numbered by arrival."""
     claims = batch.select("seq", "username").where(is_valid_name("username", USERS.max_chars))
-    taken = contested_keys(claims, catalog.users, ["username"])
+    taken = narrowed(catalog.users, claims, ["username"])
     accepted = first_claims(claims, ["username"], ["seq"], taken)
     return number_rows(accepted, ["seq"], "id", catalog.last_id("users"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trackloom.operators.frames import count_by, union_all
 from trackloom.operators.matching import lowest_matches, matching_rows
 from trackloom.operators.parallel import together
-from trackloom.plans.views import artist_names, row_key
+from trackloom.plans.views import named_artists, row_key
 from trackloom.schema import ALBUMS, ARTISTS, GENRES, SONGS, TABLES, USERS, Table
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize
@@ -33,10 +33,10 @@ UNKNOWN_REQUESTS = "unknown_requests"
 def requested_rows(catalog: Catalog, requests: DataFrame, kind: str) -> DataFrame:
     """(id, name, first_seq) of every stored row that a request of `kind` names."""
     table = TABLE_OF_KIND[kind]
+    wanted = requests.where(F.col("kind") == kind).withColumnRenamed("seq", "first_seq")
     rows, key = catalog[table.name].withColumnRenamed(table.text, "name"), ["name"]
     if "artist_id" in table.columns:
-        rows, key = rows.join(artist_names(catalog), "artist_id"), ["artist", "name"]
-    wanted = requests.where(F.col("kind") == kind).withColumnRenamed("seq", "first_seq")
+        rows, key = rows.join(named_artists(catalog, wanted), "artist_id"), ["artist", "name"]
     return matching_rows(rows, wanted, key, "first_seq").select("id", "name", "first_seq")
 
 

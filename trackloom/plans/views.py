@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.operators import joins
 from trackloom.operators.frames import union_all
+from trackloom.operators.matching import lowest_matches, narrowed
 from trackloom.schema import RATINGS, Table
 from trackloom.sources.catalog import Catalog
+from trackloom.sources.scratch import materialize
 
 
 def artist_names(catalog: Catalog) -> DataFrame:
@@ -41,6 +44,23 @@ def credited_songs(catalog: Catalog) -> DataFrame:
     return songs.selectExpr("id AS song_id", "title", "artist")
 
 
+def named_artists(catalog: Catalog, records: DataFrame) -> DataFrame:
+    """`artist_names` that include every artist whom the `artist` column of `records` names.
+
+    A large table is cut down to those, so that songs can be joined to it without being shuffled.
+    """
+    artists = artist_names(catalog)
+    if artists.count() <= joins.BROADCAST_ROWS:
+        return artists
+    return materialize(narrowed(artists, records, ["artist"]))
+
+
+def find_songs(catalog: Catalog, records: DataFrame) -> DataFrame:
+    """(artist, title, song_id): the lowest id for each spelling in `records` that names a song."""
+    songs = catalog.songs.join(named_artists(catalog, records), "artist_id")
+    return lowest_matches(records, songs.withColumnRenamed("id", "song_id"), ["artist", "title"], "song_id")
+
+
 def described_albums(catalog: Catalog) -> DataFrame:
     """(album_id, album, artist, genre, release_date) of every album. A missing parent is null."""
     return (
