@@ -14,7 +14,7 @@ from trackloom.sources.catalog import table_path
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view for every table and feed in `folder`."""
-    connection = duckdb.connect(config={"temp_directory": ""})
+    connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "6GB"})
     for name in (*TABLES, *FEEDS):
         path = Path(table_path(folder, name))
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

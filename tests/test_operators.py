@@ -73,6 +73,7 @@ def test_rankings_cut_after_n_rows(spark):
 def test_a_tiled_join_equals_a_plain_one(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
     left = [(0 if i < 30 else i % 5, i) for i in range(40)] + [(None, 99)]
+    left += [(8, i) for i in range(10)]
     right = [(0 if i < 10 else i % 7, i) for i in range(20)] + [(None, 99)]
     joined = joins.tiled_join(
         frame(spark, "k bigint, a bigint", left), frame(spark, "k bigint, b bigint", right), "k"

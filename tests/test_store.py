@@ -107,7 +107,7 @@ def test_tables_from_another_source_get_the_declared_shape(spark):
 
 def test_a_scope_removes_its_own_copies_only(spark):
     outside = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = together(lambda: materialize(spark.range(1)), lambda: materialize(spark.range(2)))
         assert all(map(is_on_disk, inside))
     assert not any(map(is_on_disk, inside))

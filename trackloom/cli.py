@@ -59,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("trackloom").setLevel(logging.INFO)
     spark = build_session(f"trackloom {name}")
-    with scratch_scope(spark):
+    with scratch_scope():
         result = JOBS[name](spark, **options)
         if save_to:
             result.write.parquet(save_to)

@@ -65,20 +65,21 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     be distinct, and the sides may share no column but `key`.
     """
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    strips = (
+    strips = materialize(
         sides.groupBy(key)
         .agg(
             F.ceil(F.count_if("is_left") / TILE_ROWS).alias("_n_across"),
             F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("_n_down"),
         )
-        .where("_n_across * _n_down > 1")
+        .where("_n_across > 1 OR _n_down > 1")
     )
     tile = [key, "_across", "_down"]
     # A fixed number of partitions: adaptive execution would size them by the small input.
     n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = skew_join(side, strips, key, "left").selectExpr(
+        matched = side.join(strips, key, "left").where(f"_n{other} IS DISTINCT FROM 0")
+        placed = matched.selectExpr(
             *side.columns,
             f"pmod(xxhash64({', '.join(side.columns)}), coalesce(_n{own}, 1)) AS {own}",
             f"explode(sequence(0, coalesce(_n{other}, 1) - 1)) AS {other}",

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.plans.discovery import audiences, genres, offsets, recommendations
+from trackloom.sources.scratch import scratch_scope
 from trackloom.sources.store import CatalogStore, open_catalog
 
 
@@ -75,6 +76,7 @@ def taste_segments(spark: SparkSession, data_dir: str, n_segments: int = 8, min_
     return genres.taste_segments(open_catalog(spark, data_dir), n_segments, min_songs)
 
 
+@scratch_scope()
 def predict_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_test_day: str = "2022-07-01"
 ) -> DataFrame:
@@ -87,6 +89,7 @@ def predict_ratings(
     return result.publish(CatalogStore.at(spark, out_dir), "predicted_ratings")
 
 
+@scratch_scope()
 def recommend_songs(
     spark: SparkSession,
     data_dir: str,
@@ -104,6 +107,7 @@ def recommend_songs(
     return result.publish(CatalogStore.at(spark, out_dir), "recommended_songs")
 
 
+@scratch_scope()
 def suggest_genres(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_year: int = 2022
 ) -> DataFrame:

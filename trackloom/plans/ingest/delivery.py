@@ -42,7 +42,7 @@ def load_batches(store: CatalogStore, feed: Feed, batches: Sequence[DataFrame],
     for number, records in enumerate(batches):
         batch = Batch(source, number)
         if not store.has_applied(batch):
-            with scratch_scope(store.spark):
+            with scratch_scope():
                 load(store, feed, records, batch)
 
 
@@ -66,6 +66,7 @@ def delivery_rejects(store: CatalogStore, feed_dir: str) -> DataFrame:
     ).select("feed", "username", "artist", "title", "n_rows")
 
 
+@scratch_scope()
 def load_or_hold_ratings(store: CatalogStore, records: DataFrame, batch: Batch | None = None) -> None:
     """Load ratings, and keep those with an unknown user or song in `held_ratings` as sent.
 
@@ -77,6 +78,7 @@ def load_or_hold_ratings(store: CatalogStore, records: DataFrame, batch: Batch |
         planned.commit(store, batch, append={HELD_RATINGS: held})
 
 
+@scratch_scope()
 def retry_held_ratings(store: CatalogStore, batch: Batch | None = None) -> DataFrame:
     """Load the held ratings again. Only those that still lack their user or song stay held.
 

@@ -12,6 +12,7 @@ from trackloom.plans.integrity import audits, maintenance, removals, repair
 from trackloom.plans.views import size_changes
 from trackloom.schema import REMOVAL_FEED
 from trackloom.sources.feeds import read_feed
+from trackloom.sources.scratch import scratch_scope
 from trackloom.sources.store import CatalogStore, open_catalog
 
 
@@ -82,6 +83,7 @@ def unused_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unused_rows(open_catalog(spark, data_dir))
 
 
+@scratch_scope()
 def audit_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all six constraint audits, as a gate before a catalog is relied on.
 

@@ -20,7 +20,7 @@ from trackloom.operators.parallel import together
 from trackloom.plans.views import named_artists, row_key
 from trackloom.schema import ALBUMS, ARTISTS, GENRES, SONGS, TABLES, USERS, Table
 from trackloom.sources.catalog import Catalog
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import materialize, scratch_scope
 from trackloom.sources.store import PENDING_REMOVALS, Batch, CatalogStore
 
 TABLE_OF_KIND = {"artist": ARTISTS, "album": ALBUMS, "song": SONGS, "user": USERS, "genre": GENRES}
@@ -154,6 +154,7 @@ def remove_genres(store: CatalogStore, requests: DataFrame) -> DataFrame:
     return verdicts
 
 
+@scratch_scope()
 def apply_requests(store: CatalogStore, requests: DataFrame) -> None:
     """Carry out a mixed batch in one commit. Genres come last, so only surviving albums block.
 

@@ -13,7 +13,7 @@ from trackloom.operators.parallel import together
 from trackloom.plans.views import genre_names
 from trackloom.schema import GENERATIONS, RATINGS, SONG_GENRES, TABLES, Table
 from trackloom.sources.catalog import Catalog
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import materialize, scratch_scope
 from trackloom.sources.store import PENDING_REMOVALS, CatalogStore
 
 MERGED_IDS = "merged_ids"
@@ -24,6 +24,7 @@ def quarantine_table(table: str) -> str:
     return f"{table}_quarantine"
 
 
+@scratch_scope()
 def import_checked(unchecked: Catalog, store: CatalogStore) -> DataFrame:
     """Publish the rows that keep every declared constraint, and quarantine the others.
 
@@ -80,6 +81,7 @@ def _with_fault(rows: DataFrame, table: Table, kept: dict[str, DataFrame]) -> Da
     return rows.select(*table.columns, fault.alias("outcome"))
 
 
+@scratch_scope()
 def merge_twins(store: CatalogStore) -> DataFrame:
     """Merge rows that share a natural key into the one with the lowest id, and publish the result.
 

@@ -13,7 +13,7 @@ from trackloom.plans.reports import estimates, listening, publishing, rankings,
 from trackloom.schema import ALBUM_FEED, RATING_FEED
 from trackloom.sources.catalog import table_path
 from trackloom.sources.feeds import read_feed
-from trackloom.sources.scratch import new_folder
+from trackloom.sources.scratch import new_folder, scratch_scope
 from trackloom.sources.store import CatalogStore, open_catalog
 
 
@@ -137,6 +137,7 @@ def song_directory(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store.table("song_directory")
 
 
+@scratch_scope()
 def export_album_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hand the albums to another catalog by writing them as an album feed, free of ids.
 

@@ -15,7 +15,7 @@ from trackloom.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,21 +46,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
-    _made_in_scope.get([]).append(path)
+    _made_in_scope.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the copies that `materialize` makes within the block when it ends, and nothing else.
 
     DataFrames built in the block may depend on those copies, so write or collect them inside it.
+    As a decorator it suits a function that returns only what it has published.
     """
-    made: list[str] = []
+    made = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in made:
+        for spark, path in made:
             Files(spark, path).remove(path)

@@ -24,7 +24,7 @@ def into_store(stream: DataFrame, store: CatalogStore, name: str, handle: BatchH
 
     def on_batch(rows: DataFrame, number: int) -> None:
         batch = Batch(f"stream-{name}", number)
-        with scratch_scope(store.spark):
+        with scratch_scope():
             # The batch is read exactly once even if it is skipped, as a stateful stream requires.
             # It goes on in the store's session, as the stream's own has adaptive execution off.
             _apply_once(store, materialize(rows, store.spark), batch, handle)
