@@ -36,10 +36,15 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
-            # Tests run many tiny jobs, which end before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn512m -XX:MetaspaceSize=512m",
             "spark.sql.shuffle.partitions": "4",
+            # The tests run thousands of tiny jobs, so what counts is the fixed cost of each.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.showConsoleProgress": "false",
         },

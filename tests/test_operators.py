@@ -22,13 +22,20 @@ SENT = "name string, seq bigint"
 @pytest.mark.parametrize("limit", [0, 1000], ids=["shuffled", "broadcast"])
 def test_lookup_finds_the_lowest_id_under_any_spelling(spark, monkeypatch, limit):
     monkeypatch.setattr(matching, "BROADCAST_KEY_BYTES", limit)
-    stored = frame(spark, NAMED, [("Ada", 7), ("ADA", 3), ("Ada", 9), ("Bo", 4), (None, 1)])
+    stored = frame(spark, NAMED, [("Ada", 7), ("ADA", 3), ("Ada", 9), ("Bo", 4), ("Dee", 5), (None, 1)])
     sent = frame(spark, SENT, [("Ada", 1), ("adá", 2), ("adá", 3), ("Cy", 4), (None, 5)])
     assert bag(lowest_matches(sent, stored, ["name"], "id")) == Counter([("Ada", 3), ("adá", 3)])
     taken = narrowed(stored, sent, ["name"])
+    assert taken.count() == (3 if limit else 6)
     assert listed(first_claims(sent.dropna(), ["name"], ["seq"], taken)) == [("Cy", 4)]
 
 
+def test_many_spellings_of_one_name_cause_no_quadratic_work(spark):
+    letters = " || ".join(f"if(getbit(id, {i}) = 1, 'a', 'A')" for i in range(17))
+    variants = spark.range(100_000).selectExpr(f"{letters} AS name", "id")
+    assert bag(lowest_matches(variants, variants.union(variants), ["name"], "id"), "id") == {0: 100_000}
+
+
 def test_later_copies_point_to_the_first_row_and_nulls_are_no_copies(spark):
     rows = frame(spark, NAMED, [("Ada", 7), ("ADA", 3), ("Ada", 9), ("Bo", 4), (None, 1), (None, 2)])
     assert bag(later_copies(rows, ["name"], [], "id"), "id", "first_id") == Counter([(7, 3), (9, 3)])

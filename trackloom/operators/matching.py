@@ -2,8 +2,8 @@
 
 Text columns of a key are compared as names are; other columns must be equal; null matches
 nothing. Spark's Unicode collator is several times slower than a byte comparison and is shared by
-all tasks of an executor, so these operators take one collated pass each and reduce their input
-before it. That also keeps a name which fills a third of the rows away from any single task.
+all tasks of an executor, so these operators reduce their input before they shuffle or sort by it.
+That also keeps a name which fills a third of the rows away from any single task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.names import collated
 from trackloom.operators.frames import union_all
+from trackloom.operators.parallel import together
 from trackloom.sources.scratch import materialize
 
 BROADCAST_KEY_BYTES = 32 * 2**20
@@ -30,43 +31,40 @@ def match_key(rows: DataFrame, key: Sequence[str]) -> list[Column]:
 def lowest_matches(rows: DataFrame, table: DataFrame, key: list[str], value: str) -> DataFrame:
     """Each spelling of `key` in `rows` that `table` matches, with the lowest matching `value`.
 
-    The result joins back to `rows` by plain equality. The keys of `rows` are measured first. If
-    they are small, as those of one batch are beside a catalog, `table` is scanned against them and
-    never shuffled. Otherwise the distinct spellings of both sides meet under the collation.
+    The result joins back to `rows` by plain equality.
     """
-    if _has_few_keys(rows, key):
-        stored = _with_match_keys(table, key).select(*_aliases(key), value)
-        found = stored.join(_broadcast_keys(rows, key), _aliases(key))
-        return found.groupBy(*key).agg(F.min(value).alias(value))
+    offered = narrowed(table, rows, key).select(*key, value)
     spellings = (
-        union_all([table.select(*key, value), rows.select(*key, F.lit(True).alias("wanted"))])
+        union_all([offered, rows.select(*key, F.lit(True).alias("wanted"))])
         .dropna(subset=key)
         .groupBy(*key)
         .agg(F.min(value).alias(value), F.max("wanted").alias("wanted"))
     )
-    return (
-        spellings.withColumn(value, F.min(value).over(Window.partitionBy(*match_key(table, key))))
-        .where(F.col("wanted") & F.col(value).isNotNull())
-        .drop("wanted")
-    )
+    return _share_lowest(spellings, key, value).where(f"wanted AND {value} IS NOT NULL").drop("wanted")
 
 
-def narrowed(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of `table` that match one of `rows` if those are few, and else all of `table`."""
-    if not _has_few_keys(rows, key):
-        return table
-    matching = _with_match_keys(table, key).join(_broadcast_keys(rows, key), _aliases(key), "semi")
-    return matching.select(*table.columns)
+def lowest_among_equals(rows: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Each spelling of `key` in `rows`, with the lowest `value` among the rows that match it."""
+    return _share_lowest(rows.dropna(subset=key).groupBy(*key).agg(F.min(value).alias(value)), key, value)
 
 
-def _has_few_keys(rows: DataFrame, key: list[str]) -> bool:
-    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_ROW)).first()[0]
-    return (size or 0) <= BROADCAST_KEY_BYTES
+def _share_lowest(spellings: DataFrame, key: list[str], value: str) -> DataFrame:
+    """The window holds the distinct spellings of one key, however many rows use them."""
+    return spellings.withColumn(value, F.min(value).over(Window.partitionBy(*match_key(spellings, key))))
 
 
-def _broadcast_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The distinct spellings of `key`, for `rows` that have passed `_has_few_keys`."""
-    return F.broadcast(_with_match_keys(rows.select(*key).distinct(), key))
+def narrowed(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of `table` that match one of `rows` if those are few, and else all of `table`.
+
+    The keys of `rows` are measured, and broadcast only if they fit in `BROADCAST_KEY_BYTES` and are
+    fewer than the table's. A small batch thus costs a scan of a large table but no shuffle of it.
+    """
+    key_bytes = F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_ROW
+    (n_keys, size), n_stored = together(rows.agg(F.count("*"), F.sum(key_bytes)).first, table.count)
+    if n_keys >= n_stored or (size or 0) > BROADCAST_KEY_BYTES:
+        return table
+    wanted = _with_match_keys(rows.select(*key).distinct(), key).select(*_aliases(key))
+    return _with_match_keys(table, key).join(F.broadcast(wanted), _aliases(key), "semi").select(table.columns)
 
 
 def _aliases(key: list[str]) -> list[str]:

@@ -10,7 +10,7 @@ from trackloom.functions.names import collated
 from trackloom.functions.scores import parse_score, score_problem
 from trackloom.operators.frames import count_by, union_all
 from trackloom.operators.joins import skew_join
-from trackloom.operators.matching import lowest_matches, match_key
+from trackloom.operators.matching import lowest_among_equals, lowest_matches, match_key
 from trackloom.operators.numbering import number_rows
 from trackloom.plans.ingest.singles import has_genre
 from trackloom.plans.views import artist_names, find_songs, genre_names
@@ -138,7 +138,7 @@ def wanted_songs(catalog: Catalog, ratings: DataFrame) -> DataFrame:
     missing = materialize(sent.join(find_songs(catalog, sent), _SONG, "anti"))
     firsts = missing.selectExpr("seq AS first_seq", *_SONG)
     demand = (
-        missing.join(lowest_matches(missing, firsts, _SONG, "first_seq"), _SONG)
+        missing.join(lowest_among_equals(firsts, _SONG, "first_seq"), _SONG)
         .groupBy("first_seq", collated("username").alias("user"))
         .count()
         .groupBy("first_seq")
@@ -166,7 +166,8 @@ def resent_singles(catalog: Catalog, singles: DataFrame) -> DataFrame:
         .distinct()
     )
     stored_genres = (
-        catalog.song_genres.join(resent, "song_id", "semi")
+        catalog.song_genres.distinct()
+        .join(resent.select("song_id").distinct(), "song_id", "semi")
         .join(genre_names(catalog), "genre_id")
         .select("song_id", genre, F.lit(True).alias("is_stored"))
         .dropna()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import count_by, union_all
-from trackloom.operators.matching import lowest_matches, matching_rows
+from trackloom.operators.matching import lowest_among_equals, matching_rows
 from trackloom.operators.parallel import together
 from trackloom.plans.views import named_artists, row_key
 from trackloom.schema import ALBUMS, ARTISTS, GENRES, SONGS, TABLES, USERS, Table
@@ -215,6 +215,6 @@ def request_impact(catalog: Catalog, requests: DataFrame) -> DataFrame:
         "artist", F.when(F.col("kind").isin("album", "song"), F.col("artist")).otherwise("")
     )
     key = ["kind", "artist", "name"]
-    firsts = lowest_matches(judged, judged.withColumnRenamed("seq", "first_seq"), key, "first_seq")
+    firsts = lowest_among_equals(judged.withColumnRenamed("seq", "first_seq"), key, "first_seq")
     by_spelling = firsts.join(impact, "first_seq")
     return judged.join(by_spelling, key, "left").select("seq", "kind", *figures).fillna(0)
