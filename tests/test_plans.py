@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackloom.operators import joins
-from trackloom.plans.reports import jobs
+from trackloom.plans.reports import estimates, jobs, listening
+from trackloom.sources.catalog import Catalog
 
 
 @pytest.fixture
@@ -45,15 +46,44 @@ def test_no_table_is_broadcast_regardless_of_its_size(spark, settings, data_dir,
     assert not re.search("Broadcast|Cartesian|EvalPython", plan_of(job(spark, data_dir)))
 
 
-def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, settings, plan_of):
+@pytest.fixture
+def low_skew_thresholds(settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "16",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         }
     )
+
+
+@pytest.mark.usefixtures("low_skew_thresholds")
+@pytest.mark.parametrize(
+    "report", [listening.user_profiles, listening.rating_totals_by_genre_year, estimates.artist_audience]
+)
+def test_a_hit_song_is_split_where_ratings_meet_songs(spark, plan_of, report):
+    catalog = Catalog.of(
+        spark,
+        users=spark.range(100).selectExpr("id", "'someone' AS username"),
+        songs=spark.range(5_000).selectExpr("id", "id % 50 AS artist_id"),
+        song_genres=spark.range(5_000).selectExpr("id AS song_id", "id % 7 AS genre_id"),
+        ratings=spark.range(0, 60_000, 1, 8).selectExpr(
+            "id AS user_id",
+            "if(id % 2 = 0, 0, id % 5000) AS song_id",
+            "3Y AS rating",
+            "DATE '2020-01-01' AS rating_date",
+        ),
+    )
+    result = report(catalog)
+    assert result.collect()
+    assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.usefixtures("low_skew_thresholds")
+def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, plan_of):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id % 5000) AS key", "hash(id) AS value")
     counts = rows.groupBy("key").agg(F.count("*"))
     joined = joins.skew_join(rows, counts, "key", lookup_rows=joins.BROADCAST_ROWS + 1)
