@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trackloom.llm.batches import map_texts
 from trackloom.llm.linking import spanning_links
 from trackloom.llm.minhash import MinHash
-from trackloom.llm.tables import beside, keeps_only_result, restored
+from trackloom.llm.tables import beside, document_key, keeps_only_result, restored
 from trackloom.operators.graphs import connected_components
 from trackloom.sources.scratch import materialize
 
@@ -54,9 +54,17 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash | None = None, strip_
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None) -> DataFrame:
-    """The rows of the one document that `near_duplicate_groups` keeps of each group, unchanged."""
-    dropped = near_duplicate_groups(docs, scheme).where("NOT kept")
-    return restored(beside(docs, doc_id=F.col("doc_id")).join(dropped, "doc_id", "anti"))
+    """The one document that `near_duplicate_groups` keeps of each group, with all its columns.
+
+    Of rows that are equal in id and text, one stays.
+    """
+    groups = near_duplicate_groups(docs, scheme).where("doc_id IS NOT NULL")
+    special = materialize(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    rows = beside(docs, doc_id=F.col("doc_id"), document=document_key())
+    kept, repeated = rows.join(special, "doc_id", "anti"), special.where("kept")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "doc_id", "semi").dropDuplicates(["document"]))
+    return restored(kept)
 
 
 @keeps_only_result
