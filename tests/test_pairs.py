@@ -7,7 +7,7 @@ from itertools import combinations, permutations, product
 import pytest
 
 from tests.builders import bag, frame, listed
-from trackloom.operators import joins, overlaps
+from trackloom.operators import joins, overlaps, similarity
 from trackloom.operators.similarity import one_edit_apart, similar_sets
 
 
@@ -22,7 +22,7 @@ def sets(request, monkeypatch) -> dict[int, set[int]]:
     monkeypatch.setattr(overlaps, "HUB_SETS", 15)
     monkeypatch.setattr(overlaps, "STRIP_SETS", 8)
     monkeypatch.setattr(overlaps, "GROUP_LISTS", 10)
-    monkeypatch.setattr(joins, "TILE_ROWS", 6)
+    monkeypatch.setattr(overlaps, "BLOCK_SETS", 6)
     rng = random.Random(request.param)
     hubs = range(2**40, 2**40 + request.param)
     return {
@@ -31,14 +31,15 @@ def sets(request, monkeypatch) -> dict[int, set[int]]:
     }
 
 
-def test_overlaps_are_complete_and_exact(spark, sets):
+@pytest.mark.parametrize("percent", [0, 40])
+def test_overlaps_are_complete_and_exact(spark, sets, percent):
     expected = Counter(
         (a, b, len(sets[a]), len(sets[a] & sets[b]), len(sets[a] | sets[b]))
         for a, b in permutations(sets, 2)
-        if len(sets[a] & sets[b]) >= 3
+        if len(sets[a] & sets[b]) >= max(3, percent * len(sets[a] | sets[b]) / 100)
     )
     assert expected
-    assert bag(overlaps.overlaps(memberships(spark, sets), 3)) == expected
+    assert bag(overlaps.overlaps(memberships(spark, sets), 3, percent)) == expected
 
 
 def test_nearest_sets_are_the_true_best(spark, sets):
@@ -60,6 +61,28 @@ def test_accounts_that_rate_everything_cause_no_quadratic_work(spark):
     assert bag(nearest, "other") == {0: 49_999, 1: 1}
 
 
+@pytest.mark.parametrize("n_accounts", [20, 100])
+def test_heavy_accounts_with_different_songs_put_only_the_best_pairs_forward(spark, monkeypatch, n_accounts):
+    through_hubs, n_pairs = overlaps._through_hubs_alone, []
+
+    def counted(sets, known, *options):
+        found = through_hubs(sets, known, *options)
+        n_pairs.extend([known.count(), found.count()])
+        return found
+
+    monkeypatch.setattr(overlaps, "_through_hubs_alone", counted)
+    rated = spark.range(3_200 * n_accounts).where("pmod(hash(id), 10) < 7")
+    overlaps.nearest_sets(rated.selectExpr(f"id DIV {n_accounts}", f"id % {n_accounts}"), 3, 5)
+    assert n_pairs == [0, 5 * 3_200]
+
+
+def test_equal_checksums_do_not_make_sets_identical(spark):
+    members = memberships(spark, {1: {1, 2}, 2: {1, 3}, 3: {1, 2}}).distinct()
+    alike = [f"0 AS {name}" for name in ("checksum", *similarity._SIGNATURE)]
+    profiles = spark.range(1, 4).selectExpr("id AS item", "2 AS size", *alike)
+    assert listed(similarity._identical_sets(members, profiles)) == [(1, 3, 2)]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
 def test_similar_sets_are_all_found(spark, monkeypatch, threshold):
     monkeypatch.setattr(joins, "TILE_ROWS", 6)
@@ -71,9 +94,9 @@ def test_similar_sets_are_all_found(spark, monkeypatch, threshold):
             extra = rng.sample(range(1, 400), variant // 2)
             sets[10 * family + variant] = {0, *base[variant // 2 * len(base) // 10 :], *extra}
     expected = Counter(
-        (a, b, len(sets[a] & sets[b]), similarity)
+        (a, b, len(sets[a] & sets[b]), share)
         for a, b in combinations(sorted(item for item in sets if len(sets[item]) >= 7), 2)
-        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
+        if (share := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     )
     assert bag(similar_sets(memberships(spark, sets), threshold, min_size=7)) == expected
 

@@ -1,42 +1,54 @@
 """Exact counts of the members that sets have in common, such as the listeners of two songs.
 
 Pairs of sets are not generated and shuffled, since nearly all would share just one member.
-Instead each set receives the short lists of sets that its members are in, sorts them together and
-emits only the ids that recur often enough: the row-wise sparse product of Gustavson (1978).
+Instead each set receives the short lists of sets that its members are in, sorts the larger ones
+together and emits only the ids that recur often enough: the row-wise sparse product of Gustavson (1978).
 
 Nothing is sampled or capped, and no group is unbounded:
 
 * A member in many sets has its list cut into strips of about `STRIP_SETS`.
 * A set with many members is salted into groups of about `GROUP_LISTS` lists.
-* The heaviest members, such as accounts that rate the whole catalog, send no lists at all. Each
-  of these hubs is one bit in a mask on its sets, and shared hubs are counted from the masks.
+* The heaviest members, such as accounts that rate most of the catalog, send no lists at all. Each
+  of these hubs is one bit in a mask on its sets. Masks travel in blocks of `BLOCK_SETS` and are
+  compared where two blocks meet; only pairs that can be part of the result leave that task.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.operators.joins import tiled_join
+from trackloom.operators.numbering import number_rows
 from trackloom.operators.ranking import top_per_group
 from trackloom.sources.scratch import materialize
 
 STRIP_SETS = 500
 GROUP_LISTS = 500
 HUB_SETS = 2_000
+BLOCK_SETS = 1_000
+
 _MASK_BITS = 64
+_NEIGHBOURS_FOR_FLOOR = 32
+# Bounds on the similarity are loosened by this much, so that rounding never rules out a pair.
+_SLACK = 1 - 1e-9
 
 
-def overlaps(memberships: DataFrame, min_shared: int) -> DataFrame:
+def overlaps(memberships: DataFrame, min_shared: int, min_percent: float = 0) -> DataFrame:
     """Every two sets with at least `min_shared` common members, in both directions.
 
     Args:
         memberships: Two columns, the set's id and the member's. Repeated rows change nothing.
+        min_percent: The least share of the members of either set that must be common. Sets whose
+            sizes rule that out are never paired.
 
     Returns:
         (item, other, size, n_shared, n_either): the members of `item`, of both and of either set.
     """
-    return _overlaps(memberships, min_shared, best=None)
+    pairs = _overlaps(memberships, min_shared, min_percent / 100 * _SLACK, best=None)
+    return pairs.where(F.col("n_shared") * 100 >= F.col("n_either") * min_percent)
 
 
 def nearest_sets(memberships: DataFrame, min_shared: int, n: int) -> DataFrame:
@@ -44,92 +56,156 @@ def nearest_sets(memberships: DataFrame, min_shared: int, n: int) -> DataFrame:
 
     Ties go to more shared members, then to the lower id.
     """
-    pairs = _overlaps(memberships, min_shared, best=n)
+    return _closest(_overlaps(memberships, min_shared, 0, best=n), n)
+
+
+def _closest(pairs: DataFrame, n: int) -> DataFrame:
     order = [F.desc("similarity"), F.desc("n_shared"), "other"]
     return top_per_group(pairs.selectExpr("*", "n_shared / n_either AS similarity"), "item", order, n)
 
 
-def _overlaps(memberships: DataFrame, min_shared: int, best: int | None) -> DataFrame:
+@dataclass(frozen=True)
+class _Sets:
+    """`rows` has each set's item, size, n_groups, n_hubs and the `words` of its mask."""
+
+    rows: DataFrame
+    words: list[str]
+    min_shared: int
+
+    def packed(self, *more: str) -> str:
+        return f"struct({', '.join([*self.words, 'size', 'item', *more])})"
+
+    def shared_hubs(self, a: str, b: str) -> str:
+        return " + ".join(f"bit_count({a}.{word} & {b}.{word})" for word in self.words) or "0"
+
+    def measured(self, pairs: DataFrame, n_ordinary: str = "0", floor: str = "0") -> DataFrame:
+        """The overlaps of the packed sets `a` and `b` that qualify and reach the similarity `floor`."""
+        return (
+            pairs.withColumn("n_shared", F.expr(f"bigint({n_ordinary} + {self.shared_hubs('a', 'b')})"))
+            .withColumn("n_either", F.expr("a.size + b.size - n_shared"))
+            .where(f"n_shared >= {self.min_shared} AND n_shared >= {floor} * n_either AND a.item != b.item")
+            .selectExpr("a.item", "b.item AS other", "a.size", "n_shared", "n_either")
+        )
+
+
+def _overlaps(memberships: DataFrame, min_shared: int, floor: float, best: int | None) -> DataFrame:
     if min_shared < 1:
         raise ValueError(f"Overlapping sets share at least one member, not {min_shared}")
-    members = materialize(memberships.toDF("item", "member").distinct())
-    busy = materialize(members.groupBy("member").count().where(F.col("count") > STRIP_SETS))
-    heaviest = busy.where(F.col("count") > HUB_SETS).orderBy(F.desc("count"), "member")
-    hubs = [row.member for row in heaviest.take(_MASK_BITS)]
-    members = members.join(busy, "member", "left").select(
-        "item",
-        "member",
-        F.expr(f"coalesce(ceil(count / {STRIP_SETS}), 1) AS n_strips"),
-        F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("member")).alias("hub_no"),
-    )
+    members, n_hubs = _with_roles(materialize(memberships.toDF("item", "member").distinct()))
+    words = [f"mask_{i}" for i in range(math.ceil(n_hubs / _MASK_BITS))]
+    bit = f"shiftleft(1L, int(hub_no % {_MASK_BITS}))"
     profiles = members.groupBy("item").agg(
         F.count("*").alias("size"),
-        F.expr("bit_or(if(hub_no > 0, shiftleft(1L, int(hub_no) - 1), 0)) AS mask"),
-        F.expr(f"ceil(sum(n_strips) FILTER (WHERE hub_no = 0) / {GROUP_LISTS}) AS n_groups"),
+        F.count("hub_no").alias("n_hubs"),
+        F.expr(f"ceil(sum(n_strips) FILTER (WHERE hub_no IS NULL) / {GROUP_LISTS}) AS n_groups"),
+        *(F.expr(f"bit_or(if(hub_no DIV {_MASK_BITS} = {i}, {bit}, 0)) AS {w}") for i, w in enumerate(words)),
     )
-    sets = materialize(profiles.where(F.col("size") >= min_shared))
-
-    pairs = _through_ordinary_members(members.where("hub_no = 0").join(sets, "item"), min_shared)
-    if len(hubs) >= min_shared:
-        both = pairs.union(_through_hubs_alone(sets, min_shared, best))
-        pairs = both.groupBy("item", "other").agg(F.max("n_ordinary").alias("n_ordinary"))
-    return (
-        pairs.join(sets, "item")
-        .join(sets.selectExpr("item AS other", "size AS other_size", "mask AS other_mask"), "other")
-        .withColumn("n_shared", F.expr("n_ordinary + bit_count(mask & other_mask)"))
-        .where(F.col("n_shared") >= min_shared)
-        .selectExpr("item", "other", "size", "n_shared", "size + other_size - n_shared AS n_either")
+    sets = _Sets(materialize(profiles.where(F.col("size") >= min_shared)), words, min_shared)
+
+    counted = _through_ordinary_members(members.where("hub_no IS NULL").join(sets.rows, "item"), min_shared, floor)
+    for key, name in (("item", "a"), ("other", "b")):
+        counted = counted.join(sets.rows.selectExpr(f"item AS {key}", f"{sets.packed()} AS {name}"), key)
+    both_ways = "stack(2, item, other, size, other, item, n_either + n_shared - size)"
+    pairs = sets.measured(counted, "n_ordinary")
+    pairs = pairs.selectExpr(both_ways, "n_shared", "n_either").toDF(*pairs.columns)
+    if n_hubs < min_shared:
+        return pairs
+    pairs = materialize(pairs)
+    # Counted by its hubs alone, a pair that also shares ordinary members comes out too low.
+    return pairs.union(_through_hubs_alone(sets, pairs, floor, best).join(pairs, ["item", "other"], "anti"))
+
+
+def _with_roles(members: DataFrame) -> tuple[DataFrame, int]:
+    """Add each member's `n_strips` and, if it is a hub, its `hub_no` from 0. Also counts the hubs.
+
+    Members of more than `HUB_SETS` sets become hubs, the heaviest first, for as long as the masks
+    take less room than the memberships do. That always covers those in one set out of 64.
+    """
+    busy = materialize(members.groupBy("member").count().where(F.col("count") > STRIP_SETS))
+    n_hubs = busy.where(F.col("count") > HUB_SETS).count()
+    if n_hubs > _MASK_BITS:
+        mean_size = members.agg(F.count("*") / F.count_distinct("item")).first()[0]
+        n_hubs = min(n_hubs, _MASK_BITS * math.ceil(mean_size))
+    if n_hubs:
+        busy = number_rows(busy, [F.desc("count"), "member"], "place", after=-1).rows
+    hub_no = f"if(place < {n_hubs}, place, NULL)" if n_hubs else "bigint(NULL)"
+    roles = members.join(busy, "member", "left").selectExpr(
+        "item", "member", f"coalesce(ceil(count / {STRIP_SETS}), 1) AS n_strips", f"{hub_no} AS hub_no"
     )
+    return roles, n_hubs
 
 
-def _through_ordinary_members(members: DataFrame, min_shared: int) -> DataFrame:
-    """(item, other, n_ordinary) of the pairs that share a member who is no hub and may qualify."""
+def _through_ordinary_members(members: DataFrame, min_shared: int, floor: float) -> DataFrame:
+    """(item, other, n_ordinary) of the pairs that share a member who is no hub and may qualify.
+
+    Each pair is counted by its smaller set. At a similarity t that set is at least t times the size
+    of the other, and shares at least 2t / (1 + t) of its members with it.
+    """
     lists = members.groupBy("member", F.expr("pmod(hash(item), n_strips) AS strip")).agg(
-        F.collect_list("item").alias("others")
+        F.collect_list(F.struct("size", "item")).alias("others")
     )
+    needed = f"greatest({min_shared}, ceil(size * {2 * floor / (1 + floor)}D)) - n_hubs"
+    is_partner = f"(o.size > size OR o.size = size AND o.item > item) AND o.size * {floor}D <= size"
     received = (
         members.withColumn("strip", F.expr("explode(sequence(0, n_strips - 1))"))
         .join(lists, ["member", "strip"])
         .selectExpr(
             "item",
-            "bit_count(mask) AS n_hubs",
+            f"{needed} AS needed",
             "pmod(hash(member, strip), n_groups) AS salt",
             # How often an id may occur and still be of no interest. A salted set cannot tell.
-            f"if(n_groups = 1, greatest({min_shared - 1} - bit_count(mask), 0), 0) AS too_few",
-            "filter(others, other -> other > item) AS others",
+            f"int(if(n_groups = 1, greatest({needed} - 1, 0), 0)) AS too_few",
+            f"filter(others, o -> {is_partner}).item AS others",
         )
     )
     return (
-        received.groupBy("item", "salt", "n_hubs", "too_few")
+        received.groupBy("item", "salt", "needed", "too_few")
         .agg(F.sort_array(F.flatten(F.collect_list("others"))).alias("met"))
         .selectExpr("*", "posexplode(met) AS (at, other)")
         .where("other = get(met, at + too_few)")
-        .groupBy("item", "other", "n_hubs", "too_few")
+        .groupBy("item", "other", "needed", "too_few")
         .agg(F.expr("count(*) + too_few AS n_ordinary"))
-        .where(f"n_ordinary + n_hubs >= {min_shared}")
-        .selectExpr("stack(2, item, other, other, item) AS (a, b)", "n_ordinary")
-        .toDF("item", "other", "n_ordinary")
+        .where("n_ordinary >= needed")
     )
 
 
-def _through_hubs_alone(sets: DataFrame, min_shared: int, best: int | None) -> DataFrame:
-    """(item, other, 0) of the pairs whose shared hubs are enough for them to qualify.
+def _through_hubs_alone(sets: _Sets, known: DataFrame, floor: float, best: int | None) -> DataFrame:
+    """The overlaps, counting hubs only, that reach `floor` or may be among a set's `best`.
 
-    Among sets with the same mask, hubs make the smallest the most similar to any other set. So
-    for the `best` partners it is enough to try that many of each mask, and one more for itself.
+    A set that already has `best` partners, among the `known` pairs or its neighbours in the order of
+    the masks, needs none that is less similar. A block whose united masks and smallest size cannot
+    reach that floor is skipped whole. Of sets with the same mask only the smallest can be best.
     """
-    eligible = partners = sets.where(F.bit_count("mask") >= min_shared)
+    seekers = partners = sets.rows.where(F.col("n_hubs") >= sets.min_shared).withColumn("floor", F.lit(floor))
     if best is not None:
-        partners = top_per_group(eligible, "mask", ["size", "item"], best + 1)
+        reach = _NEIGHBOURS_FOR_FLOOR
+        neighbours = _blocks(sets, seekers).selectExpr("sets", "posexplode(sets) AS (at, a)")
+        neighbours = neighbours.selectExpr("a", f"explode(slice(sets, greatest(at - {reach}, 1), {2 * reach})) AS b")
+        last_best = _closest(known, best).union(_closest(sets.measured(neighbours), best)).where(f"place = {best}")
+        floors = last_best.groupBy("item").agg((F.max("similarity") * _SLACK).alias("floor"))
+        seekers = seekers.drop("floor").join(floors, "item", "left").fillna(0, "floor")
+        partners = top_per_group(partners.withColumn("mask", F.array(*sets.words)), "mask", ["size", "item"], best + 1)
+
+    left, right = (_blocks(sets, side.where("n_hubs >= floor * size")) for side in (seekers, partners))
+    # All tiles of a block of seekers go to one task, which thus finds their best partners by itself.
+    n_tasks = max(1, min(left.count(), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    dealt = left.selectExpr(f"block % {n_tasks} AS task", "sets AS seekers").repartition(n_tasks, "task")
+    copies = right.withColumn("task", F.expr(f"explode(sequence(0L, {n_tasks - 1}))")).repartition(n_tasks, "task")
+    most = sets.shared_hubs("a", "united")
+    tiles = (
+        dealt.join(copies.hint("merge"), "task")
+        .selectExpr("explode(seekers) AS a", "united", "sets")
+        .where(f"{most} >= greatest({sets.min_shared}, a.floor * greatest(a.size, united.size))")
+        .selectExpr("a", "explode(sets) AS b")
+    )
+    pairs = sets.measured(tiles, floor="a.floor")
+    return pairs if best is None else _closest(pairs, best).select(pairs.columns)
 
-    def by_hub(rows: DataFrame) -> DataFrame:
-        bits = f"explode(filter(sequence(0, {_MASK_BITS - 1}), i -> getbit(mask, i) = 1)) AS bit"
-        return rows.selectExpr(bits, "item", "mask")
 
-    return (
-        tiled_join(by_hub(eligible), by_hub(partners).toDF("bit", "other", "other_mask"), "bit")
-        .where(f"item != other AND bit_count(mask & other_mask) >= {min_shared}")
-        # A pair meets once per shared hub; it is kept under the highest one.
-        .where("shiftrightunsigned(mask & other_mask, bit) = 1")
-        .selectExpr("item", "other", "0L")
-    )
+def _blocks(sets: _Sets, rows: DataFrame) -> DataFrame:
+    """(block, sets, united): runs of sets with like masks, with the union of these and the least size."""
+    packed = rows.selectExpr(f"{sets.packed('floor')} AS own")
+    numbered = number_rows(packed, ["own"], "place", after=-1).rows
+    united = F.struct(*(F.bit_or(f"own.{w}").alias(w) for w in sets.words), F.min("own.size").alias("size"))
+    blocks = numbered.groupBy(F.expr(f"place DIV {BLOCK_SETS} AS block"))
+    return materialize(blocks.agg(F.sort_array(F.collect_list("own")).alias("sets"), united.alias("united")))

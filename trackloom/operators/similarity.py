@@ -36,10 +36,9 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     members = materialize(_with_rarity(materialize(memberships.toDF("item", "member").distinct()), min_size))
     sets = materialize(_profiles(members, part, whole))
 
-    content = ["checksum", "size", *_SIGNATURE]
-    identical = sets.groupBy(*content, "short_prefix", "long_prefix")
-    leaders = materialize(identical.agg(F.min("item").alias("item"), F.count("*").alias("n_copies")))
-    copies = sets.join(leaders.selectExpr(*content, "item AS leader"), content).select("leader", "item")
+    followers = materialize(_identical_sets(members, sets))
+    leaders = materialize(sets.join(followers, "item", "anti"))
+    copies = followers.select("leader", "item").union(leaders.select("item", "item"))
 
     between_groups = (
         _candidates(members, leaders, part, whole)
@@ -50,11 +49,28 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
         .where(f"n_shared * {whole} >= (sizes - n_shared) * {part}")
         .selectExpr("item AS a", "other AS b", "n_shared", "n_shared / (sizes - n_shared) AS similarity")
     )
-    within_groups = leaders.where("n_copies > 1").selectExpr("item AS a", "item AS b", "size", "1D")
+    within_groups = followers.selectExpr("leader AS a", "leader AS b", "size", "1D").distinct()
     pairs = expand_pairs(materialize(between_groups.union(within_groups)), copies)
     return pairs.toDF("item", "other", "n_shared", "similarity")
 
 
+def _identical_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(leader, item, size) of the sets that equal the lowest one with their checksum.
+
+    Equal checksums only propose a leader. It is confirmed by counting the members that both have.
+    """
+    content = ["checksum", "size", *_SIGNATURE]
+    proposed = skew_join(sets, sets.groupBy(*content).agg(F.min("item").alias("leader")), content)
+    return (
+        members.join(proposed.where("item != leader"), "item")
+        .join(members.selectExpr("item AS leader", "member"), ["leader", "member"])
+        .groupBy("leader", "item", "size")
+        .count()
+        .where("count = size")
+        .drop("count")
+    )
+
+
 def _with_rarity(members: DataFrame, min_size: int) -> DataFrame:
     """The members of the sets that are large enough, with a `level` that rises with their frequency."""
     large = members.groupBy("item").count().where(F.col("count") >= min_size).drop("count")
@@ -127,7 +143,9 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
         (text, other)
     """
     distinct = texts.select("text").distinct()
-    known = materialize(distinct.selectExpr("xxhash64(text) AS ref", "text", "char_length(text) AS n"))
+    known = materialize(
+        distinct.selectExpr("monotonically_increasing_id() AS ref", "text", "char_length(text) AS n")
+    )
     patterns = materialize(_patterns(known))
     others = patterns.selectExpr("pattern", "ref AS other_ref", "is_gap AS is_shorter")
     return (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trackloom.operators.graphs import bipartite_core, connected_components, page_rank
 from trackloom.operators.joins import skew_join
@@ -33,11 +32,11 @@ def dense_core(catalog: Catalog, min_degree: int) -> DataFrame:
     return core.selectExpr("if(is_left, 'user', 'song') AS kind", "node AS member_id", "degree")
 
 
-def shared_listeners(catalog: Catalog, min_shared: int) -> DataFrame:
+def shared_listeners(catalog: Catalog, min_shared: int, min_percent: int = 0) -> DataFrame:
     """The `overlaps` between the audiences of stored artists."""
     songs = views.song_artists(catalog).join(views.artist_names(catalog), "artist_id", "semi")
     listeners = catalog.ratings.join(songs, "song_id").select("artist_id", "user_id")
-    return overlaps(listeners, min_shared)
+    return overlaps(listeners, min_shared, min_percent)
 
 
 def artist_scenes(catalog: Catalog, min_shared: int, min_percent: int) -> DataFrame:
@@ -46,9 +45,7 @@ def artist_scenes(catalog: Catalog, min_shared: int, min_percent: int) -> DataFr
     Two artists are linked if they share `min_shared` listeners and `min_percent` of the listeners
     of either. A scene is named by its lowest artist id, and an unlinked artist is a scene of one.
     """
-    links = shared_listeners(catalog, min_shared).where(
-        F.col("n_shared") * 100 >= F.col("n_either") * min_percent
-    )
+    links = shared_listeners(catalog, min_shared, min_percent)
     scenes = connected_components(links.select("item", "other"))
     sized = skew_join(scenes, scenes.groupBy("component").count(), "component")
     return catalog.artists.join(sized.withColumnRenamed("node", "id"), "id", "left").selectExpr(

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.functions.names import folded
-from trackloom.operators.frames import union_all
+from trackloom.operators.frames import count_by, union_all
 from trackloom.operators.joins import expand_pairs
 from trackloom.operators.numbering import number_rows
-from trackloom.operators.overlaps import overlaps
 from trackloom.operators.similarity import one_edit_apart
 from trackloom.plans import views
 from trackloom.schema import ALBUM_FEED
@@ -112,20 +111,16 @@ def genre_trends(catalog: Catalog) -> DataFrame:
 
 def genre_pairs(catalog: Catalog) -> DataFrame:
     """The genres that share songs, with that number and its share of the songs of either."""
-    names = views.genre_names(catalog)
+    links = catalog.song_genres.join(views.genre_names(catalog), "genre_id", "semi")
+    links = links.select("song_id", "genre_id").distinct()
+    genres = count_by(links, "genre_id", name="size").join(views.genre_names(catalog), "genre_id")
+    pairs = links.toDF("song_id", "genre_id_a").join(links.toDF("song_id", "genre_id_b"), "song_id")
     return (
-        overlaps(catalog.song_genres.select("genre_id", "song_id"), min_shared=1)
-        .where("item < other")
-        .join(names.toDF("item", "genre_a"), "item")
-        .join(names.toDF("other", "genre_b"), "other")
-        .selectExpr(
-            "item AS genre_id_a",
-            "other AS genre_id_b",
-            "genre_a",
-            "genre_b",
-            "n_shared AS n_songs",
-            "n_shared / n_either AS overlap",
-        )
+        count_by(pairs.where("genre_id_a < genre_id_b"), "genre_id_a", "genre_id_b", name="n_songs")
+        .join(genres.toDF("genre_id_a", "size_a", "genre_a"), "genre_id_a")
+        .join(genres.toDF("genre_id_b", "size_b", "genre_b"), "genre_id_b")
+        .withColumn("overlap", F.expr("n_songs / (size_a + size_b - n_songs)"))
+        .select("genre_id_a", "genre_id_b", "genre_a", "genre_b", "n_songs", "overlap")
     )
 
 
