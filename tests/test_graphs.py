@@ -7,8 +7,9 @@ from itertools import pairwise, product
 import pytest
 
 from tests.builders import bag, frame, listed
-from trackloom.operators import joins
+from trackloom.operators import graphs, joins
 from trackloom.operators.graphs import bipartite_core, connected_components, page_rank
+from trackloom.sources.scratch import materialize
 
 EDGES = "a bigint, b bigint"
 
@@ -50,13 +51,23 @@ def test_the_core_is_reached_through_a_chain_of_removals(spark):
     assert bag(core) == Counter((is_left, node, 3) for is_left in (True, False) for node in range(3))
 
 
-def test_a_very_long_chain_falls_at_once_but_a_closed_ring_stands(spark):
-    block = list(product(range(-6, 0), repeat=2))
-    ladder = [(-1, 0), *((left, left + step) for left in range(2_000) for step in range(5))]
+@pytest.mark.parametrize("width", [5, 6])
+def test_a_very_long_chain_falls_at_once_but_a_closed_ring_stands(spark, monkeypatch, width):
+    writes = []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: writes.append(1) or materialize(rows))
+    block, ids = list(product(range(-6, 0), repeat=2)), random.Random(width).sample(range(3_000), 3_000)
+    ladder = [(-1, ids[0]), *((ids[left], ids[left + step]) for left in range(2_000) for step in range(width))]
     ring = [(9_000 + left, 9_000 + (left + step) % 12) for left in range(12) for step in range(5)]
     core = bipartite_core(frame(spark, EDGES, block + ladder + ring), min_degree=5)
     degrees = dict.fromkeys(range(-6, 0), 6) | dict.fromkeys(range(9_000, 9_012), 5)
     assert bag(core) == Counter((is_left, *item) for is_left in (True, False) for item in degrees.items())
+    assert len(writes) < 50
+
+
+def test_communities_are_not_drawn_together_by_a_node_that_all_share(spark):
+    edges = [(left, right) for left in range(18) for right in (-1, *range(left // 6 * 4, left // 6 * 4 + 4))]
+    found = dict(listed(graphs.bipartite_communities(frame(spark, EDGES, edges), iterations=1)))
+    assert len({(left // 6, own) for left, own in found.items()}) == len(set(found.values())) == 3
 
 
 def test_graphs_without_edges_give_no_rows(spark):

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.builders import catalog_of, day, listed
+from tests.builders import catalog_of, day, frame, listed
 from tests.comparison import duckdb_over
 from trackloom.plans.discovery import genres, jobs, offsets
 from trackloom.plans.discovery.recommendations import Recommender, backtest_recommendations
@@ -59,6 +59,14 @@ def test_predictions_cover_strangers_and_ignore_the_test_scores(spark):
     assert first[1][2] > first[2][2] == 4.0
 
 
+def test_a_songs_second_genre_affects_its_prediction(spark):
+    ratings = [(1, 1, 5, EARLIER), (1, 2, 1, EARLIER), (2, 1, 1, EARLIER), (2, 2, 5, EARLIER)]
+    catalog = catalog_of(spark, ratings=ratings, song_genres=[(1, 8), (2, 9), (3, 7), (3, 8), (4, 7), (4, 9)])
+    pairs = frame(spark, "user_id bigint, song_id bigint", [(1, 3), (1, 4)])
+    predicted = dict(listed(offsets.predict_scores(catalog, pairs), "song_id", "predicted"))
+    assert predicted[3] > 3 > predicted[4]
+
+
 def test_recommendations_beat_the_most_rated_songs(spark, data_dir, tmp_path):
     figures = run(jobs.recommend_songs, spark, data_dir, tmp_path).sql(f"""
         WITH train AS (SELECT DISTINCT user_id, song_id FROM ratings WHERE rating_date < '{CUT}'),
@@ -111,6 +119,14 @@ def test_segments_are_tight_and_distances_true(spark, data_dir):
     assert (distances**2).sum() <= 0.8 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+def test_rare_genres_can_define_the_segments(spark):
+    common = [(user, song, 3, None) for user in range(160) for song in range(10)]
+    rare = [(user, 100 * (user % 8 + 1) + song, 3, None) for user in range(160) for song in range(30)]
+    links = [(genre % 10, genre) for genre in range(255)] + [(song, 1000 + song // 100) for _, song, _, _ in rare]
+    rows = genres.taste_segments(catalog_of(spark, ratings=common + rare, song_genres=links), 8, 10).collect()
+    assert len({row.segment for row in rows}) == 8 and max(row.distance for row in rows) < 1e-6
+
+
 def test_fewer_users_than_segments_are_still_placed(spark):
     ratings = [(user, song, None, None) for user in (1, 1, 2) for song in (1, 2, 3)] + [(3, 1, 1, None)]
     catalog = catalog_of(spark, ratings=ratings, song_genres=[(1, 7), (1, 7), (2, 7), (2, 8)])

@@ -1,20 +1,26 @@
 """Iterative graph algorithms as joins and aggregations.
 
-No node's neighbours are ever gathered in one place, and state is written to the shared folder
+No task ever gathers an unbounded neighbourhood, and state is written to the shared folder
 between iterations, so a lost executor costs a few iterations at most.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import count_by
 from trackloom.operators.joins import skew_join
+from trackloom.operators.numbering import number_rows
 from trackloom.sources.scratch import materialize
 
+REGION_EDGES = 500_000
+
 _ITERATIONS_PER_WRITE = 5
-_PEELS_PER_SHORTCUT = 10
+_PEELS_PER_SHORTCUT = 8
 _NODE = ["is_left", "node"]
 
 
@@ -80,45 +86,96 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return nodes.join(scores, "node").select("node", "n_links", "score")
 
 
+def bipartite_communities(edges: DataFrame, iterations: int = 4) -> DataFrame:
+    """(node, community) for the left nodes, by label propagation that raises modularity (Barber 2007).
+
+    Right nodes start in communities of their own. The two sides take turns, each node joining the
+    community in which its share of edges most exceeds that community's share of all edges. So a node
+    that nearly everyone is linked to draws nobody to itself. A turn costs one join of the edges.
+
+    Args:
+        edges: Two columns, the left node and the right one, without repeated rows.
+    """
+    edges = edges.toDF("left", "right")
+    n_edges = edges.count()
+    degrees = {side: materialize(count_by(edges, side, name="degree")) for side in edges.columns}
+    labels = degrees["right"].withColumn("community", F.col("right"))
+    for side, other in [("left", "right"), ("right", "left")] * iterations + [("left", "right")]:
+        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+        offers = skew_join(labels.drop("degree"), volumes, "community")
+        votes = count_by(edges.join(offers, other), side, "community", "volume", name="n")
+        merit = F.expr(f"struct(n / degree - volume / {n_edges}, xxhash64(community))")
+        choices = votes.join(degrees[side], side).groupBy(side, "degree")
+        labels = materialize(choices.agg(F.max_by("community", merit).alias("community")))
+    return labels.selectExpr("left AS node", "community")
+
+
 def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     """(is_left, node, degree) of the largest subgraph in which every node has `min_degree` edges.
 
-    Nodes below the minimum are peeled off until none is left. The edges are written once; each
-    iteration looks up those of the nodes that have just gone and lowers their partners' degrees.
-    If that goes on for long, whole chains of removals are found at once.
+    Nodes below the minimum are peeled off until none is left: each iteration looks up the edges of
+    those that have just gone and lowers their partners' degrees. Every few iterations the dead edges
+    are dropped, and thin regions of the graph are each peeled to the end within one task.
 
     Args:
         edges: Two columns, the left node and the right one. Repeated rows change nothing.
     """
-    arcs = materialize(edges.toDF("a", "b").distinct()).selectExpr(
-        "stack(2, true, a, b, false, b, a) AS (is_left, node, partner)"
-    )
+    edges = materialize(edges.toDF("a", "b").distinct())
     is_weak = F.col("degree") < min_degree
-    nodes, n_peels = materialize(count_by(arcs, *_NODE, name="degree")), 0
+    nodes, n_peels, thin = materialize(count_by(_arcs(edges), *_NODE, name="degree")), 0, min_degree
     while n_weak := nodes.where(is_weak).count():
-        cut = skew_join(arcs, nodes.where(is_weak), _NODE, "semi", lookup_rows=n_weak)
+        cut = skew_join(_arcs(edges), nodes.where(is_weak), _NODE, "semi", lookup_rows=n_weak)
         losses = cut.selectExpr("NOT is_left", "partner", "-1L", "false")
         tally = nodes.where(~is_weak).withColumn("stays", F.lit(True)).union(losses).groupBy(*_NODE)
         degrees = tally.agg(F.sum("degree").alias("degree"), F.max("stays").alias("stays"))
         nodes, n_peels = materialize(degrees.where("stays").drop("stays")), n_peels + 1
         if n_peels % _PEELS_PER_SHORTCUT == 0:
-            nodes = materialize(_topple_chains(nodes, arcs, min_degree))
+            edges, thin = materialize(_edges_among(edges, nodes)), 4 * thin
+            fallen = _peel_regions(edges, nodes.where(F.col("degree") <= thin), min_degree)
+            marked = nodes.join(fallen.withColumn("fallen", F.lit(0)), _NODE, "left")
+            nodes = materialize(marked.selectExpr(*_NODE, "coalesce(fallen, degree) AS degree"))
     return nodes
 
 
-def _topple_chains(nodes: DataFrame, arcs: DataFrame, min_degree: int) -> DataFrame:
-    """Give degree 0 to the nodes that a chain of removals is sure to reach, however long it is.
+def _arcs(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, true, a, b, false, b, a) AS (is_left, node, partner)")
+
+
+def _edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end, side in (("a", "is_left"), ("b", "NOT is_left")):
+        edges = edges.join(nodes.where(side).selectExpr(f"node AS {end}"), end, "semi")
+    return edges
 
-    A node with exactly `min_degree` edges falls with any of its partners. So connected nodes that
-    have no edge to spare all fall if one of them is below the minimum.
+
+def _peel_regions(edges: DataFrame, thin: DataFrame, min_degree: int) -> DataFrame:
+    """(is_left, node) of the `thin` nodes that fall even if all outside their region stand.
+
+    A long chain of removals runs through nodes of low degree. Their edges are sorted by connected
+    component and cut into regions of `REGION_EDGES`, so a chain is mostly within one.
     """
-    fragile = nodes.where(F.col("degree") <= min_degree)
-    links = (
-        arcs.join(fragile.where("is_left"), _NODE, "semi")
-        .join(fragile.where("NOT is_left").selectExpr("node AS partner"), "partner", "semi")
-        .selectExpr("struct(is_left, node)", "struct(false AS is_left, partner AS node)")
+
+    def peel(region: pa.Table) -> pa.Table:
+        degree, partners = {}, defaultdict(list)
+        for a, b, a_degree, b_degree in zip(*(column.to_pylist() for column in region.columns[:4])):
+            degree[True, a], degree[False, b] = a_degree, b_degree
+            partners[True, a].append((False, b))
+            partners[False, b].append((True, a))
+        fallen = [node for node in degree if degree[node] < min_degree]
+        for node in fallen:
+            for partner in partners[node]:
+                degree[partner] -= 1
+                if degree[partner] == min_degree - 1:
+                    fallen.append(partner)
+        columns = {"is_left": [side for side, _ in fallen], "node": [node for _, node in fallen]}
+        return pa.table(columns, pa.schema({"is_left": pa.bool_(), "node": pa.int64()}))
+
+    links = materialize(
+        edges.join(thin.where("is_left").selectExpr("node AS a", "degree AS a_degree"), "a").join(
+            thin.where("NOT is_left").selectExpr("node AS b", "degree AS b_degree"), "b"
+        )
     )
-    chains = materialize(connected_components(links).select("node.*", "component"))
-    broken = chains.join(nodes.where(F.col("degree") < min_degree), _NODE).select("component").distinct()
-    marked = nodes.join(skew_join(chains, broken, "component"), _NODE, "left")
-    return marked.selectExpr(*_NODE, "if(component IS NULL, degree, 0) AS degree")
+    ends = links.selectExpr("struct(true AS is_left, a AS node)", "struct(false AS is_left, b AS node)")
+    components = connected_components(ends).where("node.is_left").selectExpr("node.node AS a", "component")
+    in_order = number_rows(links.join(components, "a"), ["component", "a", "b"], "place").rows
+    regions = in_order.selectExpr("a", "b", "a_degree", "b_degree", f"place DIV {REGION_EDGES} AS region")
+    return regions.groupBy("region").applyInArrow(peel, "is_left boolean, node bigint")

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackloom.operators.frames import count_by, union_all
 from trackloom.operators.joins import skew_join
-from trackloom.operators.ranking import top
+from trackloom.operators.numbering import number_rows
 from trackloom.plans import views
 from trackloom.plans.discovery.evaluation import Evaluated
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize
 
-_MAX_SLOTS = 255
 _KMEANS_SEED = 7
-_PLENTY_PER_SEGMENT = 10
 
 # How much each source of evidence weighs when a genre is suggested. Votes are whole numbers, so
 # that sums, and therefore ties, do not depend on the order of the rows.
@@ -62,35 +61,24 @@ def taste_segments(catalog: Catalog, n_segments: int, min_songs: int) -> DataFra
 
 
 def _taste_vectors(shares: DataFrame) -> DataFrame:
-    """(user_id, taste): the shares as an array. Genres beyond the most rated ones share slot 0."""
-    slots = materialize(top(shares.groupBy("genre_id").count(), [F.desc("count"), "genre_id"], _MAX_SLOTS))
-    elements = ", ".join(f"zeroifnull(by_slot[{slot}])" for slot in range(slots.count() + 1))
-    return (
-        shares.join(slots, "genre_id", "left")
-        .groupBy("user_id", F.zeroifnull("place").alias("slot"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("by_slot"))
-        .selectExpr("user_id", f"array({elements}) AS taste")
-    )
+    """(user_id, taste): the shares as a sparse vector with a coordinate for every genre, in JSON."""
+    slots = number_rows(shares.select("genre_id").distinct(), ["genre_id"], "slot", after=-1)
+    entries = F.sort_array(F.collect_list(F.struct("slot", "share"))).alias("entries")
+    vector = f"struct(0 AS type, {slots.last + 1} AS size, entries.slot AS indices, entries.share AS values)"
+    tastes = shares.join(slots.rows, "genre_id").groupBy("user_id").agg(entries)
+    return tastes.selectExpr("user_id", f"to_json(struct({vector} AS features)) AS taste")
 
 
 def _cluster(tastes: DataFrame, n_segments: int) -> DataFrame:
-    """(user_id, segment) by k-means."""
-    # Spark's k-means fails if it starts with fewer than k different centres. Where tastes are
-    # few, drawing the centres from the distinct ones rules that out.
-    distinct = count_by(tastes, "taste", name="weight")
-    n_distinct = distinct.limit(_PLENTY_PER_SEGMENT * n_segments).count()
-    if min(n_distinct, n_segments) < 2:
+    """(user_id, segment) by k-means over the distinct tastes, each weighted by its users."""
+    distinct = materialize(count_by(tastes, "taste", name="weight"))
+    k = min(distinct.count(), n_segments)
+    if k < 2:
         return tastes.select("user_id", F.lit(0).alias("segment"))
-    kmeans = KMeans(
-        k=min(n_distinct, n_segments),
-        initMode="random" if n_distinct < _PLENTY_PER_SEGMENT * n_segments else "k-means||",
-        seed=_KMEANS_SEED,
-        weightCol="weight",
-        predictionCol="segment",
-    )
-    features = array_to_vector(F.col("taste"))
+    # Spark's k-means fails if it starts with fewer than k different centres. Each step adds some.
+    kmeans = KMeans(k=k, initSteps=k, seed=_KMEANS_SEED, weightCol="weight", predictionCol="segment")
+    # Parsing is the only way to make a sparse vector without leaving the JVM.
+    features = F.from_json("taste", StructType().add("features", VectorUDT()))["features"]
     model = kmeans.fit(distinct.withColumn("features", features))
     return model.transform(tastes.withColumn("features", features)).select("user_id", "segment")
 

@@ -69,39 +69,43 @@ def adjusted_song_scores(catalog: Catalog, passes: int, damping: int) -> DataFra
 
 
 def predict_scores(catalog: Catalog, pairs: DataFrame) -> DataFrame:
-    """The score that the catalog's ratings predict for each (user_id, song_id) of `pairs`.
+    """The score that the catalog's ratings predict for each of the distinct (user_id, song_id) `pairs`.
 
     The offsets are those of the artist, the song, the user and the user's taste for the song's
-    genre. They come from two aggregations of the ratings, by song and by user and genre. Whatever
-    is unknown has no offset, so every pair gets a prediction.
+    genres, among which each rating is split evenly. They come from two aggregations of the ratings,
+    by song and by user and genre. Whatever is unknown has no offset, so every pair gets a prediction.
     """
     ratings = views.scored_ratings(catalog)
     mean = _mean_score(ratings)
     n = F.count("*").alias("n")
 
-    main_genres = catalog.song_genres.groupBy("song_id").agg(F.min("genre_id").alias("genre_id"))
     song_cells = materialize(
         ratings.groupBy("song_id")
         .agg(F.sum(F.col("rating") - mean).alias("residual"), n)
         .join(views.song_artists(catalog), "song_id", "full")
-        .join(main_genres, "song_id", "left")
         .fillna(0, ["residual", "n"])
     )
     songs = materialize(
         _fit_nested(song_cells, "artist_id", _ARTIST_DAMPING, _SONG_DAMPING).select(
-            "song_id", "genre_id", (F.expr("offset + own_offset") + mean).alias("song_score")
+            "song_id", (F.expr("offset + own_offset") + mean).alias("song_score")
         )
     )
+    weight = "1 / count(*) OVER (PARTITION BY song_id) AS weight"
+    links = materialize(catalog.song_genres.distinct().selectExpr("*", weight))
     taste_cells = materialize(
-        ratings.join(songs, "song_id")
+        ratings.join(materialize(songs.join(links, "song_id", "left").fillna(1, "weight")), "song_id")
         .groupBy("user_id", "genre_id")
-        .agg(F.expr("sum(rating - song_score) AS residual"), n)
+        .agg(F.expr("sum(weight * (rating - song_score)) AS residual"), F.sum("weight").alias("n"))
     )
     tastes = _fit_nested(taste_cells, "user_id", _USER_DAMPING, _TASTE_DAMPING)
 
-    scored = pairs.join(songs, "song_id", "left").join(
-        tastes.select("user_id", "genre_id", "own_offset"), ["user_id", "genre_id"], "left"
+    liking = (
+        pairs.join(links, "song_id")
+        .join(tastes, ["user_id", "genre_id"])
+        .groupBy(*_PAIR)
+        .agg(F.expr("sum(weight * own_offset) AS own_offset"))
     )
+    scored = pairs.join(liking, _PAIR, "left").join(songs, "song_id", "left")
     scored = skew_join(scored, _fit(taste_cells, "user_id", _USER_DAMPING), "user_id", "left")
     score = F.coalesce("song_score", F.lit(mean)) + F.zeroifnull("offset") + F.zeroifnull("own_offset")
     on_scale = F.least(F.greatest(score, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))

@@ -1,4 +1,4 @@
-"""Recommending songs by what the raters of a user's songs also rate."""
+"""Recommending songs by what listeners of the same community rate."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import count_by, union_all
+from trackloom.operators.graphs import bipartite_communities
+from trackloom.operators.joins import skew_join
 from trackloom.operators.numbering import number_rows
-from trackloom.operators.overlaps import nearest_sets
 from trackloom.operators.ranking import top_per_group
 from trackloom.plans import views
 from trackloom.plans.discovery.evaluation import Evaluated, split_by_date
@@ -15,69 +16,55 @@ from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize
 
 _PAIR = ["user_id", "song_id"]
-_NEIGHBOURS = 20
-_MIN_SHARED = 3
-# The share of a song's raters who rate its neighbour, damped for small audiences. It is held in
-# whole millionths so that sums, and therefore ties, do not depend on the order of the rows.
-_VOTE = "1000000 * n_shared DIV (size + 10) AS vote"
 
 
 class Recommender:
-    """Picks `n` unrated songs for every user who has rated at least `min_songs`."""
+    """Picks `n` unrated songs for every user who has rated at least `min_songs`.
+
+    Every rating of every user counts, and no step pairs a user with more songs than it must try.
+    """
 
     def __init__(self, catalog: Catalog, n: int, min_songs: int) -> None:
         self._n = n
         self._pairs = materialize(views.rated_pairs(catalog))
         counts = count_by(self._pairs, "user_id", name="n_songs")
         self._users = materialize(counts.where(F.col("n_songs") >= min_songs))
-        self._popular = materialize(self._popular_unrated())
+        self._audiences = materialize(count_by(self._pairs, "song_id", name="n_raters"))
+        chart = self._audiences.selectExpr("0 AS chart", "song_id", "double(n_raters) AS score")
+        self._popular = materialize(self._walk(chart, self._users.withColumn("chart", F.lit(0))))
 
     def by_popularity(self) -> DataFrame:
         """(user_id, place, song_id, score): the most rated songs that each user has not rated."""
         return self._popular
 
     def by_taste(self) -> DataFrame:
-        """(user_id, place, song_id, score): the songs that the user's own songs vote for most.
+        """(user_id, place, song_id, score): the songs most rated within the user's community.
 
-        Popular songs, at a score below any vote, fill the list of a user with too few of those.
+        The whole part of the score counts those raters, and its fraction grows with the song's raters
+        overall. So the most rated songs fill the list once the community has no more to offer.
         """
-        nearest = nearest_sets(self._pairs.select("song_id", "user_id"), _MIN_SHARED, _NEIGHBOURS)
-        neighbours = materialize(nearest.selectExpr("item AS song_id", "other", _VOTE))
-        votes = self._rated().join(neighbours, "song_id").selectExpr("user_id", "other AS song_id", "vote")
-        candidates = (
-            union_all([votes, self._popular, self._rated().withColumn("is_rated", F.lit(True))])
-            .groupBy(*_PAIR)
-            .agg(
-                F.coalesce(F.sum("vote") / 1e6, -1 / F.max("score")).alias("score"),
-                F.max("is_rated").alias("is_rated"),
-            )
+        communities = bipartite_communities(self._pairs).toDF("user_id", "chart")
+        charts = (
+            count_by(self._pairs.join(communities, "user_id"), "chart", "song_id", name="n")
+            .join(self._audiences, "song_id")
+            .selectExpr("chart", "song_id", "n + n_raters / (n_raters + 1) AS score")
         )
-        return self._best(candidates.where("is_rated IS NULL"))
-
-    def _rated(self) -> DataFrame:
-        return self._pairs.join(self._users, "user_id")
+        own = self._walk(materialize(charts), self._users.join(communities, "user_id"))
+        both = own.union(self._popular.withColumn("score", F.expr("score / (score + 1)")))
+        return self._best(both.groupBy(*_PAIR).agg(F.max("score").alias("score")))
 
     def _best(self, scored: DataFrame) -> DataFrame:
         best = top_per_group(scored, "user_id", [F.desc("score"), "song_id"], self._n)
         return best.select("user_id", "place", "song_id", "score")
 
-    def _popular_unrated(self) -> DataFrame:
-        """Walk down the chart of all songs only as far as each user needs.
-
-        A user's first `n` unrated ranks each lie within `n` after the top or after a rated rank,
-        and none lies beyond their number of songs plus `n`.
-        """
-        counts = self._pairs.groupBy("song_id").agg(F.count("*").cast("double").alias("score"))
-        chart = number_rows(counts, [F.desc("score"), "song_id"], "rank").rows
-        rated = self._rated().join(chart, "song_id").where(F.col("rank") <= F.col("n_songs") + self._n)
-        starts = rated.select("user_id", "rank").union(self._users.selectExpr("user_id", "0"))
-        free = (
-            starts.selectExpr("user_id", f"posexplode(sequence(rank, rank + {self._n})) AS (step, rank)")
-            .groupBy("user_id", "rank")
-            .agg(F.min("step").alias("step"))
-            .where("step > 0")
+    def _walk(self, charts: DataFrame, users: DataFrame) -> DataFrame:
+        """The first `n` unrated songs of each user's chart. They lie within `n_songs` + `n` of its top."""
+        ranked = number_rows(charts, ["chart", F.desc("score"), "song_id"], "rank").rows
+        extents = ranked.groupBy("chart").agg(F.min("rank").alias("top"), F.max("rank").alias("bottom"))
+        tried = skew_join(users, extents, "chart").selectExpr(
+            "user_id", f"explode(sequence(top, least(top + n_songs + {self._n - 1}, bottom))) AS rank"
         )
-        return self._best(free.join(chart, "rank"))
+        return self._best(tried.join(ranked, "rank").join(self._pairs, _PAIR, "anti"))
 
 
 def backtest_recommendations(catalog: Catalog, first_test_day: str, n: int, min_songs: int) -> Evaluated:
