@@ -115,7 +115,7 @@ def test_an_import_loses_no_row_and_passes_every_audit(spark):
         refused = bag(store.table(repair.quarantine_table(name)).drop("outcome"))
         assert kept
         assert kept + refused == Counter(rows)
-        assert not TABLES[name].has_id or store.catalog().last_id(name) == max(kept)[0]
+        assert not TABLES[name].has_id or store.catalog().last_id(name) >= max(row[0] for row in rows)
     assert listed(audits.violations(store.catalog())) == []
 
 

@@ -108,7 +108,8 @@ SQL_OF_JOB = {
     integrity.link_album_genres: integrity_sql.MISSING_ALBUM_LINKS,
     feed_jobs.new_single_rows: browse_sql.NEW_SINGLE_ROWS,
     catalog_jobs.song_titles: browse_sql.SONG_TITLES,
-    catalog_jobs.songs_in_genre: browse_sql.SONGS_IN_LARGEST_GENRE,
+    catalog_jobs.songs_by_key: browse_sql.SONGS_IN_LARGEST_GENRE,
+    catalog_jobs.lookup_releases: browse_sql.LOOKED_UP_RELEASES,
     catalog_jobs.stored_singles: browse_sql.STORED_SINGLES,
     catalog_jobs.ratings_in_years: browse_sql.RATINGS_IN_YEARS,
     catalog_jobs.dormant_artists: browse_sql.DORMANT_ARTISTS,
@@ -136,6 +137,19 @@ SQL_OF_JOB = {
     catalog_jobs.artist_index: browse_sql.ARTIST_INDEX,
 }
 
+# Chains of the jobs above, which are tested on cases worked out by hand.
+CHAINED_JOBS = [integrity.load_after_removals, integrity.reset_and_reload, reports.refresh_totals_after_removals]
+
+# The jobs that choose between a broadcast and a shuffle by a size that they measure.
+SIZE_AWARE_JOBS = [
+    ingest.load_albums,
+    ingest.load_users,
+    ingest.load_ratings,
+    integrity.delete_songs,
+    integrity.removal_impact,
+    discovery.adjusted_song_scores,
+]
+
 # Estimates and models, which are tested by their accuracy instead.
 OPEN_ENDED_JOBS = [
     reports.approx_artist_audience,
@@ -160,16 +174,21 @@ def data_dir(request, tmp_path_factory):
     return str(request.getfixturevalue("data_root") / choice)
 
 
+@pytest.fixture
+def no_broadcast(monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(matching, "BROADCAST_KEY_BYTES", -1)
+
+
 @pytest.fixture(autouse=True)
-def join_strategy(request, monkeypatch, settings):
+def join_strategy(request):
     if request.config.getoption("--no-broadcast"):
-        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-        monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
-        monkeypatch.setattr(matching, "BROADCAST_KEY_BYTES", -1)
+        request.getfixturevalue("no_broadcast")
 
 
 def test_no_job_is_left_out():
-    assert {*SQL_OF_JOB, *OPEN_ENDED_JOBS} == set(JOBS.values())
+    assert {*SQL_OF_JOB, *CHAINED_JOBS, *OPEN_ENDED_JOBS} == set(JOBS.values())
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB)
@@ -178,6 +197,12 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir).toArrow(), expected)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("job", SIZE_AWARE_JOBS)
+def test_the_paths_for_large_tables_match_on_awkward_rows(spark, tmp_path, job):
+    test_job_matches_its_sql(spark, write_folder(tmp_path, **awkward_tables(3)), job)
+
+
 @pytest.mark.parametrize("job", OPEN_ENDED_JOBS)
 def test_an_empty_catalog_gives_no_estimates_or_predictions(spark, tmp_path, job):
     assert job(spark, write_folder(tmp_path)).collect() == []

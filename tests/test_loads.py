@@ -144,13 +144,13 @@ def test_a_stopped_delivery_is_finished_by_running_it_again(spark, tmp_path):
     store.refresh()
     assert (store.catalog().songs.count(), store.catalog().albums.count()) == (5, 0)
 
-    delivery.deliver(store, feed_dir)
+    name = delivery.deliver(store, feed_dir)
     finished = store.version
     delivery.deliver(store, feed_dir)
     assert store.version == finished
     for table, rows in small_catalog.TABLES.items():
         assert bag(store.catalog()[table]) == Counter(rows)
-    assert delivery.delivery_rejects(store, feed_dir).count() == 10
+    assert delivery.delivery_rejects(store, name).count() == 10
 
 
 def test_half_written_albums_do_not_become_duplicates(spark, tmp_path):

@@ -89,15 +89,6 @@ def test_a_tiled_join_equals_a_plain_one(spark, monkeypatch):
     assert bag(joined, "k", "a", "b") == expected
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [(2**22, 1_010), (40, 12_000), (10, 30_000)])
-def test_the_bloom_filter_never_drops_a_match(spark, monkeypatch, words, most_passing):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
-    rows = spark.range(30_000).selectExpr("id", "id % 7 - 3 AS other")
-    passed = listed(joins.possible_matches(rows, rows.where("id % 30 = 0"), ["id", "other"]), "id")
-    assert set(range(0, 30_000, 30)) <= set(passed)
-    assert len(set(passed)) == len(passed) <= most_passing
-
-
 def test_pairs_of_groups_expand_to_each_pair_of_members_once(spark):
     copies = frame(spark, NAMED, [("x", 5), ("x", 1), ("x", 3), ("y", 2), ("z", 9)])
     expanded = joins.expand_pairs(frame(spark, "a string, b string", [("x", "x"), ("y", "x")]), copies)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackloom.operators import joins
+from trackloom.plans.ingest.ratings import first_new_ratings
+from trackloom.plans.integrity.removals import Removal
 from trackloom.plans.reports import estimates, jobs, listening
 from trackloom.sources.catalog import Catalog
 
@@ -46,6 +48,17 @@ def test_no_table_is_broadcast_regardless_of_its_size(spark, settings, data_dir,
     assert not re.search("Broadcast|Cartesian|EvalPython", plan_of(job(spark, data_dir)))
 
 
+def test_stored_ratings_are_filtered_before_anything_aggregates_them(spark, settings, data_dir, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    catalog, ids = Catalog.read(spark, data_dir), spark.range(9)
+    claims = ids.selectExpr("id AS seq", "id % 3 AS user_id", "id % 2 AS song_id")
+    for rows in (first_new_ratings(claims, catalog.ratings), Removal(catalog, {"users": ids}).removed_rows()):
+        rows.explain()
+        plan = capsys.readouterr().out
+        nearest_above_scan = re.findall(r"LeftSemi|Aggregate", plan.partition("FileScan")[0])[-1]
+        assert nearest_above_scan == "LeftSemi" and "SortAggregate" not in plan
+
+
 @pytest.fixture
 def low_skew_thresholds(settings):
     settings(

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests import small_catalog
 from tests.builders import day, frame, listed, store_of
 from trackloom.schema import USER_FEED
+from trackloom.sources.files import Files
 from trackloom.sources.store import CatalogStore
 from trackloom.streaming import live_tables
 from trackloom.streaming.changes import load_stream, rejected_rows_table, removal_stream
@@ -57,20 +58,23 @@ def test_a_song_climbs_back_into_the_chart_with_its_earlier_ratings(spark, store
     assert listed(store.table(live_tables.YEARLY_CHART)) == [(2020, 1, 2, "Dusk", "Ada", 4)]
 
 
-def test_an_older_single_raises_the_count_but_replaces_nothing(spark, store):
+def test_an_older_single_raises_the_count_but_replaces_nothing(spark, store, monkeypatch):
     dated_track = (2, "Track", 7, 1, day("2022-01-01"))
     newer = frame(spark, "songs", [(1, "New", 7, None, day("2021-01-01")), dated_track])
     older = frame(spark, "songs", [(3, "Old", 7, None, day("2001-01-01"))])
-    for instalments in ([newer], [newer, older]):
-        replay(store, "songs", instalments, live_tables.latest_singles)
-        expected = (7, len(instalments), 1, "New", day("2021-01-01"))
-        assert listed(store.table(live_tables.LATEST_SINGLES)) == [expected]
+    oldest = frame(spark, "songs", [(4, "Oldest", 7, None, day("1999-01-01"))])
+    monkeypatch.setattr(live_tables, "BATCHES_PER_REWRITE", 2)
+    for n_singles, n_folders, songs in [(1, 1, newer), (2, 2, older), (3, 1, oldest)]:
+        replay(store, "songs", [songs], live_tables.latest_singles)
+        assert listed(live_tables.current_latest_singles(store)) == [(7, n_singles, 1, "New", day("2021-01-01"))]
+        assert len(store.folders(live_tables.LATEST_SINGLES)) == n_folders
+    assert "RocksDB" in Files(spark, store.root).read_text(f"{store.root}/streams/latest_singles/offsets/0")
 
 
 def test_removals_show_after_each_batch(spark, store):
     first = frame(spark, "removal_feed", [(2, "album", "First", "Ada"), (3, "genre", "Folk", None)])
     second = frame(spark, "removal_feed", [(1, "artist", "ada", None), (4, "song", "Eve", "Ada")])
-    steps = [([first], [1, 2, 3, 4, 5, 8, 9], 5), ([first, second], [3, 4, 5, 9], 3)]
+    steps = [([first], [1, 2, 3, 4, 5, 8, 9], 5), ([second], [3, 4, 5, 9], 3)]
     for instalments, songs, n_ratings in steps:
         replay(store, "requests", instalments, removal_stream)
         catalog = store.catalog()
@@ -78,6 +82,13 @@ def test_removals_show_after_each_batch(spark, store):
     assert store.catalog().genres.count() == 6
 
 
+def test_a_large_instalment_arrives_in_bounded_batches_and_in_order(spark, store):
+    sign_ups = spark.range(0, 6, 1, 3).selectExpr("id AS seq", "if(id < 2, 'name', 'NAME') || id % 4 AS username")
+    replay(store, "input", [sign_ups], partial(load_stream, feed=USER_FEED), max_bytes=1)
+    assert store.last_batch("stream-user_feed") == 2
+    assert sorted(listed(store.added_rows("users"))) == [(4, "name0"), (5, "name1"), (6, "NAME2"), (7, "NAME3")]
+
+
 def test_two_streams_share_a_store_without_giving_out_a_name_twice(spark, store, tmp_path):
     inboxes = {"web": [(1, "ann"), (2, "both")], "app": [(1, "both"), (2, "ben")]}
     for name, rows in inboxes.items():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -25,6 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_OPTION_TYPES = {type(None): str, tuple: json.loads}
 _OPTION_HELP = {
     "out_dir": "where to publish or continue; default: a new place in spark.checkpoint.dir",
     "feed_dir": "the folder with the feeds; default: data_dir",
@@ -45,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
             default = parameter.default
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=str if default is None else type(default),
+                type=_OPTION_TYPES.get(type(default), type(default)),
                 default=default,
                 help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
             )

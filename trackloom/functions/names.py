@@ -27,7 +27,9 @@ def folded(name: Column | str) -> Column:
     """A non-null `name` in lower case, decomposed and without combining marks.
 
     Edit distances need the folded text itself, which a collation does not expose. Spark has no
-    function for decomposition, so this calls the ICU library on which its collations are built.
+    function for decomposition, so for names beyond ASCII this calls the ICU library on which its
+    collations are built. A final sigma is an ordinary one, as its form depends on what follows.
     """
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), name, F.lit(False))
-    return F.lower(F.regexp_replace(decomposed, r"\p{M}", ""))
+    plain = F.translate(F.lower(F.regexp_replace(decomposed, r"\p{M}", "")), "ς", "σ")
+    return F.when(F.octet_length(name) == F.char_length(name), F.lower(name)).otherwise(plain)

@@ -11,10 +11,6 @@ from trackloom.sources.scratch import materialize
 BROADCAST_ROWS = 500_000
 TILE_ROWS = 1_000
 
-# The Bloom filter: 32 MB of bits, of which only the words in use are sent.
-FILTER_WORDS = 2**22
-_MOST_KEYS_PER_WORD = 32
-
 
 def skew_join(
     rows: DataFrame,
@@ -38,25 +34,6 @@ def skew_join(
     return rows.join(F.broadcast(lookup) if is_small else lookup.repartition(F.xxhash64(*key)), key, how)
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
-    """All `rows` whose numeric `key` is in `wanted`, and few others, without shuffling `rows`.
-
-    It broadcasts a Bloom filter of at most `FILTER_WORDS` words, which serves for some hundred
-    million keys, far more than could be broadcast themselves. Beyond that all rows pass.
-    """
-    if wanted.count() > FILTER_WORDS * _MOST_KEYS_PER_WORD:
-        return rows
-    word = f"pmod(shiftright(_hash, 18), {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12))
-
-    def placed(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_hash", F.xxhash64(*key))
-        return hashed.selectExpr("*", f"{word} AS _word", f"{bits} AS _bits")
-
-    words = placed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    return placed(rows).join(F.broadcast(words), "_word").where("(_bits & _set) = _bits").select(rows.columns)
-
-
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A many-to-many join in which the matches of a large key are spread over the cluster.
 

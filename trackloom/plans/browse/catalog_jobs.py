@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,17 @@ from trackloom.operators.frames import count_by
 from trackloom.operators.numbering import number_rows
 from trackloom.operators.ranking import top
 from trackloom.plans import views
+from trackloom.plans.browse.lookups import find_releases
 from trackloom.plans.reports import rankings
 from trackloom.sources.store import open_catalog
 
+EXAMPLE_REQUESTS = (
+    ("velmora quindle", "LANTERNS OVER QUINDLE CAFE"),
+    ("Ostrevane House Ensemble", "Window (Balen Session)"),
+    ("The Pemmiwicks", "Zorrowin Snowdrift"),
+    ("The Pemmiwicks", "Marmot on the Tramline", "guest"),
+)
+
 
 def stored_table(spark: SparkSession, data_dir: str, table: str = "songs") -> DataFrame:
     """Read one catalog table with its declared columns and types."""
@@ -47,13 +57,42 @@ def song_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.song_genres.join(views.genre_names(catalog), "genre_id").select("song_id", "genre")
 
 
-def songs_in_genre(spark: SparkSession, data_dir: str, genre: str | None = None) -> DataFrame:
-    """List the songs of a genre, however its name is spelled. The default is the largest genre."""
-    if genre is None:
-        largest = rankings.top_genres(open_catalog(spark, data_dir), 1).first()
+def songs_by_key(
+    spark: SparkSession,
+    data_dir: str,
+    genre: str | None = None,
+    artist: str | None = None,
+    title: str | None = None,
+) -> DataFrame:
+    """List the songs with a given genre, artist, title or several of them, however these are spelled.
+
+    Without any of the three it lists the largest genre.
+    """
+    catalog = open_catalog(spark, data_dir)
+    songs, lists_largest = catalog.songs.withColumnRenamed("id", "song_id"), {genre, artist, title} == {None}
+    if lists_largest:
+        largest = rankings.top_genres(catalog, 1).first()
         genre = largest and largest.genre
-    links = song_genre_names(spark, data_dir).where(collated("genre") == genre)
-    return song_titles(spark, data_dir).join(links.select("song_id").distinct(), "song_id")
+    if lists_largest or genre is not None:
+        songs = songs.join(song_genre_names(spark, data_dir).where(collated("genre") == genre), "song_id", "semi")
+    if artist is not None:
+        songs = songs.join(views.artist_names(catalog).where(collated("artist") == artist), "artist_id", "semi")
+    if title is not None:
+        songs = songs.where(collated("title") == title)
+    return songs.select("song_id", "title")
+
+
+def lookup_releases(
+    spark: SparkSession, data_dir: str, requests: Sequence[Sequence[str | None]] = EXAMPLE_REQUESTS
+) -> DataFrame:
+    """Tell whether songs or albums are stored under an artist and title, and who has rated them.
+
+    A request is an artist, a title and perhaps a username, whose ratings alone are then counted.
+    Requests are numbered from 1. On the command line, give them as JSON.
+    """
+    rows = [(number, *[*request, None][:3]) for number, request in enumerate(requests, start=1)]
+    asked = spark.createDataFrame(rows, "request_no int, artist string, title string, username string")
+    return find_releases(open_catalog(spark, data_dir), asked)
 
 
 def longest_albums(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

@@ -10,7 +10,7 @@ from trackloom.functions.scores import parse_score, score_problem
 from trackloom.operators.matching import first_claims
 from trackloom.plans import views
 from trackloom.plans.ingest.albums import album_problem, first_albums
-from trackloom.plans.ingest.delivery import load
+from trackloom.plans.ingest.delivery import load_file
 from trackloom.plans.ingest.ratings import plan_ratings, resolve_ratings
 from trackloom.plans.ingest.registry import register
 from trackloom.plans.ingest.singles import has_genre, plan_singles
@@ -72,7 +72,7 @@ def users_after_sign_ups(
 ) -> DataFrame:
     """Append the accepted sign-ups to a published catalog and read its whole `users` table back."""
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    load(store, USER_FEED, read_feed(spark, feed_dir or data_dir, USER_FEED))
+    load_file(store, feed_dir or data_dir, USER_FEED)
     return store.catalog().users
 
 

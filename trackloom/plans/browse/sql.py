@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from trackloom.plans.browse.catalog_jobs import EXAMPLE_REQUESTS
 from trackloom.plans.ingest.sql import AFTER_ALBUMS, AFTER_RATINGS, AFTER_SINGLES, AFTER_USERS
 from trackloom.plans.reports.sql import TOP_GENRES
 from trackloom.plans.sql import (
@@ -117,3 +118,21 @@ RESOLVED_RATINGS = f"{AFTER_RATINGS} SELECT seq, user_id, song_id FROM outcome_1
 RATING_REJECTS = f"""{AFTER_RATINGS}
 SELECT username, song.artist, song.title, count(*) AS n_rows FROM outcome_1 JOIN rating_feed USING (seq)
 WHERE status <> 'accepted' GROUP BY ALL"""
+
+_REQUESTS = ", ".join(
+    f"({number}, {list(request)})" for number, request in enumerate(EXAMPLE_REQUESTS, start=1)
+)
+
+LOOKED_UP_RELEASES = f"""
+WITH releases AS (
+    SELECT r.*, a.name AS artist FROM (
+        SELECT if(album_id IS NULL, 'single', 'track') AS kind, id AS row_id, title, artist_id FROM songs
+        UNION ALL SELECT 'album', id, name, artist_id FROM albums) r
+    JOIN artists a ON a.id = artist_id)
+SELECT request_no, coalesce(kind, 'missing') AS kind, row_id, artist, title,
+       if(releases.kind <> 'album', (
+           SELECT count(*) FROM ratings LEFT JOIN users ON id = user_id
+           WHERE song_id = row_id AND (asked[3] IS NULL OR {fold("username")} = {fold("asked[3]")})
+       ), NULL) AS n_ratings
+FROM (VALUES {_REQUESTS}) AS requests(request_no, asked)
+LEFT JOIN releases ON {fold("artist")} = {fold("asked[1]")} AND {fold("title")} = {fold("asked[2]")}"""

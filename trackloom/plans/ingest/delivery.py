@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,16 +14,27 @@ from trackloom.plans.ingest.load import Load, rejects_table
 from trackloom.plans.ingest.ratings import plan_ratings
 from trackloom.plans.ingest.singles import plan_singles
 from trackloom.plans.ingest.users import plan_users
-from trackloom.schema import ALBUM_FEED, LOAD_FEEDS, RATING_FEED, SINGLE_FEED, USER_FEED, Feed
+from trackloom.schema import (
+    ALBUM_FEED,
+    LOAD_FEEDS,
+    NEXT_RATING_FEED,
+    RATING_FEED,
+    SINGLE_FEED,
+    USER_FEED,
+    Feed,
+)
 from trackloom.sources.feeds import delivery_name, read_feed
 from trackloom.sources.scratch import scratch_scope
 from trackloom.sources.store import Batch, CatalogStore
 
+logger = logging.getLogger(__name__)
+
 PLANS = {
     SINGLE_FEED.name: plan_singles,
     ALBUM_FEED.name: plan_albums,
     USER_FEED.name: plan_users,
     RATING_FEED.name: plan_ratings,
+    NEXT_RATING_FEED.name: plan_ratings,
 }
 
 HELD_RATINGS = "held_ratings"
@@ -41,31 +53,47 @@ def load_batches(store: CatalogStore, feed: Feed, batches: Sequence[DataFrame],
     """Load `batches` in turn. After a stop, the same call goes on with the first incomplete one."""
     for number, records in enumerate(batches):
         batch = Batch(source, number)
-        if not store.has_applied(batch):
-            with scratch_scope():
-                load(store, feed, records, batch)
+        if store.has_applied(batch):
+            logger.warning("Skipping batch %d of %s, which %s already holds", number, source, store.root)
+            continue
+        with scratch_scope():
+            load(store, feed, records, batch)
+
+
+def load_file(store: CatalogStore, feed_dir: str, feed: Feed) -> Load:
+    """Judge and load the file of `feed` in `feed_dir`. A retry adds no row and no second reject set."""
+    batch = Batch(_source(feed, delivery_name(store.spark, feed_dir, [feed])))
+    return load(store, feed, read_feed(store.spark, feed_dir, feed), batch)
 
 
-def deliver(store: CatalogStore, feed_dir: str, feeds: Sequence[Feed] = LOAD_FEEDS) -> None:
+def deliver(
+    store: CatalogStore, feed_dir: str, feeds: Sequence[Feed] = LOAD_FEEDS, name: str | None = None
+) -> str:
     """Load the feed files in `feed_dir`, each seeing what the ones before it added.
 
-    Files that the store has already loaded are skipped, so a restart finishes the delivery.
+    Feeds that the store has already loaded under the delivery's `name` are skipped, so a restart
+    finishes it. The default name is made of the folder and a digest of all rows. Returns the name.
     """
+    name = name or delivery_name(store.spark, feed_dir, feeds)
     for feed in feeds:
-        source = delivery_name(store.spark, feed_dir, feed)
-        load_batches(store, feed, [read_feed(store.spark, feed_dir, feed)], source)
+        load_batches(store, feed, [read_feed(store.spark, feed_dir, feed)], _source(feed, name))
+    return name
 
 
-def delivery_rejects(store: CatalogStore, feed_dir: str) -> DataFrame:
-    """The four reject sets that `deliver` published for the files in `feed_dir`, in one table."""
+def delivery_rejects(store: CatalogStore, name: str) -> DataFrame:
+    """The four reject sets that `deliver` published for a delivery, in one table."""
     return union_all(
         store.table(rejects_table(feed))
-        .where(F.col("source") == delivery_name(store.spark, feed_dir, feed))
+        .where(F.col("source") == _source(feed, name))
         .withColumn("feed", F.lit(feed.name))
         for feed in LOAD_FEEDS
     ).select("feed", "username", "artist", "title", "n_rows")
 
 
+def _source(feed: Feed, delivery: str) -> str:
+    return f"{feed.name}-{delivery}"
+
+
 @scratch_scope()
 def load_or_hold_ratings(store: CatalogStore, records: DataFrame, batch: Batch | None = None) -> None:
     """Load ratings, and keep those with an unknown user or song in `held_ratings` as sent.
@@ -97,7 +125,8 @@ def retry_held_ratings(store: CatalogStore, batch: Batch | None = None) -> DataF
 
 def deliver_ratings_first(store: CatalogStore, feed_dir: str) -> DataFrame:
     """Load the ratings in `feed_dir`, then the other feeds, then the ratings that had to wait."""
-    source = f"{delivery_name(store.spark, feed_dir, RATING_FEED)}-with-retry"
+    name = delivery_name(store.spark, feed_dir, LOAD_FEEDS)
+    source = f"{_source(RATING_FEED, name)}-with-retry"
     load_or_hold_ratings(store, read_feed(store.spark, feed_dir, RATING_FEED), Batch(source, 0))
-    deliver(store, feed_dir, (SINGLE_FEED, ALBUM_FEED, USER_FEED))
+    deliver(store, feed_dir, (SINGLE_FEED, ALBUM_FEED, USER_FEED), name)
     return retry_held_ratings(store, Batch(source, 1))

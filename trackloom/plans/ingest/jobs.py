@@ -17,7 +17,7 @@ from trackloom.plans.ingest.recovery import load_with_restart
 from trackloom.plans.ingest.registry import publish_names
 from trackloom.plans.ingest.singles import single_genre_links
 from trackloom.plans.ingest.users import new_users
-from trackloom.plans.views import artist_names, described_albums, size_changes
+from trackloom.plans.views import artist_names, described_albums, released_songs, size_changes
 from trackloom.schema import ALBUM_FEED, LOAD_FEEDS, RATING_FEED, SINGLE_FEED, USER_FEED, Feed
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.feeds import delivery_name, read_feed
@@ -28,7 +28,7 @@ def _load(
     spark: SparkSession, data_dir: str, out_dir: str | None, feed_dir: str | None, feed: Feed
 ) -> DataFrame:
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    return delivery.load(store, feed, read_feed(spark, feed_dir or data_dir, feed)).outcome
+    return delivery.load_file(store, feed_dir or data_dir, feed).outcome
 
 
 def _releases(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -116,9 +116,9 @@ def build_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")
     )
     return (
-        catalog.songs.withColumnRenamed("id", "song_id")
+        released_songs(catalog)
+        .withColumn("release_date", F.when(F.col("kind") == "single", F.col("released")))
         .join(artist_names(catalog), "artist_id")
-        .join(catalog.albums.selectExpr("id AS album_id", "name AS album"), "album_id", "left")
         .join(links, "song_id", "left")
         .join(ratings, "song_id", "left")
         .select("artist", "title", "album", "release_date", "n_genres", "n_ratings", "rating_sum")
@@ -135,8 +135,7 @@ def reject_report(
     find them in their own records.
     """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    delivery.deliver(store, feed_dir or data_dir)
-    return delivery.delivery_rejects(store, feed_dir or data_dir)
+    return delivery.delivery_rejects(store, delivery.deliver(store, feed_dir or data_dir))
 
 
 def retry_rejected_ratings(
@@ -167,7 +166,7 @@ def resume_interrupted_load(
         CatalogStore.based_on(spark, data_dir, out_dir),
         ALBUM_FEED,
         ordered_batches(read_feed(spark, feed_dir or data_dir, ALBUM_FEED), "seq", n_batches),
-        f"{delivery_name(spark, feed_dir or data_dir, ALBUM_FEED)}-in-{n_batches}",
+        f"{delivery_name(spark, feed_dir or data_dir, [ALBUM_FEED])}-in-{n_batches}",
         stop_before="songs",
     )
     return (

@@ -59,13 +59,13 @@ class Load:
         """Publish the new rows and the reject set, together with any tables derived from them.
 
         Rejects are tagged with the `source` of their batch and the `version` that published them.
+        A batch that is loaded again keeps the reject set of its first load.
         """
         source = F.lit(batch.source if batch else None).cast("string")
-        rejects = self.reject_set().withColumns(
-            {"source": source, "version": F.lit(store.version + 1)}
-        )
+        rejects = self.reject_set().withColumns({"source": source, "version": F.lit(store.version + 1)})
+        reported = {} if store.has_applied(batch) else {rejects_table(self.feed): rejects}
         store.commit(
-            append={**self.added, rejects_table(self.feed): rejects, **(append or {})},
+            append={**self.added, **reported, **(append or {})},
             replace=replace,
             last_ids=self.last_ids,
             batch=batch,

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import parse_date
 from trackloom.functions.scores import parse_score, score_problem
-from trackloom.operators.joins import possible_matches
-from trackloom.operators.matching import first_claims, lowest_matches
+from trackloom.operators.matching import lowest_matches
 from trackloom.operators.parallel import together
 from trackloom.plans.ingest.load import Load, status
 from trackloom.plans.views import find_songs, usernames
@@ -30,6 +29,17 @@ def resolve_ratings(catalog: Catalog, batch: DataFrame) -> DataFrame:
     return named.join(users, "username", "left").join(songs, song, "left").drop(*song)
 
 
+def first_new_ratings(claims: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each user and song without a `stored` rating, the claim with the lowest `seq`.
+
+    Only the batch is aggregated. The stored ratings are filtered by its pairs, which for a batch
+    small enough to broadcast happens as their two key columns are scanned.
+    """
+    firsts = claims.groupBy(*_PAIR).agg(F.min("seq").alias("seq"))
+    taken = stored.join(firsts, _PAIR, "semi").select(*_PAIR).distinct()
+    return claims.join(firsts.join(taken, _PAIR, "anti"), "seq", "semi")
+
+
 def plan_ratings(catalog: Catalog, batch: DataFrame) -> Load:
     """Judge a batch of ratings. No user, artist or song is ever created for one.
 
@@ -52,8 +62,7 @@ def plan_ratings(catalog: Catalog, batch: DataFrame) -> Load:
         parse_score("stars").alias("rating"),
         parse_date("rating_date").alias("rating_date"),
     )
-    taken = possible_matches(catalog.ratings, claims, _PAIR)
-    accepted = materialize(first_claims(claims, _PAIR, ["seq"], taken))
+    accepted = materialize(first_new_ratings(claims, catalog.ratings))
     outcome = checked.join(accepted.select("seq", "rating"), "seq", "left").select(
         *RATING_FEED.columns, status(F.isnotnull("rating")), *_PAIR, "rating"
     )

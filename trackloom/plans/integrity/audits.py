@@ -191,12 +191,14 @@ def broken_load_rules(catalog: Catalog) -> DataFrame:
 
 
 def unused_rows(catalog: Catalog) -> DataFrame:
-    """(table_name, row_id, name) of the artists, genres, users, albums and songs nothing uses."""
+    """(table_name, row_id, name) of the artists, genres, users, albums and songs nothing uses.
+
+    A genre link is a use of the genre but not of the song, which only a rating uses.
+    """
 
     def in_table(table: Table) -> DataFrame:
-        used = union_all(
-            catalog[child].selectExpr(f"{column} AS id") for child, column in referrers(table.name)
-        )
+        uses = (use for use in referrers(table.name) if use != ("song_genres", "song_id"))
+        used = union_all(catalog[child].selectExpr(f"{column} AS id") for child, column in uses)
         unused = catalog[table.name].join(used.distinct(), "id", "anti")
         return unused.select(_named(table), F.col("id").alias("row_id"), F.col(table.text).alias("name"))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.plans.integrity import audits, maintenance, removals, repair
+from trackloom.plans.integrity import audits, maintenance, reloading, removals, repair
 from trackloom.plans.views import size_changes
 from trackloom.schema import REMOVAL_FEED
 from trackloom.sources.feeds import read_feed
@@ -90,8 +90,7 @@ def audit_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The findings are published as `violations`. Returns one row per audit and table that says whether it
     `passed`.
     """
-    store = CatalogStore.based_on(spark, data_dir, out_dir)
-    catalog = store.catalog()
+    catalog, store = open_catalog(spark, data_dir), CatalogStore.at(spark, out_dir)
     store.commit(replace={"violations": audits.violations(catalog)})
     return audits.scorecard(catalog, store.table("violations"))
 
@@ -122,10 +121,10 @@ def link_album_genres(spark: SparkSession, data_dir: str, out_dir: str | None =
 def clear_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reset a working copy of the catalog so that it can be loaded from scratch.
 
-    Returns the size of each table before and after, both read from the published files.
+    The working copy refers to the files it started from, so no row is written. Returns the size of each
+    table before and after, both read through the published catalog.
     """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
-    maintenance.compact(store)
     before = store.catalog()
     maintenance.clear(store)
     return size_changes(before, store.catalog())
@@ -202,6 +201,27 @@ def apply_removals(
     )
 
 
+def load_after_removals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
+    """Take in all five feeds, removals first, so that what was erased can come back with a clean slate.
+
+    Returns every artist, genre, user, album and song that was added, with its fresh id, the `former_id`
+    of a removed namesake, and its number of ratings.
+    """
+    return reloading.remove_then_load(CatalogStore.based_on(spark, data_dir, out_dir), feed_dir or data_dir)
+
+
+def reset_and_reload(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
+    """Replace the whole content of a catalog by that of a delivery, giving out none of its old ids.
+
+    Returns the size of each table at the start, once emptied and at the end, and its lowest new id.
+    """
+    return reloading.clear_then_load(CatalogStore.based_on(spark, data_dir, out_dir), feed_dir or data_dir)
+
+
 def removal_impact(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Size up the removal feed before carrying it out, since one request can reach very far.
 

@@ -1,10 +1,32 @@
-"""Rewriting a published catalog as a whole."""
+"""Rewriting the tables of a published catalog."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from trackloom.operators.frames import empty_frame
-from trackloom.schema import GENERATIONS, TABLES
-from trackloom.sources.store import PENDING_REMOVALS, CatalogStore
+from trackloom.plans.ingest.load import rejects_table
+from trackloom.schema import GENERATIONS, LOAD_FEEDS, TABLES
+from trackloom.sources.store import HIDEABLE, PENDING_REMOVALS, Batch, CatalogStore
+
+
+def rewrite(store: CatalogStore, tables: Mapping[str, DataFrame], batch: Batch | None = None) -> None:
+    """Replace tables by ones derived from `store.catalog()` that may lack some of its rows.
+
+    The highest ids so far go on record, so that no later row gets the id of a removed one. Pending
+    removals are struck off once every table that they reach has been rewritten.
+    """
+    tables, drop = dict(tables), []
+    untouched = (table for table in TABLES.values() if table.name not in tables)
+    still_hidden = {owner for table in untouched for owner in table.owners.values()} & set(HIDEABLE)
+    if not still_hidden:
+        drop = [PENDING_REMOVALS]
+    elif store.folders(PENDING_REMOVALS):
+        tables[PENDING_REMOVALS] = store.table(PENDING_REMOVALS).where(F.col("table_name").isin(still_hidden))
+    store.commit(replace=tables, drop=drop, last_ids=store.catalog().last_ids(), batch=batch)
 
 
 def compact(store: CatalogStore) -> None:
@@ -13,16 +35,19 @@ def compact(store: CatalogStore) -> None:
     Run it now and then under a stream, whose batches each add a folder or a list of removals.
     """
     catalog = store.catalog()
-    store.commit(replace={name: catalog[name] for name in TABLES}, drop=[PENDING_REMOVALS])
+    rewrite(store, {name: catalog[name] for name in TABLES})
 
 
 def clear(store: CatalogStore) -> None:
     """Empty all seven tables, the seed genre included, and keep them readable and loadable.
 
-    Children go before their parents, so a stop halfway leaves no dangling reference. Deliveries
-    that were loaded before can be loaded again.
+    No row is copied. Children go before their parents, so a stop halfway leaves no dangling
+    reference. Ids do not start over. Earlier deliveries and their reject sets are forgotten, so
+    they can be loaded again.
     """
+    last_ids = store.catalog().last_ids()
     for generation in reversed(GENERATIONS):
         emptied = {table.name: empty_frame(store.spark, table.columns) for table in generation}
-        store.commit(replace=emptied, drop=[PENDING_REMOVALS] if generation is GENERATIONS[0] else [])
+        drop = [PENDING_REMOVALS, *map(rejects_table, LOAD_FEEDS)] if generation is GENERATIONS[0] else []
+        store.commit(replace=emptied, drop=drop, last_ids=last_ids)
     store.forget_batches()

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import count_by, union_all
+from trackloom.operators.joins import skew_join
 from trackloom.operators.matching import lowest_among_equals, matching_rows
 from trackloom.operators.parallel import together
+from trackloom.plans.integrity.maintenance import rewrite
 from trackloom.plans.views import named_artists, row_key
 from trackloom.schema import ALBUMS, ARTISTS, GENRES, SONGS, TABLES, USERS, Table
 from trackloom.sources.catalog import Catalog
@@ -61,12 +63,22 @@ class Removal:
             for table in self._reached_tables()
         )
 
+    def lost_rows(self, table: Table) -> DataFrame:
+        """The rows that leave `table`, which the removal must reach. Each comes once."""
+        rest, lost = self.catalog[table.name], []
+        for column, owner in table.owners.items():
+            if owner in self.ids:
+                ids = self.ids[owner].selectExpr(f"id AS {column}")
+                lost.append(rest.join(ids, column, "semi"))
+                rest = rest.join(ids, column, "anti")
+        return union_all(lost)
+
     def hide(self, store: CatalogStore, batch: Batch | None = None) -> None:
         """Publish the removal without rewriting any table, which `compact` does later."""
         ids = union_all(
             rows.select(F.lit(table).alias("table_name"), "id") for table, rows in self.ids.items()
         )
-        store.commit(append={PENDING_REMOVALS: ids}, batch=batch)
+        store.commit(append={PENDING_REMOVALS: ids}, last_ids=self.catalog.last_ids(), batch=batch)
 
     def _reached_tables(self) -> list[Table]:
         return [table for table in TABLES.values() if self.ids.keys() & table.owners.values()]
@@ -74,14 +86,7 @@ class Removal:
     def _removed_keys(self, table: Table) -> DataFrame:
         if table.has_id:
             return self.ids[table.name].selectExpr("id", "1L AS n_rows")
-        keys = self.catalog[table.name].groupBy(*table.primary_key).agg(F.count("*").alias("n_rows"))
-        removed = []
-        for column, owner in table.owners.items():
-            if owner in self.ids:
-                ids = self.ids[owner].selectExpr(f"id AS {column}")
-                removed.append(keys.join(ids, column, "semi"))
-                keys = keys.join(ids, column, "anti")
-        return union_all(removed)
+        return count_by(self.lost_rows(table), *table.primary_key, name="n_rows")
 
 
 def plan_removal(catalog: Catalog, requests: DataFrame, kinds: Collection[str] = CASCADING_KINDS) -> Removal:
@@ -130,7 +135,7 @@ def genre_verdicts(catalog: Catalog, requests: DataFrame) -> DataFrame:
 def remove(store: CatalogStore, requests: DataFrame, kind: str) -> DataFrame:
     """Carry out the artist, album or song requests and return the `removed_rows`."""
     removal = plan_removal(store.catalog(), requests, [kind])
-    store.commit(replace=removal.surviving_tables())
+    rewrite(store, removal.surviving_tables())
     return removal.removed_rows()
 
 
@@ -138,9 +143,9 @@ def erase_users(store: CatalogStore, requests: DataFrame) -> DataFrame:
     """Carry out the user requests and return a receipt for every erased account."""
     catalog = store.catalog()
     users = materialize(requested_rows(catalog, requests, "user"))
-    store.commit(replace=Removal(catalog, {"users": users}).surviving_tables())
+    rewrite(store, Removal(catalog, {"users": users}).surviving_tables())
     erased = users.selectExpr("id AS user_id", "name AS username", "first_seq")
-    ratings = catalog.ratings.groupBy("user_id").count().join(erased, "user_id", "semi")
+    ratings = catalog.ratings.join(erased, "user_id", "semi").groupBy("user_id").count()
     return erased.join(ratings, "user_id", "left").selectExpr(
         *erased.columns, "zeroifnull(count) AS n_ratings"
     )
@@ -150,12 +155,12 @@ def remove_genres(store: CatalogStore, requests: DataFrame) -> DataFrame:
     """Carry out the genre requests that no album blocks and return the `genre_verdicts`."""
     catalog = store.catalog()
     verdicts = genre_verdicts(catalog, requests)
-    store.commit(replace=_with_genres(Removal(catalog, {}), verdicts))
+    rewrite(store, _with_genres(Removal(catalog, {}), verdicts))
     return verdicts
 
 
 @scratch_scope()
-def apply_requests(store: CatalogStore, requests: DataFrame) -> None:
+def apply_requests(store: CatalogStore, requests: DataFrame, batch: Batch | None = None) -> None:
     """Carry out a mixed batch in one commit. Genres come last, so only surviving albums block.
 
     Also publishes `blocked_genres`, and `unknown_requests` for those of no known kind.
@@ -164,7 +169,7 @@ def apply_requests(store: CatalogStore, requests: DataFrame) -> None:
     removal = plan_removal(catalog, requests)
     verdicts = genre_verdicts(catalog.without(removal.ids), requests)
     unknown = requests.where(F.isnull("kind") | ~F.col("kind").isin(*TABLE_OF_KIND))
-    store.commit(replace={**_with_genres(removal, verdicts), UNKNOWN_REQUESTS: unknown})
+    rewrite(store, {**_with_genres(removal, verdicts), UNKNOWN_REQUESTS: unknown}, batch)
 
 
 def _with_genres(removal: Removal, verdicts: DataFrame) -> dict[str, DataFrame]:
@@ -200,7 +205,9 @@ def request_impact(catalog: Catalog, requests: DataFrame) -> DataFrame:
     )
 
     def with_ratings(rows: DataFrame, column: str) -> DataFrame:
-        counts = count_by(catalog.ratings, column, name="n_ratings")
+        rows = materialize(rows)
+        reached = skew_join(catalog.ratings, rows.select(column).distinct(), column, "semi")
+        counts = count_by(reached, column, name="n_ratings")
         return rows.join(counts, column, "left")
 
     figures = ["n_matched", "n_songs", "n_ratings"]

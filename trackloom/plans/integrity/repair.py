@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import union_all
-from trackloom.operators.matching import first_claims, later_copies
+from trackloom.operators.matching import later_copies
 from trackloom.operators.parallel import together
+from trackloom.plans.integrity.maintenance import rewrite
 from trackloom.plans.views import genre_names
 from trackloom.schema import GENERATIONS, RATINGS, SONG_GENRES, TABLES, Table
 from trackloom.sources.catalog import Catalog
@@ -38,12 +39,10 @@ def import_checked(unchecked: Catalog, store: CatalogStore) -> DataFrame:
         verdicts = together(*(partial(_sort_out, unchecked, table, kept) for table in generation))
         for table, verdict in zip(generation, verdicts):
             kept[table.name], refused[quarantine_table(table.name)] = verdict
-    highest_ids = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "zeroifnull(max(id)) AS id")
-        for name, rows in kept.items()
-        if TABLES[name].has_id
-    )
-    store.commit(replace={**kept, **refused}, drop=[PENDING_REMOVALS], last_ids=dict(highest_ids.collect()))
+    # Quarantined rows may yet be put right and come back, so their ids stay in use too.
+    used = [unchecked.last_ids(), *([store.catalog().last_ids()] if store.folders("artists") else [])]
+    last_ids = {name: max(ids[name] for ids in used) for name in used[0]}
+    store.commit(replace={**kept, **refused}, drop=[PENDING_REMOVALS], last_ids=last_ids)
 
     def counts(name: str) -> DataFrame:
         n_kept = store.table(name).selectExpr("'kept' AS outcome", "count(*) AS n_rows")
@@ -75,8 +74,10 @@ def _with_fault(rows: DataFrame, table: Table, kept: dict[str, DataFrame]) -> Da
     if table.check:
         fault = fault.when(~F.expr(table.check), "failed_check")
     for column, parent in table.parents.items():
-        parents = kept[parent].selectExpr(f"id AS {column}", f"true AS in_{parent}")
-        rows = rows.join(parents, column, "left")
+        # A row that needs no parent looks up its own id instead, so that nulls do not meet in one task.
+        wanted = F.coalesce(column, "id") if column in table.optional else F.col(column)
+        parents = kept[parent].selectExpr(f"id AS in_{parent}")
+        rows = rows.join(parents, wanted == F.col(f"in_{parent}"), "left")
         fault = fault.when(F.isnotnull(column) & F.isnull(f"in_{parent}"), "orphan")
     return rows.select(*table.columns, fault.alias("outcome"))
 
@@ -114,15 +115,26 @@ def merge_twins(store: CatalogStore) -> DataFrame:
         gone.selectExpr(f"'{name}' AS table_name", "id AS old_id", "kept_id")
         for name, gone in moves.items()
     )
-    store.commit(replace=merged)
+    rewrite(store, merged)
     return store.table(MERGED_IDS)
 
 
 def _earliest_ratings(ratings: DataFrame) -> DataFrame:
-    """One rating per user and song: the earliest, then the lowest, and nulls last."""
-    flagged = ratings.selectExpr("*", "rating_date IS NULL AS undated", "rating IS NULL AS unscored")
-    order = ["undated", "rating_date", "unscored", "rating"]
-    return first_claims(flagged, RATINGS.primary_key, order).select(*RATINGS.columns)
+    """One rating per user and song: the earliest, then the lowest, and nulls last.
+
+    Day and score are packed into one number, whose minimum Spark finds without sorting the table.
+    """
+    no_day, no_score = 2**31, 256
+    packed = f"shiftleft(coalesce(unix_date(rating_date), {no_day}), 9) + coalesce(rating + 128, {no_score})"
+    return (
+        ratings.groupBy(*RATINGS.primary_key)
+        .agg(F.expr(f"min({packed}) AS first"))
+        .selectExpr(
+            *RATINGS.primary_key,
+            f"tinyint(nullif(first & 511, {no_score}) - 128) AS rating",
+            f"date_from_unix_date(int(nullif(shiftright(first, 9), {no_day}))) AS rating_date",
+        )
+    )
 
 
 def link_album_genres(store: CatalogStore) -> DataFrame:

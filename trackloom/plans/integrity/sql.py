@@ -118,7 +118,7 @@ UNUSED_ROWS = " UNION ALL ".join(
     + " AND ".join(
         f"NOT EXISTS (FROM {child} c WHERE c.{column} = p.id)"
         for child, column, parent in _REFERENCES
-        if parent == table
+        if parent == table and (child, column) != ("song_genres", "song_id")
     )
     for table, text, _ in _TEXTS
 )

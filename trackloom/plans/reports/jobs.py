@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.plans.ingest.delivery import deliver
 from trackloom.plans.reports import estimates, listening, publishing, rankings, releases
-from trackloom.schema import ALBUM_FEED, RATING_FEED
+from trackloom.schema import ALBUM_FEED, NEXT_RATING_FEED, RATING_FEED, REMOVAL_FEED
 from trackloom.sources.catalog import table_path
-from trackloom.sources.feeds import read_feed
+from trackloom.sources.feeds import delivery_name, read_feed
 from trackloom.sources.scratch import new_folder, scratch_scope
-from trackloom.sources.store import CatalogStore, open_catalog
+from trackloom.sources.store import Batch, CatalogStore, open_catalog
 
 
 def prolific_artists(
@@ -102,6 +102,26 @@ def refresh_song_totals(
     )
 
 
+def refresh_totals_after_removals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
+    """Carry the counts per song and year through a load, the removal feed and the next load.
+
+    The ratings are counted once; after that only those that come or go are. Returns each total before
+    the removals, what it lost and gained since, and what it is now.
+    """
+    store, feed_dir = CatalogStore.based_on(spark, data_dir, out_dir), feed_dir or data_dir
+    name = delivery_name(spark, feed_dir, [RATING_FEED, REMOVAL_FEED, NEXT_RATING_FEED])
+    removal = f"{REMOVAL_FEED.name}-{name}"
+    if not store.has_applied(Batch(removal)):
+        publishing.refresh_song_totals(store)
+        deliver(store, feed_dir, [RATING_FEED], name)
+        publishing.remove_counted(store, read_feed(spark, feed_dir, REMOVAL_FEED), removal)
+    deliver(store, feed_dir, [NEXT_RATING_FEED], name)
+    publishing.refresh_song_totals(store)
+    return publishing.totals_around_removal(store, removal)
+
+
 def prolific_artists_by_year(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """List the `n` artists with the most singles of each release year, in one pass."""
     return rankings.prolific_artists_by_year(open_catalog(spark, data_dir), n)
@@ -132,8 +152,8 @@ def song_directory(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Publishes and returns `song_directory`: each song with names in place of ids.
     """
-    store = CatalogStore.based_on(spark, data_dir, out_dir)
-    store.commit(replace={"song_directory": releases.song_directory(store.catalog())})
+    store = CatalogStore.at(spark, out_dir)
+    store.commit(replace={"song_directory": releases.song_directory(open_catalog(spark, data_dir))})
     return store.table("song_directory")
 
 

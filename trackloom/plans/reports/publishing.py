@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.operators.frames import union_all
+from trackloom.operators.frames import count_by, union_all
+from trackloom.plans.integrity.maintenance import rewrite
+from trackloom.plans.integrity.removals import plan_removal
 from trackloom.plans.reports import rankings
 from trackloom.plans.views import dated_ratings
+from trackloom.schema import RATINGS
+from trackloom.sources.scratch import scratch_scope
 from trackloom.sources.store import Batch, CatalogStore
 
 SONG_TOTALS = "song_totals"
+LOST_RATINGS = "lost_ratings"
 _SONG_YEAR = ["song_id", "rating_year"]
 
 # How the columns of each standard report map to those of the combined listing.
@@ -54,20 +59,47 @@ def refresh_song_totals(store: CatalogStore) -> None:
     """Bring `song_totals`, the number of ratings per song and year, up to date with the catalog.
 
     Only the ratings appended since the last refresh are read, and `n_added` holds each total's
-    gain from them. A late rating goes to the year of its own date. The first refresh, and one that
-    follows a removal, counts all ratings instead.
+    gain from them. A late rating goes to the year of its own date. What `remove_counted` took away
+    is subtracted, and a total that falls to zero goes. The first refresh, and one that follows any
+    other rewrite of the ratings, counts them all instead.
     """
     since = store.last_batch(SONG_TOTALS)
     if since == store.version:
         return
-    catalog = store.catalog()
+    catalog, losses = store.catalog(), []
+    if since > 0 and store.as_of(since + 1).folders(LOST_RATINGS) != store.as_of(since).folders(LOST_RATINGS):
+        since += 1
+        losses = [store.as_of(since).table(LOST_RATINGS).selectExpr(*_SONG_YEAR, "-n_removed AS n_ratings")]
     if since > 0 and store.has_only_grown("ratings", since):
         new = dated_ratings(catalog.replacing(ratings=store.added_rows("ratings", since)))
-        known = store.table(SONG_TOTALS).withColumn("n_added", F.lit(0))
-        counts = known.union(new.selectExpr(*_SONG_YEAR, "1", "1"))
+        gains = new.selectExpr(*_SONG_YEAR, "1 AS n_ratings", "1 AS n_added")
+        counts = union_all([store.table(SONG_TOTALS).drop("n_added"), *losses, gains])
     else:
         counts = dated_ratings(catalog).selectExpr(*_SONG_YEAR, "1 AS n_ratings", "0 AS n_added")
-    totals = counts.groupBy(*_SONG_YEAR).agg(
-        F.sum("n_ratings").alias("n_ratings"), F.sum("n_added").alias("n_added")
-    )
+    totals = _summed(counts, "n_ratings", "n_added").where("n_ratings > 0")
     store.commit(replace={SONG_TOTALS: totals}, batch=Batch(SONG_TOTALS, store.version + 1))
+
+
+@scratch_scope()
+def remove_counted(store: CatalogStore, requests: DataFrame, source: str) -> None:
+    """Refresh the totals and carry out artist, album, song and user requests, as a batch of `source`.
+
+    The same commit publishes `lost_ratings`, by song and year, for the next refresh to subtract.
+    """
+    refresh_song_totals(store)
+    removal = plan_removal(store.catalog(), requests)
+    lost = dated_ratings(removal.catalog.replacing(ratings=removal.lost_rows(RATINGS)))
+    tables = {**removal.surviving_tables(), LOST_RATINGS: count_by(lost, *_SONG_YEAR, name="n_removed")}
+    rewrite(store, tables, Batch(source, store.version + 1))
+
+
+def totals_around_removal(store: CatalogStore, source: str) -> DataFrame:
+    """Each total before the counted removal `source`, its loss, its latest gain and its present value."""
+    then = store.as_of(store.last_batch(source))
+    before = then.table(SONG_TOTALS).selectExpr(*_SONG_YEAR, "n_ratings AS n_before")
+    figures = union_all([before, then.table(LOST_RATINGS), store.table(SONG_TOTALS)])
+    return _summed(figures, "n_before", "n_removed", "n_added", "n_ratings")
+
+
+def _summed(counts: DataFrame, *columns: str) -> DataFrame:
+    return counts.groupBy(*_SONG_YEAR).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in columns))

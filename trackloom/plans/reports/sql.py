@@ -155,7 +155,7 @@ FROM links a JOIN links b ON a.song_id = b.song_id AND a.genre_id < b.genre_id G
 
 SIMILAR_ARTIST_NAMES = f"""
 WITH letters AS MATERIALIZED (
-    SELECT id, name, {fold("name")} AS text, length({fold("name")}) AS n FROM artists),
+    SELECT id, name, replace({fold("name")}, 'ς', 'σ') AS text, length({fold("name")}) AS n FROM artists),
 halves AS (
     SELECT *, unnest([(0, m, left(text, m // 2)), (1, m, right(text, m - m // 2))]) AS half
     FROM (SELECT *, unnest([n, n - 1]) AS m FROM letters) WHERE m >= 0)

@@ -1,4 +1,4 @@
-"""The seven catalog tables, the rules declared on them, and the five feeds.
+"""The seven catalog tables, the rules declared on them, and the feeds.
 
 Loads, audits, imports and removals are all driven by these declarations, so a limit or a
 reference is stated in one place only.
@@ -174,6 +174,8 @@ RATING_FEED = Feed(
     },
     reject_key=("username", "song.artist", "song.title"),
 )
+# A later delivery of ratings that may lie beside the first.
+NEXT_RATING_FEED = Feed("next_rating_feed", RATING_FEED.columns, RATING_FEED.reject_key)
 REMOVAL_FEED = Feed(
     "removal_feed",
     {"seq": "bigint", "kind": "string", "name": "string", "artist": "string"},
@@ -181,7 +183,7 @@ REMOVAL_FEED = Feed(
 
 # The order in which the feeds of one delivery are loaded.
 LOAD_FEEDS = (SINGLE_FEED, ALBUM_FEED, USER_FEED, RATING_FEED)
-FEEDS = {feed.name: feed for feed in (*LOAD_FEEDS, REMOVAL_FEED)}
+FEEDS = {feed.name: feed for feed in (*LOAD_FEEDS, REMOVAL_FEED, NEXT_RATING_FEED)}
 
 
 def ddl(columns: dict[str, str]) -> str:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import empty_frame, union_all
+from trackloom.operators.parallel import together
 from trackloom.schema import TABLES, ddl, referrers
 
 
@@ -89,6 +90,11 @@ class Catalog:
         ids = union_all(self[holder].selectExpr(f"{column} AS id") for holder, column in holders)
         return ids.agg(F.max("id")).first()[0] or 0
 
+    def last_ids(self) -> dict[str, int]:
+        """`last_id` of every table with ids. A commit that removes rows must record these."""
+        names = [name for name, table in TABLES.items() if table.has_id]
+        return dict(zip(names, together(*(partial(self.last_id, name) for name in names))))
+
     def without(self, removed: Mapping[str, DataFrame]) -> Catalog:
         """This catalog less the rows whose `id` is in `removed`, and their links and ratings."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from decimal import Decimal
 from numbers import Real
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, TimestampNTZType, TimestampType
 
 from trackloom.functions.scores import whole_part_as_text
+from trackloom.operators.frames import union_all
 from trackloom.schema import Feed, ddl
 from trackloom.sources.catalog import table_path
 from trackloom.sources.files import Files
@@ -78,7 +79,18 @@ def feed_from_records(spark: SparkSession, feed: Feed, records: Iterable) -> Dat
     return spark.createDataFrame(rows, ddl(feed.columns))
 
 
-def delivery_name(spark: SparkSession, folder: str, feed: Feed) -> str:
-    """A name for the file of `feed` in `folder` that stays the same until the file is replaced."""
-    stamp = Files(spark, folder).stamp(table_path(folder, feed.name))
-    return f"{feed.name}-{hashlib.sha256(stamp.encode()).hexdigest()[:16]}"
+def rows_digest(*tables: DataFrame) -> str:
+    """A short name for the rows of `tables`, whatever their order, files or modification times."""
+    texts = union_all(
+        rows.select(F.lit(number).alias("table"), F.to_json(F.struct("*")).alias("row"))
+        for number, rows in enumerate(tables)
+    )
+    hashes = (F.xxhash64(F.lit(seed), "table", "row").cast("decimal(20)") for seed in range(2))
+    return hashlib.sha256(repr(tuple(texts.agg(*map(F.sum, hashes)).first())).encode()).hexdigest()[:24]
+
+
+def delivery_name(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> str:
+    """A name for `feeds` in `folder` that stays the same exactly as long as all their rows do."""
+    place = Files(spark, folder).qualified(folder)
+    content = rows_digest(*(read_feed(spark, folder, feed) for feed in feeds))
+    return hashlib.sha256(f"{place} {content}".encode()).hexdigest()[:24]

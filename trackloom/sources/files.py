@@ -35,11 +35,9 @@ class Files:
         """The files and folders that match a glob pattern."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
 
-    def stamp(self, path: str) -> str:
-        """A text that changes when the file or folder is written anew or grows."""
-        status = self._fs.getFileStatus(self._path(path))
-        size = self._fs.getContentSummary(status.getPath()).getLength()
-        return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The files that match a glob pattern, with their length in bytes."""
+        return {file.getPath().toString(): file.getLen() for file in self._fs.globStatus(self._path(pattern)) or ()}
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:

@@ -30,7 +30,7 @@ logger = logging.getLogger(__name__)
 
 # Rows (table_name, id) that readers no longer see but whose files have not been rewritten yet.
 PENDING_REMOVALS = "pending_removals"
-_HIDEABLE = ("artists", "albums", "songs", "users")
+HIDEABLE = ("artists", "albums", "songs", "users")
 
 
 class CommitConflict(Exception):
@@ -98,6 +98,12 @@ class CatalogStore:
         self.version = self._files.count(f"{self.root}/versions/*.json")
         self._state = self._read_version(self.version) if self.version else _Version()
 
+    def as_of(self, version: int) -> Self:
+        """The store as it was at an earlier version, for reading."""
+        earlier = copy(self)
+        earlier.version, earlier._state = version, self._read_version(version)
+        return earlier
+
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for readers that do not use this library."""
         return list(self._state.folders.get(name, ()))
@@ -127,7 +133,7 @@ class CatalogStore:
         if not self.folders(PENDING_REMOVALS):
             return catalog
         pending = self.table(PENDING_REMOVALS)
-        return catalog.without({name: pending.where(F.col("table_name") == name) for name in _HIDEABLE})
+        return catalog.without({name: pending.where(F.col("table_name") == name) for name in HIDEABLE})
 
     def last_batch(self, source: str) -> int:
         """The number of the last batch of `source` that a commit has completed, or -1."""

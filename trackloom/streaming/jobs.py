@@ -3,10 +3,14 @@
 Each job replays one whole table through its stream in `n_batches` instalments, with a stop and a
 restart between them, and reads its result back from what was published under `out_dir` (by default
 a new place in the cluster's shared folder). `data_dir` is never changed.
+
+Run again with the same `out_dir`, a job finishes an interrupted feed, adds a feed with other rows to
+what is there, and builds a table that follows the catalog anew if the catalog has changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +20,8 @@ from trackloom.operators.frames import count_by
 from trackloom.plans import views
 from trackloom.plans.integrity.maintenance import compact
 from trackloom.schema import ALBUM_FEED, RATING_FEED, REMOVAL_FEED, SINGLE_FEED, USER_FEED, Feed
-from trackloom.sources.feeds import read_feed
+from trackloom.sources.feeds import read_feed, rows_digest
+from trackloom.sources.files import Files
 from trackloom.sources.store import CatalogStore, open_catalog
 from trackloom.streaming import live_tables
 from trackloom.streaming.changes import load_stream, removal_stream
@@ -28,10 +33,22 @@ def _stream_load(
 ) -> CatalogStore:
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     batches = ordered_batches(read_feed(spark, data_dir, feed), "seq", n_batches)
-    replay(store, feed.name, batches, partial(load_stream, feed=feed))
+    replay(store, feed.name, [batch.orderBy("seq") for batch in batches], partial(load_stream, feed=feed))
     return store
 
 
+def _follow_table(
+    store: CatalogStore, table: str, inputs: list[DataFrame], n_batches: int, live_table: Callable
+) -> None:
+    """Stream the first of `inputs`, a stored table. Once they have changed, a new stream starts over."""
+    files, digest = Files(store.spark, store.root), rows_digest(*inputs)
+    n_streams = files.count(f"{store.root}/outbox/{table}-*")
+    name = f"{table}-{n_streams}-{digest}"
+    if not files.exists(f"{store.root}/outbox/{name}"):
+        name = f"{table}-{n_streams + 1}-{digest}"
+    replay(store, name, scattered_batches(inputs[0], n_batches), partial(live_table, name=name), digest)
+
+
 def stream_load_singles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:
@@ -115,9 +132,9 @@ def stream_most_rated_songs(
 
     A late rating still counts for its own year. Returns the final chart.
     """
-    store = CatalogStore.based_on(spark, data_dir, out_dir)
-    batches = scattered_batches(open_catalog(spark, data_dir).ratings, n_batches)
-    replay(store, "ratings", batches, live_tables.yearly_chart)
+    catalog, store = open_catalog(spark, data_dir), CatalogStore.at(spark, out_dir)
+    chart = partial(live_tables.yearly_chart, names=catalog)
+    _follow_table(store, "ratings", [catalog.ratings, catalog.songs, catalog.artists], n_batches, chart)
     return store.table(live_tables.YEARLY_CHART)
 
 
@@ -128,10 +145,9 @@ def stream_latest_single(
 
     Returns one row per artist with that single and the number of their singles.
     """
-    store = CatalogStore.based_on(spark, data_dir, out_dir)
-    batches = scattered_batches(open_catalog(spark, data_dir).songs, n_batches)
-    replay(store, "songs", batches, live_tables.latest_singles)
-    return store.table(live_tables.LATEST_SINGLES)
+    store = CatalogStore.at(spark, out_dir)
+    _follow_table(store, "songs", [open_catalog(spark, data_dir).songs], n_batches, live_tables.latest_singles)
+    return live_tables.current_latest_singles(store)
 
 
 def stream_daily_submissions(

@@ -1,4 +1,7 @@
-"""Tables that follow a stream. None depends on the order of arrival or on where batches are cut."""
+"""Tables that follow a stream. None depends on the order of arrival or on where batches are cut.
+
+A stream under a new `name` starts its table afresh.
+"""
 
 from __future__ import annotations
 
@@ -13,25 +16,40 @@ from trackloom.operators.matching import lowest_matches
 from trackloom.operators.ranking import top_per_group
 from trackloom.plans import views
 from trackloom.plans.reports.rankings import by_count
+from trackloom.sources.catalog import Catalog
 from trackloom.sources.store import Batch, CatalogStore
 from trackloom.streaming.sink import into_store
 
 YEARLY_CHART = "yearly_chart"
 LATEST_SINGLES = "latest_singles"
 DAILY_SUBMISSIONS = "daily_submissions"
+BATCHES_PER_REWRITE = 50
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _so_far(store: CatalogStore, name: str, like: DataFrame) -> DataFrame:
+def _so_far(store: CatalogStore, name: str, like: DataFrame, batch: Batch) -> DataFrame:
     """The published table with the columns of `like`, and no rows before the first batch."""
-    return store.table(name).select(*like.columns) if store.folders(name) else like.limit(0)
+    return store.table(name).select(*like.columns) if batch.number else like.limit(0)
+
+
+def _keep_state_off_heap(store: CatalogStore) -> None:
+    """A state entry per song or artist outgrows the heap. A store that the session names is respected."""
+    if store.spark.conf.get(_STATE_STORE, None) is None:
+        store.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        store.spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def yearly_chart(store: CatalogStore, ratings: DataFrame, n: int = 10) -> DataStreamWriter:
-    """Keep `yearly_chart`: each year's `n` most rated songs, named from the store's catalog.
+def yearly_chart(
+    store: CatalogStore, ratings: DataFrame, n: int = 10, name: str = YEARLY_CHART, names: Catalog | None = None
+) -> DataStreamWriter:
+    """Keep `yearly_chart`: each year's `n` most rated songs, named from `names` or the store's catalog.
 
     The stream's state holds the counts. They only grow, so the next chart is the best of the last
     chart and the counts that changed, and no batch ranks the whole catalog again.
     """
+    _keep_state_off_heap(store)
     key = ["rating_year", "song_id"]
     counts = (
         ratings.where("rating_date IS NOT NULL")
@@ -40,19 +58,29 @@ def yearly_chart(store: CatalogStore, ratings: DataFrame, n: int = 10) -> DataSt
     )
 
     def publish(current: CatalogStore, changed: DataFrame, batch: Batch) -> None:
-        named = changed.join(views.credited_songs(current.catalog()), "song_id")
-        contenders = upsert(_so_far(current, YEARLY_CHART, named), named, key)
+        named = changed.join(views.credited_songs(names or current.catalog()), "song_id")
+        contenders = upsert(_so_far(current, YEARLY_CHART, named, batch), named, key)
         order = by_count("n_ratings", ["title", "artist"], "song_id")
         chart = top_per_group(contenders, "rating_year", order, n).select(
             "rating_year", "place", "song_id", "title", "artist", "n_ratings"
         )
         current.commit(replace={YEARLY_CHART: chart}, batch=batch)
 
-    return into_store(counts, store, YEARLY_CHART, publish)
+    return into_store(counts, store, name, publish)
 
 
-def latest_singles(store: CatalogStore, songs: DataFrame) -> DataStreamWriter:
-    """Keep `latest_singles`: each artist's number of singles and the latest, ties to the higher id."""
+def current_latest_singles(store: CatalogStore) -> DataFrame:
+    """One row per artist from `latest_singles`. Counts only grow, so the highest marks the newest."""
+    return top_per_group(store.table(LATEST_SINGLES), "artist_id", [F.desc("n_singles")], 1).drop("place")
+
+
+def latest_singles(store: CatalogStore, songs: DataFrame, name: str = LATEST_SINGLES) -> DataStreamWriter:
+    """Keep `latest_singles`: each artist's number of singles and the latest, ties to the higher id.
+
+    A batch appends only the artists that changed, and superseded rows are cleared out every so many
+    batches. Read the table through `current_latest_singles`.
+    """
+    _keep_state_off_heap(store)
     latest = F.max(F.struct("release_date", "id", "title")).alias("latest")
     artists = (
         songs.where("album_id IS NULL AND artist_id IS NOT NULL AND release_date IS NOT NULL")
@@ -62,10 +90,13 @@ def latest_singles(store: CatalogStore, songs: DataFrame) -> DataStreamWriter:
     )
 
     def publish(current: CatalogStore, changed: DataFrame, batch: Batch) -> None:
-        table = upsert(_so_far(current, LATEST_SINGLES, changed), changed, ["artist_id"])
-        current.commit(replace={LATEST_SINGLES: table}, batch=batch)
+        if batch.number % BATCHES_PER_REWRITE:
+            current.commit(append={LATEST_SINGLES: changed}, batch=batch)
+        else:
+            table = upsert(current_latest_singles(current), changed, ["artist_id"]) if batch.number else changed
+            current.commit(replace={LATEST_SINGLES: table}, batch=batch)
 
-    return into_store(artists, store, LATEST_SINGLES, publish)
+    return into_store(artists, store, name, publish)
 
 
 def daily_submissions(store: CatalogStore, records: DataFrame) -> DataStreamWriter:
@@ -92,7 +123,7 @@ def daily_submissions(store: CatalogStore, records: DataFrame) -> DataStreamWrit
             .select("rating_day", *sums)
         )
         days = (
-            gains.union(_so_far(current, DAILY_SUBMISSIONS, gains))
+            gains.union(_so_far(current, DAILY_SUBMISSIONS, gains, batch))
             .groupBy("rating_day")
             .agg(*(F.sum(column).alias(column) for column in sums))
             .selectExpr("*", "try_divide(sum_stars, n_rows - n_bad_stars) AS mean_stars")

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from trackloom.operators.frames import union_all
 from trackloom.schema import ddl
+from trackloom.sources.feeds import rows_digest
 from trackloom.sources.files import Files
 from trackloom.sources.store import CatalogStore
 
+MAX_BATCH_BYTES = 16 << 30
 
-def watch(spark: SparkSession, inbox: str, columns: dict[str, str]) -> DataFrame:
-    """The Parquet files that arrive anywhere under `inbox`, as a stream with the given columns."""
-    return spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True).parquet(inbox)
+
+def watch(spark: SparkSession, inbox: str, columns: dict[str, str], max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive anywhere under `inbox`, as a stream with the given columns.
+
+    A batch takes the oldest files up to `max_bytes`. No file is ever too old to be read.
+    """
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(columns)).options(**options).parquet(inbox)
 
 
 def replay(
@@ -22,17 +31,45 @@ def replay(
     name: str,
     instalments: Sequence[DataFrame],
     consume: Callable[[CatalogStore, DataFrame], DataStreamWriter],
+    delivery: str | None = None,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> None:
-    """Drop each instalment into the store's inbox `name` and run the stream until it has caught up.
+    """Pass the instalments through the store's inbox `name`, running the stream after each.
 
-    The stream stops after every instalment and resumes from its checkpoint for the next, as it
-    would on a schedule. An instalment arrives whole, and only once however often this is called.
+    The stream stops every time and resumes from its checkpoint, as it would on a schedule. A
+    delivery is known by its name, by default a digest of its rows. Its instalments are all written
+    down before the first is released, so a restart goes on with those cuts whatever it is given, and
+    every row arrives once. An instalment over `max_bytes` arrives in parts, in the order of its rows.
     """
-    files, inbox = Files(store.spark, store.root), f"{store.root}/inbox/{name}"
-    for number, rows in enumerate(instalments):
-        folder = f"{inbox}/{number:05d}"
-        if not files.exists(folder):
-            files.move(store.write_folder("outbox", rows), folder)
-        stream = watch(store.spark, inbox, dict(rows.dtypes))
+    files, delivery = Files(store.spark, store.root), delivery or rows_digest(union_all(instalments))
+    inbox, outbox = f"{store.root}/inbox/{name}", f"{store.root}/outbox/{name}/{delivery}"
+    if not files.exists(outbox):
+        draft = f"{outbox}-{uuid.uuid4().hex}"
+        for number, rows in enumerate(instalments):
+            rows.write.parquet(f"{draft}/{number:05d}")
+        files.move(draft, outbox)
+
+    def catch_up() -> None:
+        stream = watch(store.spark, inbox, dict(instalments[0].dtypes), max_bytes)
         consume(store, stream).trigger(availableNow=True).start().awaitTermination()
+
+    if files.exists(inbox):
+        catch_up()
+    for folder in sorted(files.paths(f"{outbox}/*")):
+        for part in _parts(files.sizes(f"{folder}/*.parquet"), max_bytes):
+            for path in part:
+                files.move(path, "/".join([inbox, *path.split("/")[-3:]]))
+            catch_up()
     store.refresh()
+
+
+def _parts(sizes: dict[str, int], max_bytes: int) -> Iterator[list[str]]:
+    """The files of one write, in the order of their rows, in groups that fit into one batch."""
+    part, room = [], max_bytes
+    for path in sorted(sizes, key=lambda path: (len(path), path)):
+        if part and sizes[path] > room:
+            yield part
+            part, room = [], max_bytes
+        part.append(path)
+        room -= sizes[path]
+    yield part
