@@ -58,7 +58,7 @@ def fingerprints(
     sorted_terms = (
         found.where("code IS NOT NULL OR is_first")
         .groupBy("key", "whole")
-        .agg(F.sort_array(F.array_distinct(F.collect_list("code"))).alias("codes"))
+        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
     )
     subsets = ", ".join(
         f"filter(codes, code -> hash(code, {seed}) % {odds} = 0)" for seed, odds in enumerate(subset_odds)
