@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,20 @@ from trackloom.session import build_session
 from trackloom.sources.scratch import scratch_scope
 from trackloom.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (ingest, integrity, reports, discovery, streaming, catalog_jobs, feed_jobs)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that `modules` define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(ingest, integrity, reports, discovery, streaming, catalog_jobs, feed_jobs)
 
 _OPTION_TYPES = {type(None): str, tuple: json.loads}
 _OPTION_HELP = {
@@ -33,12 +42,12 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="trackloom", description="Load, check, prune and analyse a music catalog."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the catalog, and the feeds as NAME.parquet")
@@ -54,15 +63,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and save its result to a new folder or show its first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("trackloom").setLevel(logging.INFO)
     spark = build_session(f"trackloom {name}")
     with scratch_scope():
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
         if save_to:
             result.write.parquet(save_to)
         else:
