@@ -14,7 +14,7 @@ from tests.llm.texts import ODD_TEXTS, documents, sample_texts, with_decoys
 from trackloom.llm import bpe, jobs
 
 WORD_ENDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*"aaeinst   \n\t'.!19é\u0301Σİß\xa0\x85\x1c\u3000語🎵", "'ll", "<|endoftext|>", "<|startoftext|>", "<|"]
+FRAGMENTS = [*"aaeinst   \n\t'.,!19éAÉ×\u0301Σİß\xa0\x85\x1c\u3000語🎵", "'ll", "<|endoftext|>", "<|startoftext|>", "<|"]
 
 
 @pytest.mark.parametrize("name", [WORD_ENDS, BYTES])
@@ -33,9 +33,9 @@ def test_random_texts_get_the_same_ids_and_decoding(name):
 
 
 def test_equal_ranks_merge_from_the_left_and_stale_entries_are_skipped():
-    assert bpe.merge_symbols([1] * 5, {(1, 1): 0}, [2]) == [2, 2, 1]
-    assert bpe.merge_symbols([1, 2, 3], {(2, 3): 0, (1, 2): 1}, [4, 5]) == [1, 4]
-    assert bpe.merge_symbols([], {}, []) == []
+    assert bpe.merge_symbols([1] * 5, [{}, {1: 0}, {}, {}], [2]) == [2, 2, 1]
+    assert bpe.merge_symbols([1, 2, 3], [{}, {2: 1}, {3: 0}, *[{}] * 4], [4, 5]) == [1, 4]
+    assert bpe.merge_symbols([], [{}], []) == []
 
 
 def test_digests_of_the_sample_documents(spark, data_root):

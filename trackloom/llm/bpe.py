@@ -13,7 +13,6 @@ from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +27,7 @@ from trackloom.llm.batches import cut_bytes, flat_bytes, map_texts
 _GONE = -1
 _CACHED_WORDS = 1 << 18
 _LONGEST_CACHED = 48
+_PLAIN_WORD = re.compile(" ?[A-ZÀ-ÖØ-Þ]?[a-zß-öø-ÿ]+")
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -85,15 +85,18 @@ def read_vocabulary(tokenizer_file: str) -> dict:
         or steps.pre_tokenizer is None
         or any(map(model.get, _UNSUPPORTED_OPTIONS))
         or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        or any(" " in token["content"] for token in added)
+        or any(re.search("[ ,.]", token["content"]) for token in added)
     ):
         raise ValueError(f"{tokenizer_file} is not a plain BPE tokenizer.")
     ids = model["vocab"]
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    ranks = [{} for _ in range(max(ids.values()) + 2)]
+    for rank, (left, right) in enumerate(merges):
+        ranks[ids[left]][ids[right]] = rank
     return {
         "ids": ids,
         "special_ids": {token["content"]: token["id"] for token in added},
-        "ranks": {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
+        "ranks": ranks,
         "merged": [ids[left + right] for left, right in merges],
         "word_end": model.get("end_of_word_suffix") or "",
         "normalizer": steps.normalizer,
@@ -102,79 +105,93 @@ def read_vocabulary(tokenizer_file: str) -> dict:
     }
 
 
-def merge_symbols(word: Sequence[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
+def merge_symbols(word: Sequence[int], ranks: Sequence[dict[int, int]], merged: list[int]) -> list[int]:
     """Apply the merges to one word, lowest rank first and leftmost among equals, in O(n log n).
 
-    The symbols form a doubly linked list. A queue entry is stale, and skipped, if the pair that now
-    stands at its position no longer has its rank.
+    The symbols form a doubly linked list. A queue entry packs a rank and a position into one number.
+    It is stale, and skipped, if the pair that now stands at its position no longer has its rank.
+
+    Args:
+        ranks: `ranks[left][right]` is the rank of a pair. The last element must be empty.
+        merged: The symbol that the merge of each rank yields.
     """
-    rank_of = ranks.get
-    queue = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(word))) if rank is not None]
-    heapify(queue)
+    n = len(word)
     # One sentinel stands both after the last symbol and, as index -1, before the first.
     symbols = [*word, _GONE]
-    before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
+    before, after = list(range(-1, n)), list(range(1, n + 1))
+    queue = [
+        rank * n + at
+        for at in range(n - 1)
+        if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+    ]
+    heapify(queue)
     while queue:
-        rank, left = heappop(queue)
+        rank, left = divmod(heappop(queue), n)
         right = after[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
         symbols[left] = symbol = merged[rank]
         symbols[right] = _GONE
-        after[left] = following = after[right]
-        before[following] = left
-        if (rank := rank_of((symbols[before[left]], symbol))) is not None:
-            heappush(queue, (rank, before[left]))
-        if (rank := rank_of((symbol, symbols[following]))) is not None:
-            heappush(queue, (rank, left))
+        previous, following = before[left], after[right]
+        after[left], before[following] = following, left
+        if (rank := ranks[symbols[previous]].get(symbol)) is not None:
+            heappush(queue, rank * n + previous)
+        if (rank := ranks[symbol].get(symbols[following])) is not None:
+            heappush(queue, rank * n + left)
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
 def encoder(vocabulary: dict) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to lists of ids."""
-    ids, special_ids, ranks, merged, word_end, normalizer, splitter = (
-        vocabulary[name] for name in ("ids", "special_ids", "ranks", "merged", "word_end", "normalizer", "splitter")
-    )
+    ids, special_ids, word_end = vocabulary["ids"], vocabulary["special_ids"], vocabulary["word_end"]
+    ranks, merged = vocabulary["ranks"], vocabulary["merged"]
     longest_first = sorted(special_ids, key=len, reverse=True)
     special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+    spelling = _letter_spelling(vocabulary)
 
     @_remembered
     def encode_word(word: str) -> bytes:
-        symbols = [ids[symbol] for symbol in (*word[:-1], word[-1] + word_end) if symbol in ids]
+        symbols = [*map(ids.get, word[:-1]), ids.get(word[-1] + word_end)]
+        if None in symbols:
+            symbols = [symbol for symbol in symbols if symbol is not None]
         return array("i", merge_symbols(symbols, ranks, merged)).tobytes()
 
     def encode_stretch(text: str) -> bytes:
+        if spelling and _PLAIN_WORD.fullmatch(text):
+            return encode_word(text.translate(spelling))
         encoded = []
         for part in special.split(text):
             if part in special_ids:
                 encoded.append(array("i", [special_ids[part]]))
             else:
-                words = splitter.pre_tokenize_str(normalizer.normalize_str(part) if has_normalizer else part)
-                encoded += [encode_word(word) for word, _ in words]
+                encoded += map(encode_word, _words(vocabulary, part))
         return b"".join(encoded)
 
-    has_normalizer = normalizer is not None
     return word_by_word(encode_stretch)
 
 
 def word_by_word(encode_stretch: Callable[[str], bytes]) -> Callable[[pa.Array], pa.Array]:
     """Extend a function from text to packed 32-bit ids to arrays, calling it once per distinct word.
 
-    Texts are cut before each space that follows a visible character of one or two bytes. No token
-    reaches across such a place, so the pieces can be encoded apart and remembered.
+    Texts are cut before each space that follows a visible character of one or two bytes, and before
+    each comma or full stop that follows a to z. No token reaches across such a place, so the pieces
+    can be encoded apart and remembered.
     """
     packed = _remembered(lambda stretch: encode_stretch(stretch.decode()))
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+        lead, last, here = data[:-2], data[1:-1], data[2:]
+        after_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+        after_letter = (last >= ord("a")) & (last <= ord("z"))
+        is_stop = (here == ord(",")) | (here == ord("."))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[2:-1] = visible & (data[2:] == 0x20)
+        is_cut[2:-1] = after_visible & (here == ord(" ")) | after_letter & is_stop
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = cut_bytes(data, cuts).dictionary_encode()
-        distinct = pa.array(map(packed, stretches.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, bounds = flat_bytes(distinct.take(stretches.indices))
+        distinct = list(map(packed, stretches.dictionary.to_numpy(zero_copy_only=False)))
+        ids, bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(stretches.indices))
         return pa.ListArray.from_arrays(bounds[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
 
     return encode_texts
@@ -204,6 +221,21 @@ def decoder(vocabulary: dict) -> Callable[[pa.Array], pa.Array]:
     return decode_lists
 
 
+def _words(vocabulary: dict, text: str) -> list[str]:
+    if vocabulary["normalizer"] is not None:
+        text = vocabulary["normalizer"].normalize_str(text)
+    return [word for word, _ in vocabulary["splitter"].pre_tokenize_str(text)]
+
+
+def _letter_spelling(vocabulary: dict) -> list[str] | None:
+    """A table that gives the `_words` of a plain word letter by letter, if the tokenizer works so."""
+    table = ["".join(_words(vocabulary, chr(point))) for point in range(256)]
+    letters = [chr(point) for point in range(256) if _PLAIN_WORD.fullmatch(chr(point))]
+    samples = [start + "".join(letters) for start in ("", " ", "A", " É")]
+    holds = all(_words(vocabulary, sample) == [sample.translate(table)] for sample in samples)
+    return table if holds and not any(map(str.isalpha, vocabulary["special_ids"])) else None
+
+
 def _remembered(compute: Callable) -> Callable:
     """`compute` with a cache that is bounded in both the number and the length of its keys."""
     cached = lru_cache(_CACHED_WORDS)(compute)
