@@ -10,12 +10,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The bytes that words are made of. Both kinds include every character beyond ASCII.
 NON_SPACE = rb"[^\x20\x09-\x0D]"
@@ -29,7 +32,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
 
 
-def map_texts(text: Column | str, start: Callable[[], Callable], result_type: str) -> Column:
+def map_texts(text: Column | str, start: Callable[[], Callable], result_type: DataType | str) -> Column:
     """Compute one value per text. `start()` runs once per task and returns the array function."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -37,9 +40,22 @@ def map_texts(text: Column | str, start: Callable[[], Callable], result_type: st
         for texts in batches:
             yield from (compute(texts[rows]) for rows in slices(texts))
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema) -> DataFrame:
+    """Turn the batches of each partition into batches of `schema`."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, from_arrow_schema(schema))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch outside the heap. A size that the session sets stays."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), 1024):

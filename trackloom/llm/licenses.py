@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from trackloom.llm.batches import ALPHANUMERIC, Words, map_texts, slices, split_words
+from trackloom.llm.batches import ALPHANUMERIC, Words, map_batches, map_texts, slices, split_words
 from trackloom.llm.license_notices import LICENSE_NAMES, NOTICES, Notice
 
 _MATCH = pa.struct({"notice": pa.int32(), "label": pa.string(), "block": pa.int64(), "share": pa.float64()})
@@ -166,7 +166,8 @@ def _token_counts(docs: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
                 np.add.at(counts, vocabulary.tokens(words, vocabulary.numbers(words))[1], 1)
         yield pa.record_batch({"token": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "token long, n long")
+    texts = docs.select(F.col("text").cast("string"))
+    partial = map_batches(texts, count, pa.schema({"token": pa.int64(), "n": pa.int64()}))
     totals = dict(partial.groupBy("token").sum("n").collect())
     return np.array([totals.get(token, 0) for token in range(n_tokens)])
 

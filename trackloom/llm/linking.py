@@ -9,9 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackloom.llm.batches import batches_of, rows_of
+from trackloom.llm.batches import batches_of, map_batches, rows_of
 from trackloom.llm.tables import shuffle_partitions
 from trackloom.sources.scratch import materialize
 
@@ -131,4 +130,4 @@ def _map_groups(rows: DataFrame, n_keys: int, function: Callable, schema: pa.Sch
     # A fixed number of partitions: adaptive execution would size them by bytes, not by comparisons.
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns[:n_keys])
     in_order = dealt.sortWithinPartitions(*rows.columns)
-    return in_order.mapInArrow(lambda batches: batches_of(results(batches), schema), from_arrow_schema(schema))
+    return map_batches(in_order, lambda batches: batches_of(results(batches), schema), schema)

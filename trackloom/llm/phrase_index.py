@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackloom.llm.batches import ALPHANUMERIC, ROW_BYTES, cut_bytes, flat_bytes, slices, split_words
+from trackloom.llm.batches import ALPHANUMERIC, ROW_BYTES, cut_bytes, flat_bytes, map_batches, slices, split_words
 from trackloom.llm.tables import document_key, keeps_only_result
 from trackloom.operators.frames import union_all
 from trackloom.sources.scratch import materialize
@@ -35,7 +35,7 @@ _POSTINGS = pa.schema(
 
 
 @keeps_only_result
-def build_index(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
+def build_index(docs: DataFrame, segment_bytes: int = 12 << 20) -> DataFrame:
     """Index every word of every `text`, without a shuffle. Save the result to search it again later.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Each
@@ -59,7 +59,7 @@ def build_index(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
             yield pa.record_batch(columns, schema=_POSTINGS)
 
     texts = docs.select(document_key().alias("document"), F.col("text").cast("string"))
-    return texts.mapInArrow(invert, from_arrow_schema(_POSTINGS))
+    return map_batches(texts, invert, _POSTINGS)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

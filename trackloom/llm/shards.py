@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackloom.llm.batches import batches_of, rows_of, slices
+from trackloom.llm.batches import batches_of, map_batches, rows_of, slices
 from trackloom.llm.bpe import word_by_word
 from trackloom.llm.permutation import permute
 from trackloom.llm.tables import shuffle_partitions, thrifty
@@ -161,7 +161,7 @@ def _pack(docs: DataFrame, tokens: TokenSource, length: int) -> DataFrame:
         f"pmod(xxhash64(doc_id, text), {n_packs}) AS pack", "bigint(doc_id)", "make_valid_utf8(text) AS text"
     )
     dealt = texts.repartition(shuffle_partitions(docs.sparkSession), "pack")
-    return dealt.sortWithinPartitions(*texts.columns).mapInArrow(cut, from_arrow_schema(_SEQUENCE))
+    return map_batches(dealt.sortWithinPartitions(*texts.columns), cut, _SEQUENCE)
 
 
 def _sequences(texts: Iterable[tuple], tokens: TokenSource, length: int) -> Iterator[tuple]:
@@ -209,12 +209,12 @@ def _write_range(entries: DataFrame, first: int, n_shards: int, folder: str) ->
             system.move(draft, _shard_path(root, shard))
 
     n_tasks = min(n_shards, shuffle_partitions(entries.sparkSession))
-    return (
+    ranges = (
         entries.where(F.col("shard").between(first, first + n_shards - 1))
         .repartitionById(n_tasks, F.expr(f"int((shard - {first}) * {n_tasks} DIV {n_shards})"))
         .sortWithinPartitions("slot")
-        .mapInArrow(lambda batches: batches_of(written(batches), _ENTRY), from_arrow_schema(_ENTRY))
     )
+    return map_batches(ranges, lambda batches: batches_of(written(batches), _ENTRY), _ENTRY)
 
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
