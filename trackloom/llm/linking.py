@@ -37,7 +37,7 @@ def spanning_links(members: DataFrame, test: Test, strip_rows: int) -> DataFrame
         test: Must be symmetric, and link every payload with itself.
     """
     members = materialize(members)
-    weight = f"greatest(1, length(payload) / {_ROW_BYTES}) / {strip_rows}"
+    weight = f"least(1, greatest(1, length(payload) / {_ROW_BYTES}) / {strip_rows})"
     large = materialize(members.groupBy("grp").agg(F.expr(f"ceil(sum({weight})) AS n")).where("n > 1"))
     if large.isEmpty():
         return _link_tiles(members.selectExpr("*", "0 AS strip", "1 AS n_partners"), test)
