@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import bag, frame, listed
 from tests.llm.texts import with_decoys
+from trackloom import cli
+from trackloom.llm import jobs
 from trackloom.llm.bloom import build_filter, possible_keys
 from trackloom.llm.urls import canonical_url, judge_urls
 
@@ -70,6 +72,19 @@ def test_the_filter_passes_all_its_keys_and_few_others(spark):
     assert set(range(20_000)) <= set(passed) and len(passed) < 20_200
 
 
+def test_the_command_line_judges_pages_by_stored_tables(spark, tmp_path):
+    tables = {
+        "pages": frame(spark, "page_id bigint, url string", [(1, "http://a.test/"), (2, "http://c.example")]),
+        "url_rules": frame(spark, RULE_COLUMNS, RULES),
+        "blocked_urls": frame(spark, "url string", [("https://c.example/",)]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    cli.main(["judged_pages", str(tmp_path), "--save", str(tmp_path / "out")], cli.jobs_in(jobs))
+    judged = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(listed(judged, "page_id", "verdict")) == [(1, "allow"), (2, "block")]
+
+
 def test_empty_tables(spark):
     no_rules, no_urls = frame(spark, RULE_COLUMNS, []), frame(spark, "url string", [])
     assert judge_urls(no_urls, frame(spark, RULE_COLUMNS, RULES)).collect() == []

@@ -16,6 +16,7 @@ from trackloom.llm.near_duplicates import near_duplicate_groups
 from trackloom.llm.repeated_lines import remove_repeated_lines
 from trackloom.llm.shards import byte_level_tokens, write_shards
 from trackloom.llm.tables import read_table
+from trackloom.llm.urls import judge_urls
 from trackloom.sources.scratch import new_folder
 
 
@@ -91,5 +92,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by the tables `url_rules` (host, path, verdict) and `blocked_urls`."""
+    pages, rules, listed = (read_table(spark, data_dir, t) for t in ("pages", "url_rules", "blocked_urls"))
+    return judge_urls(pages.select("page_id", "url"), rules, listed)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
