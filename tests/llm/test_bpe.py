@@ -14,7 +14,13 @@ from tests.llm.texts import ODD_TEXTS, documents, sample_texts, with_decoys
 from trackloom.llm import bpe, jobs
 
 WORD_ENDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*"aaeinst   \n\t'.,!19éAÉ×\u0301Σİß\xa0\x85\x1c\u3000語🎵", "'ll", "<|endoftext|>", "<|startoftext|>", "<|"]
+FRAGMENTS = [
+    *"aaeinst   \n\t'.,!19éAÉ×\u0301Σİß\xa0\x85\x1c\u3000語🎵",
+    "'ll",
+    "<|endoftext|>",
+    "<|startoftext|>",
+    "<|",
+]
 
 
 @pytest.mark.parametrize("name", [WORD_ENDS, BYTES])
@@ -23,7 +29,8 @@ def test_random_texts_get_the_same_ids_and_decoding(name):
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 30))) for _ in range(4000)]
     points = [*range(0xD800), *range(0xE000, 0x20000)]
     texts += ["".join(map(chr, points[at : at + 50])) for at in range(0, len(points), 50)]
-    library, vocabulary = Tokenizer.from_file(bpe.tokenizer_path(name)), bpe.read_vocabulary(bpe.tokenizer_path(name))
+    file = bpe.tokenizer_path(name)
+    library, vocabulary = Tokenizer.from_file(file), bpe.read_vocabulary(file)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     ids = bpe.encoder(vocabulary)(pa.array(texts))
     assert ids.to_pylist() == expected

@@ -17,11 +17,27 @@ RECORDS = [
     ({"prompt": "Q", "completion": "A", "meta": {"text": 1}}, "prompt_completion", EXCHANGE),
     ({"response": "A", "prompt": "Q", "system": "S"}, "prompt_response", [("system", "S"), *EXCHANGE]),
     ({"instruction": "Q", "input": "", "output": "A"}, "instruction_output", EXCHANGE),
-    ({"question": "Q", "context": "C", "answer": 4}, "question_answer", [("user", "Q\n\nC"), ("assistant", "4")]),
+    (
+        {"question": "Q", "context": "C", "answer": 4},
+        "question_answer",
+        [("user", "Q\n\nC"), ("assistant", "4")],
+    ),
     ({"messages": [{"role": role, "content": text} for role, text in EXCHANGE]}, "messages", EXCHANGE),
-    ({"messages": [{"role": "user", "content": [{"text": "Q"}, {"text": "?"}]}]}, "message_parts", [("user", "Q?")]),
-    ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
-    ({"prompt": "Q", "completion": "A", "instruction": None, "messages": None}, "prompt_completion", EXCHANGE),
+    (
+        {"messages": [{"role": "user", "content": [{"text": "Q"}, {"text": "?"}]}]},
+        "message_parts",
+        [("user", "Q?")],
+    ),
+    (
+        {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
+        "speakers",
+        EXCHANGE,
+    ),
+    (
+        {"prompt": "Q", "completion": "A", "instruction": None, "messages": None},
+        "prompt_completion",
+        EXCHANGE,
+    ),
     ({"role": None, "text": "\ud800"}, "turn", [("", "?")]),
     ({"prompt": "Q"}, None, []),
     ([1, 2], None, []),
@@ -50,7 +66,9 @@ def test_every_record_is_read_by_the_layout_of_its_fields(spark):
 
 def test_a_layout_is_declared_without_code(spark):
     nested = Layout("ticket", (Turns(("body.plain",), role_from="by.kind", each="thread.posts"),))
-    record = {"thread": {"posts": [{"by": {"kind": role}, "body": {"plain": text}} for role, text in EXCHANGE]}}
+    record = {
+        "thread": {"posts": [{"by": {"kind": role}, "body": {"plain": text}} for role, text in EXCHANGE]}
+    }
     assert readings(spark, [json.dumps(record)], [*LAYOUTS, nested]) == [("ticket", EXCHANGE)]
     with pytest.raises(ValueError, match="same fields"):
         readings(spark, [], [nested, nested._replace(name="twin")])
@@ -70,9 +88,17 @@ def test_no_text_can_forge_a_turn_and_parts_add_up_to_the_whole(spark):
 
 def test_odd_rows_have_a_defined_place(spark):
     texts = [*ODD_TEXTS, "long " * 500_000]
-    ties = [(None, None, "user", "last"), (None, 2, "user", "b"), *[(None, 2, "user", "a")] * 2, (None, -1, None, "x")]
+    ties = [
+        (None, None, "user", "last"),
+        (None, 2, "user", "b"),
+        *[(None, 2, "user", "a")] * 2,
+        (None, -1, None, "x"),
+    ]
     *nameless, odd = formatted(spark, [*ties, *((7, at, "assistant", text) for at, text in enumerate(texts))])
-    assert read_turns("".join(part.text for part in nameless)) == [("", "x"), *(("user", text) for text in ("a", "a", "b", "last"))]
+    assert read_turns("".join(part.text for part in nameless)) == [
+        ("", "x"),
+        *(("user", text) for text in ("a", "a", "b", "last")),
+    ]
     assert masked(odd) == [text or "" for text in texts]
     assert formatted(spark, []) == []
 

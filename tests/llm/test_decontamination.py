@@ -37,11 +37,15 @@ def test_all_occurrences_are_found_in_small_segments_and_blocks(spark, slop):
     rng = random.Random(slop)
 
     def text(longest: int) -> str:
-        return " ".join(rng.choices(["a", "B,", "c", "é", "rare"], [8, 6, 4, 2, 1], k=rng.randint(0, longest)))
+        return " ".join(
+            rng.choices(["a", "B,", "c", "é", "rare"], [8, 6, 4, 2, 1], k=rng.randint(0, longest))
+        )
 
     texts, items = [text(40) for _ in range(60)], [*(text(9) for _ in range(12)), "a absent"]
     index = build_index(documents(spark, enumerate(texts)), segment_bytes=2000)
-    passages = find_passages(index, frame(spark, ITEMS, enumerate(items)), 5, slop, block_bytes=2000).collect()
+    passages = find_passages(
+        index, frame(spark, ITEMS, enumerate(items)), 5, slop, block_bytes=2000
+    ).collect()
     expected = {
         (doc_id, item_id, at)
         for doc_id, words in enumerate(map(plain_words, texts))
@@ -66,7 +70,9 @@ def test_the_threshold_and_odd_rows(spark):
     docs = with_decoys(documents(spark, [case[:2] for case in cases]), "document", "n_hit", "segment")
     benchmark = with_decoys(frame(spark, ITEMS, items), "doc_id")
     judged = contamination(docs, benchmark).collect()
-    assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in judged) == Counter(
+    assert Counter(
+        (r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in judged
+    ) == Counter(
         (doc_id, len(plain_words(text)), *rest) for doc_id, text, *rest in cases
     )
     clean = drop_contaminated(docs, benchmark)

@@ -41,7 +41,9 @@ def test_likeness_ignores_noise_and_falls_with_edits(spark, monkeypatch, broadca
 
 def test_odd_rows_have_a_defined_fingerprint(spark, capsys):
     texts = [*ODD_TEXTS, prose("long", 150_000)]
-    docs = with_decoys(documents(spark, [*enumerate(texts), (5, "x"), (None, "x")]), "term", "key", "fingerprint")
+    docs = with_decoys(
+        documents(spark, [*enumerate(texts), (5, "x"), (None, "x")]), "term", "key", "fingerprint"
+    )
     result = fingerprints(docs, build_lexicon(docs))
     rows = listed(result)
     prints = dict(rows)

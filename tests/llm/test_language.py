@@ -36,7 +36,9 @@ def test_many_languages_are_learned_from_a_bounded_sample(spark):
     alphabets = {f"l{i}": "".join(random.Random(i).sample("abcdefghijklmnopqrst", 9)) for i in range(12)}
     rows = [(prose(i, 40, letters), lang) for lang, letters in alphabets.items() for i in range(60)]
     learned = fit_language_model(frame(spark, LABELLED, rows), texts_per_language=25)
-    unseen = frame(spark, LABELLED, [(prose("new", 40, letters), lang) for lang, letters in alphabets.items()])
+    unseen = frame(
+        spark, LABELLED, [(prose("new", 40, letters), lang) for lang, letters in alphabets.items()]
+    )
     assert listed(identify_languages(unseen, learned), "lang_pred") == list(alphabets)
 
 

@@ -56,7 +56,9 @@ def test_wrapped_notices_relatives_and_odd_rows(spark):
     }
     docs = with_decoys(documents(spark, [(None, text) for text in [*cases, *cases]]), "labels", "score")
     found = scan_licenses(docs)
-    expected = [(len(plain_words(text)), *(own or (0, None, None, "", "", 0.0))) for text, own in cases.items()]
+    expected = [
+        (len(plain_words(text)), *(own or (0, None, None, "", "", 0.0))) for text, own in cases.items()
+    ]
     columns = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     assert listed(found, *columns) == expected * 2
 

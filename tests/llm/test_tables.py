@@ -16,6 +16,8 @@ def test_only_the_result_stays(spark):
 
     before = spark.conf.get(codec)
     with scratch_scope():
-        result = noted("result", keeps_only_result(lambda rows: noted("step", materialize(rows)))(spark.range(3)))
+        result = noted(
+            "result", keeps_only_result(lambda rows: noted("step", materialize(rows)))(spark.range(3))
+        )
         assert result.count() == 3 and not files["step"].exists()
     assert not files["result"].exists() and spark.conf.get(codec) == before

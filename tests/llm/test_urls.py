@@ -40,7 +40,16 @@ def by_every_rule(url: str | None) -> tuple:
 @pytest.mark.parametrize("max_bytes", [64, 1 << 20], ids=["overfull filter", "roomy filter"])
 def test_the_longest_rule_wins_and_no_false_positive_survives(spark, max_bytes):
     hosts = ["a.test", "M.A.Test", "xa.test", "test", "a.test:80", "b.example", "É.example", ".test", ""]
-    paths = ["", "/", "/es", "/es/x?q=/en/1", "/en/12#top", "/ES/", "?u=http://a.test/es/", "/" + "y" * 100_000]
+    paths = [
+        "",
+        "/",
+        "/es",
+        "/es/x?q=/en/1",
+        "/en/12#top",
+        "/ES/",
+        "?u=http://a.test/es/",
+        "/" + "y" * 100_000,
+    ]
     urls = [*(f"https://{host}{path}" for host, path in product(hosts, paths)), None, "", "a.test/es/"] * 2
     pages = with_decoys(frame(spark, "url string", zip(urls)), "host", "keys", "verdict", "best")
     rules = frame(spark, RULE_COLUMNS, [*RULES, *RULES, (None, "/", "block"), ("test", "/es", None)])
@@ -51,7 +60,9 @@ def test_the_longest_rule_wins_and_no_false_positive_survives(spark, max_bytes):
 
 
 def test_a_listed_address_is_blocked_in_any_spelling_unless_a_rule_allows_it(spark):
-    blocked = frame(spark, "url string", zip(["http://c.example/p?a=1&b=2", "http://a.test/p", None, "junk"] * 2))
+    blocked = frame(
+        spark, "url string", zip(["http://c.example/p?a=1&b=2", "http://a.test/p", None, "junk"] * 2)
+    )
     verdicts = {
         "HTTPS://me@WWW.C.example.:443//p/?b=2&utm_source=x&a=1#top": ("block", True),
         "http://c.example/p?a=1": ("allow", False),

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 _WORDS = 8
 # One odd multiplier per word of a block, as in the split block filter of the Parquet format.
 _SALTS = np.array(
-    [0x47B6137B, 0x44974D91, 0x8824AD5B, 0xA2B7289D, 0x705495C7, 0x2DF1424B, 0x9EFC4947, 0x5C6BFB31], np.uint32
+    [
+        0x47B6137B,
+        0x44974D91,
+        0x8824AD5B,
+        0xA2B7289D,
+        0x705495C7,
+        0x2DF1424B,
+        0x9EFC4947,
+        0x5C6BFB31,
+    ], np.uint32
 )
 
 

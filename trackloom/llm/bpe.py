@@ -84,7 +84,9 @@ def read_vocabulary(tokenizer_file: str) -> dict:
         or joining not in (None, "ByteLevel")
         or steps.pre_tokenizer is None
         or any(map(model.get, _UNSUPPORTED_OPTIONS))
-        or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
+        or any(
+            token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")
+        )
         or any(re.search("[ ,.]", token["content"]) for token in added)
     ):
         raise ValueError(f"{tokenizer_file} is not a plain BPE tokenizer.")

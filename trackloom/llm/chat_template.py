@@ -43,7 +43,9 @@ def format_conversations(
         "turns",
     ).select("conv_id", "section", "turn", "record", F.posexplode("turns").alias("place", "said"))
     order = F.asc_nulls_last("turn"), "record", "place", "said"
-    so_far = Window.partitionBy("conv_id", "section").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id", "section").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
 
     role = F.replace(_escaped(F.col("said.role")), F.lit("\n"), F.lit(r"\n"))
     head = F.concat(F.lit(TURN_START), role, F.lit("\n"))

@@ -23,7 +23,9 @@ from trackloom.sources.scratch import new_folder
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, holding a quarter out of training to measure accuracy on."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", held_out.alias("held_out"), "text", "lang"
+    )
     return identify_languages(docs, fit_language_model(docs.where("NOT held_out"))).drop("text", "lang")
 
 

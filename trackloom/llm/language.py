@@ -178,7 +178,8 @@ def _logistic_fit(x: np.ndarray, positive: np.ndarray) -> np.ndarray:
     line = np.zeros(2)
     for _ in range(25):
         p = (1 + np.tanh(design @ line / 2)) / 2
-        line += np.linalg.solve(design.T * (p * (1 - p)) @ design + 1e-6 * np.eye(2), design.T @ (targets - p))
+        curvature = design.T * (p * (1 - p)) @ design + 1e-6 * np.eye(2)
+        line += np.linalg.solve(curvature, design.T @ (targets - p))
     return line
 
 

@@ -53,7 +53,9 @@ NOTICES = (
         " is hereby granted",
     ),
     Notice("mpl", "mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    Notice("unlicense", "unlicense", "This is free and unencumbered software released into the public domain"),
+    Notice(
+        "unlicense", "unlicense", "This is free and unencumbered software released into the public domain"
+    ),
     Notice("cc0", "cc0", "CC0 1.0 Universal"),
     Notice("cc-by", "cc", "Creative Commons Attribution 4.0 International License"),
     Notice("cc-by-sa", "cc", "Creative Commons Attribution-ShareAlike"),

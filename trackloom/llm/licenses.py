@@ -101,14 +101,18 @@ class ContainmentJoin:
                     ruled_out.add(template)
                 seen[template] += 1
         overlaps = ((i, len(self._templates[i].intersection(block))) for i in sorted(seen.keys() - ruled_out))
-        return [(i, overlap / len(self._templates[i])) for i, overlap in overlaps if overlap >= self._needed[i]]
+        return [
+            (i, overlap / len(self._templates[i])) for i, overlap in overlaps if overlap >= self._needed[i]
+        ]
 
 
 class _Vocabulary:
     """The words and word pairs of the notices and names. No others can add to a match."""
 
     def __init__(self, notices: Sequence[Notice], names: Mapping[str, str]) -> None:
-        words = split_words(pa.array([*(notice.text for notice in notices), *names], pa.string()), ALPHANUMERIC)
+        words = split_words(
+            pa.array([*(notice.text for notice in notices), *names], pa.string()), ALPHANUMERIC
+        )
         self._number_of = {term: number for number, term in enumerate(words.terms.to_pylist())}
         texts = [words.ids[start:end].astype(np.int64) for start, end in pairwise(words.bounds)]
         pairs = [text[:-1] << 32 | text[1:] for text in texts[: len(notices)]]

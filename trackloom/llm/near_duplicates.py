@@ -40,7 +40,8 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash | None = None, strip_
     distinct = materialize(
         linkable.groupBy("digest").agg(F.min("node").alias("node"), F.first("signature").alias("payload"))
     )
-    copies = linkable.join(distinct.selectExpr("digest", "node AS original"), "digest").select("node", "original")
+    originals = distinct.selectExpr("digest", "node AS original")
+    copies = linkable.join(originals, "digest").select("node", "original")
 
     candidates = texts.where(r"text RLIKE '\\S'").join(_neighbourhoods(distinct, scheme, strip_rows), "node")
     members = candidates.selectExpr("component AS grp", "node", "binary(make_valid_utf8(text)) AS payload")

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackloom.llm.batches import ALPHANUMERIC, ROW_BYTES, cut_bytes, flat_bytes, map_batches, slices, split_words
+from trackloom.llm.batches import (
+    ALPHANUMERIC,
+    ROW_BYTES,
+    Words,
+    cut_bytes,
+    flat_bytes,
+    map_batches,
+    slices,
+    split_words,
+)
 from trackloom.llm.tables import document_key, keeps_only_result
 from trackloom.operators.frames import union_all
 from trackloom.sources.scratch import materialize
@@ -93,9 +102,8 @@ def _search(index: DataFrame, items: pa.Table, width: int, slop: int) -> DataFra
     spark = index.sparkSession
     words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
     terms = words.terms.to_pylist()
-    shared = spark.sparkContext.broadcast(
-        ({term: i for i, term in enumerate(terms)}, _windows(words.ids, words.bounds, width), items["item_id"])
-    )
+    numbering = {term: number for number, term in enumerate(terms)}
+    shared = spark.sparkContext.broadcast((numbering, _windows(words, width), items["item_id"]))
     schema = pa.schema(dict.fromkeys(["segment", "number", "doc_id", "item_id", "start", "end"], pa.int64()))
     schema = schema.set(3, pa.field("item_id", items["item_id"].type))
 
@@ -106,7 +114,9 @@ def _search(index: DataFrame, items: pa.Table, width: int, slop: int) -> DataFra
         doc_ids, _, sizes = segment["documents"][listing].values.flatten()
         bounds = np.append(0, np.cumsum(sizes.to_numpy()))
         lists = np.array(lists, np.int64)
-        postings = _Postings(numbers[lists], segment["positions"].take(lists).combine_chunks(), len(number_of))
+        postings = _Postings(
+            numbers[lists], segment["positions"].take(lists).combine_chunks(), len(number_of)
+        )
         found = [schema.empty_table()]
         for which, start, end in postings.occurrences(windows[:, 1:], slop):
             inside = end <= bounds[np.searchsorted(bounds, start, "right")]
@@ -124,12 +134,12 @@ def _search(index: DataFrame, items: pa.Table, width: int, slop: int) -> DataFra
     return passages
 
 
-def _windows(ids: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+def _windows(words: Words, width: int) -> np.ndarray:
     """One row per item and distinct window: the item's number, then its words, padded at the end."""
     rows = [np.empty((0, width + 1), np.int32)]
-    for item, (start, end) in enumerate(pairwise(bounds)):
+    for item, (start, end) in enumerate(pairwise(words.bounds)):
         if end > start:
-            padded = np.append(ids[start:end], np.full(max(0, width - (end - start)), _NO_WORD, np.int32))
+            padded = np.pad(words.ids[start:end], (0, max(0, width + start - end)), constant_values=_NO_WORD)
             rows.append(np.insert(np.unique(sliding_window_view(padded, width), axis=0), 0, item, axis=1))
     return np.concatenate(rows)
 
@@ -175,7 +185,8 @@ class _Postings:
         reached = start
         for column in windows.T:
             terms = column[which]
-            reached = np.where(terms == _NO_WORD, reached, self._next(terms, reached).clip(0, _LAST_POSITION) + 1)
+            found = self._next(terms, reached).clip(0, _LAST_POSITION)
+            reached = np.where(terms == _NO_WORD, reached, found + 1)
         fits = (reached <= end + slop) & (self._next(windows[which, 0], start) == start)
         return which[fits], start[fits], reached[fits]
 

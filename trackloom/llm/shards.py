@@ -41,7 +41,9 @@ _MAX_PACKS = 1 << 18
 
 _CONTENTS = {"n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64())}
 _SEQUENCE = pa.schema({"pack": pa.int64(), "place": pa.int64(), **_CONTENTS, "tokens": pa.binary()})
-_ENTRY = pa.schema({**dict.fromkeys(["shard", "slot", "offset", "sequence", "crc32"], pa.int64()), **_CONTENTS})
+_ENTRY = pa.schema(
+    {**dict.fromkeys(["shard", "slot", "offset", "sequence", "crc32"], pa.int64()), **_CONTENTS}
+)
 
 
 class TokenSource(NamedTuple):
@@ -59,10 +61,14 @@ class TokenSource(NamedTuple):
 def byte_level_tokens(spark: SparkSession, rank_file: str) -> TokenSource:
     """The lossless tokenizer of a `.tiktoken` file. The first free id ends a text."""
     lines = Path(rank_file).read_bytes().splitlines()
-    ranks = spark.sparkContext.broadcast({b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    ranks = spark.sparkContext.broadcast(
+        {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    )
 
     def start():
-        bpe = tiktoken.Encoding("shards", pat_str=WORD_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        bpe = tiktoken.Encoding(
+            "shards", pat_str=WORD_PATTERN, mergeable_ranks=ranks.value, special_tokens={}
+        )
         return word_by_word(lambda text: array("i", bpe.encode_ordinary(text)).tobytes())
 
     first_free = max(ranks.value.values()) + 1
@@ -189,7 +195,7 @@ def _assign_slots(sequences: DataFrame, key: str) -> tuple[DataFrame, int]:
     @F.arrow_udf("sequence long, slot long")
     def locate(pack: pa.Array, place: pa.Array) -> pa.Array:
         numbers = starts[pack.to_numpy()] + place.to_numpy()
-        return pa.record_batch({"sequence": numbers, "slot": permute(numbers, n_sequences, key)}).to_struct_array()
+        return pa.StructArray.from_arrays([numbers, permute(numbers, n_sequences, key)], ["sequence", "slot"])
 
     return sequences.withColumn("at", locate("pack", "place")).select("*", "at.*"), n_sequences
 

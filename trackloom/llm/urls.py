@@ -42,7 +42,9 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, query))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame | None = None, **filter_size) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, listed: DataFrame | None = None, **filter_size
+) -> DataFrame:
     """Add or replace `host`, `path`, `rule`, `verdict` and `listed` for the `url` of every row.
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
@@ -100,7 +102,9 @@ def _part(url: Column, number: int) -> Column:
 
 def _entries(rules: DataFrame, listed: DataFrame | None) -> DataFrame:
     """(key, rule, verdict), the last two being null for a listed address."""
-    entries = rules.selectExpr(f"concat('{_RULE}', host, '#', path) AS key", "host || path AS rule", "verdict")
+    entries = rules.selectExpr(
+        f"concat('{_RULE}', host, '#', path) AS key", "host || path AS rule", "verdict"
+    )
     if listed is not None:
         addresses = listed.select(F.concat(F.lit(_ADDRESS), canonical_url(F.col("url"))).alias("key"))
         entries = entries.unionByName(addresses.dropna(), allowMissingColumns=True)
