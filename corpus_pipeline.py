@@ -52,7 +52,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, token_ids, n_tokens, decoded_sha256), the last a digest of what the ids decode to."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), bpe.tokenizer_path("word_bpe_49k.json"), with_decoded=True)
+    file = bpe.tokenizer_path("word_bpe_49k.json")
+    encoded = bpe.encode(docs.select("doc_id", "text"), file, with_decoded=True)
     return encoded.selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
