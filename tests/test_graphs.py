@@ -56,7 +56,10 @@ def test_a_very_long_chain_falls_at_once_but_a_closed_ring_stands(spark, monkeyp
     writes = []
     monkeypatch.setattr(graphs, "materialize", lambda rows: writes.append(1) or materialize(rows))
     block, ids = list(product(range(-6, 0), repeat=2)), random.Random(width).sample(range(3_000), 3_000)
-    ladder = [(-1, ids[0]), *((ids[left], ids[left + step]) for left in range(2_000) for step in range(width))]
+    ladder = [
+        (-1, ids[0]),
+        *((ids[left], ids[left + step]) for left in range(2_000) for step in range(width)),
+    ]
     ring = [(9_000 + left, 9_000 + (left + step) % 12) for left in range(12) for step in range(5)]
     core = bipartite_core(frame(spark, EDGES, block + ladder + ring), min_degree=5)
     degrees = dict.fromkeys(range(-6, 0), 6) | dict.fromkeys(range(9_000, 9_012), 5)

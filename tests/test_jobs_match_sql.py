@@ -138,7 +138,11 @@ SQL_OF_JOB = {
 }
 
 # Chains of the jobs above, which are tested on cases worked out by hand.
-CHAINED_JOBS = [integrity.load_after_removals, integrity.reset_and_reload, reports.refresh_totals_after_removals]
+CHAINED_JOBS = [
+    integrity.load_after_removals,
+    integrity.reset_and_reload,
+    reports.refresh_totals_after_removals,
+]
 
 # The jobs that choose between a broadcast and a shuffle by a size that they measure.
 SIZE_AWARE_JOBS = [

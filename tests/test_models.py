@@ -122,7 +122,9 @@ def test_segments_are_tight_and_distances_true(spark, data_dir):
 def test_rare_genres_can_define_the_segments(spark):
     common = [(user, song, 3, None) for user in range(160) for song in range(10)]
     rare = [(user, 100 * (user % 8 + 1) + song, 3, None) for user in range(160) for song in range(30)]
-    links = [(genre % 10, genre) for genre in range(255)] + [(song, 1000 + song // 100) for _, song, _, _ in rare]
+    links = [(genre % 10, genre) for genre in range(255)] + [
+        (song, 1000 + song // 100) for _, song, _, _ in rare
+    ]
     rows = genres.taste_segments(catalog_of(spark, ratings=common + rare, song_genres=links), 8, 10).collect()
     assert len({row.segment for row in rows}) == 8 and max(row.distance for row in rows) < 1e-6
 

@@ -42,7 +42,9 @@ def test_the_highest_ids_are_not_given_out_again(spark, tmp_path, way):
         repair.merge_twins(store)
 
     delivery.load(store, USER_FEED, frame(spark, "user_feed", [(1, "New")]))
-    delivery.load(store, ALBUM_FEED, frame(spark, "album_feed", [(1, "New", "Pop", "New", "2023-01-01", ["New"])]))
+    delivery.load(
+        store, ALBUM_FEED, frame(spark, "album_feed", [(1, "New", "Pop", "New", "2023-01-01", ["New"])])
+    )
     maintenance.compact(store)
     for table in ("users", "artists", "albums", "songs"):
         assert [row[:2] for row in listed(store.table(table).where("id >= 10"))] == [(21, "New")]
@@ -65,8 +67,12 @@ def test_a_retried_load_leaves_one_reject_set(spark, tmp_path, out_dir):
     assert listed(CatalogStore(spark, out_dir).table("user_feed_rejects"), "username") == ["u1"]
 
 
-def test_a_second_feed_is_streamed_in_full_even_if_restarted_with_other_cuts(spark, tmp_path, out_dir, monkeypatch):
-    monday, tuesday = (write_folder(tmp_path / names, user_feed=list(enumerate(names))) for names in ("ab", "cdeaf"))
+def test_a_second_feed_is_streamed_in_full_even_if_restarted_with_other_cuts(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    monday, tuesday = (
+        write_folder(tmp_path / names, user_feed=list(enumerate(names))) for names in ("ab", "cdeaf")
+    )
     streaming.stream_load_users(spark, monday, out_dir, n_batches=1)
     commit = CatalogStore.commit
 
@@ -105,7 +111,9 @@ def test_removed_names_return_with_new_ids_and_no_history_also_after_a_stop(spar
         rating_feed=[(1, "u3", ("Eli", "Only"), "4", "2023-02-02")],
     )
     with pytest.raises(PlannedStop):
-        reloading.remove_then_load(StoppingStore(CatalogStore.based_on(spark, data_dir, out_dir), "users", 3), data_dir)
+        reloading.remove_then_load(
+            StoppingStore(CatalogStore.based_on(spark, data_dir, out_dir), "users", 3), data_dir
+        )
     expected = [
         ("artists", "Éli", None, 6, 5, None),
         ("genres", "soul", None, 7, 6, None),
@@ -139,9 +147,15 @@ def test_totals_lose_removed_ratings_once_and_gain_the_next_ones(spark, tmp_path
     data_dir = write_folder(
         tmp_path,
         **small_catalog.with_rows(ratings=[(1, 3, 9, day("2020-07-01")), (1, 2, 3, None)]),
-        rating_feed=[(1, "u1", ("Cy", "Rain"), "4", "2022-05-05"), (2, "u3", ("Ada", "Dawn"), "4", "2020-05-05")],
+        rating_feed=[
+            (1, "u1", ("Cy", "Rain"), "4", "2022-05-05"),
+            (2, "u3", ("Ada", "Dawn"), "4", "2020-05-05"),
+        ],
         removal_feed=[(1, "user", "u1", None), (2, "song", "Dawn", "Bo")],
-        next_rating_feed=[(1, "u1", ("Cy", "Mist"), "4", "2024-01-01"), (2, "u2", ("Cy", "Mist"), "4", "2021-01-01")],
+        next_rating_feed=[
+            (1, "u1", ("Cy", "Mist"), "4", "2024-01-01"),
+            (2, "u2", ("Cy", "Mist"), "4", "2021-01-01"),
+        ],
     )
     expected = [
         (1, 2020, 2, 1, 0, 1),

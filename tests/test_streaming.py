@@ -66,7 +66,9 @@ def test_an_older_single_raises_the_count_but_replaces_nothing(spark, store, mon
     monkeypatch.setattr(live_tables, "BATCHES_PER_REWRITE", 2)
     for n_singles, n_folders, songs in [(1, 1, newer), (2, 2, older), (3, 1, oldest)]:
         replay(store, "songs", [songs], live_tables.latest_singles)
-        assert listed(live_tables.current_latest_singles(store)) == [(7, n_singles, 1, "New", day("2021-01-01"))]
+        assert listed(live_tables.current_latest_singles(store)) == [
+            (7, n_singles, 1, "New", day("2021-01-01"))
+        ]
         assert len(store.folders(live_tables.LATEST_SINGLES)) == n_folders
     assert "RocksDB" in Files(spark, store.root).read_text(f"{store.root}/streams/latest_singles/offsets/0")
 
@@ -83,10 +85,17 @@ def test_removals_show_after_each_batch(spark, store):
 
 
 def test_a_large_instalment_arrives_in_bounded_batches_and_in_order(spark, store):
-    sign_ups = spark.range(0, 6, 1, 3).selectExpr("id AS seq", "if(id < 2, 'name', 'NAME') || id % 4 AS username")
+    sign_ups = spark.range(0, 6, 1, 3).selectExpr(
+        "id AS seq", "if(id < 2, 'name', 'NAME') || id % 4 AS username"
+    )
     replay(store, "input", [sign_ups], partial(load_stream, feed=USER_FEED), max_bytes=1)
     assert store.last_batch("stream-user_feed") == 2
-    assert sorted(listed(store.added_rows("users"))) == [(4, "name0"), (5, "name1"), (6, "NAME2"), (7, "NAME3")]
+    assert sorted(listed(store.added_rows("users"))) == [
+        (4, "name0"),
+        (5, "name1"),
+        (6, "NAME2"),
+        (7, "NAME3"),
+    ]
 
 
 def test_two_streams_share_a_store_without_giving_out_a_name_twice(spark, store, tmp_path):

@@ -1,4 +1,4 @@
-"""Previews and reports on a few made-up rows with ties, nulls and repeats, against answers worked out by hand."""
+"""Jobs on a few made-up rows with ties, nulls and repeats, against answers worked out by hand."""
 
 from collections import Counter
 from functools import partial
@@ -13,7 +13,9 @@ from trackloom.plans.integrity import jobs as integrity
 from trackloom.plans.reports import jobs as reports
 from trackloom.streaming import jobs as streaming
 
-JAN_1, JAN_11, JAN_31, FEB_1, MAR_1 = (day(f"2020-{own}") for own in ("01-01", "01-11", "01-31", "02-01", "03-01"))
+JAN_1, JAN_11, JAN_31, FEB_1, MAR_1 = (
+    day(f"2020-{own}") for own in ("01-01", "01-11", "01-31", "02-01", "03-01")
+)
 OLD = day("2019-12-22")
 
 TABLES = {
@@ -21,9 +23,21 @@ TABLES = {
     "genres": [(1, "Pop"), (2, "Rock"), (3, "Folk")],
     "users": [(1, "ann"), (2, "ben"), (3, "cat")],
     "albums": [(1, "First", 1, JAN_11, 1), (2, "Blank", 2, None, 1)],
-    "songs": [(1, "Dawn", 1, None, JAN_1), (2, "dawn", 2, None, JAN_1), (3, "Noon", 1, 1, OLD), (4, "Old", 1, None, OLD)],
+    "songs": [
+        (1, "Dawn", 1, None, JAN_1),
+        (2, "dawn", 2, None, JAN_1),
+        (3, "Noon", 1, 1, OLD),
+        (4, "Old", 1, None, OLD),
+    ],
     "song_genres": [(1, 1), (1, 1), (1, 2), (2, 2), (3, 1), (4, 1), (4, 404)],
-    "ratings": [(1, 1, 5, JAN_31), (1, 1, 5, JAN_31), (1, 2, 2, FEB_1), (2, 1, 9, FEB_1), (2, 3, 4, JAN_1), (2, 2, 4, None)],
+    "ratings": [
+        (1, 1, 5, JAN_31),
+        (1, 1, 5, JAN_31),
+        (1, 2, 2, FEB_1),
+        (2, 1, 9, FEB_1),
+        (2, 3, 4, JAN_1),
+        (2, 2, 4, None),
+    ],
     "single_feed": [
         (1, "DAWN", ["pop", "Jazz"], "ada", "2020-01-03"),
         (2, "New", ["JAZZ", "rock", "jazz"], "Ada", "2020-05-05"),
@@ -50,7 +64,13 @@ TABLES = {
     ],
 }
 
-REQUESTS = [("ADA", "dawn"), ("Ada", "Dawn", "Ben"), ("Ada", "Noon", "nobody"), ("Ada", "first"), ("Ada", None)]
+REQUESTS = [
+    ("ADA", "dawn"),
+    ("Ada", "Dawn", "Ben"),
+    ("Ada", "Noon", "nobody"),
+    ("Ada", "first"),
+    ("Ada", None),
+]
 
 ANSWERS = {
     ingest.album_track_outcomes: [
@@ -89,7 +109,11 @@ ANSWERS = {
         (6, "user", 1, 0, 0),
     ],
     integrity.delete_users: [(1, "ann", 3, 3), (3, "cat", 6, 0)],
-    reports.prolific_artists_by_year: [(2019, 1, 1, "Ada", 1), (2020, 1, 2, "abe", 1), (2020, 2, 1, "Ada", 1)],
+    reports.prolific_artists_by_year: [
+        (2019, 1, 1, "Ada", 1),
+        (2020, 1, 2, "abe", 1),
+        (2020, 2, 1, "Ada", 1),
+    ],
     reports.most_rated_songs_by_genre: [
         (1, 1, "Pop", 1, "Dawn", 3),
         (1, 2, "Pop", 3, "Noon", 1),
@@ -113,7 +137,11 @@ ANSWERS = {
         (2, "abe", 1, 1, 0, JAN_1, JAN_1, None),
         (3, None, 0, 0, 0, None, None, None),
     ],
-    reports.genre_trends: [(2019, 1, "Pop", 1, 1.0, 1), (2020, 1, "Pop", 2, 2 / 3, 1), (2020, 2, "Rock", 2, 2 / 3, 2)],
+    reports.genre_trends: [
+        (2019, 1, "Pop", 1, 1.0, 1),
+        (2020, 1, "Pop", 2, 2 / 3, 1),
+        (2020, 2, "Rock", 2, 2 / 3, 2),
+    ],
     reports.genre_pairs: [(1, 2, "Pop", "Rock", 1, 1 / 4)],
     reports.rating_age_profile: [(2020, "single", 4, 0, 30, 31), (2020, "track", 1, 1, -10, -10)],
     partial(reports.best_rated_albums, min_ratings=1): [(1, 1, "First", "Ada", 1, 1, 4.0)],
@@ -132,7 +160,11 @@ ANSWERS = {
     ],
     reports.user_retention: [(JAN_1, 0, 2, 1.0), (JAN_1, 1, 2, 1.0)],
     reports.rating_streaks: [(1, 1, JAN_31, 2, 3), (2, 2, JAN_1, 1, 1)],
-    partial(discovery.adjusted_song_scores, passes=1): [(1, 2, 5.0, 4 + 2 / 7), (2, 2, 3.0, 4 - 2 / 7), (3, 1, 4.0, 4.0)],
+    partial(discovery.adjusted_song_scores, passes=1): [
+        (1, 2, 5.0, 4 + 2 / 7),
+        (2, 2, 3.0, 4 - 2 / 7),
+        (3, 1, 4.0, 4.0),
+    ],
     streaming.stream_daily_submissions: [(MAR_1, 3, 1, 1, 4.0), (FEB_1, 1, 0, 0, 2.0), (None, 1, 1, 1, None)],
     partial(catalog_jobs.songs_by_key, artist="ABE", title="Dáwn"): [(2, "dawn")],
     partial(catalog_jobs.lookup_releases, requests=REQUESTS): [
@@ -153,7 +185,9 @@ def data_dir(tmp_path_factory):
 @pytest.mark.parametrize("job", ANSWERS, ids=lambda job: getattr(job, "func", job).__name__)
 def test_the_answer(spark, data_dir, job):
     def comparable(rows):
-        return sorted(repr([round(cell, 9) if isinstance(cell, float) else cell for cell in row]) for row in rows)
+        return sorted(
+            repr([round(cell, 9) if isinstance(cell, float) else cell for cell in row]) for row in rows
+        )
 
     assert comparable(listed(job(spark, data_dir))) == comparable(ANSWERS[job])
 

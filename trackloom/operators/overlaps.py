@@ -102,7 +102,9 @@ def _overlaps(memberships: DataFrame, min_shared: int, floor: float, best: int |
     )
     sets = _Sets(materialize(profiles.where(F.col("size") >= min_shared)), words, min_shared)
 
-    counted = _through_ordinary_members(members.where("hub_no IS NULL").join(sets.rows, "item"), min_shared, floor)
+    counted = _through_ordinary_members(
+        members.where("hub_no IS NULL").join(sets.rows, "item"), min_shared, floor
+    )
     for key, name in (("item", "a"), ("other", "b")):
         counted = counted.join(sets.rows.selectExpr(f"item AS {key}", f"{sets.packed()} AS {name}"), key)
     both_ways = "stack(2, item, other, size, other, item, n_either + n_shared - size)"
@@ -180,17 +182,25 @@ def _through_hubs_alone(sets: _Sets, known: DataFrame, floor: float, best: int |
     if best is not None:
         reach = _NEIGHBOURS_FOR_FLOOR
         neighbours = _blocks(sets, seekers).selectExpr("sets", "posexplode(sets) AS (at, a)")
-        neighbours = neighbours.selectExpr("a", f"explode(slice(sets, greatest(at - {reach}, 1), {2 * reach})) AS b")
-        last_best = _closest(known, best).union(_closest(sets.measured(neighbours), best)).where(f"place = {best}")
+        neighbours = neighbours.selectExpr(
+            "a", f"explode(slice(sets, greatest(at - {reach}, 1), {2 * reach})) AS b"
+        )
+        last_best = _closest(known, best).union(
+            _closest(sets.measured(neighbours), best)
+        ).where(f"place = {best}")
         floors = last_best.groupBy("item").agg((F.max("similarity") * _SLACK).alias("floor"))
         seekers = seekers.drop("floor").join(floors, "item", "left").fillna(0, "floor")
-        partners = top_per_group(partners.withColumn("mask", F.array(*sets.words)), "mask", ["size", "item"], best + 1)
+        partners = top_per_group(
+            partners.withColumn("mask", F.array(*sets.words)), "mask", ["size", "item"], best + 1
+        )
 
     left, right = (_blocks(sets, side.where("n_hubs >= floor * size")) for side in (seekers, partners))
     # All tiles of a block of seekers go to one task, which thus finds their best partners by itself.
     n_tasks = max(1, min(left.count(), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     dealt = left.selectExpr(f"block % {n_tasks} AS task", "sets AS seekers").repartition(n_tasks, "task")
-    copies = right.withColumn("task", F.expr(f"explode(sequence(0L, {n_tasks - 1}))")).repartition(n_tasks, "task")
+    copies = right.withColumn(
+        "task", F.expr(f"explode(sequence(0L, {n_tasks - 1}))")
+    ).repartition(n_tasks, "task")
     most = sets.shared_hubs("a", "united")
     tiles = (
         dealt.join(copies.hint("merge"), "task")

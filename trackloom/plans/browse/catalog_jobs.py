@@ -74,9 +74,13 @@ def songs_by_key(
         largest = rankings.top_genres(catalog, 1).first()
         genre = largest and largest.genre
     if lists_largest or genre is not None:
-        songs = songs.join(song_genre_names(spark, data_dir).where(collated("genre") == genre), "song_id", "semi")
+        songs = songs.join(
+            song_genre_names(spark, data_dir).where(collated("genre") == genre), "song_id", "semi"
+        )
     if artist is not None:
-        songs = songs.join(views.artist_names(catalog).where(collated("artist") == artist), "artist_id", "semi")
+        songs = songs.join(
+            views.artist_names(catalog).where(collated("artist") == artist), "artist_id", "semi"
+        )
     if title is not None:
         songs = songs.where(collated("title") == title)
     return songs.select("song_id", "title")

@@ -20,7 +20,9 @@ def find_releases(catalog: Catalog, requests: DataFrame) -> DataFrame:
     Args:
         requests: (request_no, artist, title, username), with a unique `request_no`.
     """
-    asked = materialize(requests.selectExpr("request_no", "artist AS by", "title AS named", "username AS rater"))
+    asked = materialize(
+        requests.selectExpr("request_no", "artist AS by", "title AS named", "username AS rater")
+    )
     artists = materialize(views.artist_names(catalog).join(asked, collated("artist") == collated("by")))
     releases = catalog.songs.selectExpr(
         "if(album_id IS NULL, 'single', 'track') AS kind", "id AS row_id", "title", "artist_id AS owner"
@@ -29,7 +31,9 @@ def find_releases(catalog: Catalog, requests: DataFrame) -> DataFrame:
     found = materialize(releases.join(artists, same_release))
 
     key = ["request_no", "kind", "row_id"]
-    songs, ratings = found.where("kind != 'album'"), catalog.ratings.selectExpr("song_id AS row_id", "user_id")
+    songs, ratings = found.where("kind != 'album'"), catalog.ratings.selectExpr(
+        "song_id AS row_id", "user_id"
+    )
     raters = materialize(views.usernames(catalog).join(songs, collated("username") == collated("rater")))
     by_anyone = ratings.join(songs.where("rater IS NULL"), "row_id").select(key)
     by_rater = ratings.join(raters, ["row_id", "user_id"]).select(key)

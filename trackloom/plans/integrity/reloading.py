@@ -29,7 +29,9 @@ def remove_then_load(store: CatalogStore, feed_dir: str) -> DataFrame:
     name = delivery_name(store.spark, feed_dir, [REMOVAL_FEED, *LOAD_FEEDS])
     source = f"{REMOVAL_FEED.name}-{name}"
     if not store.has_applied(Batch(source)):
-        apply_requests(store, read_feed(store.spark, feed_dir, REMOVAL_FEED), Batch(source, store.version + 1))
+        apply_requests(
+            store, read_feed(store.spark, feed_dir, REMOVAL_FEED), Batch(source, store.version + 1)
+        )
     deliver(store, feed_dir, name=name)
 
     version, final = store.last_batch(source), store.catalog()
@@ -72,7 +74,10 @@ def clear_then_load(store: CatalogStore, feed_dir: str) -> DataFrame:
             before.row_counts("rows_before"),
             emptied.row_counts("rows_after_reset"),
             final.row_counts("rows_after_load"),
-            *(final[name].selectExpr(f"'{name}' AS table_name", "min(id) AS lowest_id") for name in _WITH_IDS),
+            *(
+                final[name].selectExpr(f"'{name}' AS table_name", "min(id) AS lowest_id")
+                for name in _WITH_IDS
+            ),
         ]
     )
     return figures.groupBy("table_name").agg(*(F.max(name).alias(name) for name in figures.columns[1:]))
@@ -82,8 +87,12 @@ def _named(catalog: Catalog, tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, name, owner, id). `owner` is the artist name of a release, and else empty."""
 
     def listing(name: str, rows: DataFrame) -> DataFrame:
-        has_artist = "artist_id" in rows.columns
-        rows = rows.join(artist_names(catalog), "artist_id") if has_artist else rows.withColumn("artist", F.lit(""))
-        return rows.selectExpr(f"'{name}' AS table_name", f"{TABLES[name].text} AS name", "artist AS owner", "id")
+        if "artist_id" in rows.columns:
+            rows = rows.join(artist_names(catalog), "artist_id")
+        else:
+            rows = rows.withColumn("artist", F.lit(""))
+        return rows.selectExpr(
+            f"'{name}' AS table_name", f"{TABLES[name].text} AS name", "artist AS owner", "id"
+        )
 
     return materialize(union_all(listing(*table) for table in tables.items()))

@@ -37,7 +37,10 @@ class Files:
 
     def sizes(self, pattern: str) -> dict[str, int]:
         """The files that match a glob pattern, with their length in bytes."""
-        return {file.getPath().toString(): file.getLen() for file in self._fs.globStatus(self._path(pattern)) or ()}
+        return {
+            file.getPath().toString(): file.getLen()
+            for file in self._fs.globStatus(self._path(pattern)) or ()
+        }
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:

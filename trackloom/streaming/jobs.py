@@ -146,7 +146,9 @@ def stream_latest_single(
     Returns one row per artist with that single and the number of their singles.
     """
     store = CatalogStore.at(spark, out_dir)
-    _follow_table(store, "songs", [open_catalog(spark, data_dir).songs], n_batches, live_tables.latest_singles)
+    _follow_table(
+        store, "songs", [open_catalog(spark, data_dir).songs], n_batches, live_tables.latest_singles
+    )
     return live_tables.current_latest_singles(store)
 
 

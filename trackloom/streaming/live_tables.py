@@ -93,8 +93,8 @@ def latest_singles(store: CatalogStore, songs: DataFrame, name: str = LATEST_SIN
         if batch.number % BATCHES_PER_REWRITE:
             current.commit(append={LATEST_SINGLES: changed}, batch=batch)
         else:
-            table = upsert(current_latest_singles(current), changed, ["artist_id"]) if batch.number else changed
-            current.commit(replace={LATEST_SINGLES: table}, batch=batch)
+            known = current_latest_singles(current) if batch.number else changed.limit(0)
+            current.commit(replace={LATEST_SINGLES: upsert(known, changed, ["artist_id"])}, batch=batch)
 
     return into_store(artists, store, name, publish)
 

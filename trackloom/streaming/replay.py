@@ -17,7 +17,9 @@ from trackloom.sources.store import CatalogStore
 MAX_BATCH_BYTES = 16 << 30
 
 
-def watch(spark: SparkSession, inbox: str, columns: dict[str, str], max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+def watch(
+    spark: SparkSession, inbox: str, columns: dict[str, str], max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that arrive anywhere under `inbox`, as a stream with the given columns.
 
     A batch takes the oldest files up to `max_bytes`. No file is ever too old to be read.
