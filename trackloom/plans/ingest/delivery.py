@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import union_all
+from trackloom.operators.parallel import together
 from trackloom.plans.ingest.albums import plan_albums
 from trackloom.plans.ingest.load import Load, rejects_table
 from trackloom.plans.ingest.ratings import plan_ratings
@@ -62,8 +63,12 @@ def load_batches(store: CatalogStore, feed: Feed, batches: Sequence[DataFrame],
 
 def load_file(store: CatalogStore, feed_dir: str, feed: Feed) -> Load:
     """Judge and load the file of `feed` in `feed_dir`. A retry adds no row and no second reject set."""
-    batch = Batch(_source(feed, delivery_name(store.spark, feed_dir, [feed])))
-    return load(store, feed, read_feed(store.spark, feed_dir, feed), batch)
+    name, planned = together(
+        lambda: delivery_name(store.spark, feed_dir, [feed]),
+        lambda: PLANS[feed.name](store.catalog(), read_feed(store.spark, feed_dir, feed)),
+    )
+    planned.commit(store, Batch(_source(feed, name)))
+    return planned
 
 
 def deliver(

@@ -69,27 +69,19 @@ def dangling_references(catalog: Catalog) -> DataFrame:
     The missing ids are found first, from distinct references. They are usually so few that the
     rows which hold them can then be picked without shuffling any child table.
     """
-    references = [(table, *item) for table in _CHILD_TABLES for item in table.parents.items()]
-    used = union_all(
-        catalog[table.name].selectExpr(f"'{parent}' AS parent", f"{column} AS missing_id")
-        for table, column, parent in references
-    )
+
+    def references(table: Table) -> DataFrame:
+        each = ", ".join(f"'{column}', '{parent}', {column}" for column, parent in table.parents.items())
+        unfolded = F.expr(f"stack({len(table.parents)}, {each}) AS (rule, parent, missing_id)")
+        return catalog[table.name].select(_named(table), row_key(table), unfolded)
+
+    holders = union_all(map(references, _CHILD_TABLES))
     stored = union_all(
         catalog[table.name].selectExpr(f"'{table.name}' AS parent", "id AS missing_id", "1 AS found")
         for table in _NAMED_TABLES
     )
-    ids = union_all([used, stored]).groupBy("parent", "missing_id").agg(F.max("found").alias("found"))
+    ids = union_all([holders, stored]).groupBy("parent", "missing_id").agg(F.max("found").alias("found"))
     missing = materialize(ids.where("found IS NULL").drop("found"))
-    holders = union_all(
-        catalog[table.name].select(
-            _named(table),
-            F.lit(column).alias("rule"),
-            row_key(table),
-            F.lit(parent).alias("parent"),
-            F.col(column).alias("missing_id"),
-        )
-        for table, column, parent in references
-    )
     return holders.join(missing, ["parent", "missing_id"], "semi").select(
         "table_name", "rule", "row_key", "missing_id"
     )

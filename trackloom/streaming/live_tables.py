@@ -42,7 +42,11 @@ def _keep_state_off_heap(store: CatalogStore) -> None:
 
 
 def yearly_chart(
-    store: CatalogStore, ratings: DataFrame, n: int = 10, name: str = YEARLY_CHART, names: Catalog | None = None
+    store: CatalogStore,
+    ratings: DataFrame,
+    n: int = 10,
+    name: str = YEARLY_CHART,
+    names: Catalog | None = None,
 ) -> DataStreamWriter:
     """Keep `yearly_chart`: each year's `n` most rated songs, named from `names` or the store's catalog.
 

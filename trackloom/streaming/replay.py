@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackloom.operators.frames import union_all
+from trackloom.operators.parallel import together
 from trackloom.schema import ddl
 from trackloom.sources.feeds import rows_digest
 from trackloom.sources.files import Files
@@ -47,8 +49,7 @@ def replay(
     inbox, outbox = f"{store.root}/inbox/{name}", f"{store.root}/outbox/{name}/{delivery}"
     if not files.exists(outbox):
         draft = f"{outbox}-{uuid.uuid4().hex}"
-        for number, rows in enumerate(instalments):
-            rows.write.parquet(f"{draft}/{number:05d}")
+        together(*(partial(rows.write.parquet, f"{draft}/{i:05d}") for i, rows in enumerate(instalments)))
         files.move(draft, outbox)
 
     def catch_up() -> None:
