@@ -70,12 +70,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, writing each result as Parquet to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = _run_stage(docs, stage, sf_dir)
-    return docs
+    return _through(read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
 
 
 @keeps_only_result
-def _run_stage(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)
+def _through(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
+    """The written result of the last stage. That of the stage before is freed once it is there."""
+    *earlier, (_, stage) = stages
+    return stage(docs.sparkSession, _through(docs, earlier, sf_dir) if earlier else docs, sf_dir)
