@@ -70,11 +70,8 @@ def test_the_threshold_and_odd_rows(spark):
     docs = with_decoys(documents(spark, [case[:2] for case in cases]), "document", "n_hit", "segment")
     benchmark = with_decoys(frame(spark, ITEMS, items), "doc_id")
     judged = contamination(docs, benchmark).collect()
-    assert Counter(
-        (r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in judged
-    ) == Counter(
-        (doc_id, len(plain_words(text)), *rest) for doc_id, text, *rest in cases
-    )
+    found = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in judged)
+    assert found == Counter((doc_id, len(plain_words(text)), *rest) for doc_id, text, *rest in cases)
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
     assert Counter(listed(clean, "doc_id", "text")) == Counter(case[:2] for case in cases if not case[-1])

@@ -62,9 +62,8 @@ def test_the_shards_hold_every_text_once(written, tokens):
     library.encode_special_tokens = True
     expected = Counter(tuple(library.encode(text).ids) for _, text in ROWS if text)
     assert Counter(tuple(ids[:-1].tolist()) for ids in texts) == expected
-    assert {
-        doc_id for entry in index for doc_id in entry.doc_ids
-    } == {doc_id for doc_id, text in ROWS if text}
+    written_ids = {doc_id for entry in index for doc_id in entry.doc_ids}
+    assert written_ids == {doc_id for doc_id, text in ROWS if text}
 
 
 def test_the_index_points_at_fixed_strides_and_reading_resumes_anywhere(written):
