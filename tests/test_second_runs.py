@@ -77,7 +77,7 @@ def test_a_second_feed_is_streamed_in_full_even_if_restarted_with_other_cuts(
     commit = CatalogStore.commit
 
     def crash_later(self, **changes):
-        if changes["batch"].number > 1:
+        if changes["batch"] == ("stream-user_feed", 2):
             raise ConnectionError("made up for the test")
         commit(self, **changes)
 
@@ -88,6 +88,9 @@ def test_a_second_feed_is_streamed_in_full_even_if_restarted_with_other_cuts(
     assert sorted(listed(users)) == list(zip("abcdef", range(1, 7)))
     assert listed(CatalogStore(spark, out_dir).table("user_feed_rejected_rows"), "username") == ["a"]
 
+    maintenance.clear(CatalogStore(spark, out_dir))
+    assert sorted(listed(streaming.stream_load_users(spark, monday, out_dir, 1))) == [("a", 7), ("b", 8)]
+
 
 def test_published_views_follow_a_changed_catalog(spark, tmp_path, out_dir):
     single, off_scale = small_catalog.TABLES["songs"][:1], [(1, 1, 9, day("2020-01-01"))]

@@ -31,6 +31,7 @@ HUB_SETS = 2_000
 BLOCK_SETS = 1_000
 
 _MASK_BITS = 64
+_BLOCKS_PER_TILE = 64
 _NEIGHBOURS_FOR_FLOOR = 32
 # Bounds on the similarity are loosened by this much, so that rounding never rules out a pair.
 _SLACK = 1 - 1e-9
@@ -178,43 +179,51 @@ def _through_hubs_alone(sets: _Sets, known: DataFrame, floor: float, best: int |
     the masks, needs none that is less similar. A block whose united masks and smallest size cannot
     reach that floor is skipped whole. Of sets with the same mask only the smallest can be best.
     """
-    seekers = partners = sets.rows.where(F.col("n_hubs") >= sets.min_shared).withColumn("floor", F.lit(floor))
+    eligible = sets.rows.where(F.col("n_hubs") >= sets.min_shared).withColumn("floor", F.lit(floor))
+    seekers = partners = _blocks(sets, eligible)
     if best is not None:
-        reach = _NEIGHBOURS_FOR_FLOOR
-        neighbours = _blocks(sets, seekers).selectExpr("sets", "posexplode(sets) AS (at, a)")
-        neighbours = neighbours.selectExpr(
-            "a", f"explode(slice(sets, greatest(at - {reach}, 1), {2 * reach})) AS b"
-        )
-        last_best = _closest(known, best).union(
-            _closest(sets.measured(neighbours), best)
-        ).where(f"place = {best}")
-        floors = last_best.groupBy("item").agg((F.max("similarity") * _SLACK).alias("floor"))
-        seekers = seekers.drop("floor").join(floors, "item", "left").fillna(0, "floor")
-        partners = top_per_group(
-            partners.withColumn("mask", F.array(*sets.words)), "mask", ["size", "item"], best + 1
-        )
+        floors = _floors(sets, seekers, known, best)
+        seekers = _blocks(sets, eligible.drop("floor").join(floors, "item", "left").fillna(0, "floor"))
+        masked = eligible.withColumn("mask", F.array(*sets.words))
+        partners = _blocks(sets, top_per_group(masked, "mask", ["size", "item"], best + 1))
 
-    left, right = (_blocks(sets, side.where("n_hubs >= floor * size")) for side in (seekers, partners))
-    # All tiles of a block of seekers go to one task, which thus finds their best partners by itself.
-    n_tasks = max(1, min(left.count(), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    dealt = left.selectExpr(f"block % {n_tasks} AS task", "sets AS seekers").repartition(n_tasks, "task")
-    copies = right.withColumn(
-        "task", F.expr(f"explode(sequence(0L, {n_tasks - 1}))")
-    ).repartition(n_tasks, "task")
     most = sets.shared_hubs("a", "united")
-    tiles = (
-        dealt.join(copies.hint("merge"), "task")
+    promising = (
+        _tiles(seekers, partners)
         .selectExpr("explode(seekers) AS a", "united", "sets")
         .where(f"{most} >= greatest({sets.min_shared}, a.floor * greatest(a.size, united.size))")
-        .selectExpr("a", "explode(sets) AS b")
     )
-    pairs = sets.measured(tiles, floor="a.floor")
+    pairs = sets.measured(promising.selectExpr("a", "explode(sets) AS b"), floor="a.floor")
     return pairs if best is None else _closest(pairs, best).select(pairs.columns)
 
 
+def _floors(sets: _Sets, blocks: DataFrame, known: DataFrame, best: int) -> DataFrame:
+    """(item, floor): a similarity that `best` partners of the set are sure to reach."""
+    nearby = f"slice(sets, greatest(at - {_NEIGHBOURS_FOR_FLOOR}, 1), {2 * _NEIGHBOURS_FOR_FLOOR})"
+    placed = blocks.selectExpr("sets", "posexplode(sets) AS (at, a)")
+    neighbours = sets.measured(placed.selectExpr("a", f"explode({nearby}) AS b"))
+    last_best = _closest(known, best).union(_closest(neighbours, best)).where(f"place = {best}")
+    return last_best.groupBy("item").agg((F.max("similarity") * _SLACK).alias("floor"))
+
+
+def _tiles(seekers: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each block of seekers beside each block of partners, `_BLOCKS_PER_TILE` of those to a task."""
+    tile = ["across", "down"]
+    last_across, last_down = max(seekers.count() - 1, 0), partners.count() // _BLOCKS_PER_TILE
+    left = seekers.selectExpr(
+        "block AS across", f"explode(sequence(0L, {last_down})) AS down", "sets AS seekers"
+    )
+    right = partners.selectExpr(
+        f"explode(sequence(0L, {last_across})) AS across", f"block DIV {_BLOCKS_PER_TILE} AS down", "*"
+    )
+    # A fixed number of partitions: adaptive execution would size them by the small input.
+    n_partitions = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(n_partitions, *tile).join(right.repartition(n_partitions, *tile), tile)
+
+
 def _blocks(sets: _Sets, rows: DataFrame) -> DataFrame:
     """(block, sets, united): runs of sets with like masks, with the union of these and the least size."""
-    packed = rows.selectExpr(f"{sets.packed('floor')} AS own")
+    packed = rows.where("n_hubs >= floor * size").selectExpr(f"{sets.packed('floor')} AS own")
     numbered = number_rows(packed, ["own"], "place", after=-1).rows
     united = F.struct(*(F.bit_or(f"own.{w}").alias(w) for w in sets.words), F.min("own.size").alias("size"))
     blocks = numbered.groupBy(F.expr(f"place DIV {BLOCK_SETS} AS block"))

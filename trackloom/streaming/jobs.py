@@ -10,6 +10,7 @@ what is there, and builds a table that follows the catalog anew if the catalog h
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
 from functools import partial
 
@@ -20,23 +21,40 @@ from trackloom.operators.frames import count_by
 from trackloom.plans import views
 from trackloom.plans.integrity.maintenance import compact
 from trackloom.schema import ALBUM_FEED, RATING_FEED, REMOVAL_FEED, SINGLE_FEED, USER_FEED, Feed
-from trackloom.sources.feeds import read_feed, rows_digest
+from trackloom.sources.feeds import delivery_name, read_feed, rows_digest
 from trackloom.sources.files import Files
-from trackloom.sources.store import CatalogStore, open_catalog
+from trackloom.sources.store import Batch, CatalogStore, open_catalog
 from trackloom.streaming import live_tables
 from trackloom.streaming.changes import load_stream, removal_stream
 from trackloom.streaming.replay import replay
 
 
+def _delivery(store: CatalogStore, data_dir: str, feed: Feed) -> str:
+    """The feed's name with the version that first saw it. A cleared catalog has seen none."""
+    name = delivery_name(store.spark, data_dir, [feed])
+    source = f"replay-{feed.name}-{name}"
+    if not store.has_applied(Batch(source)):
+        store.commit(batch=Batch(source, store.version))
+    return f"{name}-{store.last_batch(source)}"
+
+
 def _stream_load(
     spark: SparkSession, data_dir: str, out_dir: str | None, n_batches: int, feed: Feed
 ) -> CatalogStore:
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     batches = ordered_batches(read_feed(spark, data_dir, feed), "seq", n_batches)
-    replay(store, feed.name, [batch.orderBy("seq") for batch in batches], partial(load_stream, feed=feed))
+    in_order = [batch.orderBy("seq") for batch in batches]
+    replay(store, feed.name, in_order, partial(load_stream, feed=feed), _delivery(store, data_dir, feed))
     return store
 
 
+def _added(store: CatalogStore, table: str) -> DataFrame:
+    """The rows appended to `table` since the catalog was started, or since it last lost any."""
+    versions = range(1, store.version + 1)
+    since = versions[bisect_left(versions, True, key=partial(store.has_only_grown, table))]
+    return store.added_rows(table, since)
+
+
 def _follow_table(
     store: CatalogStore, table: str, inputs: list[DataFrame], n_batches: int, live_table: Callable
 ) -> None:
@@ -57,9 +75,9 @@ def stream_load_singles(
     Returns the singles that were added.
     """
     store = _stream_load(spark, data_dir, out_dir, n_batches, SINGLE_FEED)
-    links = count_by(store.added_rows("song_genres"), "song_id", name="n_genres")
+    links = count_by(_added(store, "song_genres"), "song_id", name="n_genres")
     return (
-        store.added_rows("songs")
+        _added(store, "songs")
         .withColumnRenamed("id", "song_id")
         .join(links, "song_id")
         .join(views.artist_names(store.catalog()), "artist_id")
@@ -76,8 +94,8 @@ def stream_load_albums(
     """
     store = _stream_load(spark, data_dir, out_dir, n_batches, ALBUM_FEED)
     return (
-        views.described_albums(store.catalog().replacing(albums=store.added_rows("albums")))
-        .join(count_by(store.added_rows("songs"), "album_id", name="n_tracks"), "album_id", "left")
+        views.described_albums(store.catalog().replacing(albums=_added(store, "albums")))
+        .join(count_by(_added(store, "songs"), "album_id", name="n_tracks"), "album_id", "left")
         .select("artist", "album", "genre", "release_date", "n_tracks")
         .fillna(0)
     )
@@ -91,7 +109,7 @@ def stream_load_users(
     Returns the users that were added.
     """
     store = _stream_load(spark, data_dir, out_dir, n_batches, USER_FEED)
-    return store.added_rows("users").select("username", "id")
+    return _added(store, "users").select("username", "id")
 
 
 def stream_load_ratings(
@@ -101,7 +119,7 @@ def stream_load_ratings(
 
     Returns the ratings that were added.
     """
-    return _stream_load(spark, data_dir, out_dir, n_batches, RATING_FEED).added_rows("ratings")
+    return _added(_stream_load(spark, data_dir, out_dir, n_batches, RATING_FEED), "ratings")
 
 
 def stream_removals(
@@ -114,7 +132,7 @@ def stream_removals(
     """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     batches = scattered_batches(read_feed(spark, data_dir, REMOVAL_FEED), n_batches)
-    replay(store, REMOVAL_FEED.name, batches, removal_stream)
+    replay(store, REMOVAL_FEED.name, batches, removal_stream, _delivery(store, data_dir, REMOVAL_FEED))
     compact(store)
     catalog = store.catalog()
     return (
@@ -162,5 +180,6 @@ def stream_daily_submissions(
     """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
     batches = scattered_batches(read_feed(spark, data_dir, RATING_FEED), n_batches)
-    replay(store, live_tables.DAILY_SUBMISSIONS, batches, live_tables.daily_submissions)
+    delivery = delivery_name(spark, data_dir, [RATING_FEED])
+    replay(store, live_tables.DAILY_SUBMISSIONS, batches, live_tables.daily_submissions, delivery)
     return store.table(live_tables.DAILY_SUBMISSIONS).drop("sum_stars")
