@@ -9,6 +9,7 @@ hashed as well (Kolcz, Chowdhury and Alspector 2004): an edit spoils only the su
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import blake2b
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,9 +61,7 @@ def fingerprints(
         .groupBy("key", "whole")
         .agg(F.sort_array(F.collect_set("code")).alias("codes"))
     )
-    subsets = ", ".join(
-        f"filter(codes, code -> hash(code, {seed}) % {odds} = 0)" for seed, odds in enumerate(subset_odds)
-    )
+    subsets = ", ".join(f"filter(codes, code -> {_in_subset(*subset)})" for subset in enumerate(subset_odds))
     hashes = F.expr(f"transform(array({subsets}), s -> if(size(s) = 0, '', hex(hash(s) & 4294967295)))")
     first = F.expr("hex(if(size(codes) = 0, whole, xxhash64(codes)))")
     return sorted_terms.select(F.col("key").alias(key), F.concat_ws(":", first, hashes).alias("fingerprint"))
@@ -72,3 +71,13 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     """The share of equal hashes among those that either fingerprint has: from 0 to 1."""
     agree = F.zip_with(F.split(a, ":"), F.split(b, ":"), lambda x, y: F.when((x != "") | (y != ""), x == y))
     return F.array_size(F.filter(agree, lambda same: same)) / F.array_size(F.array_compact(agree))
+
+
+def _in_subset(number: int, odds: int) -> str:
+    """A test that one `code` in `odds` passes: some of its bits, drawn by `number`, have drawn values."""
+    if odds.bit_count() != 1:
+        raise ValueError(f"The odds of a subset must be a power of two, not {odds}.")
+    draws = [blake2b(f"{number} {bit}".encode()).digest() for bit in range(31)]
+    bits = sorted(range(31), key=draws.__getitem__)[: odds.bit_length() - 1]
+    mask, values = sum(1 << bit for bit in bits), sum(draws[bit][-1] % 2 << bit for bit in bits)
+    return f"(code & {mask}) = {values}"
