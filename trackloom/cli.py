@@ -43,14 +43,13 @@ _OPTION_HELP = {
 
 
 def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="trackloom", description="Load, check, prune and analyse a music catalog."
-    )
+    parser = argparse.ArgumentParser(prog="trackloom", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the catalog, and the feeds as NAME.parquet")
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=purpose)
+        command.add_argument("data_dir", help="a published catalog, or a folder of tables NAME.parquet")
         command.add_argument("--save", metavar="FOLDER", help="write the result there, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             default = parameter.default
