@@ -72,5 +72,11 @@ def test_odd_rows_and_runs_of_short_lines(spark):
     assert report == [("decoy", 5, [(1, 5, 0, 0)])]
 
 
+def test_a_filter_on_the_result_causes_no_quadratic_work(spark):
+    lines = [f"line {number} of a very long document" for number in range(200_000)]
+    cut = remove_repeated_lines(documents(spark, [(1, lines[0]), (2, "\n".join(lines))]))
+    assert listed(cut.where("text LIKE 'line 1 %'"), "text") == ["\n".join(lines[1:])]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.llm.suffix_array import build_suffix_array, longest_repeats
@@ -55,14 +55,21 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 20, doublings_per_pa
     joined = beside(docs, document=document_key()).join(runs, "document", "left")
     long_enough = f"length(array_join(slice(lines, r.line + 1, r.n_lines), '')) >= {min_chars}"
     doomed = "flatten(transform(runs, r -> sequence(r.line, r.line + r.n_lines - 1)))"
-    marked = (
-        joined.withColumn("lines", F.when(F.col("runs").isNotNull(), F.split("row.text", "\n")))
-        .withColumn("runs", F.expr(f"filter(coalesce(runs, array()), r -> {long_enough})"))
-        .withColumn("kept", F.expr(f"array_except(sequence(0, array_size(lines) - 1), {doomed})"))
-    )
+    kept = f"transform(array_except(sequence(0, size(lines) - 1), {doomed}), i -> lines[i])"
+    marked = joined.withColumn("runs", _with_lines(f"filter(runs, r -> {long_enough})", "array()"))
     return restored(
         marked,
-        text=F.expr(r"if(size(runs) = 0, row.text, array_join(transform(kept, i -> lines[i]), '\n'))"),
-        n_lines_removed=F.expr("bigint(coalesce(array_size(lines) - array_size(kept), 0))"),
+        text=_with_lines(rf"array_join({kept}, '\n')", "row.text"),
+        n_lines_removed=F.expr(f"bigint(size(array_distinct({doomed})))"),
         removed_runs=F.col("runs"),
     )
+
+
+def _with_lines(expression: str, without_runs: str) -> Column:
+    """An expression over the text's `lines`, for rows that have runs.
+
+    The lines are bound as a lambda's argument. Were they a column, Spark would replace it by its
+    definition when it pushes a later filter down, and split the text anew for every line.
+    """
+    bound = rf"transform(array(split(row.text, '\n')), lines -> {expression})[0]"
+    return F.expr(f"if(size(runs) > 0, {bound}, {without_runs})")
