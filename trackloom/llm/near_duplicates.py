@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trackloom.llm.batches import map_texts
 from trackloom.llm.linking import spanning_links
 from trackloom.llm.minhash import MinHash
-from trackloom.llm.tables import beside, document_key, keeps_only_result, restored
+from trackloom.llm.tables import beside, document_key, keeps_only_result, restored, shuffle_partitions
 from trackloom.operators.graphs import connected_components
 from trackloom.sources.scratch import materialize
 
@@ -76,7 +76,9 @@ def _neighbourhoods(signatures: DataFrame, scheme: MinHash, strip_rows: int) ->
     def index_keys(payloads: pa.Array) -> pa.Array:
         return pa.array(list(scheme.index_keys(payloads.to_pylist())), pa.list_(pa.int64()))
 
-    index = signatures.select("node", F.explode(index_keys("payload")).alias("grp"))
+    # A signature has as many keys as places, so a file's worth of them is too much for one task.
+    dealt = signatures.repartition(shuffle_partitions(signatures.sparkSession), "node")
+    index = dealt.select("node", F.explode(index_keys("payload")).alias("grp"))
     shared = materialize(index.groupBy("grp").count().where("count > 1").select("grp"))
     members = index.join(shared, "grp").join(signatures, "node").select("grp", "node", "payload")
     return connected_components(spanning_links(members, scheme.within_radius, strip_rows))
