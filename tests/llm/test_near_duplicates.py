@@ -7,13 +7,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.builders import bag, listed
+from tests.builders import bag, frame, listed
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, prose, run_sql, with_decoys
 from trackloom.llm import jobs, sql
-from trackloom.llm.linking import spanning_links
+from trackloom.llm.linking import Metric, spanning_links
 from trackloom.llm.minhash import MinHash
 from trackloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from trackloom.operators.graphs import connected_components
 
 
 def groups_by_all_pairs(texts: list, width: int, percent: int) -> list[tuple]:
@@ -36,6 +37,16 @@ def edited(text: str, n_edits: int, rng: random.Random) -> str:
     return " ".join(words)
 
 
+def on_a_line(radius: int, comparisons) -> Metric:
+    """Measures payloads that spell out numbers, and counts the pairs in an accumulator."""
+
+    def distances(left, right):
+        comparisons.add(len(left) * len(right))
+        return np.abs(np.subtract.outer(list(map(int, left)), list(map(int, right))))
+
+    return Metric(distances, radius)
+
+
 @pytest.mark.parametrize(("bits", "chunk_errors"), [(8, 0), (8, 1), (2, 2), (16, 1)])
 def test_signatures_within_the_radius_always_share_a_key(bits, chunk_errors):
     scheme, rng = MinHash(bits=bits, chunk_errors=chunk_errors), np.random.default_rng(bits)
@@ -45,7 +56,8 @@ def test_signatures_within_the_radius_always_share_a_key(bits, chunk_errors):
         b = a.copy()
         b[places] ^= 1
         keys = scheme.index_keys([a.tobytes(), b.tobytes()])
-        assert scheme.within_radius([a.tobytes()], [b.tobytes()]).all() and (keys[0] == keys[1]).any()
+        assert scheme.signature_metric.links([a.tobytes()], [b.tobytes()]).all()
+        assert (keys[0] == keys[1]).any()
 
 
 def test_sample_documents_are_grouped_as_by_sql(spark, data_root):
@@ -65,16 +77,31 @@ def test_crowds_and_chains_around_the_threshold_lose_no_link(spark):
     assert sorted(listed(result)) == groups_by_all_pairs(texts, 5, 80)
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
+@pytest.mark.parametrize("n_crowds", [1, 3])
+def test_crowds_of_near_copies_are_not_compared_pair_by_pair(spark, n_crowds):
     comparisons = spark.sparkContext.accumulator(0)
-
-    def always(left, right):
-        comparisons.add(len(left) * len(right))
-        return np.ones((len(left), len(right)), bool)
-
-    crowd = spark.range(20_000).selectExpr("0L AS grp", "id AS node", "binary('x') AS payload")
-    assert set(listed(spanning_links(crowd, always, strip_rows=100), "a")) == set(range(20_000))
-    assert comparisons.value < 60_000
+    place = f"id % {n_crowds} * 140 + id % 11"
+    crowds = spark.range(20_000).selectExpr("0L AS grp", "id AS node", f"binary(string({place})) AS payload")
+    links = listed(spanning_links(crowds, on_a_line(100, comparisons), strip_rows=100))
+    assert {a for a, _ in links} == set(range(20_000)) and len({b for _, b in links}) == n_crowds
+    assert all(a % n_crowds == b % n_crowds for a, b in links)
+    assert comparisons.value < 60_000 * n_crowds
+
+
+def test_pruning_by_distance_keeps_links_of_exactly_the_radius(spark):
+    rng, rows, expected = random.Random(9), [], {}
+    for group in range(30):
+        crowds = [start + rng.randrange(5) for start in rng.sample(range(200), 3) for _ in range(20)]
+        chain = range(crowds[0], crowds[0] + 100, 16)
+        places = sorted([*crowds, *chain, *rng.sample(range(-100, 400), 12)])
+        for before, place in zip([-1000, *places], places):
+            node = len(rows)
+            expected[node] = expected[node - 1] if place - before <= 16 else node
+            rows.append((group, node, str(place)))
+    members = frame(spark, "grp bigint, node bigint, place string", rows)
+    members = members.selectExpr("grp", "node", "binary(place) AS payload")
+    links = spanning_links(members, on_a_line(16, spark.sparkContext.accumulator(0)), strip_rows=5)
+    assert {node: node for node in expected} | dict(listed(connected_components(links))) == expected
 
 
 def test_odd_rows_have_a_defined_group(spark):

@@ -1,99 +1,153 @@
-"""Connecting the members of groups by a pairwise test, without listing the pairs that pass it."""
+"""Connecting the members of groups that lie close together, without listing the pairs that do."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.llm.batches import batches_of, map_batches, rows_of
 from trackloom.llm.tables import shuffle_partitions
 from trackloom.sources.scratch import materialize
 
-# Takes two lists of payloads, or one list twice, and tells which pairs are linked.
-Test = Callable[[list[bytes], list[bytes]], np.ndarray]
-
 # A payload counts as one row of a strip, or as several if it is longer than this.
 _ROW_BYTES = 4096
+# The rings around a centre that lie within the radius. Beyond four radii all is one ring.
+_INNER_RINGS = 16
+_LAST_RING = 4 * _INNER_RINGS
+# Another centre is worth a pass if the last one took this share of its group and left this many strips.
+_MIN_CROWD_SHARE = 1 / 8
+_MIN_STRIPS_LEFT = 4
 
 _LINK = pa.schema({"a": pa.int64(), "b": pa.int64()})
 _MEMBER = pa.schema({"grp": pa.int64(), "node": pa.int64(), "payload": pa.binary()})
+_RINGED = pa.schema([*_MEMBER, ("centre", pa.int64()), ("ring", pa.int64())])
+
+
+class Metric(NamedTuple):
+    """Payloads at most `radius` apart are linked.
+
+    `distances` takes two lists of payloads, or one list twice, and measures each pair. It must be
+    symmetric, zero between equal payloads, and obey the triangle inequality.
+    """
+
+    distances: Callable[[list[bytes], list[bytes]], np.ndarray]
+    radius: float
 
+    def links(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+        return self.distances(left, right) <= self.radius
 
-def spanning_links(members: DataFrame, test: Test, strip_rows: int) -> DataFrame:
+
+def spanning_links(members: DataFrame, metric: Metric, strip_rows: int) -> DataFrame:
     """(a, b): few links with the same connected components as all linked pairs within groups.
 
-    A small group is compared in one piece. A large one is dealt into strips, and a task holds two
-    strips at most. Its members are first tested against one central member. Those that pass are
-    connected already and are never compared with each other, so a crowd of near copies costs time
-    in proportion to its size. The others meet every strip, so no link is lost.
+    A small group is compared in one piece. A large one is cut into strips, and a task holds two
+    strips at most. Three rules spare comparisons there, and none of them can lose a link:
+
+    - Members within the radius of a central member are connected through it, and never meet.
+    - Members whose distances from that centre differ by more than the radius never meet.
+    - If the centre has drawn a crowd and many members are left, these get a centre of their own.
+
+    So a few crowds of near copies cost time in proportion to their size.
 
     Args:
-        members: (grp, node, payload): two numbers and the bytes that `test` compares.
-        test: Must be symmetric, and link every payload with itself.
+        members: (grp, node, payload): two numbers and the bytes that `metric` measures.
     """
     members = materialize(members)
-    weight = f"least(1, greatest(1, length(payload) / {_ROW_BYTES}) / {strip_rows})"
-    large = materialize(members.groupBy("grp").agg(F.expr(f"ceil(sum({weight})) AS n")).where("n > 1"))
+    size = F.expr(f"sum(least(1, greatest(1, length(payload) / {_ROW_BYTES}) / {strip_rows}))")
+    large = materialize(members.groupBy("grp").agg(F.ceil(size).alias("n")).where("n > 1"))
+    in_one_strip = [*_MEMBER.names, "0 AS strip", "0 AS first_partner", "0 AS last_partner"]
     if large.isEmpty():
-        return _link_tiles(members.selectExpr("*", "0 AS strip", "1 AS n_partners"), test)
-
-    marked = materialize(_mark_near_centre(members.join(large, "grp"), large, test))
-    counts = materialize(
-        marked.groupBy("grp").agg(
-            F.expr(f"ceil(sum(if(centre IS NULL, {weight}, 0))) AS n_far"),
-            F.expr(f"ceil(sum(if(centre IS NULL, 0, {weight}))) AS n_near"),
-        )
-    )
-    strips = marked.join(counts.where("n_far > 0"), "grp").selectExpr(
+        return _link_tiles(members.selectExpr(*in_one_strip), metric)
+
+    ringed = materialize(_sort_into_rings(members.join(large, "grp"), large, metric))
+    rings = materialize(_lay_out(ringed.groupBy("grp", "ring").agg(size.alias("size"))))
+    strips = ringed.join(rings.dropna(), ["grp", "ring"]).selectExpr(
         *_MEMBER.names,
-        "if(centre IS NULL, pmod(xxhash64(node, payload), n_far),"
-        " n_far + pmod(xxhash64(node, payload), n_near)) AS strip",
-        "if(centre IS NULL, n_far + n_near, n_far) AS n_partners",
+        f"floor(start + size * (pmod(xxhash64(node, payload), {2**32}) / {2**32})) AS strip",
+        "first_partner",
+        "last_partner",
     )
-    whole = members.join(large, "grp", "anti").selectExpr(*_MEMBER.names, "0", "1")
-    return _link_tiles(strips.union(whole), test).union(marked.select("node", "centre").dropna())
+    small = members.join(large, "grp", "anti").selectExpr(*in_one_strip)
+    spokes = ringed.where(F.col("ring") < _INNER_RINGS).select("node", "centre")
+    links, deferred = _link_tiles(strips.union(small), metric).union(spokes), rings.where("deferred")
+    if deferred.isEmpty():
+        return links
+    rest = ringed.join(deferred, ["grp", "ring"], "semi").select(_MEMBER.names)
+    return links.union(spanning_links(rest, metric, strip_rows))
 
 
-def _mark_near_centre(crowds: DataFrame, large: DataFrame, test: Test) -> DataFrame:
-    """Add `centre` to the members linked with it: the best linked member of their first strip."""
+def _sort_into_rings(crowds: DataFrame, large: DataFrame, metric: Metric) -> DataFrame:
+    """Add `centre`, the best linked member of the group's first strip, and the `ring` around it."""
+    outer_edges = np.arange(1, _LAST_RING + 1) / _INNER_RINGS * metric.radius
 
     def choose(key, nodes, payloads):
-        best = test(payloads, payloads).sum(1).argmax()
+        distances = metric.distances(payloads, payloads)
+        linked = distances <= metric.radius
+        best = np.lexsort([(distances * linked).sum(1), -linked.sum(1)])[0]
         yield *key, nodes[best], payloads[best]
 
-    def mark(key, is_member, nodes, payloads):
+    def measure(key, is_member, nodes, payloads):
         centre, others = nodes[0], payloads[1:]
-        near = test(payloads[:1], others)[0] if others and centre is not None else [False] * len(others)
-        for node, payload, is_near in zip(nodes[1:], others, near):
-            yield key[0], node, payload, centre if is_near else None
+        rings = [_LAST_RING] * len(others)
+        if others and centre is not None:
+            rings = np.searchsorted(outer_edges, metric.distances(payloads[:1], others)[0]).tolist()
+        for node, payload, ring in zip(nodes[1:], others, rings):
+            yield key[0], node, payload, centre, ring
 
     dealt = crowds.selectExpr(
         "grp", "pmod(xxhash64(node, payload), n) AS strip", "true AS is_member", "node", "payload"
     )
     centres = _map_groups(dealt.where("strip = 0").select(_MEMBER.names), 1, choose, _MEMBER)
-    # A group whose first strip happens to be empty has no centre, and all its members count as far.
+    # A group whose first strip happens to be empty has no centre, and all its members share a ring.
     copies = large.join(materialize(centres), "grp", "left").selectExpr(
         "grp", "explode(sequence(0, n - 1))", "false", "node", "payload"
     )
-    return _map_groups(dealt.union(copies), 2, mark, _MEMBER.append(pa.field("centre", pa.int64())))
+    return _map_groups(dealt.union(copies), 2, measure, _RINGED)
+
+
+def _lay_out(rings: DataFrame) -> DataFrame:
+    """Line up each group's rings from the outside in, and tell which strips each must meet.
+
+    A ring covers `size` strips from `start`. Its partners are null if it meets nobody. A `deferred`
+    ring meets only inner ones here, and the other outer ones around the next centre.
+    """
+    group = Window.partitionBy("grp")
+    inwards = group.orderBy(F.desc("ring"))
+    # One ring more than the radius spans, so that rounding cannot keep a linked pair apart.
+    in_reach = inwards.rangeBetween(-_INNER_RINGS - 1, _INNER_RINGS + 1)
+    start, size, is_inner = F.col("start"), F.col("size"), F.col("ring") < _INNER_RINGS
+    left = F.sum(F.when(is_inner, 0).otherwise(size)).over(group)
+    drew_crowd = left <= (1 - _MIN_CROWD_SHARE) * F.sum(size).over(group)
+    placed = rings.withColumns(
+        {
+            "start": F.sum(size).over(inwards) - size,
+            "deferred": ~is_inner & drew_crowd & (left >= _MIN_STRIPS_LEFT),
+        }
+    )
+    inner_start = F.min(F.when(is_inner, start)).over(in_reach)
+    outer_end = F.max(F.when(~is_inner, start + size)).over(in_reach)
+    first = F.when(F.col("deferred"), inner_start).otherwise(F.min(start).over(in_reach))
+    last = F.when(is_inner, outer_end).otherwise(F.max(start + size).over(in_reach))
+    return placed.withColumns({"first_partner": F.floor(first), "last_partner": F.floor(last)})
 
 
-def _link_tiles(strips: DataFrame, test: Test) -> DataFrame:
-    """Compare each strip with the first `n_partners` strips of its group."""
+def _link_tiles(strips: DataFrame, metric: Metric) -> DataFrame:
+    """Compare each member with those that it meets in the strips from its first to its last partner."""
 
     def link(key, strip_numbers, nodes, payloads):
         n_low = strip_numbers.count(key[1])
         if key[1] == key[2]:
-            yield from _stars(test(payloads, payloads), nodes, nodes)
+            yield from _stars(metric.links(payloads, payloads), nodes, nodes)
         elif 0 < n_low < len(nodes):
-            yield from _stars(test(payloads[:n_low], payloads[n_low:]), nodes[:n_low], nodes[n_low:])
+            yield from _stars(metric.links(payloads[:n_low], payloads[n_low:]), nodes[:n_low], nodes[n_low:])
 
-    tiles = strips.withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))")).selectExpr(
+    tiles = strips.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner"))).selectExpr(
         "grp", "least(strip, partner) AS low", "greatest(strip, partner) AS high", "strip", "node", "payload"
     )
     return _map_groups(tiles, 3, link, _LINK)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from trackloom.llm.batches import NON_SPACE, split_words
+from trackloom.llm.linking import Metric
 
 _SHINGLES_AT_ONCE = 2048
 
@@ -86,14 +87,26 @@ class MinHash:
         terms = (self._symbols(signatures).T.astype(np.uint64, order="C") + 1) * self._factors[:, None]
         return np.column_stack([terms[places].sum(0) for places in self._key_places]).view(np.int64)
 
-    def within_radius(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
-        """Which pairs of signatures differ in at most `radius` places."""
+    @property
+    def signature_metric(self) -> Metric:
+        """Links signatures that differ in at most `radius` places."""
+        return Metric(self._hamming_distances, self.radius)
+
+    @property
+    def text_metric(self) -> Metric:
+        """Links texts that reach `similarity` on their full shingle sets.
+
+        Distances and radius are each one division of integers, so a pair exactly at the threshold
+        rounds to the radius itself.
+        """
+        return Metric(self._jaccard_distances, float(1 - self.similarity))
+
+    def _hamming_distances(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         a, b = self._symbols(left), self._symbols(right)
         distances = [(a[at : at + 16, None] != b).sum(2, dtype=np.uint16) for at in range(0, len(a), 16)]
-        return np.concatenate(distances) <= self.radius
+        return np.concatenate(distances)
 
-    def similar(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
-        """Which pairs of texts reach `similarity` on their full shingle sets."""
+    def _jaccard_distances(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         sets = self.shingle_sets(pa.array(left if left is right else left + right, pa.large_binary()))
         sizes = np.array(list(map(len, sets)))
         shingles = np.concatenate(sets)
@@ -112,8 +125,7 @@ class MinHash:
         if left is right:
             np.fill_diagonal(shared, sizes)
         union = sizes[: len(left), None] + sizes[-len(right) :] - shared
-        ratio = self.similarity.limit_denominator(10**6)
-        return shared * ratio.denominator >= union * ratio.numerator
+        return (union - shared) / union
 
     def _symbols(self, signatures: list[bytes]) -> np.ndarray:
         return np.frombuffer(b"".join(signatures), self.symbol_type).reshape(-1, len(self._factors))

@@ -45,7 +45,7 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash | None = None, strip_
 
     candidates = texts.where(r"text RLIKE '\\S'").join(_neighbourhoods(distinct, scheme, strip_rows), "node")
     members = candidates.selectExpr("component AS grp", "node", "binary(make_valid_utf8(text)) AS payload")
-    components = connected_components(spanning_links(members, scheme.similar, strip_rows).union(copies))
+    components = connected_components(spanning_links(members, scheme.text_metric, strip_rows).union(copies))
     return sketches.join(components, "node", "left").selectExpr(
         "node AS doc_id",
         "n_shingles",
@@ -81,4 +81,4 @@ def _neighbourhoods(signatures: DataFrame, scheme: MinHash, strip_rows: int) ->
     index = dealt.select("node", F.explode(index_keys("payload")).alias("grp"))
     shared = materialize(index.groupBy("grp").count().where("count > 1").select("grp"))
     members = index.join(shared, "grp").join(signatures, "node").select("grp", "node", "payload")
-    return connected_components(spanning_links(members, scheme.within_radius, strip_rows))
+    return connected_components(spanning_links(members, scheme.signature_metric, strip_rows))
