@@ -1,9 +1,11 @@
 """Byte-pair encoding and decoding against the tokenizers package."""
 
 import json
+import os
 import random
 from hashlib import sha256
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.builders import listed
 from tests.llm.texts import ODD_TEXTS, documents, sample_texts, with_decoys
 from trackloom.llm import bpe, jobs
+from trackloom.llm.batches import once_per_worker
 
 WORD_ENDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [
@@ -45,6 +48,25 @@ def test_equal_ranks_merge_from_the_left_and_stale_entries_are_skipped():
     assert bpe.merge_symbols([], [{}], []) == []
 
 
+def test_a_full_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_WORDS", 3)
+    file, text = bpe.tokenizer_path(WORD_ENDS), "one two three four five one two " * 3
+    encode = bpe.encoder(bpe.read_vocabulary(file))
+    expected = [Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids]
+    assert encode(pa.array([text])).to_pylist() == encode(pa.array([text])).to_pylist() == expected
+
+
+def test_the_tasks_of_a_worker_share_what_the_first_one_built(spark):
+    built = once_per_worker(spark, lambda name: f"{name} {uuid4()}", "encoder")
+
+    def report(batches):
+        for _ in batches:
+            yield pa.record_batch({"worker": [os.getpid()], "built": [built()]})
+
+    seen = set(listed(spark.range(40, numPartitions=40).mapInArrow(report, "worker long, built string")))
+    assert len(seen) == len(dict(seen)) < 40
+
+
 def test_digests_of_the_sample_documents(spark, data_root):
     library = Tokenizer.from_file(bpe.tokenizer_path(WORD_ENDS))
 

@@ -50,6 +50,22 @@ def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema) -> DataF
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
+def once_per_worker[T, R](spark: SparkSession, build: Callable[[T], R], data: T) -> Callable[[], R]:
+    """Broadcast `data`, and give tasks a function that returns `build(data)`.
+
+    The result is kept beside a worker's copy of the broadcast. So the worker's next task finds its
+    caches warm, and they are freed when the worker turns to a job that does not need them.
+    """
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> R:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["data"])
+        return shared.value["built"]
+
+    return built
+
+
 def _prefer_small_batches(spark: SparkSession) -> None:
     """A task holds several copies of a batch outside the heap. A size that the session sets stays."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -11,7 +11,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -22,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trackloom.llm.batches import cut_bytes, flat_bytes, map_texts
+from trackloom.llm.batches import cut_bytes, flat_bytes, map_texts, once_per_worker
 
 _GONE = -1
-_CACHED_WORDS = 1 << 18
+_CACHED_WORDS = 1 << 19
 _LONGEST_CACHED = 48
 _PLAIN_WORD = re.compile(" ?[A-ZÀ-ÖØ-Þ]?[a-zß-öø-ÿ]+")
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -43,10 +42,9 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
     added. Every row is encoded by itself, and nothing is shuffled. Only the process that starts
     the job reads the file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
 
-    def start():
-        to_ids, to_texts = encoder(shared.value), decoder(shared.value)
+    def converter(vocabulary: dict) -> Callable[[pa.Array], pa.Array]:
+        to_ids, to_texts = encoder(vocabulary), decoder(vocabulary)
 
         def convert(texts: pa.Array) -> pa.Array:
             ids = to_ids(texts)
@@ -55,6 +53,7 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
 
         return convert
 
+    start = once_per_worker(docs.sparkSession, converter, read_vocabulary(tokenizer_file))
     result = map_texts("text", start, "token_ids array<int>, decoded string")
     return docs.withColumns({name: result[name] for name in ["token_ids"] + ["decoded"] * with_decoded})
 
@@ -240,5 +239,19 @@ def _letter_spelling(vocabulary: dict) -> list[str] | None:
 
 def _remembered(compute: Callable) -> Callable:
     """`compute` with a cache that is bounded in both the number and the length of its keys."""
-    cached = lru_cache(_CACHED_WORDS)(compute)
-    return lambda key: cached(key) if len(key) <= _LONGEST_CACHED else compute(key)
+    return _Cache(compute).__getitem__
+
+
+class _Cache(dict):
+    """A hit runs no Python code. A full cache starts afresh, and common words are soon back."""
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: str | bytes) -> bytes:
+        value = self._compute(key)
+        if len(key) <= _LONGEST_CACHED:
+            if len(self) >= _CACHED_WORDS:
+                self.clear()
+            self[key] = value
+        return value

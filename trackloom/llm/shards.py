@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackloom.llm.batches import batches_of, map_batches, rows_of, slices
+from trackloom.llm.batches import batches_of, map_batches, once_per_worker, rows_of, slices
 from trackloom.llm.bpe import word_by_word
 from trackloom.llm.permutation import permute
 from trackloom.llm.tables import shuffle_partitions, thrifty
@@ -61,18 +61,9 @@ class TokenSource(NamedTuple):
 def byte_level_tokens(spark: SparkSession, rank_file: str) -> TokenSource:
     """The lossless tokenizer of a `.tiktoken` file. The first free id ends a text."""
     lines = Path(rank_file).read_bytes().splitlines()
-    ranks = spark.sparkContext.broadcast(
-        {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    )
-
-    def start():
-        bpe = tiktoken.Encoding(
-            "shards", pat_str=WORD_PATTERN, mergeable_ranks=ranks.value, special_tokens={}
-        )
-        return word_by_word(lambda text: array("i", bpe.encode_ordinary(text)).tobytes())
-
-    first_free = max(ranks.value.values()) + 1
-    return TokenSource(start, first_free, first_free + 1)
+    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    first_free = max(ranks.values()) + 1
+    return TokenSource(once_per_worker(spark, _byte_level_encoder, ranks), first_free, first_free + 1)
 
 
 def write_shards(
@@ -146,6 +137,11 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(file.read(stride), manifest["dtype"], manifest["sequence_length"])
 
 
+def _byte_level_encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    bpe = tiktoken.Encoding("shards", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return word_by_word(lambda text: array("i", bpe.encode_ordinary(text)).tobytes())
+
+
 def _pack(docs: DataFrame, tokens: TokenSource, length: int) -> DataFrame:
     n_packs = min(docs.count() // _DOCUMENTS_PER_PACK + 1, _MAX_PACKS)
 
