@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_TEXTS, documents, prose, sample_texts, with_decoys
-from trackloom.llm import jobs
+from trackloom.llm import jobs, shards
 from trackloom.llm.bpe import tokenizer_path
 from trackloom.llm.permutation import permute
 from trackloom.llm.shards import byte_level_tokens, read_sequences, write_shards
@@ -83,6 +83,31 @@ def test_the_bytes_do_not_depend_on_partitioning(spark, written, tokens, tmp_pat
     assert shard_bytes(tmp_path) == shard_bytes(written[0])
 
 
+def test_a_stopped_write_goes_on_with_the_passes_that_are_left(spark, written, tokens, tmp_path, monkeypatch):
+    write_range, begun = shards._write_range, []
+
+    def stop_in_second_pass(entries, first, *rest):
+        begun.append(first)
+        index = write_range(entries, first, *rest)
+        if len(begun) == 2:
+            index.collect()
+            raise InterruptedError
+        return index
+
+    monkeypatch.setattr(shards, "_write_range", stop_in_second_pass)
+    with pytest.raises(InterruptedError):
+        write_shards(documents(spark, ROWS), tokens, str(tmp_path), **SIZES)
+    with pytest.raises(FileNotFoundError):
+        next(read_sequences(str(tmp_path)))
+    with pytest.raises(FileExistsError, match="other texts"):
+        write_shards(documents(spark, [*ROWS[:-1], (None, "no way")]), tokens, str(tmp_path), **SIZES)
+
+    index = write_shards(documents(spark, ROWS), tokens, str(tmp_path), **SIZES)
+    assert begun.count(0) == 1 and len(begun) == 4
+    assert index.orderBy("slot").collect() == written[1]
+    assert shard_bytes(tmp_path) == shard_bytes(written[0])
+
+
 def test_no_documents_give_no_shards_and_nothing_is_overwritten(spark, tokens, tmp_path):
     assert write_shards(documents(spark, []), tokens, str(tmp_path)).collect() == []
     assert list(read_sequences(str(tmp_path))) == []

@@ -25,12 +25,12 @@ RULES = [
 ]
 
 
-def by_every_rule(url: str | None) -> tuple:
+def by_every_rule(url: str | None, rules: list[tuple] = RULES) -> tuple:
     host, path = (re.findall(r"://([^/?#]*)([^?#]*)", url or "") or [("", "")])[0]
     host = host.encode().lower().decode()
     fitting = [
         (len(own + start), verdict, own + start)
-        for own, start, verdict in RULES
+        for own, start, verdict in rules
         if f".{host}".endswith(f".{own}") and path.startswith(start)
     ]
     _, verdict, rule = max(fitting, default=(0, "allow", None))
@@ -59,6 +59,19 @@ def test_the_longest_rule_wins_and_no_false_positive_survives(spark, max_bytes):
     assert judged.columns == [*pages.columns, "path", "rule", "listed"]
 
 
+def test_rules_of_many_depths_and_lengths(spark):
+    hosts = ["s." * depth + "a.test" for depth in range(8)]
+    rules = [
+        (host, "/" + "é" * n, ("allow", "block")[n % 2])
+        for depth, host in enumerate(hosts)
+        for n in range(depth, 900, depth + 2)
+    ]
+    urls = [f"http://{host}/{'é' * n}x" for host in [*hosts, "s.s.b.test"] for n in (0, 1, 7, 60, 2_000)]
+    judged = judge_urls(frame(spark, "url string", zip(urls)), frame(spark, RULE_COLUMNS, rules))
+    expected = Counter(by_every_rule(url, rules) for url in urls)
+    assert bag(judged, "url", "host", "path", "rule", "verdict") == expected
+
+
 def test_a_listed_address_is_blocked_in_any_spelling_unless_a_rule_allows_it(spark):
     blocked = frame(
         spark, "url string", zip(["http://c.example/p?a=1&b=2", "http://a.test/p", None, "junk"] * 2)

@@ -73,6 +73,12 @@ def test_communities_are_not_drawn_together_by_a_node_that_all_share(spark):
     assert len({(left // 6, own) for left, own in found.items()}) == len(set(found.values())) == 3
 
 
+def test_rarely_linked_nodes_do_not_splinter_a_community(spark):
+    edges = [(left, right) for left in range(200) for right in (left // 20, 100 + left)]
+    found = dict(listed(graphs.bipartite_communities(frame(spark, EDGES, edges), iterations=1)))
+    assert found == {left: left // 20 for left in range(200)}
+
+
 def test_graphs_without_edges_give_no_rows(spark):
     nothing = frame(spark, EDGES, [])
     assert connected_components(nothing).isEmpty()

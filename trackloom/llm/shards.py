@@ -2,6 +2,7 @@
 
 A folder of shards holds `shard-N.bin`, an `index` table and, once it is complete, `manifest.json`.
 Every sequence takes the same number of bytes, so a reader can resume at any slot with one seek.
+Until then the manifest lies there as `_pending.json`, by which a stopped write knows its own folder.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _DOCUMENTS_PER_PACK = 256
 # One count per pack is collected. Beyond this number the packs grow instead.
 _MAX_PACKS = 1 << 18
+_MANIFEST, _PENDING = "manifest.json", "_pending.json"
 
 _CONTENTS = {"n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64())}
 _SEQUENCE = pa.schema({"pack": pa.int64(), "place": pa.int64(), **_CONTENTS, "tokens": pa.binary()})
@@ -82,51 +84,63 @@ def write_shards(
     of the sequence numbers gives the slots, and each range of slots is one shard. The bytes depend
     neither on the partitioning of `docs` nor on which tasks had to be run again.
 
+    A write that was stopped is finished by the same call, which skips the passes that are complete.
+    A folder that holds anything else, such as other sequences or another order, raises
+    `FileExistsError`.
+
     The index has one row per sequence: shard, slot, offset (in bytes), sequence (its number before
     shuffling), crc32, n_tokens (without padding) and doc_ids. Null and empty texts add nothing.
     Repeated rows are written repeatedly, null ids are listed as null, and other columns are ignored.
 
     Args:
         folder: Executors write there through Arrow's file systems: a shared mount, HDFS, S3 or GCS.
-        n_passes: The slots are written in so many parts, which divides the shuffle space needed.
+        n_passes: The slots are written in so many parts. That divides the shuffle space needed, and
+            the writing that a stop can undo.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)
     folder = files.qualified(folder)
-    if files.count(f"{folder}/*"):
+    if files.count(f"{folder}/*") and not files.exists(f"{folder}/{_PENDING}"):
         raise FileExistsError(f"{folder} is not empty.")
     stride = sequence_length * tokens.dtype.itemsize
     with thrifty(spark), scratch_scope():
-        slotted, n_sequences = _assign_slots(materialize(_pack(docs, tokens, sequence_length)), key)
+        sequences = materialize(_pack(docs, tokens, sequence_length).withColumn("crc32", F.crc32("tokens")))
+        slotted, n_sequences = _assign_slots(sequences, key)
+        manifest = {
+            "n_sequences": n_sequences,
+            "sequence_length": sequence_length,
+            "shard_sequences": shard_sequences,
+            "dtype": tokens.dtype.str,
+            "end_of_text": tokens.end_of_text,
+            "key": key,
+            "n_passes": n_passes,
+            "digest": sequences.selectExpr("hex(bit_xor(xxhash64(pack, place, crc32, doc_ids)))").first()[0],
+        }
+        _claim(files, f"{folder}/{_PENDING}", json.dumps(manifest, indent=1))
         entries = slotted.selectExpr(
             f"slot DIV {shard_sequences} AS shard",
             "slot",
             f"slot % {shard_sequences} * {stride} AS offset",
             "sequence",
-            "crc32(tokens) AS crc32",
+            "crc32",
             *_CONTENTS,
             "tokens",
         )
         n_shards = max(1, math.ceil(n_sequences / shard_sequences))
         per_pass = math.ceil(n_shards / n_passes)
         for first in range(0, n_shards, per_pass):
-            _write_range(entries, first, per_pass, folder).write.mode("append").parquet(f"{folder}/index")
-    manifest = {
-        "n_sequences": n_sequences,
-        "sequence_length": sequence_length,
-        "shard_sequences": shard_sequences,
-        "dtype": tokens.dtype.str,
-        "end_of_text": tokens.end_of_text,
-        "key": key,
-    }
-    files.create_text(f"{folder}/manifest.json", json.dumps(manifest, indent=1))
-    return spark.read.schema(from_arrow_schema(_ENTRY)).parquet(f"{folder}/index")
+            part, draft = f"{folder}/index/first_shard={first}", f"{folder}/_draft-{uuid.uuid4().hex}"
+            if not files.exists(part):
+                _write_range(entries, first, per_pass, folder).write.parquet(draft)
+                files.move(draft, part)
+    files.move(f"{folder}/{_PENDING}", f"{folder}/{_MANIFEST}")
+    return spark.read.schema(from_arrow_schema(_ENTRY)).parquet(f"{folder}/index").select(_ENTRY.names)
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences from `first_slot` on, for a training process. It needs no Spark session."""
     system, root = _open_folder(folder)
-    with system.open_input_stream(f"{root}/manifest.json") as stream:
+    with system.open_input_stream(f"{root}/{_MANIFEST}") as stream:
         manifest = json.loads(stream.read())
     stride = manifest["sequence_length"] * np.dtype(manifest["dtype"]).itemsize
     per_shard = manifest["shard_sequences"]
@@ -142,6 +156,14 @@ def _byte_level_encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Arra
     return word_by_word(lambda text: array("i", bpe.encode_ordinary(text)).tobytes())
 
 
+def _claim(files: Files, path: str, manifest: str) -> None:
+    """Write down what a folder is going to hold, unless a stopped write has said the same."""
+    if not files.exists(path):
+        files.create_text(path, manifest)
+    elif files.read_text(path) != manifest:
+        raise FileExistsError(f"{path} belongs to a write of other texts or with other settings.")
+
+
 def _pack(docs: DataFrame, tokens: TokenSource, length: int) -> DataFrame:
     n_packs = min(docs.count() // _DOCUMENTS_PER_PACK + 1, _MAX_PACKS)
 

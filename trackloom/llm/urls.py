@@ -112,11 +112,16 @@ def _entries(rules: DataFrame, listed: DataFrame | None) -> DataFrame:
 
 
 def _keys_of_url(rules: DataFrame) -> Column:
-    """A URL's address, and its host and path cut to each shape that some rule has."""
+    """A URL's address, and its host and path cut to each shape that some rule has.
+
+    A shape is a number of labels and a length of path. Those larger than the URL's own cannot fit, so
+    its keys are bounded by its own size however varied the rules are.
+    """
     shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
     listing = ", ".join(f"array({n_labels}, {n_chars})" for n_labels, n_chars in sorted(shapes))
+    fits = "shape[1] <= octet_length(path) AND substring_index('.' || host, '.', -shape[0]) != '.' || host"
     cuts = F.expr(
-        f"transform(CAST(array({listing}) AS array<array<int>>),"
+        f"transform(filter(CAST(array({listing}) AS array<array<int>>), shape -> {fits}),"
         f" shape -> concat('{_RULE}', substring_index(host, '.', -shape[0]), '#', substr(path, 1, shape[1])))"
     )
     address = F.concat_ws("", F.lit(_ADDRESS), canonical_url(F.col("url")))

@@ -86,12 +86,14 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return nodes.join(scores, "node").select("node", "n_links", "score")
 
 
-def bipartite_communities(edges: DataFrame, iterations: int = 4) -> DataFrame:
-    """(node, community) for the left nodes, by label propagation that raises modularity (Barber 2007).
+def bipartite_communities(edges: DataFrame, iterations: int = 4, min_lift: float = 3) -> DataFrame:
+    """(node, community) for the left nodes, by label propagation. A turn costs one join of the edges.
 
-    Right nodes start in communities of their own. The two sides take turns, each node joining the
-    community in which its share of edges most exceeds that community's share of all edges. So a node
-    that nearly everyone is linked to draws nobody to itself. A turn costs one join of the edges.
+    Right nodes start in communities of their own, and the two sides take turns. A node favours a
+    community if its share of edges there is over `min_lift` times the community's share of all edges,
+    so a node that nearly everyone is linked to draws few to itself. It joins the favoured community
+    that has most of its edges, and of several the largest, which makes splinters merge quickly. A
+    node that favours none goes where it raises modularity most (Barber 2007).
 
     Args:
         edges: Two columns, the left node and the right one, without repeated rows.
@@ -100,11 +102,16 @@ def bipartite_communities(edges: DataFrame, iterations: int = 4) -> DataFrame:
     n_edges = edges.count()
     degrees = {side: materialize(count_by(edges, side, name="degree")) for side in edges.columns}
     labels = degrees["right"].withColumn("community", F.col("right"))
+    own_share, usual_share = F.col("n") / F.col("degree"), F.col("volume") / n_edges
+    merit = F.struct(
+        F.when(own_share > min_lift * usual_share, F.struct("n", "volume")),
+        own_share - usual_share,
+        F.xxhash64("community"),
+    )
     for side, other in [("left", "right"), ("right", "left")] * iterations + [("left", "right")]:
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
         offers = skew_join(labels.drop("degree"), volumes, "community")
         votes = count_by(edges.join(offers, other), side, "community", "volume", name="n")
-        merit = F.expr(f"struct(n / degree - volume / {n_edges}, xxhash64(community))")
         choices = votes.join(degrees[side], side).groupBy(side, "degree")
         labels = materialize(choices.agg(F.max_by("community", merit).alias("community")))
     return labels.selectExpr("left AS node", "community")
