@@ -13,13 +13,15 @@ from trackloom.llm import jobs, suffix_array
 from trackloom.llm.repeated_lines import remove_repeated_lines
 
 
-def without_repeats(texts: dict, min_chars: int) -> dict:
+def without_repeats(texts: dict, min_chars: int, min_count: int = 5) -> dict:
+    counts = Counter(line for text in texts.values() for line in (text or "").split("\n") if line.strip())
     seen, result = defaultdict(list), {}
     for doc_id, text in texts.items():
         lines, doomed = [] if text is None else text.split("\n"), set()
         for at, line in enumerate(lines):
             n = max((len(commonprefix([lines[at:], earlier])) for earlier in seen[line]), default=0)
-            if len("".join(lines[at : at + n])) >= min_chars:
+            run = lines[at : at + n]
+            if len("".join(run)) >= min_chars or any(counts[own] >= min_count for own in run):
                 doomed.update(range(at, at + n))
             seen[line].append(lines[at:])
         result[doc_id] = text and "\n".join(line for at, line in enumerate(lines) if at not in doomed)
@@ -72,6 +74,19 @@ def test_odd_rows_and_runs_of_short_lines(spark):
     assert report == [("decoy", 5, [(1, 5, 0, 0)])]
 
 
+def test_a_short_line_that_many_documents_share_stays_only_once(spark):
+    # Made-up pages, with one short line of boilerplate between neighbours that differ.
+    texts = {i: f"top {i}\nShare\nmid {i}\n\nlow {i}\n \xa0\nend {i}" for i in range(30)}
+    expected = {i: text.replace("Share\n", "") if i else text for i, text in texts.items()}
+    texts |= {30: "Oh.\nShare", 31: "a\nOh.\nShare", 32: "b\nOh.", 33: "Up\n1\nUp\n2\nUp\n3\nUp\n4\nUp"}
+    expected |= {30: "Oh.", 31: "a", 32: "b\nOh.", 33: "Up\n1\n2\n3\n4"}
+    rows = [*texts.items(), *[(32, texts[32])] * 5]
+    result = remove_repeated_lines(documents(spark, rows))
+
+    assert bag(result, "doc_id", "text") == Counter((doc_id, expected[doc_id]) for doc_id, _ in rows)
+    assert listed(result.where("doc_id = 1"), "n_lines_removed", "removed_runs") == [(1, [(1, 1, 0, 1)])]
+
+
 def test_a_filter_on_the_result_causes_no_quadratic_work(spark):
     lines = [f"line {number} of a very long document" for number in range(200_000)]
     cut = remove_repeated_lines(documents(spark, [(1, lines[0]), (2, "\n".join(lines))]))

@@ -29,9 +29,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, fit_language_model(docs.where("NOT held_out"))).drop("text", "lang")
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, min_chars: int = 20) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, min_chars: int = 20, min_count: int = 5
+) -> DataFrame:
     """Give every document's text without the runs of lines that an earlier place already has."""
-    return remove_repeated_lines(_texts(spark, data_dir), min_chars)
+    return remove_repeated_lines(_texts(spark, data_dir), min_chars, min_count=min_count)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -12,34 +12,48 @@ from trackloom.sources.scratch import materialize
 
 
 @keeps_only_result
-def repeated_runs(docs: DataFrame, doublings_per_pass: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, doublings_per_pass: int = 2, min_count: int = 5) -> DataFrame:
     """(document, runs): the maximal runs of lines that also start at an earlier place.
 
     Lines end at line feeds and are compared exactly, by a 128-bit digest. Earlier means a lower
     `doc_id` or, within a document, a lower line; the two runs may overlap. Each run has its first
     `line` (from 0) and `n_lines`, and the `source_doc_id` and `source_line` of an earlier copy.
+    It is `frequent` if one of its lines is not blank and stands in `min_count` places or more.
     """
+    has_text = F.col("line").rlike(r"(?U)\S")
     lines = materialize(
         docs.select(document_key().alias("sequence"), "text")
         .select("sequence", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-        .select("sequence", "position", F.unhex(F.md5("line")).alias("digest"))
+        .select("sequence", "position", F.unhex(F.md5("line")).alias("digest"), has_text.alias("has_text"))
     )
+    # Rows equal in id and text are one document, so their lines count once.
+    counts = lines.distinct().groupBy("digest", "has_text").count()
+    is_frequent = F.col("has_text") & (F.col("count") >= min_count)
     # A line that occurs once is in no repeat. It gets no id, and so ends the suffixes before it.
-    repeated = lines.groupBy("digest").count().where("count > 1").select("digest")
+    repeated = counts.where("count > 1").select("digest", is_frequent.alias("frequent"))
     line_ids = number_rows(repeated, ["digest"], "symbol").rows
-    array = build_suffix_array(lines.join(line_ids, "digest").drop("digest"), doublings_per_pass)
+    symbols = lines.join(line_ids, "digest")
+    array = build_suffix_array(symbols.select("sequence", "position", "symbol"), doublings_per_pass)
+    frequent = symbols.where("frequent").select("sequence", "position", "frequent")
+    repeats = longest_repeats(array).join(frequent, ["sequence", "position"], "left")
 
     end = F.col("position") + F.col("n")
     along = Window.partitionBy("sequence").orderBy("position")
-    maximal = longest_repeats(array).withColumn("new", end > F.lag(end, 1, 0).over(along)).where("new")
+    backwards = Window.partitionBy("sequence").orderBy(F.desc("position"))
+    next_frequent = F.min(F.when(F.col("frequent"), F.col("position"))).over(backwards)
+    maximal = repeats.withColumns(
+        {"new": end > F.lag(end, 1, 0).over(along), "frequent": F.coalesce(next_frequent, end) < end}
+    ).where("new")
     run = F.expr(
         "struct(position AS line, n AS n_lines,"
-        " source.sequence.doc_id AS source_doc_id, source.position AS source_line)"
+        " source.sequence.doc_id AS source_doc_id, source.position AS source_line, frequent)"
     )
     return maximal.groupBy("sequence").agg(F.sort_array(F.collect_list(run))).toDF("document", "runs")
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 20, doublings_per_pass: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = 20, doublings_per_pass: int = 2, min_count: int = 5
+) -> DataFrame:
     """Delete from `text` every line of a repeated run, leaving the run's first occurrence.
 
     Adds or replaces `n_lines_removed` and `removed_runs` (see `repeated_runs`). Every row stays,
@@ -48,20 +62,23 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 20, doublings_per_pa
     are one document and get the same result.
 
     Args:
-        min_chars: Runs with fewer characters, line feeds aside, repeat by chance and are left.
-            Short and blank lines therefore go only as part of a longer run.
+        min_chars: Runs with fewer characters, line feeds aside, are left if all their lines are
+            blank or rare, since those repeat by chance.
+        min_count: A line that is not blank and stands in so many places is boilerplate, and every
+            run that holds it goes, however short. With 2, only blank lines are left to repeat.
     """
-    runs = repeated_runs(docs, doublings_per_pass)
+    runs = repeated_runs(docs, doublings_per_pass, min_count)
     joined = beside(docs, document=document_key()).join(runs, "document", "left")
     long_enough = f"length(array_join(slice(lines, r.line + 1, r.n_lines), '')) >= {min_chars}"
     doomed = "flatten(transform(runs, r -> sequence(r.line, r.line + r.n_lines - 1)))"
     kept = f"transform(array_except(sequence(0, size(lines) - 1), {doomed}), i -> lines[i])"
-    marked = joined.withColumn("runs", _with_lines(f"filter(runs, r -> {long_enough})", "array()"))
+    removed = f"filter(runs, r -> r.frequent OR {long_enough})"
+    marked = joined.withColumn("runs", _with_lines(removed, "array()"))
     return restored(
         marked,
         text=_with_lines(rf"array_join({kept}, '\n')", "row.text"),
         n_lines_removed=F.expr(f"bigint(size(array_distinct({doomed})))"),
-        removed_runs=F.col("runs"),
+        removed_runs=F.transform("runs", lambda run: run.dropFields("frequent")),
     )
 
 
