@@ -16,8 +16,9 @@ from trackloom.operators import joins
 def test_sample_texts_share_a_fingerprint_if_they_share_their_lexicon_terms(spark, data_root):
     texts = sample_texts(data_root / "sf0.001")
     terms = {doc_id: set(re.findall(r"[^\W_]+", text.lower())) for doc_id, text in texts.items()}
-    counts = Counter(term for own in terms.values() for term in own)
-    lexicon = {term: idf for term, n in counts.items() if 1.5 <= (idf := math.log(len(texts) / n)) <= 9}
+    distinct = {texts[doc_id]: own for doc_id, own in terms.items()}
+    counts = Counter(term for own in distinct.values() for term in own)
+    lexicon = {term: idf for term, n in counts.items() if 1.5 <= (idf := math.log(len(distinct) / n)) <= 9}
     built = build_lexicon(documents(spark, texts.items()))
     assert sorted(listed(built, "idf")) == pytest.approx(sorted(lexicon.values()))
 
@@ -39,6 +40,16 @@ def test_likeness_ignores_noise_and_falls_with_edits(spark, monkeypatch, broadca
     assert 1 == noisy > light > heavy > unrelated == 0
 
 
+def test_a_text_that_fills_a_third_of_the_rows_stays_like_its_near_copy(spark):
+    texts = [prose(i, 200) for i in range(39)]
+    copied = texts[0]
+    docs = documents(spark, enumerate([*texts, f"{copied} changed", *[copied] * 20]))
+    prints = dict(listed(fingerprints(docs, build_lexicon(docs))))
+    pairs = frame(spark, "a string, b string", [(prints[0], prints[i]) for i in (40, 39, 1)])
+    same, near, unrelated = listed(pairs.select(likeness("a", "b")))
+    assert 1 == same > near > 0.5 > unrelated == 0
+
+
 def test_odd_rows_have_a_defined_fingerprint(spark, capsys):
     texts = [*ODD_TEXTS, prose("long", 150_000)]
     docs = with_decoys(

@@ -25,15 +25,26 @@ _DISTINCT_TERMS = r"array_distinct(regexp_extract_all(lower(text), '[\\p{L}\\p{N
 
 @keeps_only_result
 def build_lexicon(docs: DataFrame, min_idf: float = 1.5, max_idf: float = 9.0) -> DataFrame:
-    """(term, idf) for the terms with ln(rows / rows that have the term) in the band, ends included.
+    """(term, idf) for the terms that are neither too common nor too rare, ends of the band included.
 
-    Terms are lower-cased runs of letters and digits, held as 64-bit hashes. Every row counts, with
-    or without text. However large the corpus, the lexicon has at most exp(`max_idf`) times as many
-    terms as the average text.
+    Terms are lower-cased runs of letters and digits, held as 64-bit hashes. Null counts as empty.
+    However large the corpus, the lexicon has at most exp(`max_idf`) times as many terms as the
+    average text.
+
+    Args:
+        min_idf: The least `idf`, which is ln(distinct texts / those that have the term). Equal texts
+            count once, so that a much copied text does not turn its own terms into filler words.
+        max_idf: The most for ln(rows / rows that have the term). Here every row counts, as a term
+            that recurs in copies is no stray noise.
     """
-    terms = docs.selectExpr(f"explode({_DISTINCT_TERMS}) AS word").select(F.xxhash64("word").alias("term"))
-    idf = F.log(F.lit(docs.count()) / F.count("*"))
-    return terms.groupBy("term").agg(idf.alias("idf")).where(F.col("idf").between(min_idf, max_idf))
+    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    n_rows, n_texts = rows.agg(F.count("*"), F.count_distinct(F.md5("text"))).first()
+    texts = rows.groupBy("text").agg(F.count("*").alias("copies"))
+    words = texts.selectExpr(f"explode({_DISTINCT_TERMS}) AS word", "copies")
+    terms = words.groupBy(F.xxhash64("word").alias("term")).agg(
+        F.log(n_texts / F.count("*")).alias("idf"), F.log(n_rows / F.sum("copies")).alias("row_idf")
+    )
+    return terms.where((F.col("idf") >= min_idf) & (F.col("row_idf") <= max_idf)).drop("row_idf")
 
 
 def fingerprints(
