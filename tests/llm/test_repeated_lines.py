@@ -11,6 +11,7 @@ from tests.builders import bag, frame, listed
 from tests.llm.texts import ODD_TEXTS, documents, sample_texts, with_decoys
 from trackloom.llm import jobs, suffix_array
 from trackloom.llm.repeated_lines import remove_repeated_lines
+from trackloom.sources.scratch import materialize
 
 
 def without_repeats(texts: dict, min_chars: int, min_count: int = 5) -> dict:
@@ -95,3 +96,12 @@ def test_a_filter_on_the_result_causes_no_quadratic_work(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_the_suffix_array_broadcasts_no_table_however_small_its_files(spark, monkeypatch, capsys):
+    monkeypatch.setattr(suffix_array, "materialize", lambda rows: rows.explain() or materialize(rows))
+    rows = [(i, at, at + 1) for i in range(2) for at in range(5)]
+    symbols = frame(spark, "sequence bigint, position bigint, symbol bigint", rows)
+    suffix_array.longest_repeats(suffix_array.build_suffix_array(symbols)).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

@@ -2,6 +2,9 @@
 
 Suffixes are sorted by prefix doubling (Manber and Myers 1993). Equal suffixes share a rank, so any
 number of copies of a sequence take the room of one in the array.
+
+All joins are merge joins. Tables of sorted ranks compress so well that, going by the size of their
+files, Spark would gather millions of rows in one process to broadcast them.
 """
 
 from __future__ import annotations
@@ -57,7 +60,7 @@ def build_suffix_array(symbols: DataFrame, doublings_per_pass: int = 2) -> Suffi
         parts = (F.when(F.col("length") > at, F.lead("rank", at).over(along)).otherwise(_END) for at in steps)
         keyed = materialize(suffixes.select("sequence", "position", "length", F.array(*parts).alias("parts")))
         names, n_names = number_rows(keyed.select("parts").distinct(), ["parts"], "rank")
-        suffixes = keyed.join(names, "parts").drop("parts")
+        suffixes = keyed.join(names.hint("merge"), "parts").drop("parts")
         passes.append((names, span))
         longest = longest or keyed.agg(F.max("length")).first()[0] or 0
         if n_names == size or steps.stop >= longest:
@@ -76,7 +79,8 @@ def common_prefixes(array: SuffixArray) -> DataFrame:
         for side in "ab":
             # A suffix that has ended gets a key of its own, so that those do not meet in one task.
             pairs = pairs.withColumn(side, F.expr(f"if({side} > {_END}, {side}, -rank)"))
-            pairs = pairs.join(names.selectExpr(f"rank AS {side}", f"parts AS {side}_parts"), side, "left")
+            spelled = names.selectExpr(f"rank AS {side}", f"parts AS {side}_parts")
+            pairs = pairs.join(spelled.hint("merge"), side, "left")
         n_equal = "int(coalesce(array_position(zip_with(a_parts, b_parts, (x, y) -> x = y), false) - 1, 0))"
         pairs = pairs.withColumn("n", F.expr(n_equal)).selectExpr(
             "rank", f"lcp + n * {span} AS lcp", "a_parts[n] AS a", "b_parts[n] AS b"
@@ -91,9 +95,9 @@ def longest_repeats(array: SuffixArray) -> DataFrame:
     """
     suffixes = array.suffixes.withColumn("place", F.struct("sequence", "position"))
     firsts = suffixes.groupBy("rank").agg(F.min("place").alias("first"))
-    matches = _deepest_intervals(firsts.join(common_prefixes(array), "rank"), array.size)
+    matches = _deepest_intervals(firsts.join(common_prefixes(array).hint("merge"), "rank"), array.size)
     best = "if(place = first, best, struct(length AS n, first AS source)) AS best"
-    found = suffixes.join(matches, "rank").selectExpr("sequence", "position", best)
+    found = suffixes.join(matches.hint("merge"), "rank").selectExpr("sequence", "position", best)
     return found.select("sequence", "position", "best.*").where("n > 0")
 
 
