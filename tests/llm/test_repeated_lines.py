@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import bag, frame, listed
 from tests.llm.texts import ODD_TEXTS, documents, sample_texts, with_decoys
-from trackloom.llm import jobs, suffix_array
+from trackloom.llm import jobs, suffix_array, tables
 from trackloom.llm.repeated_lines import remove_repeated_lines
 from trackloom.sources.scratch import materialize
 
@@ -105,3 +105,13 @@ def test_the_suffix_array_broadcasts_no_table_however_small_its_files(spark, mon
     suffix_array.longest_repeats(suffix_array.build_suffix_array(symbols)).explain()
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+def test_neither_line_ids_nor_runs_are_broadcast(spark, monkeypatch, capsys):
+    for module in (suffix_array, tables):
+        monkeypatch.setattr(module, "materialize", lambda rows: rows.explain() or materialize(rows))
+    cut = remove_repeated_lines(documents(spark, [(1, "a\nb"), (2, "a\nb\nc")]), min_chars=2)
+    cut.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert dict(listed(cut, "doc_id", "text")) == {1: "a\nb", 2: "c"}

@@ -32,10 +32,11 @@ def repeated_runs(docs: DataFrame, doublings_per_pass: int = 2, min_count: int =
     # A line that occurs once is in no repeat. It gets no id, and so ends the suffixes before it.
     repeated = counts.where("count > 1").select("digest", is_frequent.alias("frequent"))
     line_ids = number_rows(repeated, ["digest"], "symbol").rows
-    symbols = lines.join(line_ids, "digest")
+    # These tables grow with the corpus and are far larger in memory than on disk, so none is broadcast.
+    symbols = lines.join(line_ids.hint("merge"), "digest")
     array = build_suffix_array(symbols.select("sequence", "position", "symbol"), doublings_per_pass)
     frequent = symbols.where("frequent").select("sequence", "position", "frequent")
-    repeats = longest_repeats(array).join(frequent, ["sequence", "position"], "left")
+    repeats = longest_repeats(array).join(frequent.hint("merge"), ["sequence", "position"], "left")
 
     end = F.col("position") + F.col("n")
     along = Window.partitionBy("sequence").orderBy("position")
@@ -68,7 +69,7 @@ def remove_repeated_lines(
             run that holds it goes, however short. With 2, only blank lines are left to repeat.
     """
     runs = repeated_runs(docs, doublings_per_pass, min_count)
-    joined = beside(docs, document=document_key()).join(runs, "document", "left")
+    joined = beside(docs, document=document_key()).join(runs.hint("merge"), "document", "left")
     long_enough = f"length(array_join(slice(lines, r.line + 1, r.n_lines), '')) >= {min_chars}"
     doomed = "flatten(transform(runs, r -> sequence(r.line, r.line + r.n_lines - 1)))"
     kept = f"transform(array_except(sequence(0, size(lines) - 1), {doomed}), i -> lines[i])"
