@@ -67,6 +67,19 @@ def test_a_very_long_chain_falls_at_once_but_a_closed_ring_stands(spark, monkeyp
     assert len(writes) < 50
 
 
+@pytest.mark.parametrize("widths", [[1] * 8, [64, 16, 4, 1, 1, 1, 1, 1, 1]])
+def test_removals_that_die_out_start_no_search_for_regions(spark, monkeypatch, widths):
+    monkeypatch.setattr(graphs, "_peel_regions", lambda *_: pytest.fail("The regions were searched"))
+    # A tree hangs from a block of four nodes. Its layers, as wide as given, fall one at a time.
+    layers = [[0], *(range(100 * at, 100 * at + n) for at, n in enumerate(reversed(widths), start=1))]
+    edges = list(product(range(2), repeat=2))
+    for depth, (parents, children) in enumerate(pairwise(layers)):
+        links = [(parents[at % len(parents)], child) for at, child in enumerate(children)]
+        edges += [link[::-1] for link in links] if depth % 2 else links
+    core = bipartite_core(frame(spark, EDGES, edges), min_degree=2)
+    assert bag(core) == Counter((is_left, node, 2) for is_left in (True, False) for node in range(2))
+
+
 def test_communities_are_not_drawn_together_by_a_node_that_all_share(spark):
     edges = [(left, right) for left in range(18) for right in (-1, *range(left // 6 * 4, left // 6 * 4 + 4))]
     found = dict(listed(graphs.bipartite_communities(frame(spark, EDGES, edges), iterations=1)))

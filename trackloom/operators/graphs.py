@@ -121,23 +121,26 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     """(is_left, node, degree) of the largest subgraph in which every node has `min_degree` edges.
 
     Nodes below the minimum are peeled off until none is left: each iteration looks up the edges of
-    those that have just gone and lowers their partners' degrees. Every few iterations the dead edges
-    are dropped, and thin regions of the graph are each peeled to the end within one task.
+    those that have just gone and lowers their partners' degrees. While each takes at most half as many
+    nodes as the one before, the end is near. After every few that are slower, the dead edges are
+    dropped and thin regions are each peeled to the end within one task, which costs many iterations.
 
     Args:
         edges: Two columns, the left node and the right one. Repeated rows change nothing.
     """
     edges = materialize(edges.toDF("a", "b").distinct())
     is_weak = F.col("degree") < min_degree
-    nodes, n_peels, thin = materialize(count_by(_arcs(edges), *_NODE, name="degree")), 0, min_degree
+    nodes = materialize(count_by(_arcs(edges), *_NODE, name="degree"))
+    n_slow_peels, n_gone, thin = 0, 0, min_degree
     while n_weak := nodes.where(is_weak).count():
         cut = skew_join(_arcs(edges), nodes.where(is_weak), _NODE, "semi", lookup_rows=n_weak)
         losses = cut.selectExpr("NOT is_left", "partner", "-1L", "false")
         tally = nodes.where(~is_weak).withColumn("stays", F.lit(True)).union(losses).groupBy(*_NODE)
         degrees = tally.agg(F.sum("degree").alias("degree"), F.max("stays").alias("stays"))
-        nodes, n_peels = materialize(degrees.where("stays").drop("stays")), n_peels + 1
-        if n_peels % _PEELS_PER_SHORTCUT == 0:
-            edges, thin = materialize(_edges_among(edges, nodes)), 4 * thin
+        nodes = materialize(degrees.where("stays").drop("stays"))
+        n_slow_peels, n_gone = n_slow_peels + (2 * n_weak > n_gone), n_weak
+        if n_slow_peels == _PEELS_PER_SHORTCUT and not nodes.where(is_weak).isEmpty():
+            edges, thin, n_slow_peels = materialize(_edges_among(edges, nodes)), 4 * thin, 0
             fallen = _peel_regions(edges, nodes.where(F.col("degree") <= thin), min_degree)
             marked = nodes.join(fallen.withColumn("fallen", F.lit(0)), _NODE, "left")
             nodes = materialize(marked.selectExpr(*_NODE, "coalesce(fallen, degree) AS degree"))
