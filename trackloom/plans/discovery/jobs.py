@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.plans.discovery import audiences, genres, offsets, recommendations
 from trackloom.sources.scratch import scratch_scope
-from trackloom.sources.store import CatalogStore, open_catalog
+from trackloom.sources.store import CatalogStore, open_catalog, open_sized_catalog
 
 
 def co_rated_songs(spark: SparkSession, data_dir: str, n: int = 5, min_shared: int = 3) -> DataFrame:
@@ -56,7 +56,7 @@ def artist_centrality(
 
     A high score marks an artist that many audiences lead to. Artists without a link have no row.
     """
-    return audiences.artist_centrality(open_catalog(spark, data_dir), min_shared, iterations)
+    return audiences.artist_centrality(open_sized_catalog(spark, data_dir), min_shared, iterations)
 
 
 def adjusted_song_scores(spark: SparkSession, data_dir: str, passes: int = 10, damping: int = 5) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,8 +19,48 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+TASK_ROWS = 1_000_000
+TASK_SHUFFLE_BYTES = 12 * 2**20
+
+# Joins and unfolded lists multiply the rows. Adaptive execution unites the partitions that stay small.
+_PARTITIONS_PER_TASK = 4
+
 
 def build_session(app_name: str = "trackloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and `spark.checkpoint.dir` come from the cluster."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def sized_session(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session in which work on `n_rows` narrow rows takes more tasks as they grow, not larger ones.
+
+    Spark cuts tasks by compressed bytes. A row of ids takes a few of those but over a hundred in a
+    hash table, so its default sizes put many millions of rows in a task and leave a hot key unsplit.
+    `spark` is never changed. It is returned if its cores get `TASK_ROWS` each at most; otherwise the
+    new session has its settings, of which finer ones stay, but not its temporary views.
+    """
+    n_tasks = math.ceil(n_rows / TASK_ROWS)
+    if n_tasks <= spark.sparkContext.defaultParallelism:
+        return spark
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    for key, least in (
+        ("spark.sql.files.minPartitionNum", n_tasks),
+        ("spark.sql.shuffle.partitions", n_tasks * _PARTITIONS_PER_TASK),
+    ):
+        session.conf.set(key, max(least, int(spark.conf.get(key) or 0)))
+    for key in (
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+    ):
+        session.conf.set(key, min(TASK_SHUFFLE_BYTES, _in_bytes(spark.conf.get(key))))
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    return session
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings write it, such as `64MB`."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)

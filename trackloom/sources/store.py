@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from trackloom.operators.frames import empty_frame
 from trackloom.operators.parallel import together
 from trackloom.schema import GENERATIONS, SEED_GENRE, TABLES, ddl
+from trackloom.session import sized_session
 from trackloom.sources.catalog import Catalog, table_path
 from trackloom.sources.files import Files
 from trackloom.sources.scratch import new_folder
@@ -250,3 +251,8 @@ def open_catalog(spark: SparkSession, location: str) -> Catalog:
     """The catalog at `location`: the latest version of a store, or else a folder of plain tables."""
     store = CatalogStore(spark, location)
     return store.catalog() if store.version else Catalog.read(spark, location)
+
+
+def open_sized_catalog(spark: SparkSession, location: str) -> Catalog:
+    """`open_catalog` for work that groups and joins all ratings, in a `sized_session` for their number."""
+    return open_catalog(sized_session(spark, open_catalog(spark, location).ratings.count()), location)
