@@ -11,6 +11,7 @@ from trackloom.plans.discovery import jobs as discovery
 # Each job with one column of its result and the values in it.
 JOBS = {
     "artist_centrality": (partial(discovery.artist_centrality, iterations=1), "score", [0.5] * 2),
+    "artist_scenes": (discovery.artist_scenes, "scene_size", [2] * 2),
 }
 
 

@@ -46,7 +46,7 @@ def artist_scenes(spark: SparkSession, data_dir: str, min_shared: int = 3, min_p
 
     Returns every artist with the id and size of their scene.
     """
-    return audiences.artist_scenes(open_catalog(spark, data_dir), min_shared, min_percent)
+    return audiences.artist_scenes(open_sized_catalog(spark, data_dir), min_shared, min_percent)
 
 
 def artist_centrality(
