@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from trackloom.operators import joins
+from trackloom.operators import joins, matching
 from trackloom.plans.ingest.ratings import first_new_ratings
 from trackloom.plans.integrity.removals import Removal
 from trackloom.plans.reports import estimates, jobs, listening
@@ -103,3 +103,10 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, plan_of):
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
     assert "BroadcastHashJoin" in plan_of(joins.skew_join(rows, counts, "key", lookup_rows=2_501))
+
+
+def test_names_are_roughly_in_order_before_the_collator_sorts_them(spark, plan_of):
+    names = spark.range(9).selectExpr("id", "'name ' || id AS name")
+    plan = plan_of(matching.lowest_among_equals(names, ["name"], "id"))
+    steps = re.findall(r"(Window|Sort|Exchange) \(\d+\)", plan)
+    assert steps == ["Window", "Sort", "Sort", "Exchange", "Exchange"] and "[lower(name" in plan

@@ -49,8 +49,16 @@ def lowest_among_equals(rows: DataFrame, key: list[str], value: str) -> DataFram
 
 
 def _share_lowest(spellings: DataFrame, key: list[str], value: str) -> DataFrame:
-    """The window holds the distinct spellings of one key, however many rows use them."""
-    return spellings.withColumn(value, F.min(value).over(Window.partitionBy(*match_key(spellings, key))))
+    """The window holds the distinct spellings of one key, however many rows use them.
+
+    Sorted by their lower case first, names are nearly in the collator's order, and the window's own
+    sort needs few of its comparisons. The result does not depend on that.
+    """
+    kinds = dict(spellings.dtypes)
+    rough_order = [F.lower(column) if kinds[column] == "string" else F.col(column) for column in key]
+    dealt = _with_match_keys(spellings, key).repartition(*_aliases(key)).sortWithinPartitions(*rough_order)
+    lowest = F.min(value).over(Window.partitionBy(*_aliases(key)))
+    return dealt.withColumn(value, lowest).select(spellings.columns)
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
