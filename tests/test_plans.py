@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import catalog_of, frame, listed
 from trackloom.operators import joins, matching
-from trackloom.plans.ingest.ratings import first_new_ratings
+from trackloom.plans.ingest import delivery
+from trackloom.plans.ingest.ratings import first_new_ratings, plan_ratings
 from trackloom.plans.integrity.removals import Removal
 from trackloom.plans.reports import estimates, jobs, listening
 from trackloom.sources.catalog import Catalog
@@ -110,3 +112,10 @@ def test_names_are_roughly_in_order_before_the_collator_sorts_them(spark, plan_o
     plan = plan_of(matching.lowest_among_equals(names, ["name"], "id"))
     steps = re.findall(r"(Window|Sort|Exchange) \(\d+\)", plan)
     assert steps == ["Window", "Sort", "Sort", "Exchange", "Exchange"] and "[lower(name" in plan
+
+
+def test_ratings_to_hold_back_are_picked_without_a_join(spark, plan_of):
+    batch = frame(spark, "rating_feed", [(1, "ada", {"artist": "Bo", "title": "Up"}, "4", "2020-01-01")])
+    held = plan_ratings(catalog_of(spark), batch).rejected_rows().where(delivery._CAME_TOO_EARLY)
+    assert not re.search("Join|Exchange", plan_of(held))
+    assert listed(held, "seq", "status") == [(1, "unknown_user")]

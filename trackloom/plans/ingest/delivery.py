@@ -40,7 +40,8 @@ PLANS = {
 
 HELD_RATINGS = "held_ratings"
 RETRIED_RATINGS = "retried_ratings"
-_CAME_TOO_EARLY = "status IN ('unknown_user', 'unknown_song')"
+# Unlike IN, comparisons let Spark skip the part of an outcome that cannot have these statuses.
+_CAME_TOO_EARLY = "status = 'unknown_user' OR status = 'unknown_song'"
 
 
 def load(store: CatalogStore, feed: Feed, records: DataFrame, batch: Batch | None = None) -> Load:

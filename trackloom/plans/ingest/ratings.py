@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import parse_date
 from trackloom.functions.scores import parse_score, score_problem
+from trackloom.operators.frames import union_all
 from trackloom.operators.matching import lowest_matches
 from trackloom.operators.parallel import together
 from trackloom.plans.ingest.load import Load, status
@@ -63,7 +64,9 @@ def plan_ratings(catalog: Catalog, batch: DataFrame) -> Load:
         parse_date("rating_date").alias("rating_date"),
     )
     accepted = materialize(first_new_ratings(claims, catalog.ratings))
-    outcome = checked.join(accepted.select("seq", "rating"), "seq", "left").select(
+    # Records with a problem bypass the join, so picking them out of the outcome takes no shuffle.
+    judged = checked.where("problem IS NULL").join(accepted.select("seq", "rating"), "seq", "left")
+    outcome = union_all([checked.where("problem IS NOT NULL"), judged.drop("problem")]).select(
         *RATING_FEED.columns, status(F.isnotnull("rating")), *_PAIR, "rating"
     )
     return Load(RATING_FEED, outcome, {"ratings": accepted.select(*RATINGS.columns)})
