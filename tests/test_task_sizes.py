@@ -12,6 +12,7 @@ from trackloom.plans.discovery import jobs as discovery
 JOBS = {
     "artist_centrality": (partial(discovery.artist_centrality, iterations=1), "score", [0.5] * 2),
     "artist_scenes": (discovery.artist_scenes, "scene_size", [2] * 2),
+    "suggest_genres": (discovery.suggest_genres, "genre_id", [1]),
 }
 
 

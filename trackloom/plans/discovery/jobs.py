@@ -116,5 +116,5 @@ def suggest_genres(
     The singles of `test_year` are guessed too, with their genres hidden, and the share guessed right is
     reported.
     """
-    result = genres.backtest_genre_suggestions(open_catalog(spark, data_dir), test_year)
+    result = genres.backtest_genre_suggestions(open_sized_catalog(spark, data_dir), test_year)
     return result.publish(CatalogStore.at(spark, out_dir), "suggested_genres")
