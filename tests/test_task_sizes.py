@@ -13,6 +13,7 @@ JOBS = {
     "artist_centrality": (partial(discovery.artist_centrality, iterations=1), "score", [0.5] * 2),
     "artist_scenes": (discovery.artist_scenes, "scene_size", [2] * 2),
     "suggest_genres": (discovery.suggest_genres, "genre_id", [1]),
+    "taste_segments": (partial(discovery.taste_segments, min_songs=9), "n_songs", [9] * 5),
 }
 
 

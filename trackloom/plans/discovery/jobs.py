@@ -73,7 +73,7 @@ def taste_segments(spark: SparkSession, data_dir: str, n_segments: int = 8, min_
     Returns each user's `segment` and their `distance` from its centre, which is small for its typical
     members.
     """
-    return genres.taste_segments(open_catalog(spark, data_dir), n_segments, min_songs)
+    return genres.taste_segments(open_sized_catalog(spark, data_dir), n_segments, min_songs)
 
 
 @scratch_scope()
