@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import catalog_of, frame, listed
 from trackloom.operators import joins, matching
 from trackloom.plans.ingest import delivery
-from trackloom.plans.ingest.ratings import first_new_ratings, plan_ratings
+from trackloom.plans.ingest.ratings import first_new_ratings, plan_ratings, resolve_ratings
 from trackloom.plans.integrity.removals import Removal
 from trackloom.plans.reports import estimates, jobs, listening
 from trackloom.sources.catalog import Catalog
@@ -119,3 +119,12 @@ def test_ratings_to_hold_back_are_picked_without_a_join(spark, plan_of):
     held = plan_ratings(catalog_of(spark), batch).rejected_rows().where(delivery._CAME_TOO_EARLY)
     assert not re.search("Join|Exchange", plan_of(held))
     assert listed(held, "seq", "status") == [(1, "unknown_user")]
+
+
+def test_a_rating_is_shuffled_with_one_copy_of_its_songs_name(spark, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = frame(spark, "rating_feed", [(1, "ada", {"artist": "Bo", "title": "Up"}, "4", "2020-01-01")])
+    catalog = catalog_of(spark, users=[(1, "ada")], artists=[(2, "Bo")], songs=[(3, "Up", 2, None, None)])
+    plan = plan_of(resolve_ratings(catalog, batch))
+    shuffled = re.findall(r"\) Exchange\nInput (.*stars#.*)", plan)
+    assert len(shuffled) == 2 and not any("title#" in columns for columns in shuffled)

@@ -22,12 +22,14 @@ _PAIR = list(RATINGS.primary_key)
 
 def resolve_ratings(catalog: Catalog, batch: DataFrame) -> DataFrame:
     """Add the `user_id` and `song_id` that each record names, or null where there is none."""
-    named, song = batch.select("*", "song.*"), ["artist", "title"]
+    named, song = batch.select("username", "song.*"), ["artist", "title"]
     users, songs = together(
         lambda: lowest_matches(named, usernames(catalog), ["username"], "user_id"),
         lambda: find_songs(catalog, named),
     )
-    return named.join(users, "username", "left").join(songs, song, "left").drop(*song)
+    # Joined by the fields of `song`, a record carries its artist and title through the shuffles only once.
+    same_song = [F.col("song")[column] == F.col(column) for column in song]
+    return batch.join(users, "username", "left").join(songs, same_song, "left").drop(*song)
 
 
 def first_new_ratings(claims: DataFrame, stored: DataFrame) -> DataFrame:
