@@ -14,6 +14,7 @@ JOBS = {
     "artist_scenes": (discovery.artist_scenes, "scene_size", [2] * 2),
     "suggest_genres": (discovery.suggest_genres, "genre_id", [1]),
     "taste_segments": (partial(discovery.taste_segments, min_songs=9), "n_songs", [9] * 5),
+    "adjusted_song_scores": (partial(discovery.adjusted_song_scores, passes=2), "adjusted_rating", [4] * 10),
 }
 
 

@@ -64,7 +64,7 @@ def adjusted_song_scores(spark: SparkSession, data_dir: str, passes: int = 10, d
 
     Returns each song's plain mean beside one that allows for who rated it and for how few did.
     """
-    return offsets.adjusted_song_scores(open_catalog(spark, data_dir), passes, damping)
+    return offsets.adjusted_song_scores(open_sized_catalog(spark, data_dir), passes, damping)
 
 
 def taste_segments(spark: SparkSession, data_dir: str, n_segments: int = 8, min_songs: int = 10) -> DataFrame:
