@@ -7,6 +7,7 @@ import pytest
 from tests.builders import day, listed, write_folder
 from trackloom import session
 from trackloom.plans.discovery import jobs as discovery
+from trackloom.plans.reports import jobs as reports
 
 # Each job with one column of its result and the values in it.
 JOBS = {
@@ -15,6 +16,7 @@ JOBS = {
     "suggest_genres": (discovery.suggest_genres, "genre_id", [1]),
     "taste_segments": (partial(discovery.taste_segments, min_songs=9), "n_songs", [9] * 5),
     "adjusted_song_scores": (partial(discovery.adjusted_song_scores, passes=2), "adjusted_rating", [4] * 10),
+    "rating_totals_by_genre_year": (reports.rating_totals_by_genre_year, "n_users", [5] * 4),
 }
 
 

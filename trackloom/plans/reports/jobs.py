@@ -14,7 +14,7 @@ from trackloom.schema import ALBUM_FEED, NEXT_RATING_FEED, RATING_FEED, REMOVAL_
 from trackloom.sources.catalog import table_path
 from trackloom.sources.feeds import delivery_name, read_feed
 from trackloom.sources.scratch import new_folder, scratch_scope
-from trackloom.sources.store import Batch, CatalogStore, open_catalog
+from trackloom.sources.store import Batch, CatalogStore, open_catalog, open_sized_catalog
 
 
 def prolific_artists(
@@ -245,7 +245,7 @@ def rating_totals_by_genre_year(spark: SparkSession, data_dir: str) -> DataFrame
     A song may have several genres, so the coarser rows are not sums of the finer ones; `grain` tells
     them apart.
     """
-    return listening.rating_totals_by_genre_year(open_catalog(spark, data_dir))
+    return listening.rating_totals_by_genre_year(open_sized_catalog(spark, data_dir))
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
