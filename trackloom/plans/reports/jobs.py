@@ -262,7 +262,7 @@ def rating_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per user with their number of streaks and the longest.
     """
-    return listening.rating_streaks(open_catalog(spark, data_dir))
+    return listening.rating_streaks(open_sized_catalog(spark, data_dir))
 
 
 def approx_artist_audience(spark: SparkSession, data_dir: str) -> DataFrame:
