@@ -128,3 +128,9 @@ def test_a_rating_is_shuffled_with_one_copy_of_its_songs_name(spark, settings, p
     plan = plan_of(resolve_ratings(catalog, batch))
     shuffled = re.findall(r"\) Exchange\nInput (.*stars#.*)", plan)
     assert len(shuffled) == 2 and not any("title#" in columns for columns in shuffled)
+
+
+def test_a_spelling_is_shuffled_without_a_collated_copy(spark, plan_of):
+    names = spark.range(9).selectExpr("id", "'name ' || id AS name")
+    plan = plan_of(matching.lowest_among_equals(names, ["name"], "id"))
+    assert re.findall(r"\) Exchange\nInput \[(\d)\]", plan) == ["2", "2"]

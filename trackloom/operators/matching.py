@@ -56,9 +56,9 @@ def _share_lowest(spellings: DataFrame, key: list[str], value: str) -> DataFrame
     """
     kinds = dict(spellings.dtypes)
     rough_order = [F.lower(column) if kinds[column] == "string" else F.col(column) for column in key]
-    dealt = _with_match_keys(spellings, key).repartition(*_aliases(key)).sortWithinPartitions(*rough_order)
-    lowest = F.min(value).over(Window.partitionBy(*_aliases(key)))
-    return dealt.withColumn(value, lowest).select(spellings.columns)
+    same_name = match_key(spellings, key)
+    dealt = spellings.repartition(*same_name).sortWithinPartitions(*rough_order)
+    return dealt.withColumn(value, F.min(value).over(Window.partitionBy(*same_name)))
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
