@@ -18,6 +18,7 @@ JOBS = {
     "adjusted_song_scores": (partial(discovery.adjusted_song_scores, passes=2), "adjusted_rating", [4] * 10),
     "rating_totals_by_genre_year": (reports.rating_totals_by_genre_year, "n_users", [5] * 4),
     "rating_streaks": (reports.rating_streaks, "streak_days", [2] * 5),
+    "predict_ratings": (discovery.predict_ratings, "predicted", [4] * 25),
 }
 
 

@@ -85,7 +85,7 @@ def predict_ratings(
     Returns a prediction for every user and song rated from that day on, and reports the error beside
     that of guessing the mean.
     """
-    result = offsets.backtest_predictions(open_catalog(spark, data_dir), first_test_day)
+    result = offsets.backtest_predictions(open_sized_catalog(spark, data_dir), first_test_day)
     return result.publish(CatalogStore.at(spark, out_dir), "predicted_ratings")
 
 
