@@ -19,6 +19,7 @@ JOBS = {
     "rating_totals_by_genre_year": (reports.rating_totals_by_genre_year, "n_users", [5] * 4),
     "rating_streaks": (reports.rating_streaks, "streak_days", [2] * 5),
     "predict_ratings": (discovery.predict_ratings, "predicted", [4] * 25),
+    "user_profiles": (reports.user_profiles, "n_artists", [2] * 5),
 }
 
 

@@ -236,7 +236,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns how much, how kindly and when they rated, how many artists that covers, and their main
     genre.
     """
-    return listening.user_profiles(open_catalog(spark, data_dir))
+    return listening.user_profiles(open_sized_catalog(spark, data_dir))
 
 
 def rating_totals_by_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
