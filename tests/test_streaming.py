@@ -113,3 +113,11 @@ def test_two_streams_share_a_store_without_giving_out_a_name_twice(spark, store,
     store.refresh()
     ids, names = zip(*listed(store.added_rows("users")))
     assert (sorted(ids), sorted(names)) == ([4, 5, 6], ["ann", "ben", "both"])
+
+
+def test_only_counts_that_can_enter_a_chart_are_given_names(spark):
+    this_year = [(2020, song, n) for song, n in enumerate([9, 5, 3, 3, 2, 1])]
+    counts = frame(spark, "rating_year bigint, song_id bigint, n_ratings bigint", [*this_year, (2021, 5, 1)])
+    stored = spark.range(1, 6).toDF("song_id")
+    leading = live_tables._leading_counts(counts, stored, 2)
+    assert sorted(map(tuple, leading.collect())) == [*this_year[:4], (2021, 5, 1)]

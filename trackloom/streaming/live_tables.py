@@ -17,6 +17,7 @@ from trackloom.operators.ranking import top_per_group
 from trackloom.plans import views
 from trackloom.plans.reports.rankings import by_count
 from trackloom.sources.catalog import Catalog
+from trackloom.sources.scratch import materialize
 from trackloom.sources.store import Batch, CatalogStore
 from trackloom.streaming.sink import into_store
 
@@ -41,6 +42,16 @@ def _keep_state_off_heap(store: CatalogStore) -> None:
         store.spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+def _leading_counts(counts: DataFrame, songs: DataFrame, n: int) -> DataFrame:
+    """The counts that reach the `n`th highest of their year among `songs`, with all ties.
+
+    No other can enter a chart, so only these need their names, which are slow to sort by.
+    """
+    highest = top_per_group(counts.join(songs, "song_id", "semi"), "rating_year", [F.desc("n_ratings")], n)
+    floors = materialize(highest.groupBy("rating_year").agg(F.min("n_ratings").alias("floor")))
+    return materialize(counts.join(floors, "rating_year").where("n_ratings >= floor").drop("floor"))
+
+
 def yearly_chart(
     store: CatalogStore,
     ratings: DataFrame,
@@ -62,7 +73,8 @@ def yearly_chart(
     )
 
     def publish(current: CatalogStore, changed: DataFrame, batch: Batch) -> None:
-        named = changed.join(views.credited_songs(names or current.catalog()), "song_id")
+        songs = views.credited_songs(names or current.catalog())
+        named = _leading_counts(changed, songs, n).join(songs, "song_id")
         contenders = upsert(_so_far(current, YEARLY_CHART, named, batch), named, key)
         order = by_count("n_ratings", ["title", "artist"], "song_id")
         chart = top_per_group(contenders, "rating_year", order, n).select(
