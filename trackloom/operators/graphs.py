@@ -6,22 +6,28 @@ between iterations, so a lost executor costs a few iterations at most.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.frames import count_by
-from trackloom.operators.joins import skew_join
+from trackloom.operators.joins import BROADCAST_ROWS, skew_join
 from trackloom.operators.numbering import number_rows
+from trackloom.operators.votes import count_votes
+from trackloom.session import TASK_ROWS
 from trackloom.sources.scratch import materialize
 
+HUB_EDGES = 50_000
 REGION_EDGES = 500_000
 
 _ITERATIONS_PER_WRITE = 5
 _PEELS_PER_SHORTCUT = 8
 _NODE = ["is_left", "node"]
+_VOTER = ["voter", "part"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 
 def bipartite_communities(edges: DataFrame, iterations: int = 4, min_lift: float = 3) -> DataFrame:
-    """(node, community) for the left nodes, by label propagation. A turn costs one join of the edges.
+    """(node, community) for the left nodes, by label propagation.
 
     Right nodes start in communities of their own, and the two sides take turns. A node favours a
     community if its share of edges there is over `min_lift` times the community's share of all edges,
@@ -95,26 +101,72 @@ def bipartite_communities(edges: DataFrame, iterations: int = 4, min_lift: float
     that has most of its edges, and of several the largest, which makes splinters merge quickly. A
     node that favours none goes where it raises modularity most (Barber 2007).
 
+    The edges are partitioned once for each side and stay there; a turn moves only labels and votes.
+    A hub, which has over `HUB_EDGES` edges, has both its edges and its votes spread over many tasks.
+
     Args:
-        edges: Two columns, the left node and the right one, without repeated rows.
+        edges: Two columns of integer ids, the left node and the right one, without repeated rows.
     """
     edges = edges.toDF("left", "right")
     n_edges = edges.count()
-    degrees = {side: materialize(count_by(edges, side, name="degree")) for side in edges.columns}
-    labels = degrees["right"].withColumn("community", F.col("right"))
-    own_share, usual_share = F.col("n") / F.col("degree"), F.col("volume") / n_edges
-    merit = F.struct(
-        F.when(own_share > min_lift * usual_share, F.struct("n", "volume")),
-        own_share - usual_share,
-        F.xxhash64("community"),
-    )
-    for side, other in [("left", "right"), ("right", "left")] * iterations + [("left", "right")]:
-        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-        offers = skew_join(labels.drop("degree"), volumes, "community")
-        votes = count_by(edges.join(offers, other), side, "community", "volume", name="n")
-        choices = votes.join(degrees[side], side).groupBy(side, "degree")
-        labels = materialize(choices.agg(F.max_by("community", merit).alias("community")))
-    return labels.selectExpr("left AS node", "community")
+    n_blocks = max(math.ceil(n_edges / TASK_ROWS), edges.sparkSession.sparkContext.defaultParallelism)
+    # However large the graph, its hubs are few enough to broadcast.
+    n_parts = F.ceil(F.col("degree") / max(HUB_EDGES, n_edges // BROADCAST_ROWS))
+    degrees = {
+        side: materialize(count_by(edges, F.col(side).alias("node"), name="degree")) for side in edges.columns
+    }
+    hubs = {side: F.broadcast(materialize(degrees[side].where(n_parts > 1))) for side in edges.columns}
+
+    def lay_out(side: str, other: str) -> DataFrame:
+        marked = edges.join(hubs[other], F.col(other).eqNullSafe(F.col("node")), "left")
+        part = F.zeroifnull(F.pmod(F.xxhash64(side), n_parts))
+        arcs = marked.select(other, part, side).toDF(*_VOTER, "node")
+        return arcs.repartition(n_blocks, *_VOTER).sortWithinPartitions(*_VOTER)
+
+    def merit(vote: Column) -> Column:
+        own_share, usual_share = vote["n"] / F.col("degree"), vote["volume"] / n_edges
+        return F.struct(
+            F.when(own_share > min_lift * usual_share, F.struct(vote["n"], vote["volume"])),
+            own_share - usual_share,
+            F.xxhash64(vote["community"]),
+            vote["community"].alias("community"),
+        )
+
+    def turn(side: str, labels: DataFrame) -> DataFrame:
+        offers = labels.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        offers = offers.selectExpr("node AS voter", "part", "community", "volume")
+        # An edge from a null node counts towards the degree, as a vote without volume that cannot win.
+        votes = arcs[side].join(offers.repartition(n_blocks, *_VOTER).hint("merge"), _VOTER, "left").fillna(0)
+        block = F.pmod(F.xxhash64("node", F.when(n_parts > 1, F.col("community"))), F.lit(n_blocks))
+        tallies = count_votes(votes.join(hubs[side], "node", "left").withColumn("block", block), n_blocks)
+        best = F.array_max(F.transform(F.filter("votes", lambda vote: vote["volume"] > 0), merit))
+        choices = materialize(
+            tallies.join(hubs[side], "node", "left")
+            .withColumn("degree", F.coalesce("degree", "total"))
+            .withColumn("best", best)
+            .select("node", "degree", "best.community", F.when(n_parts > 1, F.col("best")).alias("best"))
+        ).where("community IS NOT NULL")
+        of_hubs = choices.where(n_parts > 1).groupBy("node", "degree").agg(F.max("best")["community"])
+        return choices.where(n_parts == 1).drop("best").union(of_hubs)
+
+    sides = [("left", "right"), ("right", "left")]
+    arcs = {side: lay_out(side, other).dropna(subset="node") for side, other in sides}
+    try:
+        for layout in arcs.values():
+            layout.persist(StorageLevel.DISK_ONLY)
+        labels = turn("left", degrees["right"].selectExpr("*", "node AS community", "degree AS volume"))
+        for side in ["right", "left"] * iterations:
+            labels = turn(side, _with_volumes(labels))
+    finally:
+        for layout in arcs.values():
+            layout.unpersist()
+    return labels.select("node", "community")
+
+
+def _with_volumes(labels: DataFrame) -> DataFrame:
+    """Add the `volume` of each node's community: the sum of its members' degrees."""
+    volumes = materialize(labels.groupBy("community").agg(F.sum("degree").alias("volume")))
+    return skew_join(labels, volumes, "community", lookup_rows=volumes.count())
 
 
 def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:

@@ -15,6 +15,8 @@ from trackloom.plans.discovery.evaluation import Evaluated, split_by_date
 from trackloom.sources.catalog import Catalog
 from trackloom.sources.scratch import materialize
 
+LIST_SONGS = 256
+
 _PAIR = ["user_id", "song_id"]
 
 
@@ -30,8 +32,13 @@ class Recommender:
         counts = count_by(self._pairs, "user_id", name="n_songs")
         self._users = materialize(counts.where(F.col("n_songs") >= min_songs))
         self._audiences = materialize(count_by(self._pairs, "song_id", name="n_raters"))
+        # A user's songs travel as lists of about `LIST_SONGS` at most, which for nearly everyone is one.
+        part = F.pmod(F.xxhash64("song_id"), F.ceil(F.col("n_songs") / LIST_SONGS)).alias("part")
+        rated = self._pairs.join(self._users, "user_id").groupBy("user_id", "n_songs", part)
+        nameless = self._users.where("user_id IS NULL").withColumn("part", F.lit(0))
+        self._lists = materialize(union_all([rated.agg(F.collect_list("song_id").alias("rated")), nameless]))
         chart = self._audiences.selectExpr("0 AS chart", "song_id", "double(n_raters) AS score")
-        self._popular = materialize(self._walk(chart, self._users.withColumn("chart", F.lit(0))))
+        self._popular = materialize(self._walk(chart, self._lists.withColumn("chart", F.lit(0))))
 
     def by_popularity(self) -> DataFrame:
         """(user_id, place, song_id, score): the most rated songs that each user has not rated."""
@@ -49,22 +56,47 @@ class Recommender:
             .join(self._audiences, "song_id")
             .selectExpr("chart", "song_id", "n + n_raters / (n_raters + 1) AS score")
         )
-        own = self._walk(materialize(charts), self._users.join(communities, "user_id"))
-        both = own.union(self._popular.withColumn("score", F.expr("score / (score + 1)")))
-        return self._best(both.groupBy(*_PAIR).agg(F.max("score").alias("score")))
+        own = materialize(self._walk(materialize(charts), self._lists.join(communities, "user_id")))
+        unfilled = self._users.join(own.where(F.col("place") == self._n), "user_id", "anti")
+        both = own.union(self._popular.withColumn("score", F.expr("score / (score + 1)"))).join(
+            materialize(unfilled.selectExpr("user_id AS unfilled")), F.expr("user_id <=> unfilled"), "semi"
+        )
+        filled = self._best(both.groupBy(*_PAIR).agg(F.max("score").alias("score")))
+        return own.union(filled.where("score < 1"))
 
     def _best(self, scored: DataFrame) -> DataFrame:
         best = top_per_group(scored, "user_id", [F.desc("score"), "song_id"], self._n)
         return best.select("user_id", "place", "song_id", "score")
 
-    def _walk(self, charts: DataFrame, users: DataFrame) -> DataFrame:
+    def _walk(self, charts: DataFrame, lists: DataFrame) -> DataFrame:
         """The first `n` unrated songs of each user's chart. They lie within `n_songs` + `n` of its top."""
-        ranked = number_rows(charts, ["chart", F.desc("score"), "song_id"], "rank").rows
+        is_short = F.col("n_songs") + self._n <= LIST_SONGS
+        far = self._walk_far(charts, materialize(lists.where(~is_short)))
+        return self._walk_top(charts, lists.where(is_short)).union(far)
+
+    def _walk_top(self, charts: DataFrame, lists: DataFrame) -> DataFrame:
+        """A short walk takes one row: the user's only list beside the top of their chart."""
+        entries = F.sort_array(F.collect_list(F.struct("place", "song_id", "score")))
+        tops = top_per_group(charts, "chart", [F.desc("score"), "song_id"], LIST_SONGS)
+        tried = f"slice(entries, 1, int(n_songs) + {self._n})"
+        unrated = f"filter({tried}, entry -> array_contains(rated, entry.song_id) IS NOT TRUE)"
+        return (
+            lists.join(materialize(tops.groupBy("chart").agg(entries.alias("entries"))), "chart")
+            .selectExpr("user_id", f"posexplode(slice({unrated}, 1, {self._n})) AS (position, pick)")
+            .selectExpr("user_id", "position + 1 AS place", "pick.song_id", "pick.score")
+        )
+
+    def _walk_far(self, charts: DataFrame, lists: DataFrame) -> DataFrame:
+        """A walk of any length takes a row for each song that is tried."""
+        users = lists.select("user_id", "n_songs", "chart").distinct()
+        walked = charts.join(materialize(users.select("chart").distinct()), "chart", "semi")
+        ranked = number_rows(walked, ["chart", F.desc("score"), "song_id"], "rank").rows
         extents = ranked.groupBy("chart").agg(F.min("rank").alias("top"), F.max("rank").alias("bottom"))
         tried = skew_join(users, extents, "chart").selectExpr(
             "user_id", f"explode(sequence(top, least(top + n_songs + {self._n - 1}, bottom))) AS rank"
         )
-        return self._best(tried.join(ranked, "rank").join(self._pairs, _PAIR, "anti"))
+        rated = lists.selectExpr("user_id", "explode(rated) AS song_id")
+        return self._best(tried.join(ranked, "rank").join(rated, _PAIR, "anti"))
 
 
 def backtest_recommendations(catalog: Catalog, first_test_day: str, n: int, min_songs: int) -> Evaluated:
