@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import catalog_of, frame, listed
-from trackloom.operators import joins, matching
+from trackloom.operators import joins, marking, matching
 from trackloom.plans.ingest import delivery
 from trackloom.plans.ingest.ratings import first_new_ratings, plan_ratings, resolve_ratings
 from trackloom.plans.integrity.removals import Removal
@@ -134,3 +134,22 @@ def test_a_spelling_is_shuffled_without_a_collated_copy(spark, plan_of):
     names = spark.range(9).selectExpr("id", "'name ' || id AS name")
     plan = plan_of(matching.lowest_among_equals(names, ["name"], "id"))
     assert re.findall(r"\) Exchange\nInput \[(\d)\]", plan) == ["2", "2"]
+
+
+def test_judged_ratings_are_not_shuffled_to_learn_which_were_accepted(spark, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sent = [(seq, "ada", {"artist": "Bo", "title": "Up"}, "4", "2020-01-01") for seq in (2, 1, 3)]
+    catalog = catalog_of(spark, users=[(1, "ada")], artists=[(2, "Bo")], songs=[(3, "Up", 2, None, None)])
+    load = plan_ratings(catalog, frame(spark, "rating_feed", sent))
+    assert ") Exchange" not in plan_of(load.rejected_rows())
+    assert sorted(listed(load.rejected_rows(), "seq", "status")) == [(2, "duplicate"), (3, "duplicate")]
+
+
+@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_rows_are_marked_alike_by_few_and_by_many_bitmaps(spark, monkeypatch, plan_of, limit, join):
+    monkeypatch.setattr(marking, "BROADCAST_BITMAPS", limit)
+    ids = [*range(-9, 20), *range(32_760, 32_780), 2**33, 2**33 + 1, 2**40]
+    rows = frame(spark, "id bigint", [(own,) for own in ids])
+    marked = marking.mark_rows(rows, rows.union(rows).where("id % 3 = 0"), "id", "is_chosen")
+    assert join in plan_of(marked)
+    assert sorted(listed(marked)) == [(own, own % 3 == 0) for own in ids]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.dates import parse_date
 from trackloom.functions.scores import parse_score, score_problem
 from trackloom.operators.frames import union_all
+from trackloom.operators.marking import mark_rows
 from trackloom.operators.matching import lowest_matches
 from trackloom.operators.parallel import together
 from trackloom.plans.ingest.load import Load, status
@@ -57,18 +58,16 @@ def plan_ratings(catalog: Catalog, batch: DataFrame) -> Load:
         F.when(parse_date("rating_date").isNull(), "invalid"),
     )
     checked = materialize(
-        resolve_ratings(catalog, conform(batch, RATING_FEED)).withColumn("problem", problem)
+        resolve_ratings(catalog, conform(batch, RATING_FEED)).withColumns(
+            {"problem": problem, "row_id": F.monotonically_increasing_id()}
+        )
     )
-    claims = checked.where("problem IS NULL").select(
-        "seq",
-        *_PAIR,
-        parse_score("stars").alias("rating"),
-        parse_date("rating_date").alias("rating_date"),
-    )
-    accepted = materialize(first_new_ratings(claims, catalog.ratings))
+    claims = checked.where("problem IS NULL").drop("problem")
+    judged = mark_rows(claims, first_new_ratings(claims, catalog.ratings), "row_id", "is_first")
+    judged = judged.withColumn("rating", F.when(F.col("is_first"), parse_score("stars")))
+    accepted = judged.where("is_first").withColumn("rating_date", parse_date("rating_date"))
     # Records with a problem bypass the join, so picking them out of the outcome takes no shuffle.
-    judged = checked.where("problem IS NULL").join(accepted.select("seq", "rating"), "seq", "left")
-    outcome = union_all([checked.where("problem IS NOT NULL"), judged.drop("problem")]).select(
-        *RATING_FEED.columns, status(F.isnotnull("rating")), *_PAIR, "rating"
+    outcome = union_all([checked.where("problem IS NOT NULL"), judged]).select(
+        *RATING_FEED.columns, status(F.col("is_first")), *_PAIR, "rating"
     )
     return Load(RATING_FEED, outcome, {"ratings": accepted.select(*RATINGS.columns)})
