@@ -153,3 +153,13 @@ def test_rows_are_marked_alike_by_few_and_by_many_bitmaps(spark, monkeypatch, pl
     marked = marking.mark_rows(rows, rows.union(rows).where("id % 3 = 0"), "id", "is_chosen")
     assert join in plan_of(marked)
     assert sorted(listed(marked)) == [(own, own % 3 == 0) for own in ids]
+
+
+def test_ratings_meet_their_songs_before_their_users(spark, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = frame(spark, "rating_feed", [(1, "ada", {"artist": "Bo", "title": "Up"}, "4", "2020-01-01")])
+    catalog = catalog_of(spark, users=[(1, "ada")], artists=[(2, "Bo")], songs=[(3, "Up", 2, None, None)])
+    resolved = resolve_ratings(catalog, batch)
+    last_shuffled = re.findall(r"\) Exchange\nInput (.*stars#.*)", plan_of(resolved))[-1]
+    assert "song_id#" in last_shuffled and "user_id#" not in last_shuffled
+    assert listed(resolved, "user_id", "song_id") == [(1, 3)]

@@ -30,7 +30,9 @@ def resolve_ratings(catalog: Catalog, batch: DataFrame) -> DataFrame:
     )
     # Joined by the fields of `song`, a record carries its artist and title through the shuffles only once.
     same_song = [F.col("song")[column] == F.col(column) for column in song]
-    return batch.join(users, "username", "left").join(songs, same_song, "left").drop(*song)
+    # Songs come first: records leave that join in order of their longest names, which then compress well.
+    resolved = batch.join(songs, same_song, "left").drop(*song).join(users, "username", "left")
+    return resolved.select("username", *batch.drop("username").columns, *_PAIR)
 
 
 def first_new_ratings(claims: DataFrame, stored: DataFrame) -> DataFrame:
