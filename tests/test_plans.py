@@ -163,3 +163,23 @@ def test_ratings_meet_their_songs_before_their_users(spark, settings, plan_of):
     last_shuffled = re.findall(r"\) Exchange\nInput (.*stars#.*)", plan_of(resolved))[-1]
     assert "song_id#" in last_shuffled and "user_id#" not in last_shuffled
     assert listed(resolved, "user_id", "song_id") == [(1, 3)]
+
+
+def test_claims_and_lookups_do_not_hand_every_name_to_the_collator(spark, plan_of):
+    names = spark.range(9).selectExpr("id", "'name ' || id AS name")
+    claims = matching.first_claims(names, ["name"], ["id"], names)
+    for rows in (claims, matching.lowest_matches(names, names, ["name"], "id")):
+        assert "collate(name#" not in plan_of(rows) and "name_form#" in plan_of(rows)
+
+
+@pytest.mark.parametrize(("task_rows", "join"), [(100, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_stored_ratings_are_sorted_only_for_a_batch_too_long_to_hash(
+    spark, settings, monkeypatch, plan_of, task_rows, join
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "TASK_ROWS", task_rows)
+    claims = spark.range(9).selectExpr("id AS seq", "id % 3 AS user_id", "id % 2 AS song_id")
+    new = first_new_ratings(claims, spark.range(2).selectExpr("1L AS user_id", "id AS song_id"))
+    assert set(re.findall(r"\w+Join", plan_of(new))) == {join}
+    assert sorted(listed(new, "seq")) == [0, 2, 3, 5]

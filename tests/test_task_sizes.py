@@ -64,3 +64,17 @@ def test_a_sized_session_keeps_the_callers_settings_and_leaves_them_alone(spark,
     assert sized.conf.get("spark.trackloom.collation") == "UTF8_BINARY"
     assert spark.conf.getAll == before
     assert session.sized_session(spark, session.TASK_ROWS) is spark
+
+
+def test_a_scheduled_run_loads_and_reports_with_tasks_for_its_ratings(spark, monkeypatch, data_dir):
+    partitions = []
+
+    def note(store, *_):
+        partitions.append(store.catalog().ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    monkeypatch.setattr(reports, "deliver", note)
+    monkeypatch.setattr(reports.publishing, "publish_reports", note)
+    monkeypatch.setattr(reports.publishing, "published_reports", note)
+    reports.load_and_report(spark, data_dir)
+    assert partitions == ["20"] * 3

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from trackloom.functions import ascii_forms
+
 COLLATION_SETTING = "spark.trackloom.collation"
 DEFAULT_COLLATION = "UNICODE_CI_AI"
 
@@ -15,7 +17,23 @@ def collated(name: Column | str) -> Column:
     Tables and results keep plain strings in their original spelling; only keys are collated.
     Set `spark.trackloom.collation` to `UTF8_BINARY` to compare names exactly instead.
     """
-    return F.collate(name, SparkSession.active().conf.get(COLLATION_SETTING, DEFAULT_COLLATION))
+    return F.collate(name, _collation())
+
+
+def name_parts(name: str) -> tuple[Column, Column]:
+    """A part to compare byte by byte and one to compare `collated`. Names are equal if both parts are.
+
+    This is for grouping, where nulls are equal. A name with an ASCII form has only that first part
+    and never reaches the collator. Any other is its own second part, as are all under another collation.
+    """
+    if _collation() != ascii_forms.COLLATION:
+        return F.lit(None).cast("string"), F.col(name)
+    form = ascii_forms.ascii_form(name)
+    return form, F.when(form.isNull(), F.col(name))
+
+
+def _collation() -> str:
+    return SparkSession.active().conf.get(COLLATION_SETTING, DEFAULT_COLLATION)
 
 
 def is_valid_name(name: Column | str, max_chars: int) -> Column:

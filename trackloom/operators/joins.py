@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.session import TASK_ROWS
 from trackloom.sources.scratch import materialize
 
 # A frame of a few numbers per row takes some 30 MB in memory at this length.
@@ -34,6 +35,16 @@ def skew_join(
     return rows.join(F.broadcast(lookup) if is_small else lookup.repartition(F.xxhash64(*key)), key, how)
 
 
+def hashed(lookup: DataFrame, most_rows: int) -> DataFrame:
+    """A `lookup` with one row per key, hinted so that neither side of a join with it is sorted.
+
+    A hash table cannot spill, so this applies only if `most_rows`, a bound on the lookup's length,
+    leaves a shuffle partition at most `TASK_ROWS`. Spark stays free to broadcast a short lookup.
+    """
+    n_partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lookup.hint("shuffle_hash") if BROADCAST_ROWS < most_rows <= n_partitions * TASK_ROWS else lookup
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A many-to-many join in which the matches of a large key are spread over the cluster.
 

@@ -18,14 +18,17 @@ def mark_rows(rows: DataFrame, chosen: DataFrame, row_id: str, flag: str) -> Dat
     `monotonically_increasing_id` do. Only if that takes over `BROADCAST_BITMAPS` are `rows` shuffled.
     """
     bucket, position = F.bitmap_bucket_number(row_id), F.bitmap_bit_position(row_id).cast("int")
-    bitmaps = materialize(
-        chosen.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
-    )
+    gathered = chosen.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    # An array is read in place, while a binary value would be copied whole for every row.
+    digits = F.regexp_extract_all(F.hex("_bits"), F.lit(".{16}"), 0)
+    words = F.transform(digits, lambda word: F.conv(word, 16, -10).cast("bigint"))
+    bitmaps = materialize(gathered.withColumn("_bits", words))
     # Bitmaps compress so well that their size on disk says little about their size in memory.
     strategy = "broadcast" if bitmaps.count() <= BROADCAST_BITMAPS else "merge"
-    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(position, 3) + 1, 1)), 16, 10).cast("int")
+    # The first of a word's eight bytes is its highest.
+    bit = F.getbit(F.get("_bits", F.shiftright(position, 6)), (position % 64).bitwiseXOR(56))
     return (
         rows.join(bitmaps.hint(strategy), bucket == F.col("_bucket"), "left")
-        .withColumn(flag, F.getbit(byte, position % 8).eqNullSafe(1))
+        .withColumn(flag, bit.eqNullSafe(1))
         .drop("_bucket", "_bits")
     )

@@ -3,7 +3,8 @@
 Text columns of a key are compared as names are; other columns must be equal; null matches
 nothing. Spark's Unicode collator is several times slower than a byte comparison and is shared by
 all tasks of an executor, so these operators reduce their input before they shuffle or sort by it.
-That also keeps a name which fills a third of the rows away from any single task.
+That also keeps a name which fills a third of the rows away from any single task. Lowest values
+and first claims leave to the collator only the names that equal no ASCII text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackloom.functions.names import collated
+from trackloom.functions.names import collated, name_parts
 from trackloom.operators.frames import union_all
 from trackloom.operators.parallel import together
 from trackloom.sources.scratch import materialize
@@ -28,6 +29,17 @@ def match_key(rows: DataFrame, key: Sequence[str]) -> list[Column]:
     return [collated(column) if kinds[column] == "string" else F.col(column) for column in key]
 
 
+def _key_parts(rows: DataFrame, key: Sequence[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The parts of `key` that are grouped as they are and those that are grouped `collated`, by alias."""
+    kinds, forms, rests = dict(rows.dtypes), {}, {}
+    for column in key:
+        if kinds[column] == "string":
+            forms[f"{column}_form"], rests[f"{column}_rest"] = name_parts(column)
+        else:
+            forms[column] = F.col(column)
+    return forms, rests
+
+
 def lowest_matches(rows: DataFrame, table: DataFrame, key: list[str], value: str) -> DataFrame:
     """Each spelling of `key` in `rows` that `table` matches, with the lowest matching `value`.
 
@@ -51,14 +63,16 @@ def lowest_among_equals(rows: DataFrame, key: list[str], value: str) -> DataFram
 def _share_lowest(spellings: DataFrame, key: list[str], value: str) -> DataFrame:
     """The window holds the distinct spellings of one key, however many rows use them.
 
-    Sorted by their lower case first, names are nearly in the collator's order, and the window's own
-    sort needs few of its comparisons. The result does not depend on that.
+    Sorted by their lower case first, the names that need the collator are nearly in its order, and
+    the window's own sort needs few of its comparisons. The result does not depend on that.
     """
-    kinds = dict(spellings.dtypes)
-    rough_order = [F.lower(column) if kinds[column] == "string" else F.col(column) for column in key]
-    same_name = match_key(spellings, key)
-    dealt = spellings.repartition(*same_name).sortWithinPartitions(*rough_order)
-    return dealt.withColumn(value, F.min(value).over(Window.partitionBy(*same_name)))
+    forms, rests = _key_parts(spellings, key)
+    dealt = spellings.repartition(*forms.values(), *map(collated, rests.values())).withColumns(forms | rests)
+    if rests:
+        dealt = dealt.sortWithinPartitions(*map(F.lower, rests))
+    # A leading hash settles most comparisons of the sort, however alike the names begin.
+    same_name = Window.partitionBy(F.xxhash64(*forms), *forms, *map(collated, rests))
+    return dealt.withColumn(value, F.min(value).over(same_name)).select(spellings.columns)
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
@@ -105,8 +119,10 @@ def first_claims(
     entries = claims.select(*key, F.struct(*order, *rest).alias("claim"))
     if taken is not None:
         entries = union_all([entries, taken.select(*key)])
+    forms, rests = _key_parts(claims, key)
     return (
-        entries.groupBy(*match_key(claims, key))
+        entries.withColumns(forms | rests)
+        .groupBy(*forms, *map(collated, rests))
         .agg(F.min("claim").alias("claim"), F.every(F.col("claim").isNotNull()).alias("is_free"))
         .where("is_free")
         .select(*(f"claim.{column}" for column in claims.columns))

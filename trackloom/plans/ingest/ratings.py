@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.dates import parse_date
 from trackloom.functions.scores import parse_score, score_problem
 from trackloom.operators.frames import union_all
+from trackloom.operators.joins import hashed
 from trackloom.operators.marking import mark_rows
 from trackloom.operators.matching import lowest_matches
 from trackloom.operators.parallel import together
@@ -41,9 +42,11 @@ def first_new_ratings(claims: DataFrame, stored: DataFrame) -> DataFrame:
     Only the batch is aggregated. The stored ratings are filtered by its pairs, which for a batch
     small enough to broadcast happens as their two key columns are scanned.
     """
+    n_claims = claims.count()
     firsts = claims.groupBy(*_PAIR).agg(F.min("seq").alias("seq"))
-    taken = stored.join(firsts, _PAIR, "semi").select(*_PAIR).distinct()
-    return claims.join(firsts.join(taken, _PAIR, "anti"), "seq", "semi")
+    taken = stored.join(hashed(firsts, n_claims), _PAIR, "semi").select(*_PAIR).distinct()
+    new = firsts.join(hashed(taken, n_claims), _PAIR, "anti")
+    return claims.join(hashed(new, n_claims), "seq", "semi")
 
 
 def plan_ratings(catalog: Catalog, batch: DataFrame) -> Load:

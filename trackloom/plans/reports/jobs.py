@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.plans.ingest.delivery import deliver
 from trackloom.plans.reports import estimates, listening, publishing, rankings, releases
 from trackloom.schema import ALBUM_FEED, NEXT_RATING_FEED, RATING_FEED, REMOVAL_FEED
+from trackloom.session import sized_session
 from trackloom.sources.catalog import table_path
 from trackloom.sources.feeds import delivery_name, read_feed
 from trackloom.sources.scratch import new_folder, scratch_scope
@@ -79,6 +80,7 @@ def load_and_report(
     Returns the rows of all six in one listing, read from what was published.
     """
     store = CatalogStore.based_on(spark, data_dir, out_dir)
+    store = CatalogStore(sized_session(spark, store.catalog().ratings.count()), store.root)
     deliver(store, feed_dir or data_dir)
     publishing.publish_reports(store, (first_year, last_year), n)
     return publishing.published_reports(store)
